@@ -34,17 +34,17 @@ def _norm(v):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
+    if hasattr(v, "asDict"):
+        return tuple(sorted((str(k), _norm(x)) for k, x in v.asDict().items()))
     if isinstance(v, dict):
         return tuple(sorted((str(k), _norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
     return v
 
 
 def spark_rows(df):
-    return [tuple(_norm(x) for x in r) for r in df.collect()]
+    return [tuple(_norm(x) for x in tuple(r)) for r in df.collect()]
 
 
 def duck_rows(con, sql):
