@@ -51,3 +51,21 @@ def session_file_number(source_file) -> Column:
     """The number ``n`` of an export file named ``sessions_<n>.json`` (any folder)."""
     n = F.regexp_extract(_col(source_file), r"sessions_(\d+)\.json$", 1)
     return F.when(n != "", n.cast("bigint"))
+
+
+_EPOCH = "1970-01-01 00:00:00"
+
+
+def as_instant(ts) -> Column:
+    """A zone-less timestamp as an instant, reading the wall clock as UTC.
+
+    Event-time features of Structured Streaming need instants; converting
+    arithmetically keeps the mapping one-to-one in every session time zone.
+    """
+    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), _col(ts))
+    return F.timestamp_micros(micros)
+
+
+def as_local(instant) -> Column:
+    """Inverse of :func:`as_instant`: an instant back to its UTC wall clock."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(instant)), F.lit(_EPOCH).cast("timestamp_ntz"))

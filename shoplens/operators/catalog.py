@@ -12,6 +12,7 @@ from shoplens.functions import sqltext as sql
 from shoplens.operators.canonical import category_names, order_lines, stock_catalog
 from shoplens.operators.joins import broadcast_if_small
 from shoplens.schemas import MONEY
+from shoplens.session import ship_library
 
 
 def current_prices(products: DataFrame) -> DataFrame:
@@ -122,6 +123,7 @@ def stock_ledger(products: DataFrame, orders: DataFrame) -> DataFrame:
         .repartition("product_id")
         .sortWithinPartitions("product_id", "_kind", "timestamp", "transaction_id", "position")
     )
+    ship_library(orders.sparkSession)
     return events.mapInPandas(_replay, _LEDGER_SCHEMA)
 
 

@@ -186,7 +186,7 @@ def top_viewed_products(hits: DataFrame, k: int = 20) -> DataFrame:
 
 # Reference SQL (DuckDB, raw tables as views) stating what each report returns.
 
-_VISITS = f"""{sql.HITS},
+VISITS_SQL = f"""{sql.HITS},
 o AS (
     SELECT *, lag(event_time) OVER (PARTITION BY visitor_id ORDER BY event_time, hit_id) AS prev_t,
            lead(event_time) OVER (PARTITION BY visitor_id ORDER BY event_time, hit_id) AS next_t
@@ -200,7 +200,7 @@ v AS (
 )"""
 
 PAGE_DWELL_SQL = f"""
-WITH {_VISITS}
+WITH {VISITS_SQL}
 SELECT hit_id, visitor_id, visit_start,
        CASE WHEN next_t IS NOT NULL AND date_diff('microsecond', event_time, next_t) <= 1800000000
             THEN date_diff('microsecond', event_time, next_t) / 1000000.0 END AS view_duration
@@ -208,7 +208,7 @@ FROM v
 """
 
 SESSION_SUMMARY_SQL = f"""
-WITH {_VISITS}
+WITH {VISITS_SQL}
 SELECT visitor_id, visit_start, max(event_time) AS visit_end,
        date_diff('microsecond', visit_start, max(event_time)) / 1000000.0 AS duration_seconds,
        count(*) AS hits, min(user_id) AS user_id,
@@ -220,7 +220,7 @@ FROM v GROUP BY visitor_id, visit_start
 """
 
 SESSION_CARTS_SQL = f"""
-WITH {_VISITS},
+WITH {VISITS_SQL},
 c AS (
     SELECT visitor_id, visit_start, product_id,
            sum(CASE WHEN event_type = 'add_to_cart' THEN coalesce(quantity, 0) ELSE -coalesce(quantity, 0) END) AS quantity,

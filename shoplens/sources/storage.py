@@ -40,7 +40,9 @@ def new_version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def publish(df: DataFrame, location: str, *, sort_by=None, range_by=None, partitions=None) -> str:
+def publish(
+    df: DataFrame, location: str, *, sort_by=None, range_by=None, partitions=None, version: str | None = None
+) -> str:
     """Write ``df`` as a new version of the table at ``location``; return the version.
 
     ``range_by`` range-partitions the files on those columns and ``sort_by``
@@ -54,7 +56,7 @@ def publish(df: DataFrame, location: str, *, sort_by=None, range_by=None, partit
     if sort_by:
         cols = [sort_by] if isinstance(sort_by, str) else list(sort_by)
         out = out.sortWithinPartitions(*cols)
-    version = new_version()
+    version = version or new_version()
     out.write.mode("errorifexists").parquet(f"{location.rstrip('/')}/version={version}")
     return version
 
@@ -87,6 +89,20 @@ def latest_version(spark: SparkSession, location: str) -> str | None:
     return best
 
 
+def complete_versions(spark: SparkSession, location: str, prefix: str = "") -> list[str]:
+    """Complete versions at ``location`` whose label starts with ``prefix``, sorted."""
+    fs, root = _filesystem(spark, location)
+    if not fs.exists(root):
+        return []
+    found = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("version=" + prefix):
+            if fs.exists(status.getPath().suffix("/_SUCCESS")):
+                found.append(name[len("version="):])
+    return sorted(found)
+
+
 def read_published(spark: SparkSession, location: str, schema=None) -> DataFrame:
     """The newest version of a published table."""
     version = latest_version(spark, location)
