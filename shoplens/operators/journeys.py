@@ -155,11 +155,18 @@ def late_hit_report(hits: DataFrame, late_minutes: int = 5) -> DataFrame:
     )
 
 
-def approx_daily_visitors(hits: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct visitors per day (mergeable partial sketches)."""
+def approx_daily_visitors(hits: DataFrame, lg_config_k: int = 12) -> DataFrame:
+    """Estimated distinct visitors per day from mergeable HyperLogLog sketches.
+
+    Each task builds one small sketch per day (at most a few KB at
+    ``lg_config_k`` 12) and the sketches merge in the shuffle. Below a few
+    hundred visitors the sketch stores hashed ids directly, so small days
+    are counted almost exactly; large days carry about 1.6% relative error.
+    """
     return (
         hits.groupBy(F.to_date("event_time").alias("event_date"))
-        .agg(F.approx_count_distinct("visitor_id", relative_error).cast("double").alias("visitors_estimate"))
+        .agg(F.hll_sketch_agg("visitor_id", lg_config_k).alias("_sketch"))
+        .select("event_date", F.hll_sketch_estimate("_sketch").cast("double").alias("visitors_estimate"))
         .orderBy("event_date")
     )
 
