@@ -159,8 +159,9 @@ def session_export_ingest(spark: SparkSession, data_dir: str, location: str | No
     """Parse new session export lines, quarantine bad ones, upsert good ones by row key.
 
     State under ``location``: ``store`` (the keyed table, each row with the
-    file and line of its last write), ``quarantine`` (bad lines with a
-    reason) and ``ledger`` (files already merged). Files in the ledger are
+    file and line of its last write), ``parsed`` (each batch parsed once),
+    ``quarantine`` (bad lines with a reason) and ``ledger`` (files already
+    merged). Files in the ledger are
     skipped on a rerun; a run stopped between publishing the store and the
     ledger repeats its files, and since the merge keeps the latest write by
     (file number, line number) that repeat changes nothing.
@@ -181,7 +182,9 @@ def session_export_ingest(spark: SparkSession, data_dir: str, location: str | No
     exports = read_table(spark, data_dir, "session_exports")
     pending = [r["file_name"] for r in exports.select("file_name").distinct().collect() if r["file_name"] not in set(done)]
     if pending:
-        batch = parse_session_lines(exports.where(F.col("file_name").isin(pending)), cents=True)
+        parsed = parse_session_lines(exports.where(F.col("file_name").isin(pending)), cents=True)
+        publish(parsed.select("file_name", "line_no", "valid", "reason", "doc"), f"{location}/parsed")
+        batch = read_published(spark, f"{location}/parsed")
         publish(batch.where(~F.col("valid")).select("file_name", "line_no", "reason"), quarantine_at)
         docs = batch.where(F.col("valid")).select("file_name", "line_no", "doc.*")
         incoming = _provenance(

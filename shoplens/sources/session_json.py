@@ -23,71 +23,28 @@ JSON_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
 }
 
-_TEXT = ("STRING",)
-_INTEGER = ("BIGINT", "INT", "SMALLINT", "TINYINT")
-
-
-def _kind(v: Column, path: str) -> Column:
-    """Recorded type of the value at ``path`` ('VOID' for JSON null, null if absent)."""
-    return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
-
-
-def _is(kind: Column, allowed, money: bool = False, cents: bool = False) -> Column:
-    ok = kind.isNull() | (kind == "VOID") | kind.isin(*allowed)
-    if money:
-        scale = F.regexp_extract(kind, r"^DECIMAL\(\d+,(\d+)\)$", 1)
-        decimal_ok = (scale != "") & ((scale.cast("int") <= 2) if cents else F.lit(True))
-        ok = ok | decimal_ok | (F.lit(not cents) & (kind == "DOUBLE"))
-    return ok
-
-
-def _array_ok(v: Column, path: str, element_ok) -> Column:
-    kind = _kind(v, path)
-    items = F.try_variant_get(v, path, "array<variant>")
-    return (kind.isNull() | (kind == "VOID")) | (
-        kind.startswith("ARRAY") & F.forall(items, element_ok)
-    )
-
-
-def _object_ok(v: Column, path: str, fields) -> Column:
-    kind = _kind(v, path)
-    checks = F.lit(True)
-    for name, allowed in fields:
-        checks = checks & _is(_kind(v, f"{path}.{name}"), allowed)
-    return (kind.isNull() | (kind == "VOID")) | (kind.startswith("OBJECT") & checks)
+# Field names whose values must be JSON text wherever they occur in a session.
+TEXT_FIELDS = (
+    "session_id", "user_id", "start_time", "end_time", "conversion_status", "referrer",
+    "city", "state", "country", "ip_address", "type", "os", "browser",
+    "timestamp", "page_type", "product_id", "category_id",
+)
 
 
 def _types_ok(v: Column, cents: bool) -> Column:
-    top = F.lit(True)
-    for name in ("session_id", "user_id", "start_time", "end_time", "conversion_status", "referrer"):
-        top = top & _is(_kind(v, f"$.{name}"), _TEXT)
-    top = top & _is(_kind(v, "$.duration_seconds"), _INTEGER)
-    top = top & _object_ok(v, "$.geo_data", [(f, _TEXT) for f in ("city", "state", "country", "ip_address")])
-    top = top & _object_ok(v, "$.device_profile", [(f, _TEXT) for f in ("type", "os", "browser")])
-    top = top & _array_ok(v, "$.viewed_products", lambda x: _is(F.schema_of_variant(x), _TEXT))
-
-    def view_ok(x):
-        ok = F.schema_of_variant(x).startswith("OBJECT") | (F.schema_of_variant(x) == "VOID")
-        for name in ("timestamp", "page_type", "product_id", "category_id"):
-            ok = ok & _is(_kind(x, f"$.{name}"), _TEXT)
-        return ok & _is(_kind(x, "$.view_duration"), _INTEGER)
-
-    top = top & _array_ok(v, "$.page_views", view_ok)
-    cart_kind = _kind(v, "$.cart_contents")
-    cart = F.map_values(F.try_variant_get(v, "$.cart_contents", "map<string,variant>"))
+    """Check recorded JSON types that ``from_json`` would coerce silently.
 
-    def entry_ok(x):
-        ok = F.schema_of_variant(x).startswith("OBJECT") | (F.schema_of_variant(x) == "VOID")
-        return (
-            ok
-            & _is(_kind(x, "$.quantity"), _INTEGER)
-            & _is(_kind(x, "$.price"), (), money=True, cents=cents)
-        )
-
-    top = top & (
-        cart_kind.isNull() | (cart_kind == "VOID") | (cart_kind.startswith("OBJECT") & F.forall(cart, entry_ok))
-    )
-    return top
+    ``schema_of_variant`` describes the whole document in one string (array
+    elements and cart entries merged), so one pass of a few regular
+    expressions covers text fields, the product list and cart prices.
+    """
+    kind = F.schema_of_variant(v)
+    names = "|".join(TEXT_FIELDS)
+    not_text = rf"(^|[<, ])({names}): (?!STRING[,>]|VOID[,>])"
+    products_not_text = r"(^|[<, ])viewed_products: (?!VOID[,>]|ARRAY<(STRING|VOID)>)"
+    money = r"DECIMAL\(\d+,[0-2]\)" if cents else r"DECIMAL\(\d+,\d+\)|DOUBLE"
+    price_not_money = rf"(^|[<, ])price: (?!(VOID|BIGINT|{money})[,>])"
+    return ~(kind.rlike(not_text) | kind.rlike(products_not_text) | kind.rlike(price_not_money))
 
 
 def parse_session_lines(lines: DataFrame, body: str = "body", cents: bool = False) -> DataFrame:
