@@ -29,7 +29,7 @@ def conversion_funnel(web_sessions: DataFrame) -> DataFrame:
     sessions = latest_sessions(web_sessions)
     counts = sessions.agg(
         F.count("*").alias("s1"),
-        F.count_if(F.size("page_views") > 1).alias("s2"),
+        F.count_if(F.size("page_views.page_type") > 1).alias("s2"),
         F.count_if(F.col("conversion_status").isin("abandoned", "converted")).alias("s3"),
         F.count_if(_converted()).alias("s4"),
     )
@@ -205,26 +205,30 @@ def daily_kpis(orders: DataFrame, web_sessions: DataFrame) -> DataFrame:
 
 
 def conversion_reconciliation(web_sessions: DataFrame, orders: DataFrame) -> DataFrame:
-    """Disagreements between session outcomes and the orders that reference sessions."""
-    sessions = latest_sessions(web_sessions).select("session_id", "conversion_status")
-    session_orders = orders.where(F.col("session_id").isNotNull()).select("transaction_id", "session_id")
-    no_order = (
-        sessions.where(_converted())
-        .join(session_orders, "session_id", "left_anti")
-        .select(
-            F.lit("converted_without_order").alias("issue"),
-            "session_id",
-            F.lit(None).cast("string").alias("transaction_id"),
-        )
+    """Disagreements between session outcomes and the orders that reference sessions.
+
+    One full outer join of sessions with session orders classifies every
+    pair: a converted session with no order, an order on a session with
+    another status, and an order naming no known session.
+    """
+    sessions = latest_sessions(web_sessions).select(
+        "session_id", "conversion_status", F.lit(True).alias("_session")
+    )
+    session_orders = orders.where(F.col("session_id").isNotNull()).select(
+        "transaction_id", "session_id", F.lit(True).alias("_order")
     )
-    found = session_orders.join(sessions.withColumn("_found", F.lit(True)), "session_id", "left")
-    unconverted = found.where(
-        F.col("_found") & ~F.coalesce(F.col("conversion_status") == "converted", F.lit(False))
-    ).select(F.lit("order_on_unconverted_session").alias("issue"), "session_id", "transaction_id")
-    missing = found.where(F.col("_found").isNull()).select(
-        F.lit("order_on_missing_session").alias("issue"), "session_id", "transaction_id"
+    pairs = sessions.join(session_orders, "session_id", "full")
+    has_session = F.col("_session").isNotNull()
+    has_order = F.col("_order").isNotNull()
+    issue = (
+        F.when(has_session & ~has_order & _converted(), "converted_without_order")
+        .when(has_session & has_order & ~F.coalesce(_converted(), F.lit(False)), "order_on_unconverted_session")
+        .when(~has_session & has_order, "order_on_missing_session")
+    )
+    return (
+        pairs.select(issue.alias("issue"), "session_id", "transaction_id")
+        .where(F.col("issue").isNotNull())
     )
-    return no_order.unionByName(unconverted).unionByName(missing)
 
 
 def order_attribution(orders: DataFrame, web_sessions: DataFrame) -> DataFrame:

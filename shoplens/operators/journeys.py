@@ -16,53 +16,74 @@ from pyspark.sql import functions as F
 from shoplens.functions import sqltext as sql
 from shoplens.functions.timetext import hour_start, seconds_between
 from shoplens.schemas import MONEY
+from shoplens.sources.storage import shared_dir
 
 VISIT_GAP_MINUTES = 30
 
 
 def assign_visits(hits: DataFrame, gap_minutes: int = VISIT_GAP_MINUTES) -> DataFrame:
     """Add ``visit_start`` (first event time of the hit's visit) and ``next_time``
-    (event time of the visitor's next hit, null for the last) to every hit."""
+    (event time of the visitor's next hit, null for the last) to every hit.
+
+    1. Per (visitor, hour): previous and next hit inside the hour; the
+       result is checkpointed, so the passes below read it instead of
+       rescanning and re-de-duplicating the source (and retries restart here).
+    2. Per (visitor, hour) summary: first and last hit and the last visit
+       start that the hour itself opens. A window per visitor over these
+       summaries (one row per hour, never the raw hits) supplies the
+       neighbouring hours and the visit still open when the hour begins.
+    3. The summary is joined back and a running maximum inside each hour
+       gives every hit its visit start.
+    """
     gap_us = gap_minutes * 60 * 1_000_000
-    h = hits.withColumn("_bucket", hour_start("event_time"))
+    shared_dir(hits.sparkSession)
     in_bucket = Window.partitionBy("visitor_id", "_bucket").orderBy("event_time", "hit_id")
-    h = h.withColumn("_prev", F.lag("event_time").over(in_bucket)).withColumn(
-        "_next", F.lead("event_time").over(in_bucket)
-    )
-    per_bucket = h.groupBy("visitor_id", "_bucket").agg(
-        F.min("event_time").alias("_first_t"), F.max("event_time").alias("_last_t")
+    h = (
+        hits.withColumn("_bucket", hour_start("event_time"))
+        .withColumn("_prev", F.lag("event_time").over(in_bucket))
+        .withColumn("_next", F.lead("event_time").over(in_bucket))
+        .checkpoint()
     )
+    gap_before = F.timestamp_diff("MICROSECOND", F.col("_prev"), F.col("event_time")) > gap_us
     across = Window.partitionBy("visitor_id").orderBy("_bucket")
-    per_bucket = per_bucket.select(
-        "visitor_id",
-        "_bucket",
-        F.lag("_last_t").over(across).alias("_prev_bucket_last"),
-        F.lead("_first_t").over(across).alias("_next_bucket_first"),
+    summary = (
+        h.groupBy("visitor_id", "_bucket")
+        .agg(
+            F.min("event_time").alias("_first_t"),
+            F.max("event_time").alias("_last_t"),
+            F.max(F.when(F.col("_prev").isNotNull() & gap_before, F.col("event_time"))).alias("_inner_start"),
+        )
+        .withColumn("_prev_bucket_last", F.lag("_last_t").over(across))
+        .withColumn("_next_bucket_first", F.lead("_first_t").over(across))
+        .withColumn(
+            "_first_opens",
+            F.col("_prev_bucket_last").isNull()
+            | (F.timestamp_diff("MICROSECOND", F.col("_prev_bucket_last"), F.col("_first_t")) > gap_us),
+        )
+        .withColumn(
+            "_last_start", F.coalesce("_inner_start", F.when(F.col("_first_opens"), F.col("_first_t")))
+        )
+        .withColumn(
+            "_carried_start", F.max("_last_start").over(across.rowsBetween(Window.unboundedPreceding, -1))
+        )
+        .select("visitor_id", "_bucket", "_prev_bucket_last", "_next_bucket_first", "_carried_start")
     )
-    h = h.join(per_bucket, ["visitor_id", "_bucket"])
+    joined = h.join(summary, ["visitor_id", "_bucket"])
     prev = F.coalesce("_prev", "_prev_bucket_last")
-    h = h.withColumn(
-        "_new_visit", prev.isNull() | (F.timestamp_diff("MICROSECOND", prev, F.col("event_time")) > gap_us)
-    ).withColumn("next_time", F.coalesce("_next", "_next_bucket_first"))
+    opens = prev.isNull() | (F.timestamp_diff("MICROSECOND", prev, F.col("event_time")) > gap_us)
     upto = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    h = h.withColumn("_start_in", F.max(F.when(F.col("_new_visit"), F.col("event_time"))).over(upto))
-    opened = h.groupBy("visitor_id", "_bucket").agg(
-        F.max(F.when(F.col("_new_visit"), F.col("event_time"))).alias("_last_start")
-    )
-    before = across.rowsBetween(Window.unboundedPreceding, -1)
-    carried = opened.select(
-        "visitor_id", "_bucket", F.max("_last_start").over(before).alias("_carried_start")
-    )
-    h = h.join(carried, ["visitor_id", "_bucket"])
-    return h.withColumn("visit_start", F.coalesce("_start_in", "_carried_start")).drop(
-        "_bucket", "_prev", "_next", "_prev_bucket_last", "_next_bucket_first", "_new_visit", "_start_in", "_carried_start"
+    started = F.max(F.when(opens, F.col("event_time"))).over(upto)
+    return joined.select(
+        *[c for c in hits.columns],
+        F.coalesce(started, F.col("_carried_start")).alias("visit_start"),
+        F.coalesce("_next", "_next_bucket_first").alias("next_time"),
     )
 
 
 def page_dwell(hits: DataFrame, gap_minutes: int = VISIT_GAP_MINUTES) -> DataFrame:
     """Seconds from each hit to the next hit of the same visit (null for the last)."""
     gap_us = gap_minutes * 60 * 1_000_000
-    v = assign_visits(hits, gap_minutes)
+    v = assign_visits(hits.select("hit_id", "visitor_id", "event_time"), gap_minutes)
     same_visit = F.timestamp_diff("MICROSECOND", F.col("event_time"), F.col("next_time")) <= gap_us
     return v.select(
         "hit_id",
@@ -82,7 +103,9 @@ def _status():
 
 def session_summary(hits: DataFrame, gap_minutes: int = VISIT_GAP_MINUTES) -> DataFrame:
     """One row per visit: bounds, length, hit count, user, ordered pages, products seen, outcome."""
-    v = assign_visits(hits, gap_minutes)
+    v = assign_visits(
+        hits.select("hit_id", "visitor_id", "event_time", "user_id", "event_type", "page_type", "product_id"), gap_minutes
+    )
     product_view = (F.col("event_type") == "page_view") & (F.col("page_type") == "product_detail")
     return (
         v.groupBy("visitor_id", "visit_start")
@@ -108,17 +131,12 @@ def session_summary(hits: DataFrame, gap_minutes: int = VISIT_GAP_MINUTES) -> Da
     )
 
 
-def visit_outcomes(hits: DataFrame, gap_minutes: int = VISIT_GAP_MINUTES) -> DataFrame:
-    """One row per visit: bounds, hit count and outcome (the stream's batch rule)."""
-    v = assign_visits(hits, gap_minutes)
-    return v.groupBy("visitor_id", "visit_start").agg(
-        F.max("event_time").alias("visit_end"), F.count("*").alias("hits"), _status().alias("status")
-    )
-
-
 def session_carts(hits: DataFrame, gap_minutes: int = VISIT_GAP_MINUTES) -> DataFrame:
     """The cart each visit ends with: net quantity per product and its first add price."""
-    v = assign_visits(hits, gap_minutes).where(
+    cart_hits = hits.select(
+        "hit_id", "visitor_id", "event_time", "event_type", "product_id", "quantity", "amount"
+    )
+    v = assign_visits(cart_hits, gap_minutes).where(
         F.col("event_type").isin("add_to_cart", "remove_from_cart") & F.col("product_id").isNotNull()
     )
     qty = F.coalesce(F.col("quantity"), F.lit(0)).cast("long")
