@@ -55,3 +55,9 @@ def money_percent(num, den, places: int) -> Column:
 def round_half_up(value, places: int) -> Column:
     """Round a double or decimal half up and return a double."""
     return F.round(_col(value).cast("decimal(38,10)"), places).cast("double")
+
+
+def short_label(text, width: int) -> Column:
+    """Text cut to ``width`` characters plus ``...`` when longer, for chart labels."""
+    t = _col(text)
+    return F.when(F.length(t) > width, F.concat(F.substring(t, 1, width), F.lit("..."))).otherwise(t)

@@ -83,9 +83,12 @@ def clv_segments(orders: DataFrame, thresholds=(1000, 500, 100)) -> DataFrame:
 
 
 def frequency_segments(
-    orders: DataFrame, bounds=FREQUENCY_BOUNDS, labels=FREQUENCY_LABELS
+    orders: DataFrame, bounds=FREQUENCY_BOUNDS, labels=FREQUENCY_LABELS, total_row: bool = False
 ) -> DataFrame:
-    """Buyers binned by order count into half-open bins; beyond the last bound is Other."""
+    """Buyers binned by order count into half-open bins; beyond the last bound is Other.
+
+    With ``total_row`` a last row labelled ``Total`` covers every buyer.
+    """
     if len(labels) != len(bounds) - 1:
         raise ValueError("need one label per bin")
     spend = customer_spend(orders)
@@ -95,23 +98,25 @@ def frequency_segments(
         cond = (n >= lo) & (n < hi)
         segment = F.when(cond, label) if segment is None else segment.when(cond, label)
     segment = segment.otherwise("Other")
-    order_of = F.array_position(F.array(*[F.lit(x) for x in (*labels, "Other")]), F.col("segment"))
-    return (
-        spend.groupBy(segment.alias("segment"))
-        .agg(
-            F.count("*").alias("customer_count"),
-            money_sum("total_spent").alias("total_revenue"),
-            F.sum("order_count").alias("_orders"),
-        )
-        .select(
-            "segment",
-            "customer_count",
-            "total_revenue",
-            ratio_half_up("_orders", "customer_count", 1).alias("avg_purchases_per_customer"),
-            avg_money("total_revenue", "customer_count").alias("avg_customer_value"),
-        )
-        .orderBy(order_of)
-    )
+    order_of = F.array_position(F.array(*[F.lit(x) for x in (*labels, "Other", "Total")]), F.col("segment"))
+    measures = [
+        F.count("*").alias("customer_count"),
+        money_sum("total_spent").alias("total_revenue"),
+        F.sum("order_count").alias("_orders"),
+    ]
+    binned = spend.withColumn("segment", segment)
+    if total_row:
+        grouped = binned.groupingSets([["segment"], []], "segment").agg(*measures, F.grouping("segment").alias("_g"))
+        grouped = grouped.withColumn("segment", F.when(F.col("_g") == 1, F.lit("Total")).otherwise(F.col("segment")))
+    else:
+        grouped = binned.groupBy("segment").agg(*measures)
+    return grouped.select(
+        "segment",
+        "customer_count",
+        "total_revenue",
+        ratio_half_up("_orders", "customer_count", 1).alias("avg_purchases_per_customer"),
+        avg_money("total_revenue", "customer_count").alias("avg_customer_value"),
+    ).orderBy(order_of)
 
 
 def spend_percentiles(orders: DataFrame, percents=(25, 50, 75, 90)) -> tuple[int, dict]:

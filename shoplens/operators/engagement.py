@@ -52,14 +52,21 @@ def conversion_funnel(web_sessions: DataFrame) -> DataFrame:
     )
 
 
-def funnel_dropoff(web_sessions: DataFrame) -> DataFrame:
+def funnel_dropoff(web_sessions: DataFrame, scale_to: int | None = None) -> DataFrame:
     """The funnel plus the drop from each stage to the next and the overall rate.
 
-    The window runs over the four funnel rows only.
+    With ``scale_to`` every stage is first rescaled to that many starting
+    sessions (``sessions * scale_to div started``), as a chart of a fixed
+    audience shows it. The window runs over the four funnel rows only.
     """
     funnel = conversion_funnel(web_sessions)
     by_stage = Window.orderBy("stage_no")
     whole = by_stage.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    if scale_to is not None:
+        started = F.first("sessions").over(whole)
+        funnel = funnel.withColumn(
+            "sessions", F.when(started > 0, F.col("sessions") * F.lit(scale_to) / started).cast("long")
+        )
     previous = F.lag("sessions").over(by_stage)
     first = F.first("sessions").over(whole)
     last = F.last("sessions").over(whole)

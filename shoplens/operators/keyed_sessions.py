@@ -122,6 +122,19 @@ def session_head(keyed: DataFrame, n: int = 100) -> DataFrame:
     return keyed.orderBy("row_key").limit(n)
 
 
+def scanned_sessions(web_sessions: DataFrame, scan_limit: int | None) -> DataFrame:
+    """Stored session rows limited to the first ``scan_limit`` keys of the keyed store.
+
+    Reproduces reports that scan only the head of the store in key order;
+    ``None`` keeps everything. The head has at most ``scan_limit`` rows, so
+    it is broadcast into the semi-join.
+    """
+    if scan_limit is None:
+        return web_sessions
+    head = session_head(keyed_sessions(web_sessions), scan_limit).select("session_id")
+    return web_sessions.join(F.broadcast(head), "session_id", "left_semi")
+
+
 def user_sessions(keyed: DataFrame, user_id: str = "user_000000007", limit: int = 10) -> DataFrame:
     """A user's earliest sessions, found by row-key prefix."""
     return (

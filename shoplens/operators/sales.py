@@ -157,18 +157,27 @@ def _category_line_sales(orders: DataFrame, products: DataFrame, categories: Dat
     )
 
 
-def revenue_by_category(orders: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
-    """Every category that sold anything, ranked by line revenue; counts lines."""
-    per_category = (
-        _category_line_sales(orders, products, categories)
-        .groupBy("category_id", "category_name")
-        .agg(
-            money_sum("line_revenue").alias("total_revenue"),
-            F.sum("units").cast("long").alias("total_items_sold"),
-            F.sum("lines").cast("long").alias("number_of_transactions"),
-        )
-    )
-    rank = F.row_number().over(Window.orderBy(F.col("total_revenue").desc_nulls_last(), "category_id"))
+def revenue_by_category(
+    orders: DataFrame, products: DataFrame, categories: DataFrame, total_row: bool = False
+) -> DataFrame:
+    """Every category that sold anything, ranked by line revenue; counts lines.
+
+    With ``total_row`` a last row (rank, id and name null) carries the grand
+    totals, computed in the same aggregation through grouping sets.
+    """
+    sales_rows = _category_line_sales(orders, products, categories)
+    measures = [
+        money_sum("line_revenue").alias("total_revenue"),
+        F.sum("units").cast("long").alias("total_items_sold"),
+        F.sum("lines").cast("long").alias("number_of_transactions"),
+    ]
+    if total_row:
+        grouped = sales_rows.groupingSets([["category_id", "category_name"], []], "category_id", "category_name")
+        per_category = grouped.agg(*measures, F.grouping("category_id").alias("_total"))
+    else:
+        per_category = sales_rows.groupBy("category_id", "category_name").agg(*measures).withColumn("_total", F.lit(0))
+    order = Window.partitionBy("_total").orderBy(F.col("total_revenue").desc_nulls_last(), "category_id")
+    rank = F.when(F.col("_total") == 0, F.row_number().over(order))
     return per_category.select(
         rank.cast("int").alias("rank"),
         "category_id",
@@ -176,7 +185,7 @@ def revenue_by_category(orders: DataFrame, products: DataFrame, categories: Data
         "total_revenue",
         "total_items_sold",
         "number_of_transactions",
-    ).orderBy("rank")
+    ).orderBy(F.col("rank").asc_nulls_last())
 
 
 def top_categories_by_name(

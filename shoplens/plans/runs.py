@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.functions.money import short_label
 from shoplens.operators import affinity, cleaning, customers, engagement, keyed_sessions as ks, sales
 from shoplens.operators.canonical import latest_sessions
 from shoplens.sources.storage import publish, read_published, shared_dir, work_dir
@@ -125,11 +126,15 @@ def chart_data_refresh(spark: SparkSession, data_dir: str, location: str | None
         spark,
         f"{location}/charts",
         {
-            "revenue_by_category": sales.top_categories_by_name(orders, products, categories),
+            "revenue_by_category": sales.top_categories_by_name(orders, products, categories).withColumn(
+                "label", short_label("category_name", 20)
+            ),
             "customer_segments": customers.percentile_segments(orders),
-            "conversion_funnel": engagement.funnel_dropoff(sessions),
+            "conversion_funnel": engagement.funnel_dropoff(sessions, scale_to=100_000),
             "monthly_revenue": sales.revenue_trend(orders),
-            "top_products": sales.top_selling_products(orders, products),
+            "top_products": sales.top_selling_products(orders, products).withColumn(
+                "label", short_label("product_name", 18)
+            ),
             "device_performance": engagement.device_conversion(sessions),
             "referrer_performance": engagement.referrer_conversion(sessions),
         },
@@ -147,8 +152,8 @@ def document_store_reports(spark: SparkSession, data_dir: str, location: str | N
         f"{location}/reports",
         {
             "top_selling_products": sales.top_selling_products(orders, products),
-            "revenue_by_category": sales.revenue_by_category(orders, products, categories),
-            "frequency_segments": customers.frequency_segments(orders),
+            "revenue_by_category": sales.revenue_by_category(orders, products, categories, total_row=True),
+            "frequency_segments": customers.frequency_segments(orders, total_row=True),
         },
     )
 

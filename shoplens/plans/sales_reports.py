@@ -39,10 +39,10 @@ def top_selling_products(spark: SparkSession, data_dir: str, limit: int = 10) ->
     return sales.top_selling_products(_orders(spark, data_dir), products, limit)
 
 
-def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_category(spark: SparkSession, data_dir: str, total_row: bool = False) -> DataFrame:
     products = read_table(spark, data_dir, "products")
     categories = read_table(spark, data_dir, "categories")
-    return sales.revenue_by_category(_orders(spark, data_dir), products, categories)
+    return sales.revenue_by_category(_orders(spark, data_dir), products, categories, total_row)
 
 
 def top_categories_by_name(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
@@ -59,8 +59,8 @@ def clv_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.clv_segments(_orders(spark, data_dir))
 
 
-def frequency_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customers.frequency_segments(_orders(spark, data_dir))
+def frequency_segments(spark: SparkSession, data_dir: str, total_row: bool = False) -> DataFrame:
+    return customers.frequency_segments(_orders(spark, data_dir), total_row=total_row)
 
 
 def percentile_segments(spark: SparkSession, data_dir: str) -> DataFrame:

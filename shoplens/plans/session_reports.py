@@ -20,32 +20,34 @@ def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return unique_orders(read_table(spark, data_dir, "purchases"))
 
 
-def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return engagement.conversion_funnel(_sessions(spark, data_dir))
+def conversion_funnel(spark: SparkSession, data_dir: str, scan_limit: int | None = None) -> DataFrame:
+    return engagement.conversion_funnel(ks.scanned_sessions(_sessions(spark, data_dir), scan_limit))
 
 
-def funnel_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    return engagement.funnel_dropoff(_sessions(spark, data_dir))
+def funnel_dropoff(
+    spark: SparkSession, data_dir: str, scan_limit: int | None = None, scale_to: int | None = None
+) -> DataFrame:
+    return engagement.funnel_dropoff(ks.scanned_sessions(_sessions(spark, data_dir), scan_limit), scale_to)
 
 
-def device_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    return engagement.device_conversion(_sessions(spark, data_dir))
+def device_conversion(spark: SparkSession, data_dir: str, scan_limit: int | None = None) -> DataFrame:
+    return engagement.device_conversion(ks.scanned_sessions(_sessions(spark, data_dir), scan_limit))
 
 
-def referrer_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    return engagement.referrer_conversion(_sessions(spark, data_dir))
+def referrer_conversion(spark: SparkSession, data_dir: str, scan_limit: int | None = None) -> DataFrame:
+    return engagement.referrer_conversion(ks.scanned_sessions(_sessions(spark, data_dir), scan_limit))
 
 
-def status_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return engagement.status_distribution(_sessions(spark, data_dir))
+def status_distribution(spark: SparkSession, data_dir: str, scan_limit: int | None = None) -> DataFrame:
+    return engagement.status_distribution(ks.scanned_sessions(_sessions(spark, data_dir), scan_limit))
 
 
-def device_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return engagement.device_share(_sessions(spark, data_dir))
+def device_share(spark: SparkSession, data_dir: str, scan_limit: int | None = None) -> DataFrame:
+    return engagement.device_share(ks.scanned_sessions(_sessions(spark, data_dir), scan_limit))
 
 
-def engagement_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return engagement.engagement_kpis(_sessions(spark, data_dir))
+def engagement_kpis(spark: SparkSession, data_dir: str, scan_limit: int | None = None) -> DataFrame:
+    return engagement.engagement_kpis(ks.scanned_sessions(_sessions(spark, data_dir), scan_limit))
 
 
 def integrated_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -330,3 +330,53 @@ def test_pairs_count_repeated_lines(spark):
     )
     got = {(r["product_a"], r["product_b"]): r["co_occurrence_count"] for r in affinity.product_pairs(orders).collect()}
     assert got == {("A", "B"): 2, ("B", "C"): 1}
+
+
+def test_total_rows_add_up(spark, data_root):
+    data_dir = str(data_root / "sf0.01")
+    rows = sales_reports.revenue_by_category(spark, data_dir, total_row=True).collect()
+    total = [r for r in rows if r["rank"] is None]
+    assert len(total) == 1 and rows[-1]["rank"] is None
+    assert total[0]["total_revenue"] == sum(r["total_revenue"] for r in rows if r["rank"] is not None)
+    bins = sales_reports.frequency_segments(spark, data_dir, total_row=True).collect()
+    assert bins[-1]["segment"] == "Total"
+    assert bins[-1]["customer_count"] == sum(r["customer_count"] for r in bins[:-1])
+
+
+def test_scan_limit_and_rescaled_funnel(spark, data_root):
+    data_dir = str(data_root / "sf0.01")
+    capped = session_reports.conversion_funnel(spark, data_dir, scan_limit=100).collect()
+    assert capped[0]["sessions"] <= 100
+    scaled = session_reports.funnel_dropoff(spark, data_dir, scale_to=100_000).collect()
+    assert scaled[0]["sessions"] == 100_000
+
+
+@pytest.mark.parametrize(
+    "body,valid",
+    [
+        # Made-up session lines for the parser; each bends one rule.
+        ('{"session_id":"s","user_id":"u","start_time":"2026-07-01T10:00:00"}', True),
+        ('  {"session_id":"s",\n "user_id":"u",\n "start_time":"2026-07-01T10:00:00.25"}  ', True),
+        ('{"session_id":"s","user_id":"u","start_time":"2026-07-01T10:00:00","extra":{"a":[1]}}', True),
+        ('{"session_id":"s","user_id":"\\u00e9t\\u00e9","start_time":"2026-07-01T10:00:00"}', True),
+        ('{"session_id":"s","user_id":"u","start_time":"2026-07-01T10:00:00","duration_seconds":"60"}', False),
+        ('{"session_id":"s","user_id":"u","start_time":"2026-07-01T10:00:00","duration_seconds":60.0}', False),
+        ('{"session_id":"s","user_id":"u","start_time":"2026-02-30T10:00:00"}', False),
+        ('{"session_id":"s","user_id":"u","start_time":"2026-07-01 10:00:00"}', False),
+        ('{"session_id":"s","user_id":7,"start_time":"2026-07-01T10:00:00"}', False),
+        ('{"session_id":"s","user_id":"u","start_time":"2026-07-01T10:00:00","cart_contents":{"p":{"quantity":1,"price":"9.99"}}}', False),
+        ('{"session_id":"s","user_id":"u","start_time":"2026-07-01T10:00:00","cart_contents":{"p":{"quantity":1,"price":9.99}}}', True),
+        ('{"session_id":"s","user_id":"u","start_time":"2026-07-01T10:00:00","viewed_products":["a",1]}', False),
+        ('{"user_id":"u","start_time":"2026-07-01T10:00:00"}', False),
+        ('{"session_id":"s","user_id":"u","start_ti', False),
+        ("", False),
+        ('[{"session_id":"s","user_id":"u","start_time":"2026-07-01T10:00:00"}]', False),
+    ],
+)
+def test_session_line_rules(spark, body, valid):
+    from shoplens.sources.session_json import json_ingest
+
+    lines = spark.createDataFrame([("f/sessions_1.json", 1, body)], "file_name string, line_no int, body string")
+    row = json_ingest(lines).first()
+    assert row["valid"] is valid
+    assert (brute_valid(body) is not None) is valid
