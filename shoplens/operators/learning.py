@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators.canonical import latest_sessions, order_lines
 from shoplens.operators.customers import customer_spend
+from shoplens.sources.storage import shared_dir
 
 PAGE_TYPES = ("home", "search", "category_listing", "product_detail", "cart", "checkout", "confirmation")
 
@@ -50,16 +51,17 @@ def session_features(web_sessions: DataFrame) -> DataFrame:
 def conversion_propensity(web_sessions: DataFrame, model_path: str | None = None) -> DataFrame:
     """Score every session with a learned probability of converting.
 
-    Gradient-boosted trees over device, traffic source, length, page counts
-    per type, products seen and cart size. Training uses the labelled
+    Logistic regression over device, traffic source, length, page counts
+    per type, products seen and cart size (numeric features standardized). Training uses the labelled
     sessions outside the held-out fifth (by hash of ``session_id``).
     """
     from pyspark.ml import Pipeline
-    from pyspark.ml.classification import GBTClassifier
+    from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    features = session_features(web_sessions)
+    shared_dir(web_sessions.sparkSession)
+    features = session_features(web_sessions).checkpoint()
     categorical = ["device", "os", "source"]
     numeric = ["duration", "duration_missing", "products_seen", "cart_entries", "pages"] + [f"views_{p}" for p in PAGE_TYPES]
     pipeline = Pipeline(
@@ -67,7 +69,7 @@ def conversion_propensity(web_sessions: DataFrame, model_path: str | None = None
             StringIndexer(inputCols=categorical, outputCols=[f"{c}_ix" for c in categorical], handleInvalid="keep"),
             OneHotEncoder(inputCols=[f"{c}_ix" for c in categorical], outputCols=[f"{c}_vec" for c in categorical], handleInvalid="keep"),
             VectorAssembler(inputCols=[f"{c}_vec" for c in categorical] + numeric, outputCol="features"),
-            GBTClassifier(featuresCol="features", labelCol="label", maxIter=40, maxDepth=4, seed=7),
+            LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.001, standardization=True),
         ]
     )
     train = features.where(F.col("label").isNotNull() & (holdout_fold("session_id") != 0))
@@ -236,7 +238,12 @@ def spend_clusters(orders: DataFrame, k: int = 4, runs: int = 10, max_rounds: in
     from pyspark.ml.feature import VectorAssembler
 
     feats = rfm_features(orders).checkpoint()
-    vectors = VectorAssembler(inputCols=["recency", "frequency", "monetary"], outputCol="features").transform(feats)
+    vectors = (
+        VectorAssembler(inputCols=["recency", "frequency", "monetary"], outputCol="features")
+        .transform(feats)
+        .select("features")
+        .checkpoint()
+    )
     best = None
     for seed in range(runs):
         model = KMeans(k=k, seed=seed, maxIter=300, tol=1e-12, initMode="k-means||").fit(vectors)
