@@ -132,30 +132,36 @@ def bundle_rules(orders: DataFrame, min_support: float = 0.001, min_confidence:
     )
 
 
-def co_purchase_components(pairs: DataFrame, min_count: int = 2, max_rounds: int = 100) -> DataFrame:
+def co_purchase_components(pairs: DataFrame, min_count: int = 2) -> DataFrame:
     """Connected components of the graph of pairs bought together ``min_count`` times.
 
-    Min-label propagation over the edge list: every round each product takes
-    the smallest label among itself and its neighbours, until nothing
-    changes. Each round's labels are checkpointed so lineage stays short and
-    a lost executor only repeats one round.
+    Min-label propagation with pointer jumping: each round every product
+    takes the smallest label among itself and its neighbours, then the label
+    of its label, which halves label chains. Rounds run until no label
+    changes (at most a few times the logarithm of the graph's diameter).
+    Each round's labels are checkpointed, so lineage stays short and a lost
+    executor repeats one round only.
     """
     edges = pairs.where(F.col("co_occurrence_count") >= min_count).select(
         F.col("product_a").alias("src"), F.col("product_b").alias("dst")
     )
     both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).checkpoint()
     labels = both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offers = both.join(labels, both["src"] == labels["node"]).select(
             F.col("dst").alias("node"), F.col("label").alias("offer")
         )
-        updated = (
-            labels.join(offers.groupBy("node").agg(F.min("offer").alias("offer")), "node", "left")
-            .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"), F.col("label").alias("_old"))
+        propagated = labels.join(offers.groupBy("node").agg(F.min("offer").alias("offer")), "node", "left").select(
+            "node", F.least("label", F.coalesce("offer", "label")).alias("label"), F.col("label").alias("_old")
+        )
+        parents = propagated.select(F.col("node").alias("label"), F.col("label").alias("_grand"))
+        jumped = (
+            propagated.join(parents, "label", "left")
+            .select("node", F.least("label", F.coalesce("_grand", "label")).alias("label"), "_old")
             .checkpoint()
         )
-        changed = updated.where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = updated.select("node", "label")
+        changed = jumped.where(F.col("label") != F.col("_old")).limit(1).count()
+        labels = jumped.select("node", "label")
         if changed == 0:
             break
     sizes = labels.groupBy("label").agg(F.count("*").alias("component_size"))

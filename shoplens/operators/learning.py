@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators.canonical import latest_sessions, order_lines
 from shoplens.operators.customers import customer_spend
+from shoplens.operators.ranking import with_global_position
 from shoplens.sources.storage import shared_dir
 
 PAGE_TYPES = ("home", "search", "category_listing", "product_detail", "cart", "checkout", "confirmation")
@@ -105,57 +106,69 @@ def split_latest_order(orders: DataFrame):
     )
 
 
-def implicit_recommendations(
-    orders: DataFrame, products: DataFrame, k: int = 10, pool: int = 80, affinity: float = 0.5
-) -> DataFrame:
+def implicit_recommendations(orders: DataFrame, products: DataFrame, k: int = 10, affinity: float = 0.5) -> DataFrame:
     """Top-``k`` unbought products per buyer, learned from implicit feedback.
 
     The model has two parts fitted on the training orders (each repeat
     buyer's latest order held out): how many orders contain each product,
     and each buyer's share of bought lines per category. A product's score
-    for a buyer is its normalized order count lifted by the buyer's share of
-    its category. Candidates are the ``pool`` most-ordered products (a
-    bounded list shipped with the plan), so every buyer scores at most
-    ``pool`` rows; products already bought and unknown products are dropped.
+    for a buyer is its normalized order count times ``1 + affinity * share``
+    of its category.
+
+    Candidates are exact without scoring every product for every buyer:
+    inside one category all products share the buyer's multiplier, so only
+    the ``k + b`` most-ordered products of a category the buyer bought in
+    (``b`` = products bought there) can make the list, and from categories
+    without share only the ``k + B`` most-ordered products overall (``B`` =
+    all products bought). Ranks come from distributed sorts; the candidate
+    ranks are generated per buyer and equi-joined, so the work grows with
+    each buyer's own history.
     """
     train, _ = split_latest_order(orders)
     catalog = products.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
         F.min("category_id").alias("category_id")
     )
     lines = order_lines(train).where(F.col("product_id").isNotNull()).join(catalog, "product_id")
-    popular = (
-        lines.groupBy("product_id", "category_id")
-        .agg(F.count_distinct("transaction_id").alias("orders"))
-        .orderBy(F.col("orders").desc(), "product_id")
-        .limit(pool)
-        .collect()
-    )
-    if not popular:
+    counts = lines.groupBy("product_id", "category_id").agg(F.count_distinct("transaction_id").alias("orders"))
+    top_orders = counts.agg(F.max("orders")).first()[0]
+    if not top_orders:
         return orders.sparkSession.createDataFrame([], "user_id string, rank int, product_id string, score double")
-    top_orders = float(popular[0]["orders"])
-    candidates = F.array(
-        *[
-            F.struct(
-                F.lit(r["product_id"]).alias("product_id"),
-                F.lit(r["category_id"]).cast("string").alias("category_id"),
-                F.lit(r["orders"] / top_orders).alias("popularity"),
-            )
-            for r in popular
-        ]
+    popularity = counts.withColumn("popularity", F.col("orders") / F.lit(float(top_orders)))
+    overall = with_global_position(
+        popularity, F.col("orders").desc(), F.col("product_id"), name="overall_rank"
+    )
+    in_category = with_global_position(
+        popularity.where(F.col("category_id").isNotNull()),
+        F.col("category_id"), F.col("orders").desc(), F.col("product_id"), name="_pos",
+    )
+    first_pos = in_category.groupBy("category_id").agg(F.min("_pos").alias("_first"))
+    in_category = in_category.join(first_pos, "category_id").withColumn(
+        "category_rank", F.col("_pos") - F.col("_first") + 1
+    )
+    bought = lines.select("user_id", "product_id", "category_id").distinct()
+    per_category = lines.groupBy("user_id", "category_id").agg(
+        F.count("*").alias("_lines"), F.count_distinct("product_id").alias("_bought")
     )
-    per_category = lines.groupBy("user_id", "category_id").agg(F.count("*").alias("_n"))
     taste = per_category.withColumn(
-        "share", F.col("_n") / F.sum("_n").over(Window.partitionBy("user_id"))
-    ).select("user_id", "category_id", "share")
-    buyers = lines.select("user_id").distinct()
-    bought = lines.select("user_id", "product_id").distinct()
-    scored = (
-        buyers.select("user_id", F.inline(candidates))
-        .join(bought, ["user_id", "product_id"], "left_anti")
-        .join(taste, ["user_id", "category_id"], "left")
-        .withColumn(
-            "score", F.col("popularity") * (F.lit(1.0) + F.lit(affinity) * F.coalesce("share", F.lit(0.0)))
-        )
+        "share", F.col("_lines") / F.sum("_lines").over(Window.partitionBy("user_id"))
+    )
+    per_user = bought.groupBy("user_id").agg(F.count("*").alias("_bought"))
+    from_overall = per_user.select(
+        "user_id", F.explode(F.sequence(F.lit(1), F.col("_bought") + k)).alias("overall_rank")
+    ).join(overall.select("overall_rank", "product_id"), "overall_rank")
+    from_categories = taste.where(F.col("category_id").isNotNull()).select(
+        "user_id", "category_id", F.explode(F.sequence(F.lit(1), F.col("_bought") + k)).alias("category_rank")
+    ).join(in_category.select("category_id", "category_rank", "product_id"), ["category_id", "category_rank"])
+    candidates = (
+        from_overall.select("user_id", "product_id")
+        .unionByName(from_categories.select("user_id", "product_id"))
+        .distinct()
+        .join(bought.select("user_id", "product_id"), ["user_id", "product_id"], "left_anti")
+        .join(popularity.select("product_id", "category_id", "popularity"), "product_id")
+        .join(taste.select("user_id", "category_id", "share"), ["user_id", "category_id"], "left")
+    )
+    scored = candidates.withColumn(
+        "score", F.col("popularity") * (F.lit(1.0) + F.lit(affinity) * F.coalesce("share", F.lit(0.0)))
     )
     w = Window.partitionBy("user_id").orderBy(F.col("score").desc(), "product_id")
     return (
@@ -226,7 +239,7 @@ def _nearest(centers):
     return best
 
 
-def spend_clusters(orders: DataFrame, k: int = 4, runs: int = 10, max_rounds: int = 100) -> DataFrame:
+def spend_clusters(orders: DataFrame, k: int = 4, runs: int = 10) -> DataFrame:
     """Cluster buyers by standardized recency, frequency and spend with k-means.
 
     Ten seeded k-means|| runs; the lowest-cost model is refined with Lloyd
@@ -252,10 +265,10 @@ def spend_clusters(orders: DataFrame, k: int = 4, runs: int = 10, max_rounds: in
             best = (cost, [list(map(float, c)) for c in model.clusterCenters()])
     centers = best[1]
     assigned = feats.withColumn("cluster", _nearest(centers)).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         means = assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in ("recency", "frequency", "monetary")]).collect()
         if len(means) < len(centers):
-            break
+            raise RuntimeError("a cluster lost all its members during refinement")
         centers = [[r["recency"], r["frequency"], r["monetary"]] for r in sorted(means, key=lambda r: r["cluster"])]
         moved = assigned.withColumn("_next", _nearest(centers)).checkpoint()
         changed = moved.where(F.col("_next") != F.col("cluster")).limit(1).count()

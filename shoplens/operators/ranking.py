@@ -61,3 +61,30 @@ def values_at_positions(values: DataFrame, column: str, positions_of) -> tuple[i
 def percentile_position(n: int, percent: int) -> int:
     """1-based position of the ``percent`` percentile among ``n`` sorted values."""
     return n * percent // 100 + 1
+
+
+def with_global_position(df: DataFrame, *order, name: str = "position") -> DataFrame:
+    """Add the 1-based position of every row in the total order ``order``.
+
+    A distributed sort range-partitions the rows; each row's index inside
+    its partition comes from ``monotonically_increasing_id`` and the
+    partition offsets from one count per partition (the only data that
+    reaches the driver). The sorted rows are checkpointed so the counts and
+    the positions see identical partitions.
+    """
+    staged = (
+        df.orderBy(*order)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_mono", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    totals = sorted((r["_part"], r["_n"]) for r in staged.groupBy("_part").agg(F.count("*").alias("_n")).collect())
+    pairs, running = [], 0
+    for part, total in totals:
+        pairs += [F.lit(part), F.lit(running)]
+        running += total
+    if not pairs:
+        return staged.drop("_part", "_mono").withColumn(name, F.lit(None).cast("long"))
+    offset = F.element_at(F.create_map(*pairs), F.col("_part"))
+    within = F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33)
+    return staged.withColumn(name, offset + within + F.lit(1)).drop("_part", "_mono")

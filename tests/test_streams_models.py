@@ -66,3 +66,46 @@ def test_spend_clusters_are_a_kmeans_fixed_point(spark, data_root):
     for r in rows:
         d = {k: sum((r[c] - centers[k][i]) ** 2 for i, c in enumerate(cols)) for k in centers}
         assert d[r["cluster"]] <= min(d.values()) + 1e-9
+
+
+def test_recommendation_candidates_are_exact(spark, data_root):
+    """The pruned candidate search returns what scoring every product would."""
+    from collections import Counter, defaultdict
+
+    from shoplens.operators.canonical import order_lines
+
+    data_dir = str(data_root / "odd")
+    orders = unique_orders(read_table(spark, data_dir, "purchases"))
+    products = read_table(spark, data_dir, "products")
+    got = defaultdict(list)
+    for r in learning.implicit_recommendations(orders, products).collect():
+        got[r["user_id"]].append((r["rank"], r["product_id"]))
+    train, _ = learning.split_latest_order(orders)
+    cat = {}
+    for r in products.where("product_id is not null").collect():
+        if r["category_id"] is not None:
+            cat[r["product_id"]] = min(cat.get(r["product_id"], r["category_id"]), r["category_id"])
+        else:
+            cat.setdefault(r["product_id"], None)
+    lines = [r for r in order_lines(train).collect() if r["product_id"] in cat]
+    pop = Counter()
+    seen = set()
+    for r in lines:
+        if (r["transaction_id"], r["product_id"]) not in seen:
+            seen.add((r["transaction_id"], r["product_id"]))
+            pop[r["product_id"]] += 1
+    top = max(pop.values())
+    per_user = defaultdict(Counter)
+    bought = defaultdict(set)
+    for r in lines:
+        per_user[r["user_id"]][cat[r["product_id"]]] += 1
+        bought[r["user_id"]].add(r["product_id"])
+    for user, cats in per_user.items():
+        total = sum(cats.values())
+        scored = [
+            (-(pop[p] / top) * (1 + 0.5 * cats.get(cat[p], 0) / total), p)
+            for p in pop
+            if p not in bought[user]
+        ]
+        want = [p for _, p in sorted(scored)[:10]]
+        assert [p for _, p in sorted(got[user])] == want, user
