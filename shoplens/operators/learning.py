@@ -152,7 +152,12 @@ def implicit_recommendations(orders: DataFrame, products: DataFrame, k: int = 10
     taste = per_category.withColumn(
         "share", F.col("_lines") / F.sum("_lines").over(Window.partitionBy("user_id"))
     )
-    per_user = bought.groupBy("user_id").agg(F.count("*").alias("_bought"))
+    per_user = (
+        train.select("user_id")
+        .distinct()
+        .join(bought.groupBy("user_id").agg(F.count("*").alias("_bought")), "user_id", "left")
+        .select("user_id", F.coalesce("_bought", F.lit(0)).alias("_bought"))
+    )
     from_overall = per_user.select(
         "user_id", F.explode(F.sequence(F.lit(1), F.col("_bought") + k)).alias("overall_rank")
     ).join(overall.select("overall_rank", "product_id"), "overall_rank")
