@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.functions import sqltext as sql
 from shoplens.functions.timetext import iso_local_text, session_file_number
 
 KEYED_COLUMNS = (

@@ -15,10 +15,9 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from shoplens.functions import sqltext as sql
 from shoplens.functions.timetext import as_instant, as_local, hour_start
-from shoplens.operators.journeys import VISITS_SQL as _visits_sql
+from shoplens.operators.journeys import VISITS_SQL
 from shoplens.schemas import MONEY, PAGE_HITS, PURCHASES
 from shoplens.session import ship_library
-from shoplens.sources.storage import read_published
 from shoplens.streaming.tables import add_batch, read_table_or_empty, upsert_batch
 
 # How late a hit may arrive (by event time) and still change a visit.
@@ -236,16 +235,12 @@ def hourly_revenue_stream(spark: SparkSession, source: str, location: str, file_
     return read_table_or_empty(spark, target, "hour_start timestamp_ntz, orders long, revenue decimal(18,2)")
 
 
-def published(spark: SparkSession, location: str) -> DataFrame:
-    return read_published(spark, location)
-
-
 # Reference SQL (DuckDB, raw tables as views) stating each stream's final result.
 
 HIT_DEDUP_STREAM_SQL = f"WITH {sql.HITS} SELECT * FROM hits"
 
 LIVE_SESSIONIZE_SQL = f"""
-WITH {_visits_sql}
+WITH {VISITS_SQL}
 SELECT visitor_id, visit_start, max(event_time) AS visit_end, count(*) AS hits,
        CASE WHEN bool_or(event_type = 'purchase') THEN 'converted'
             WHEN bool_or(event_type = 'add_to_cart') THEN 'abandoned' ELSE 'browsed' END AS status

@@ -1,6 +1,5 @@
 """Ingest, publish and cleaning jobs."""
 
-import json
 
 import pytest
 
