@@ -104,9 +104,7 @@ def category_performance(orders: DataFrame, products: DataFrame, limit: int = 10
     """Top categories by line revenue, with distinct orders and units sold."""
     lines = order_lines(orders).select("transaction_id", "product_id", "quantity", "subtotal")
     product_category = product_attributes(products).where(F.col("category_id").isNotNull())
-    joined = lines.join(
-        broadcast_if_small(product_category.select("product_id", "category_id")), "product_id"
-    )
+    joined = lines.join(product_category.select("product_id", "category_id"), "product_id")
     return (
         joined.groupBy("category_id")
         .agg(

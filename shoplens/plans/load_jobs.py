@@ -65,7 +65,9 @@ def publish_clustered(spark: SparkSession, data_dir: str, location: str | None =
     """Publish order lines range-partitioned and sorted by product; return them read back."""
     location = location or work_dir(spark, "order_lines")
     lines = order_lines(unique_orders(read_table(spark, data_dir, "purchases")))
-    publish(lines, location, range_by="product_id", sort_by=["product_id", "transaction_id", "position"])
+    # The order id in the range key lets one very popular product span
+    # several files instead of landing whole in one task.
+    publish(lines, location, range_by=["product_id", "transaction_id"], sort_by=["product_id", "transaction_id", "position"])
     return read_published(spark, location)
 
 
@@ -80,7 +82,7 @@ CATALOG_LAYOUT = {
     "products": ["category_id"],
     "shoppers": ["registration_date"],
     "purchases": ["user_id", "timestamp"],
-    "purchase_lines": ["product_id"],
+    "purchase_lines": ["product_id", "transaction_id"],
 }
 
 
