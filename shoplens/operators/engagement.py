@@ -1,7 +1,8 @@
 """Session engagement: funnel, conversion by dimension, KPIs and page flow.
 
-All reports read stored sessions de-duplicated to the copy from the newest
-export file. Conversion means ``conversion_status`` exactly ``converted``.
+All reports take canonical sessions, one row per ``session_id`` (see
+``canonical.latest_sessions``), so several reports can share one
+de-duplication. Conversion means ``conversion_status`` exactly ``converted``.
 The funnel and KPI figures come from a single aggregate pass, the way one
 scan can feed several counters.
 """
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions import sqltext as sql
 from shoplens.functions.money import money_sum, percent, ratio_half_up
-from shoplens.operators.canonical import latest_sessions, order_lines, product_attributes
+from shoplens.operators.canonical import order_lines, product_attributes
 from shoplens.operators.joins import side_by_side
 from shoplens.schemas import MONEY
 
@@ -24,9 +25,8 @@ def _converted():
 FUNNEL_STAGES = ("Sessions Started", "Products Viewed", "Added to Cart", "Completed Purchase")
 
 
-def conversion_funnel(web_sessions: DataFrame) -> DataFrame:
+def conversion_funnel(sessions: DataFrame) -> DataFrame:
     """Four independently counted stages with each stage's share of all sessions."""
-    sessions = latest_sessions(web_sessions)
     counts = sessions.agg(
         F.count("*").alias("s1"),
         F.count_if(F.size("page_views.page_type") > 1).alias("s2"),
@@ -52,14 +52,14 @@ def conversion_funnel(web_sessions: DataFrame) -> DataFrame:
     )
 
 
-def funnel_dropoff(web_sessions: DataFrame, scale_to: int | None = None) -> DataFrame:
+def funnel_dropoff(sessions: DataFrame, scale_to: int | None = None) -> DataFrame:
     """The funnel plus the drop from each stage to the next and the overall rate.
 
     With ``scale_to`` every stage is first rescaled to that many starting
     sessions (``sessions * scale_to div started``), as a chart of a fixed
     audience shows it. The window runs over the four funnel rows only.
     """
-    funnel = conversion_funnel(web_sessions)
+    funnel = conversion_funnel(sessions)
     by_stage = Window.orderBy("stage_no")
     whole = by_stage.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     if scale_to is not None:
@@ -80,9 +80,8 @@ def funnel_dropoff(web_sessions: DataFrame, scale_to: int | None = None) -> Data
     ).orderBy("stage_no")
 
 
-def device_conversion(web_sessions: DataFrame) -> DataFrame:
+def device_conversion(sessions: DataFrame) -> DataFrame:
     """Sessions, conversions, rate and mean known duration per device type."""
-    sessions = latest_sessions(web_sessions)
     return (
         sessions.groupBy(F.coalesce("device_profile.type", F.lit("unknown")).alias("device_type"))
         .agg(
@@ -102,9 +101,8 @@ def device_conversion(web_sessions: DataFrame) -> DataFrame:
     )
 
 
-def referrer_conversion(web_sessions: DataFrame) -> DataFrame:
+def referrer_conversion(sessions: DataFrame) -> DataFrame:
     """Sessions, conversions and conversion rate per traffic referrer."""
-    sessions = latest_sessions(web_sessions)
     return (
         sessions.groupBy(F.coalesce("referrer", F.lit("unknown")).alias("referrer"))
         .agg(F.count("*").alias("total_sessions"), F.count_if(_converted()).alias("conversions"))
@@ -113,20 +111,20 @@ def referrer_conversion(web_sessions: DataFrame) -> DataFrame:
     )
 
 
-def status_distribution(web_sessions: DataFrame) -> DataFrame:
+def status_distribution(sessions: DataFrame) -> DataFrame:
     """Sessions per conversion status as written; null is ``unknown``."""
     return (
-        latest_sessions(web_sessions)
+        sessions
         .groupBy(F.coalesce("conversion_status", F.lit("unknown")).alias("conversion_status"))
         .agg(F.count("*").alias("sessions"))
         .orderBy(F.col("sessions").desc(), "conversion_status")
     )
 
 
-def device_share(web_sessions: DataFrame) -> DataFrame:
+def device_share(sessions: DataFrame) -> DataFrame:
     """Sessions per device type with each type's share of all sessions."""
     per_device = (
-        latest_sessions(web_sessions)
+        sessions
         .groupBy(F.coalesce("device_profile.type", F.lit("unknown")).alias("device_type"))
         .agg(F.count("*").alias("sessions"))
     )
@@ -149,13 +147,13 @@ def _engagement_row(sessions: DataFrame) -> DataFrame:
     )
 
 
-def engagement_kpis(web_sessions: DataFrame) -> DataFrame:
+def engagement_kpis(sessions: DataFrame) -> DataFrame:
     """One row: sessions, conversions, conversion rate and mean duration (null as 0)."""
-    return _engagement_row(latest_sessions(web_sessions))
+    return _engagement_row(sessions)
 
 
 def integrated_dashboard(
-    orders: DataFrame, shoppers: DataFrame, products: DataFrame, web_sessions: DataFrame
+    orders: DataFrame, shoppers: DataFrame, products: DataFrame, sessions: DataFrame
 ) -> DataFrame:
     """One row of business and engagement KPIs across orders, shoppers, catalog and sessions."""
     revenue = orders.agg(
@@ -171,7 +169,7 @@ def integrated_dashboard(
         .agg(F.bool_or(F.coalesce("is_active", F.lit(False))).alias("_active"))
         .agg(F.count("*").alias("total_products"), F.count_if("_active").alias("active_products"))
     )
-    engagement = _engagement_row(latest_sessions(web_sessions))
+    engagement = _engagement_row(sessions)
     row = side_by_side(revenue, users, catalog, engagement)
     return row.select(
         F.coalesce("total_revenue", F.lit(0).cast(MONEY)).cast(MONEY).alias("total_revenue"),
@@ -192,12 +190,12 @@ def integrated_dashboard(
     )
 
 
-def daily_kpis(orders: DataFrame, web_sessions: DataFrame) -> DataFrame:
+def daily_kpis(orders: DataFrame, sessions: DataFrame) -> DataFrame:
     """Per day: orders and revenue, sessions, conversions and conversion rate."""
     per_day_orders = orders.groupBy(F.to_date("timestamp").alias("day")).agg(
         F.count("*").alias("orders"), money_sum("total").alias("revenue")
     )
-    per_day_sessions = latest_sessions(web_sessions).groupBy(F.to_date("start_time").alias("day")).agg(
+    per_day_sessions = sessions.groupBy(F.to_date("start_time").alias("day")).agg(
         F.count("*").alias("sessions"), F.count_if(_converted()).alias("converted_sessions")
     )
     joined = per_day_orders.join(per_day_sessions, "day", "full")
@@ -211,14 +209,14 @@ def daily_kpis(orders: DataFrame, web_sessions: DataFrame) -> DataFrame:
     ).orderBy("day")
 
 
-def conversion_reconciliation(web_sessions: DataFrame, orders: DataFrame) -> DataFrame:
+def conversion_reconciliation(sessions: DataFrame, orders: DataFrame) -> DataFrame:
     """Disagreements between session outcomes and the orders that reference sessions.
 
     One full outer join of sessions with session orders classifies every
     pair: a converted session with no order, an order on a session with
     another status, and an order naming no known session.
     """
-    sessions = latest_sessions(web_sessions).select(
+    sessions = sessions.select(
         "session_id", "conversion_status", F.lit(True).alias("_session")
     )
     session_orders = orders.where(F.col("session_id").isNotNull()).select(
@@ -238,9 +236,9 @@ def conversion_reconciliation(web_sessions: DataFrame, orders: DataFrame) -> Dat
     )
 
 
-def order_attribution(orders: DataFrame, web_sessions: DataFrame) -> DataFrame:
+def order_attribution(orders: DataFrame, sessions: DataFrame) -> DataFrame:
     """Revenue of session orders by the referrer and device of their session."""
-    sessions = latest_sessions(web_sessions).select(
+    sessions = sessions.select(
         "session_id",
         F.lit(True).alias("_found"),
         F.coalesce("referrer", F.lit("unknown")).alias("_ref"),
@@ -262,9 +260,9 @@ def order_attribution(orders: DataFrame, web_sessions: DataFrame) -> DataFrame:
     )
 
 
-def abandoned_cart_value(web_sessions: DataFrame) -> DataFrame:
+def abandoned_cart_value(sessions: DataFrame) -> DataFrame:
     """Daily count, units and value of carts left in abandoned sessions."""
-    abandoned = latest_sessions(web_sessions).where(F.col("conversion_status") == "abandoned")
+    abandoned = sessions.where(F.col("conversion_status") == "abandoned")
     entries = F.map_values("cart_contents")
     units = F.aggregate(entries, F.lit(0).cast("long"), lambda acc, e: acc + F.coalesce(e["quantity"].cast("long"), F.lit(0).cast("long")))
     value = F.aggregate(
@@ -283,10 +281,10 @@ def abandoned_cart_value(web_sessions: DataFrame) -> DataFrame:
     )
 
 
-def category_view_to_purchase(web_sessions: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
+def category_view_to_purchase(sessions: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Per category: product page views against units sold."""
     views = (
-        latest_sessions(web_sessions)
+        sessions
         .select(F.inline("page_views"))
         .where((F.col("page_type") == "product_detail") & F.col("category_id").isNotNull())
         .groupBy("category_id")
@@ -316,7 +314,7 @@ def category_view_to_purchase(web_sessions: DataFrame, orders: DataFrame, produc
     ).orderBy("category_id")
 
 
-def page_transitions(web_sessions: DataFrame) -> DataFrame:
+def page_transitions(sessions: DataFrame) -> DataFrame:
     """Measured page-to-page transition counts and probabilities, entries included.
 
     Each session's consecutive pairs are built inside its own row with array
@@ -331,7 +329,7 @@ def page_transitions(web_sessions: DataFrame) -> DataFrame:
         ),
     )
     counts = (
-        latest_sessions(web_sessions)
+        sessions
         .select(F.inline(steps))
         .groupBy("from_page", "to_page")
         .agg(F.count("*").alias("transitions"))

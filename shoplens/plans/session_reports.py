@@ -7,47 +7,52 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.timetext import session_file_number
 from shoplens.operators import engagement, keyed_sessions as ks
-from shoplens.operators.canonical import unique_orders
+from shoplens.operators.canonical import latest_sessions, unique_orders
 from shoplens.sources.storage import publish, read_published, work_dir
 from shoplens.sources.tables import read_table
 
 
-def _sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def _raw_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "web_sessions")
 
 
+def _sessions(spark: SparkSession, data_dir: str, scan_limit: int | None = None) -> DataFrame:
+    """Canonical sessions, optionally only those among the first keys of the store."""
+    return latest_sessions(ks.scanned_sessions(_raw_sessions(spark, data_dir), scan_limit))
+
+
 def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return unique_orders(read_table(spark, data_dir, "purchases"))
 
 
 def conversion_funnel(spark: SparkSession, data_dir: str, scan_limit: int | None = None) -> DataFrame:
-    return engagement.conversion_funnel(ks.scanned_sessions(_sessions(spark, data_dir), scan_limit))
+    return engagement.conversion_funnel(_sessions(spark, data_dir, scan_limit))
 
 
 def funnel_dropoff(
     spark: SparkSession, data_dir: str, scan_limit: int | None = None, scale_to: int | None = None
 ) -> DataFrame:
-    return engagement.funnel_dropoff(ks.scanned_sessions(_sessions(spark, data_dir), scan_limit), scale_to)
+    return engagement.funnel_dropoff(_sessions(spark, data_dir, scan_limit), scale_to)
 
 
 def device_conversion(spark: SparkSession, data_dir: str, scan_limit: int | None = None) -> DataFrame:
-    return engagement.device_conversion(ks.scanned_sessions(_sessions(spark, data_dir), scan_limit))
+    return engagement.device_conversion(_sessions(spark, data_dir, scan_limit))
 
 
 def referrer_conversion(spark: SparkSession, data_dir: str, scan_limit: int | None = None) -> DataFrame:
-    return engagement.referrer_conversion(ks.scanned_sessions(_sessions(spark, data_dir), scan_limit))
+    return engagement.referrer_conversion(_sessions(spark, data_dir, scan_limit))
 
 
 def status_distribution(spark: SparkSession, data_dir: str, scan_limit: int | None = None) -> DataFrame:
-    return engagement.status_distribution(ks.scanned_sessions(_sessions(spark, data_dir), scan_limit))
+    return engagement.status_distribution(_sessions(spark, data_dir, scan_limit))
 
 
 def device_share(spark: SparkSession, data_dir: str, scan_limit: int | None = None) -> DataFrame:
-    return engagement.device_share(ks.scanned_sessions(_sessions(spark, data_dir), scan_limit))
+    return engagement.device_share(_sessions(spark, data_dir, scan_limit))
 
 
 def engagement_kpis(spark: SparkSession, data_dir: str, scan_limit: int | None = None) -> DataFrame:
-    return engagement.engagement_kpis(ks.scanned_sessions(_sessions(spark, data_dir), scan_limit))
+    return engagement.engagement_kpis(_sessions(spark, data_dir, scan_limit))
 
 
 def integrated_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +98,7 @@ def page_flow_stationary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ks.session_flatten(_sessions(spark, data_dir))
+    return ks.session_flatten(_raw_sessions(spark, data_dir))
 
 
 def load_session_store(spark: SparkSession, web_sessions: DataFrame, location: str) -> dict:
@@ -115,14 +120,14 @@ def load_session_store(spark: SparkSession, web_sessions: DataFrame, location: s
 def session_store_load(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Load every stored session file into the keyed store and return the table."""
     location = location or work_dir(spark, "session_store")
-    load_session_store(spark, _sessions(spark, data_dir), location)
+    load_session_store(spark, _raw_sessions(spark, data_dir), location)
     return read_published(spark, f"{location}/sessions")
 
 
 def session_upsert(spark: SparkSession, data_dir: str, cut: int = 15, location: str | None = None) -> DataFrame:
     """Load files numbered below ``cut``, then merge the later files into a new version."""
     location = location or work_dir(spark, "session_upsert")
-    sessions = _sessions(spark, data_dir)
+    sessions = _raw_sessions(spark, data_dir)
     file_no = session_file_number("source_file")
     load_session_store(spark, sessions.where(file_no < cut), f"{location}/base")
     existing = read_published(spark, f"{location}/base/sessions")
@@ -136,7 +141,7 @@ def session_upsert(spark: SparkSession, data_dir: str, cut: int = 15, location:
 
 
 def _keyed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ks.keyed_sessions(_sessions(spark, data_dir))
+    return ks.keyed_sessions(_raw_sessions(spark, data_dir))
 
 
 def session_head(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
