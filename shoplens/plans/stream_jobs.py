@@ -5,17 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.sources.storage import work_dir
+from shoplens.sources.tables import stream_location
 from shoplens.streaming import jobs
 
 
 def hit_dedup_stream(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     location = location or work_dir(spark, "hit_stream")
-    return jobs.hit_dedup_stream(spark, data_dir, location, file_glob="page_hits.parquet")
+    folder, glob = stream_location(spark, data_dir, "page_hits")
+    return jobs.hit_dedup_stream(spark, folder, location, file_glob=glob)
 
 
 def _with_deduped_hits(spark: SparkSession, data_dir: str, location: str | None, job: str) -> str:
     location = location or work_dir(spark, job)
-    jobs.hit_dedup_stream(spark, data_dir, location, file_glob="page_hits.parquet")
+    folder, glob = stream_location(spark, data_dir, "page_hits")
+    jobs.hit_dedup_stream(spark, folder, location, file_glob=glob)
     return location
 
 
@@ -36,4 +39,5 @@ def visitor_cart_state(spark: SparkSession, data_dir: str, location: str | None
 
 def hourly_revenue_stream(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     location = location or work_dir(spark, "hourly_revenue")
-    return jobs.hourly_revenue_stream(spark, data_dir, location, file_glob="purchases.parquet")
+    folder, glob = stream_location(spark, data_dir, "purchases")
+    return jobs.hourly_revenue_stream(spark, folder, location, file_glob=glob)

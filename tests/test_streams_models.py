@@ -1,6 +1,7 @@
 """Streaming jobs against their batch rule, restarts, and model quality bars."""
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from compare import assert_same, duck
@@ -109,3 +110,23 @@ def test_recommendation_candidates_are_exact(spark, data_root):
         ]
         want = [p for _, p in sorted(scored)[:10]]
         assert [p for _, p in sorted(got[user])] == want, user
+
+
+def test_streams_stay_exact_when_hits_arrive_in_several_runs(spark, data_root, out_dir):
+    """Hits land as four files in arrival order; each file is followed by a run."""
+    data_dir = str(data_root / "sf0.01")
+    src, state = f"{out_dir}/src", f"{out_dir}/state"
+    hits = read_table(spark, data_dir, "page_hits").withColumn("_n", F.monotonically_increasing_id())
+    chunk = F.ntile(4).over(Window.orderBy("received_at", "_n"))
+    staged = hits.withColumn("_chunk", chunk).cache()
+    for i in range(1, 5):
+        staged.where(F.col("_chunk") == i).drop("_n", "_chunk").coalesce(1).write.mode("append").parquet(src)
+        jobs.hit_dedup_stream(spark, src, state)
+        visits = jobs.live_sessionize(spark, state)
+        funnel = jobs.live_funnel_hourly(spark, state)
+        carts = jobs.visitor_cart_state(spark, state)
+    con = duck(data_dir)
+    assert_same(visits, con, jobs.LIVE_SESSIONIZE_SQL)
+    assert_same(funnel, con, jobs.LIVE_FUNNEL_HOURLY_SQL)
+    assert_same(carts, con, jobs.VISITOR_CART_STATE_SQL)
+    assert_same(spark.read.parquet(f"{state}/hits"), con, jobs.HIT_DEDUP_STREAM_SQL)
