@@ -18,13 +18,15 @@ from shoplens.functions.timetext import as_instant, as_local, hour_start
 from shoplens.operators.journeys import VISITS_SQL
 from shoplens.schemas import MONEY, PAGE_HITS, PURCHASES
 from shoplens.session import ship_library
-from shoplens.streaming.tables import add_batch, read_table_or_empty, upsert_batch
+from shoplens.streaming.tables import add_batch, read_result, upsert_batch
 
 # How late a hit may arrive (by event time) and still change a visit.
 HIT_LATENESS = "4 days"
 # How long after its first copy a redelivered hit may arrive.
 REDELIVERY_WINDOW = "1 day"
 VISIT_GAP_US = 30 * 60 * 1_000_000
+# Hash buckets of the visitor cart table; a batch rewrites only the buckets it touches.
+CART_BUCKETS = 32
 
 
 def read_stream(spark: SparkSession, folder: str, schema, file_glob: str | None = None, files_per_batch: int = 1) -> DataFrame:
@@ -153,13 +155,16 @@ def live_sessionize(spark: SparkSession, location: str) -> DataFrame:
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         status = F.when(F.col("purchased"), "converted").when(F.col("carted"), "abandoned").otherwise("browsed")
+        day = F.to_date("visit_start").alias("visit_date")
         rows = batch.where(~F.col("removed")).select(
-            "visitor_id", "visit_start", "visit_end", "hits", status.alias("status")
+            "visitor_id", "visit_start", "visit_end", "hits", status.alias("status"), day
         )
-        upsert_batch(rows, batch_id, target, ["visitor_id", "visit_start"], deletes=batch.where(F.col("removed")))
+        removed = batch.where(F.col("removed")).select("visitor_id", "visit_start", day)
+        upsert_batch(rows, batch_id, target, ["visitor_id", "visit_start"], "visit_date", deletes=removed)
 
     run_available(visits.writeStream.outputMode("update").foreachBatch(apply), f"{location}/checkpoints/visits")
-    return read_table_or_empty(spark, target, "visitor_id string, visit_start timestamp_ntz, visit_end timestamp_ntz, hits long, status string")
+    schema = "visitor_id string, visit_start timestamp_ntz, visit_end timestamp_ntz, hits long, status string, visit_date date"
+    return read_result(spark, target, schema, "visit_date").drop("visit_date")
 
 
 def live_funnel_hourly(spark: SparkSession, location: str) -> DataFrame:
@@ -182,11 +187,15 @@ def live_funnel_hourly(spark: SparkSession, location: str) -> DataFrame:
     target = f"{location}/hour_visitors"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(batch, batch_id, target, ["hour_start", "visitor_id"])
+        rows = batch.withColumn("hit_date", F.to_date("hour_start"))
+        upsert_batch(rows, batch_id, target, ["hour_start", "visitor_id"], "hit_date")
 
     run_available(per_visitor.writeStream.outputMode("update").foreachBatch(apply), f"{location}/checkpoints/funnel")
-    table = read_table_or_empty(
-        spark, target, "hour_start timestamp_ntz, visitor_id string, page_views long, add_to_carts long, purchases long"
+    table = read_result(
+        spark,
+        target,
+        "hour_start timestamp_ntz, visitor_id string, page_views long, add_to_carts long, purchases long, hit_date date",
+        "hit_date",
     )
     return table.groupBy("hour_start").agg(
         F.sum("page_views").cast("long").alias("page_views"),
@@ -208,11 +217,12 @@ def visitor_cart_state(spark: SparkSession, location: str) -> DataFrame:
     target = f"{location}/carts"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert_batch(batch, batch_id, target, ["visitor_id", "product_id"])
+        rows = batch.withColumn("bucket", F.pmod(F.xxhash64("visitor_id"), F.lit(CART_BUCKETS)))
+        upsert_batch(rows, batch_id, target, ["visitor_id", "product_id"], "bucket")
 
     run_available(carts.writeStream.outputMode("update").foreachBatch(apply), f"{location}/checkpoints/carts")
-    table = read_table_or_empty(spark, target, "visitor_id string, product_id string, quantity long")
-    return table.where(F.col("quantity") > 0)
+    table = read_result(spark, target, "visitor_id string, product_id string, quantity long, bucket long", "bucket")
+    return table.where(F.col("quantity") > 0).drop("bucket")
 
 
 def hourly_revenue_stream(spark: SparkSession, source: str, location: str, file_glob: str | None = None) -> DataFrame:
@@ -229,10 +239,12 @@ def hourly_revenue_stream(spark: SparkSession, source: str, location: str, file_
         totals = batch.groupBy(hour_start("timestamp").alias("hour_start")).agg(
             F.count("*").alias("orders"), F.sum("total").cast(MONEY).alias("revenue")
         )
-        add_batch(totals, batch_id, target, ["hour_start"], ["orders", "revenue"])
+        totals = totals.withColumn("month", F.date_format(F.to_date("hour_start"), "yyyy-MM"))
+        add_batch(totals, batch_id, target, ["hour_start", "month"], ["orders", "revenue"], "month")
 
     run_available(orders.writeStream.outputMode("append").foreachBatch(apply), f"{location}/checkpoints/revenue")
-    return read_table_or_empty(spark, target, "hour_start timestamp_ntz, orders long, revenue decimal(18,2)")
+    schema = "hour_start timestamp_ntz, month string, orders long, revenue decimal(18,2)"
+    return read_result(spark, target, schema, "month").drop("month")
 
 
 # Reference SQL (DuckDB, raw tables as views) stating each stream's final result.
