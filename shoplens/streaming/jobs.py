@@ -29,6 +29,24 @@ VISIT_GAP_US = 30 * 60 * 1_000_000
 CART_BUCKETS = 32
 
 
+def _once_per_batch(apply):
+    """Cache a micro-batch while ``apply`` reads it several times.
+
+    Without it every read re-runs the batch's plan, including stateful
+    operators; the cache is dropped when ``apply`` returns and is rebuilt
+    from the replayable source if an executor is lost meanwhile.
+    """
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            apply(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return run
+
+
 def read_stream(spark: SparkSession, folder: str, schema, file_glob: str | None = None, files_per_batch: int = 1) -> DataFrame:
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     if file_glob:
@@ -153,6 +171,7 @@ def live_sessionize(spark: SparkSession, location: str) -> DataFrame:
     )
     target = f"{location}/visits"
 
+    @_once_per_batch
     def apply(batch: DataFrame, batch_id: int) -> None:
         status = F.when(F.col("purchased"), "converted").when(F.col("carted"), "abandoned").otherwise("browsed")
         day = F.to_date("visit_start").alias("visit_date")
@@ -186,6 +205,7 @@ def live_funnel_hourly(spark: SparkSession, location: str) -> DataFrame:
     )
     target = f"{location}/hour_visitors"
 
+    @_once_per_batch
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("hit_date", F.to_date("hour_start"))
         upsert_batch(rows, batch_id, target, ["hour_start", "visitor_id"], "hit_date")
@@ -216,6 +236,7 @@ def visitor_cart_state(spark: SparkSession, location: str) -> DataFrame:
     )
     target = f"{location}/carts"
 
+    @_once_per_batch
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("bucket", F.pmod(F.xxhash64("visitor_id"), F.lit(CART_BUCKETS)))
         upsert_batch(rows, batch_id, target, ["visitor_id", "product_id"], "bucket")
@@ -235,6 +256,7 @@ def hourly_revenue_stream(spark: SparkSession, source: str, location: str, file_
     orders = read_stream(spark, source, PURCHASES, file_glob).dropDuplicates(["transaction_id"])
     target = f"{location}/hourly"
 
+    @_once_per_batch
     def apply(batch: DataFrame, batch_id: int) -> None:
         totals = batch.groupBy(hour_start("timestamp").alias("hour_start")).agg(
             F.count("*").alias("orders"), F.sum("total").cast(MONEY).alias("revenue")
