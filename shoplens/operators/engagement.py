@@ -111,6 +111,23 @@ def referrer_conversion(sessions: DataFrame) -> DataFrame:
     )
 
 
+def device_referrer_conversion(sessions: DataFrame) -> DataFrame:
+    """Sessions, conversions and conversion rate for each device and referrer pair.
+
+    Shows which traffic source converts on which device, the cross of the
+    per-device and per-referrer reports; nulls are ``unknown``.
+    """
+    return (
+        sessions.groupBy(
+            F.coalesce("device_profile.type", F.lit("unknown")).alias("device_type"),
+            F.coalesce("referrer", F.lit("unknown")).alias("referrer"),
+        )
+        .agg(F.count("*").alias("total_sessions"), F.count_if(_converted()).alias("conversions"))
+        .withColumn("conversion_rate", percent("conversions", "total_sessions", 2))
+        .orderBy("device_type", "referrer")
+    )
+
+
 def status_distribution(sessions: DataFrame) -> DataFrame:
     """Sessions per conversion status as written; null is ``unknown``."""
     return (
@@ -536,3 +553,11 @@ steps AS (
 c AS (SELECT from_page, to_page, count(*) AS transitions FROM steps GROUP BY 1, 2)
 SELECT from_page, to_page, transitions, transitions / sum(transitions) OVER (PARTITION BY from_page) AS probability FROM c
 """
+
+DEVICE_REFERRER_CONVERSION_SQL = f"""
+WITH {sql.SESSIONS}
+SELECT coalesce(device_profile."type", 'unknown') AS device_type, coalesce(referrer, 'unknown') AS referrer,
+       count(*) AS total_sessions, count(*) FILTER (WHERE conversion_status = 'converted') AS conversions,
+       {sql.pct_counts("count(*) FILTER (WHERE conversion_status = 'converted')", 'count(*)', 2)} AS conversion_rate
+FROM sessions GROUP BY 1, 2
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import sqltext as sql
-from shoplens.functions.money import avg_money, money_percent, money_sum
+from shoplens.functions.money import avg_money, money_percent, money_sum, percent
 from shoplens.functions.timetext import month_key, month_label
 from shoplens.operators.canonical import category_names, order_lines, product_attributes
 from shoplens.operators.joins import broadcast_if_small
@@ -200,6 +200,24 @@ def top_categories_by_name(
     )
 
 
+def basket_size_distribution(orders: DataFrame) -> DataFrame:
+    """Orders, revenue and average order value by number of lines per order.
+
+    Shows how much of the revenue comes from single-item orders versus
+    larger baskets; an order without items counts as zero lines.
+    """
+    per_size = orders.groupBy(F.coalesce(F.size("items"), F.lit(0)).cast("int").alias("lines")).agg(
+        F.count("*").alias("orders"), money_sum("total").alias("revenue")
+    )
+    return per_size.select(
+        "lines",
+        "orders",
+        "revenue",
+        avg_money("revenue", "orders").alias("avg_order_value"),
+        percent("orders", F.sum("orders").over(Window.partitionBy()), 1).alias("pct_of_orders"),
+    ).orderBy("lines")
+
+
 # Reference SQL (DuckDB, raw tables as views) stating what each report returns.
 
 TOP_CUSTOMERS_SQL = f"""
@@ -300,3 +318,11 @@ SELECT category_name, CAST(sum(subtotal) AS DECIMAL(18,2)) AS revenue, count(*)
 FROM cl WHERE category_name IS NOT NULL
 GROUP BY category_name ORDER BY revenue DESC NULLS LAST, category_name LIMIT 10
 """
+
+BASKET_SIZE_DISTRIBUTION_SQL = f"""
+WITH {sql.ORDERS}
+SELECT CAST(coalesce(len(items), 0) AS INTEGER) AS lines, count(*) AS orders,
+       CAST(sum(total) AS DECIMAL(18,2)) AS revenue, {sql.avg_cents('sum(total)', 'count(*)')} AS avg_order_value,
+       {sql.pct_counts('count(*)', 'sum(count(*)) OVER ()', 1)} AS pct_of_orders
+FROM orders GROUP BY 1
+"""

@@ -94,3 +94,7 @@ def shopper_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def geo_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     shoppers = read_table(spark, data_dir, "shoppers")
     return customers.geo_revenue(_orders(spark, data_dir), shoppers)
+
+
+def basket_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.basket_size_distribution(_orders(spark, data_dir))

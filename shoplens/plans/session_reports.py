@@ -43,6 +43,10 @@ def referrer_conversion(spark: SparkSession, data_dir: str, scan_limit: int | No
     return engagement.referrer_conversion(_sessions(spark, data_dir, scan_limit))
 
 
+def device_referrer_conversion(spark: SparkSession, data_dir: str, scan_limit: int | None = None) -> DataFrame:
+    return engagement.device_referrer_conversion(_sessions(spark, data_dir, scan_limit))
+
+
 def status_distribution(spark: SparkSession, data_dir: str, scan_limit: int | None = None) -> DataFrame:
     return engagement.status_distribution(_sessions(spark, data_dir, scan_limit))
 

@@ -60,7 +60,7 @@ def publish(
     return version
 
 
-def _filesystem(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
@@ -72,7 +72,7 @@ def latest_version(spark: SparkSession, location: str) -> str | None:
     A version counts only once its ``_SUCCESS`` marker exists, which Spark
     writes after the whole job has committed.
     """
-    fs, root = _filesystem(spark, location)
+    fs, root = filesystem(spark, location)
     if not fs.exists(root):
         return None
     best = None
@@ -90,7 +90,7 @@ def latest_version(spark: SparkSession, location: str) -> str | None:
 
 def complete_versions(spark: SparkSession, location: str, prefix: str = "") -> list[str]:
     """Complete versions at ``location`` whose label starts with ``prefix``, sorted."""
-    fs, root = _filesystem(spark, location)
+    fs, root = filesystem(spark, location)
     if not fs.exists(root):
         return []
     found = []

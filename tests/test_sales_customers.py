@@ -24,6 +24,7 @@ CASES = [
     (reports.new_vs_returning_revenue, customers.NEW_VS_RETURNING_REVENUE_SQL),
     (reports.shopper_profile, customers.SHOPPER_PROFILE_SQL),
     (reports.geo_revenue, customers.GEO_REVENUE_SQL),
+    (reports.basket_size_distribution, sales.BASKET_SIZE_DISTRIBUTION_SQL),
 ]
 
 

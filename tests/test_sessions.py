@@ -12,6 +12,7 @@ CASES = [
     (reports.device_conversion, engagement.DEVICE_CONVERSION_SQL),
     (reports.referrer_conversion, engagement.REFERRER_CONVERSION_SQL),
     (reports.status_distribution, engagement.STATUS_DISTRIBUTION_SQL),
+    (reports.device_referrer_conversion, engagement.DEVICE_REFERRER_CONVERSION_SQL),
     (reports.device_share, engagement.DEVICE_SHARE_SQL),
     (reports.engagement_kpis, engagement.ENGAGEMENT_KPIS_SQL),
     (reports.integrated_dashboard, engagement.INTEGRATED_DASHBOARD_SQL),
