@@ -4,6 +4,8 @@ Spark jobs; only model parameters and a few scalars reach the driver."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -262,13 +264,16 @@ def spend_clusters(orders: DataFrame, k: int = 4, runs: int = 10) -> DataFrame:
         .select("features")
         .checkpoint()
     )
-    best = None
-    for seed in range(runs):
+
+    def fit(seed: int):
         model = KMeans(k=k, seed=seed, maxIter=300, tol=1e-12, initMode="k-means||").fit(vectors)
-        cost = model.summary.trainingCost
-        if best is None or cost < best[0]:
-            best = (cost, [list(map(float, c)) for c in model.clusterCenters()])
-    centers = best[1]
+        return model.summary.trainingCost, seed, [list(map(float, c)) for c in model.clusterCenters()]
+
+    # The seeded runs are independent Spark jobs; submitting them together
+    # lets the scheduler interleave their many small stages.
+    with ThreadPoolExecutor(max_workers=runs) as pool:
+        fitted = list(pool.map(fit, range(runs)))
+    centers = min(fitted)[2]
     assigned = feats.withColumn("cluster", _nearest(centers)).checkpoint()
     while True:
         means = assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in ("recency", "frequency", "monetary")]).collect()
