@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from decimal import Decimal
 
 import duckdb
+from compare import assert_same, duck
 import pytest
 from pyspark.sql import functions as F
 
@@ -380,3 +381,19 @@ def test_session_line_rules(spark, body, valid):
     row = json_ingest(lines).first()
     assert row["valid"] is valid
     assert (brute_valid(body) is not None) is valid
+
+
+@pytest.mark.parametrize("zone", ["America/New_York", "Asia/Kolkata"])
+def test_results_do_not_depend_on_session_time_zone(spark, data_root, zone):
+    from shoplens.operators import journeys, keyed_sessions, sales
+
+    data_dir = str(data_root / "sf0.01")
+    con = duck(data_dir)
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        assert_same(sales_reports.revenue_trend(spark, data_dir), con, sales.REVENUE_TREND_SQL)
+        assert_same(clickstream_reports.page_dwell(spark, data_dir), con, journeys.PAGE_DWELL_SQL)
+        assert_same(session_reports.session_store_load(spark, data_dir), con, keyed_sessions.SESSION_STORE_LOAD_SQL)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
