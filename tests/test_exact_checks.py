@@ -7,7 +7,6 @@ import re
 from collections import Counter, defaultdict
 from decimal import Decimal
 
-import duckdb
 from compare import assert_same, duck
 import pytest
 from pyspark.sql import functions as F
@@ -124,7 +123,7 @@ def _file_no(name):
 
 def test_session_export_ingest_upserts_and_restarts(spark, data_root, out_dir):
     data_dir = str(data_root / "odd")
-    merged = session_reports_store = load_jobs.session_export_ingest(spark, data_dir, location=out_dir)
+    merged = load_jobs.session_export_ingest(spark, data_dir, location=out_dir)
     base = {r["row_key"]: r for r in session_reports.session_store_load(spark, data_dir).collect()}
     winners = {}
     for r in read_table(spark, data_dir, "session_exports").collect():
@@ -149,7 +148,6 @@ def test_session_export_ingest_upserts_and_restarts(spark, data_root, out_dir):
         assert got[key]["session_id"] == base[key]["session_id"]
     again = {r["row_key"]: tuple(r) for r in load_jobs.session_export_ingest(spark, data_dir, location=out_dir).collect()}
     assert again == {k: tuple(v) for k, v in got.items()}
-    assert session_reports_store is merged
 
 
 def _baskets(spark, data_dir):
@@ -231,8 +229,6 @@ def test_clean_users_and_products(spark, data_root, folder):
     by_id = defaultdict(list)
     for r in raw_p:
         by_id[r["product_id"]].append(r)
-    con = duckdb.connect()
-    prices = [p["base_price"] for p in products]
     for p in products:
         copies = by_id[p["product_id"]]
         assert any(c["name"] == p["name"] and c["current_stock"] == p["current_stock"] for c in copies)
@@ -242,7 +238,6 @@ def test_clean_users_and_products(spark, data_root, folder):
         survivors = [p["base_price"] for p in originals if p["base_price"] is not None]
         mean = (sum(survivors) / len(survivors)).quantize(Decimal("0.01"), rounding="ROUND_HALF_UP")
         assert all(p["base_price"] == mean for p in filled)
-    assert con is not None and len(prices) == len(products)
 
 
 def test_session_details_cells(spark, data_root):
