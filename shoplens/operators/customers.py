@@ -17,6 +17,7 @@ from shoplens.operators.canonical import latest_sessions
 from shoplens.operators.ranking import percentile_position, values_at_positions
 from shoplens.schemas import MONEY
 
+# Value tiers from highest to lowest, also the order reports list them in.
 TIER_LABELS = ("Platinum", "Gold", "Silver", "Bronze")
 
 # Order-count bins: half-open [1,2), [2,6), [6,16), [16,1000); 1000 or more is "Other".

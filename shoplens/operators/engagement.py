@@ -18,12 +18,14 @@ from shoplens.operators.canonical import order_lines, product_attributes
 from shoplens.operators.joins import side_by_side
 from shoplens.schemas import MONEY
 
+# Labels of the four funnel stages, in funnel order.
+FUNNEL_STAGES = ("Sessions Started", "Products Viewed", "Added to Cart", "Completed Purchase")
+
+
 def _converted():
     """Conversion means the status is exactly ``converted``."""
     return F.col("conversion_status") == "converted"
 
-FUNNEL_STAGES = ("Sessions Started", "Products Viewed", "Added to Cart", "Completed Purchase")
-
 
 def conversion_funnel(sessions: DataFrame) -> DataFrame:
     """Four independently counted stages with each stage's share of all sessions."""
