@@ -18,6 +18,7 @@ from shoplens.functions.timetext import hour_start, seconds_between
 from shoplens.schemas import MONEY
 from shoplens.sources.storage import shared_dir
 
+# A visit ends when the next hit comes more than this many minutes later.
 VISIT_GAP_MINUTES = 30
 
 

@@ -14,6 +14,7 @@ from shoplens.operators.customers import customer_spend
 from shoplens.operators.ranking import with_global_position
 from shoplens.sources.storage import shared_dir
 
+# Page types of the site, each counted as a separate session feature.
 PAGE_TYPES = ("home", "search", "category_listing", "product_detail", "cart", "checkout", "confirmation")
 
 
