@@ -33,3 +33,34 @@ CASES = [
 def test_matches_reference_sql(spark, data_root, folder, job, sql):
     data_dir = str(data_root / folder)
     assert_same(job(spark, data_dir), duck(data_dir), sql)
+
+
+def test_revenue_reports_add_up_to_the_dashboard(spark, data_root):
+    from shoplens.plans import session_reports
+
+    data_dir = str(data_root / "odd")
+    dash = session_reports.integrated_dashboard(spark, data_dir).first()
+    total = dash["total_revenue"]
+    assert sum(r["total_revenue"] for r in reports.payment_revenue(spark, data_dir).collect()) == total
+    assert sum(r["revenue"] for r in reports.monthly_revenue(spark, data_dir).collect()) == total
+    assert sum(r["revenue"] for r in reports.revenue_trend(spark, data_dir).collect()) == total
+    segments = reports.clv_segments(spark, data_dir).collect()
+    assert sum(r["customer_count"] for r in segments) == dash["unique_customers"]
+    bins = reports.frequency_segments(spark, data_dir).collect()
+    assert sum(r["customer_count"] for r in bins) == dash["unique_customers"]
+    tiers = reports.percentile_segments(spark, data_dir).collect()
+    assert sum(r["count"] for r in tiers) == dash["unique_customers"]
+
+
+def test_results_do_not_depend_on_partitioning(spark, data_root):
+    from shoplens.operators.canonical import unique_orders
+    from shoplens.sources.tables import read_table
+
+    data_dir = str(data_root / "sf0.01")
+    orders = unique_orders(read_table(spark, data_dir, "purchases"))
+    a = sorted(map(tuple, sales.payment_revenue(orders).collect()))
+    b = sorted(map(tuple, sales.payment_revenue(orders.repartition(17, "user_id")).collect()))
+    assert a == b
+    c = sorted(map(tuple, customers.clv_segments(orders.repartition(3)).collect()))
+    d = sorted(map(tuple, customers.clv_segments(orders).collect()))
+    assert c == d
