@@ -59,10 +59,16 @@ def parse_session_lines(lines: DataFrame, body: str = "body", cents: bool = Fals
     variant = F.try_parse_json(F.col(body))
     staged = lines.withColumn("_doc", parsed).withColumn("_v", variant)
     kind = F.schema_of_variant(F.col("_v"))
+    # With string literals emptied, valid JSON never has a value right after a
+    # closing bracket, and a single object ends with its closing brace.
+    emptied = F.regexp_replace(F.col(body), r'"(?:[^"\\]|\\.)*"', '""')
+    skeleton = F.regexp_replace(emptied, r"^\s+|\s+$", "")
+    trailing = skeleton.rlike(r'[}\]]\s*[\[{"\w-]') | ~skeleton.endswith("}")
     reason = (
-        F.when(F.trim(F.col(body)) == "", "blank")
+        F.when(F.regexp_replace(F.col(body), r"\s", "") == "", "blank")
         .when(F.col("_v").isNull(), "not_json")
         .when(~kind.startswith("OBJECT"), "not_an_object")
+        .when(trailing, "not_one_object")
         .when(F.col("_doc").isNull() | F.col(f"_doc.{_CORRUPT}").isNotNull(), "bad_field_type")
         .when(~_types_ok(F.col("_v"), cents), "bad_field_type")
         .when(F.col("_doc.session_id").isNull(), "missing_session_id")

@@ -352,7 +352,7 @@ def test_scan_limit_and_rescaled_funnel(spark, data_root):
     [
         # Made-up session lines for the parser; each bends one rule.
         ('{"session_id":"s","user_id":"u","start_time":"2026-07-01T10:00:00"}', True),
-        ('  {"session_id":"s",\n "user_id":"u",\n "start_time":"2026-07-01T10:00:00.25"}  ', True),
+        ('  {"session_id":"s",\n "user_id":"u",\n "start_time":"2026-07-01T10:00:00.25"}\n\t', True),
         ('{"session_id":"s","user_id":"u","start_time":"2026-07-01T10:00:00","extra":{"a":[1]}}', True),
         ('{"session_id":"s","user_id":"\\u00e9t\\u00e9","start_time":"2026-07-01T10:00:00"}', True),
         ('{"session_id":"s","user_id":"u","start_time":"2026-07-01T10:00:00","duration_seconds":"60"}', False),
@@ -367,6 +367,8 @@ def test_scan_limit_and_rescaled_funnel(spark, data_root):
         ('{"session_id":"s","user_id":"u","start_ti', False),
         ("", False),
         ('[{"session_id":"s","user_id":"u","start_time":"2026-07-01T10:00:00"}]', False),
+        ('{"session_id":"s","user_id":"u","start_time":"2026-07-01T10:00:00"} {"x":1}', False),
+        ('{"session_id":"s } {","user_id":"u\\"}","start_time":"2026-07-01T10:00:00"}', True),
     ],
 )
 def test_session_line_rules(spark, body, valid):
