@@ -130,3 +130,15 @@ def test_streams_stay_exact_when_hits_arrive_in_several_runs(spark, data_root, o
     assert_same(funnel, con, jobs.LIVE_FUNNEL_HOURLY_SQL)
     assert_same(carts, con, jobs.VISITOR_CART_STATE_SQL)
     assert_same(spark.read.parquet(f"{state}/hits"), con, jobs.HIT_DEDUP_STREAM_SQL)
+
+
+def test_hourly_revenue_stays_exact_over_several_order_files(spark, data_root, out_dir):
+    """Orders land as three files in arrival order; each file is followed by a run."""
+    data_dir = str(data_root / "odd")
+    src, state = f"{out_dir}/orders", f"{out_dir}/state"
+    orders = read_table(spark, data_dir, "purchases").withColumn("_n", F.monotonically_increasing_id())
+    staged = orders.withColumn("_chunk", F.ntile(3).over(Window.orderBy("_n"))).cache()
+    for i in range(1, 4):
+        staged.where(F.col("_chunk") == i).drop("_n", "_chunk").coalesce(1).write.mode("append").parquet(src)
+        result = jobs.hourly_revenue_stream(spark, src, state)
+    assert_same(result, duck(data_dir), jobs.HOURLY_REVENUE_STREAM_SQL)
