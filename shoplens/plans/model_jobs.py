@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import learning
 from shoplens.operators.canonical import unique_orders
-from shoplens.sources.storage import publish, read_published, shared_dir, work_dir
+from shoplens.sources.storage import new_version, publish, read_published, shared_dir, work_dir
 from shoplens.sources.tables import read_table
 
 
 def conversion_propensity(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Fit the propensity model, save it under ``location``/model and publish scores."""
+    """Fit the propensity model, save it as a new version under ``location``/model
+    and publish the scores; a rerun adds a version instead of failing on the old one."""
     location = location or work_dir(spark, "conversion_propensity")
-    scores = learning.conversion_propensity(read_table(spark, data_dir, "web_sessions"), f"{location}/model")
+    model_path = f"{location}/model/version={new_version()}"
+    scores = learning.conversion_propensity(read_table(spark, data_dir, "web_sessions"), model_path)
     publish(scores, f"{location}/scores")
     return read_published(spark, f"{location}/scores")
 

@@ -142,3 +142,10 @@ def test_hourly_revenue_stays_exact_over_several_order_files(spark, data_root, o
         staged.where(F.col("_chunk") == i).drop("_n", "_chunk").coalesce(1).write.mode("append").parquet(src)
         result = jobs.hourly_revenue_stream(spark, src, state)
     assert_same(result, duck(data_dir), jobs.HOURLY_REVENUE_STREAM_SQL)
+
+
+def test_propensity_reruns_at_the_same_location(spark, data_root, out_dir):
+    data_dir = str(data_root / "sf0.001")
+    first = model_jobs.conversion_propensity(spark, data_dir, location=out_dir).count()
+    again = model_jobs.conversion_propensity(spark, data_dir, location=out_dir).count()
+    assert first == again > 0
