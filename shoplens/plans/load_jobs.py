@@ -22,7 +22,7 @@ from shoplens.schemas import PURCHASES, TABLE_KEYS
 from shoplens.sources import files
 from shoplens.sources.session_json import json_ingest as parse_exports
 from shoplens.sources.session_json import parse_session_lines
-from shoplens.sources.storage import latest_version, publish, read_published, work_dir
+from shoplens.sources.storage import latest_version, new_version, publish, read_published, work_dir
 from shoplens.sources.tables import read_table
 
 # Keys the raw feeds promise are always filled; a null here fails the quality run.
@@ -44,10 +44,15 @@ def session_chunk_ingest(spark: SparkSession, data_dir: str, max_files: int | No
 
 
 def json_export(spark: SparkSession, data_dir: str, rows_per_file: int = 100_000, location: str | None = None) -> DataFrame:
-    """Export every purchases row as JSON lines and return the files read back."""
+    """Export every purchases row as JSON lines and return the files read back.
+
+    Each run writes a new version folder under ``location``, so a rerun
+    never writes over an earlier export.
+    """
     location = location or work_dir(spark, "json_export")
-    files.export_json(read_table(spark, data_dir, "purchases"), location, rows_per_file)
-    return files.read_json_lines(spark, location, PURCHASES)
+    target = f"{location}/version={new_version()}"
+    files.export_json(read_table(spark, data_dir, "purchases"), target, rows_per_file)
+    return files.read_json_lines(spark, target, PURCHASES)
 
 
 def publish_table(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

@@ -298,11 +298,13 @@ def test_json_export_bounds_files(spark, data_root, out_dir):
 
     data_dir = str(data_root / "sf0.01")
     back = load_jobs.json_export(spark, data_dir, rows_per_file=100, location=f"{out_dir}/export")
-    parts = glob.glob(f"{out_dir}/export/part-*.json")
+    parts = glob.glob(f"{out_dir}/export/version=*/part-*.json")
     sizes = [sum(1 for _ in open(p)) for p in parts]
     assert max(sizes) <= 100 and sum(sizes) == back.count()
     text = open(parts[0]).read()
     assert '":null' in text
+    again = load_jobs.json_export(spark, data_dir, rows_per_file=100, location=f"{out_dir}/export")
+    assert again.count() == back.count()
 
 
 def test_publish_keeps_previous_version_and_reruns_cleanly(spark, data_root, out_dir):
