@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions import sqltext as sql
+from shoplens.sources.storage import shared_dir
 
 
 def multi_product_baskets(orders: DataFrame) -> DataFrame:
@@ -142,6 +143,7 @@ def co_purchase_components(pairs: DataFrame, min_count: int = 2) -> DataFrame:
     Each round's labels are checkpointed, so lineage stays short and a lost
     executor repeats one round only.
     """
+    shared_dir(pairs.sparkSession)
     edges = pairs.where(F.col("co_occurrence_count") >= min_count).select(
         F.col("product_a").alias("src"), F.col("product_b").alias("dst")
     )

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.sources.storage import shared_dir
+
 
 def values_at_positions(values: DataFrame, column: str, positions_of) -> tuple[int, dict]:
     """Values at 1-based positions of ``column`` sorted ascending, ties repeated.
@@ -21,6 +23,7 @@ def values_at_positions(values: DataFrame, column: str, positions_of) -> tuple[i
     The ranked frame is checkpointed so both passes see the same partitions,
     even if an executor is lost between them.
     """
+    shared_dir(values.sparkSession)
     counts = values.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("_n"))
     ranged = (
         counts.repartitionByRange(column)
@@ -72,6 +75,7 @@ def with_global_position(df: DataFrame, *order, name: str = "position") -> DataF
     reaches the driver). The sorted rows are checkpointed so the counts and
     the positions see identical partitions.
     """
+    shared_dir(df.sparkSession)
     staged = (
         df.orderBy(*order)
         .withColumn("_part", F.spark_partition_id())
