@@ -8,16 +8,33 @@ go on from the last complete table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplens.llm.decontamination import find_benchmark_text
+from shoplens.llm.language import fit_languages, identify_languages
 from shoplens.llm.personal_data import mask_personal_data
+from shoplens.llm.similarity_join import link_similar
 from shoplens.llm.staging import read_corpus, staged
+from shoplens.llm.subwords import encode_texts
+
+
+def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents in a language that the labelled ones teach; texts without letters or unlike any language go."""
+    return identify_languages(docs, fit_languages(docs)).where("identified.accepted").drop("identified")
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """One document of each group of near duplicates; rows repeated in full count once."""
+    keyed = docs.withColumn("_row_key", F.xxhash64("doc_id", "text"))
+    groups = link_similar(keyed, "_row_key", words=5, percent=80)
+    kept = groups.where("_row_key = component_id").select("_row_key").distinct()
+    return keyed.join(kept, "_row_key", "left_semi").dropDuplicates(["_row_key"]).drop("_row_key")
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without those that repeat benchmark items."""
     found = find_benchmark_text(docs, read_corpus(spark, data_dir, "benchmark"))
-    return found.where("not overlap.contaminated").drop("overlap")
+    return found.where(~F.col("overlap.contaminated")).drop("overlap")
 
 
 def mask_private_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -25,9 +42,17 @@ def mask_private_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     return mask_personal_data(docs)
 
 
+def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Subword ids of every document, with sampled segmentations."""
+    return encode_texts(docs)
+
+
 STAGES = [
+    ("language identification", keep_known_languages),
+    ("near duplicates", drop_near_duplicates),
     ("benchmark decontamination", drop_benchmark_text),
     ("personal data", mask_private_data),
+    ("subword encoding", encode),
 ]
 
 
