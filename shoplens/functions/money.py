@@ -22,17 +22,22 @@ def money_sum(c) -> Column:
 
 def avg_money(total, count) -> Column:
     """``total / count`` rounded half up to cents; null when count is 0 or null."""
-    t = _col(total).cast("decimal(30,2)")
+    cents = (_col(total).cast("decimal(34,2)") * F.lit(100)).cast("decimal(36,0)")
     n = _col(count).cast("decimal(20,0)")
-    return F.when(n > 0, F.round(t / n, 2)).cast(MONEY)
+    return F.when(n > 0, (_whole_quotient(cents, n) / F.lit(100)).cast(MONEY))
+
+
+def _whole_quotient(a: Column, b: Column) -> Column:
+    """``a / b`` for whole numbers, rounded half up to a whole decimal, by integer division alone."""
+    whole = F.call_function("div", F.abs(a) * F.lit(2) + F.abs(b), F.abs(b) * F.lit(2)).cast("decimal(20,0)")
+    return F.when(F.signum(a) * F.signum(b) < 0, -whole).otherwise(whole)
 
 
 def _rounded_quotient(a: Column, b: Column, places: int) -> Column:
     """``a / b`` for whole numbers, rounded half up to ``places`` decimals, exactly."""
     scale = 10**places
-    q = (F.abs(a) * F.lit(2 * scale) + F.abs(b)).cast("decimal(38,0)")
-    whole = F.floor(q / (F.abs(b) * F.lit(2)).cast("decimal(38,0)"))
-    return F.when(b != 0, F.signum(a) * F.signum(b) * whole.cast("double") / F.lit(float(scale)))
+    whole = _whole_quotient(a.cast("decimal(30,0)") * F.lit(scale), b.cast("decimal(30,0)"))
+    return F.when(b != 0, whole.cast("double") / F.lit(float(scale)))
 
 
 def ratio_half_up(num, den, places: int) -> Column:

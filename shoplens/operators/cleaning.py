@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
+from shoplens.functions.money import avg_money
 from shoplens.functions import sqltext as sql
 from shoplens.operators.canonical import latest_sessions, unique_orders
 from shoplens.schemas import MONEY
@@ -46,8 +47,7 @@ def clean_users(shoppers: DataFrame) -> DataFrame:
 
 def mean_price(products: DataFrame):
     """Mean non-null ``base_price`` rounded half up to cents (a scalar; runs a job)."""
-    value = products.agg(F.round(F.avg("base_price"), 2).cast(MONEY).alias("m")).first()["m"]
-    return value
+    return products.agg(avg_money(F.sum("base_price"), F.count("base_price")).alias("m")).first()["m"]
 
 
 def clean_products(products: DataFrame) -> DataFrame:

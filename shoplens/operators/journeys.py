@@ -174,11 +174,11 @@ def late_hit_report(hits: DataFrame, late_minutes: int = 5) -> DataFrame:
     )
 
 
-def approx_daily_visitors(hits: DataFrame, lg_config_k: int = 12) -> DataFrame:
+def approx_daily_visitors(hits: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Estimated distinct visitors per day from mergeable HyperLogLog sketches.
 
     Each task builds one small sketch per day (at most a few KB at
-    ``lg_config_k`` 12) and the sketches merge in the shuffle. Below a few
+    ``lg_config_k`` 14) and the sketches merge in the shuffle. Below a few
     hundred visitors the sketch stores hashed ids directly, so small days
     are counted almost exactly; large days carry about 1.6% relative error.
     """

@@ -162,6 +162,13 @@ def _provenance(rows: DataFrame, origin: int, file_no, line_no) -> DataFrame:
     )
 
 
+def _published_or_empty(spark: SparkSession, location: str, schema) -> DataFrame:
+    """The newest version of a table, or no rows before its first one."""
+    if latest_version(spark, location) is None:
+        return spark.createDataFrame([], schema)
+    return read_published(spark, location, schema)
+
+
 def session_export_ingest(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Parse new session export lines, quarantine bad ones, upsert good ones by row key.
 
@@ -181,18 +188,15 @@ def session_export_ingest(spark: SparkSession, data_dir: str, location: str | No
         flat = flat.withColumn("_f", session_file_number("source_file"))
         base = ks.last_write_wins(flat, F.col("_f"), F.col("session_id"))
         publish(_provenance(base, 0, F.col("_f"), F.lit(0)).select(*ks.KEYED_COLUMNS, "_origin", "_file_no", "_line_no"), store_at, range_by="row_key", sort_by="row_key")
-    done = (
-        [r["file_name"] for r in read_published(spark, ledger_at).collect()]
-        if latest_version(spark, ledger_at)
-        else []
-    )
-    exports = read_table(spark, data_dir, "session_exports")
-    pending = [r["file_name"] for r in exports.select("file_name").distinct().collect() if r["file_name"] not in set(done)]
-    if pending:
-        parsed = parse_session_lines(exports.where(F.col("file_name").isin(pending)), cents=True)
+    done = _published_or_empty(spark, ledger_at, "file_name string")
+    pending = read_table(spark, data_dir, "session_exports").join(done, "file_name", "left_anti")
+    if not pending.isEmpty():
+        parsed = parse_session_lines(pending, cents=True)
         publish(parsed.select("file_name", "line_no", "valid", "reason", "doc"), f"{location}/parsed")
         batch = read_published(spark, f"{location}/parsed")
-        publish(batch.where(~F.col("valid")).select("file_name", "line_no", "reason"), quarantine_at)
+        bad = batch.where(~F.col("valid")).select("file_name", "line_no", "reason")
+        earlier = _published_or_empty(spark, quarantine_at, bad.schema)
+        publish(earlier.unionByName(bad).distinct(), quarantine_at)
         docs = batch.where(F.col("valid")).select("file_name", "line_no", "doc.*")
         incoming = _provenance(
             ks.session_flatten(docs, keep=["file_name", "line_no"]),
@@ -205,7 +209,7 @@ def session_export_ingest(spark: SparkSession, data_dir: str, location: str | No
             existing.unionByName(incoming), F.col("_origin"), F.col("_file_no"), F.col("_line_no")
         )
         publish(merged, store_at, range_by="row_key", sort_by="row_key")
-        publish(spark.createDataFrame([(f,) for f in sorted(set(done) | set(pending))], "file_name string"), ledger_at)
+        publish(done.unionByName(batch.select("file_name")).distinct(), ledger_at)
     return read_published(spark, store_at).select(*ks.KEYED_COLUMNS)
 
 

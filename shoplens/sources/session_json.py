@@ -1,17 +1,29 @@
 """Session documents from raw JSON text, with a fixed schema and strict checks.
 
-Each line is parsed twice, both on the JVM: ``from_json`` with the fixed
+Each line is parsed on the JVM: ``from_json`` with the fixed
 session schema gives typed values (and flags syntax, integer and time
-errors), and ``try_parse_json`` gives a VARIANT whose recorded types reveal
-what ``from_json`` would silently coerce, such as a number where text is
-expected or a quoted price. Unknown fields are ignored.
+errors), and once more with every known value as a VARIANT, whose recorded type
+reveals what the first parse would silently coerce, such as a number where text
+is expected or a quoted price. Unknown fields are ignored.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DecimalType,
+    MapType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+    VariantType,
+)
 
 from shoplens.schemas import SESSION_DOCUMENT
 
@@ -23,28 +35,37 @@ JSON_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
 }
 
-# Field names whose values must be JSON text wherever they occur in a session.
-TEXT_FIELDS = (
-    "session_id", "user_id", "start_time", "end_time", "conversion_status", "referrer",
-    "city", "state", "country", "ip_address", "type", "os", "browser",
-    "timestamp", "page_type", "product_id", "category_id",
-)
 
 
-def _types_ok(v: Column, cents: bool) -> Column:
-    """Check recorded JSON types that ``from_json`` would coerce silently.
+def _as_variants(kind: DataType) -> DataType:
+    """``kind`` with every single value as a VARIANT, which remembers how the JSON wrote it."""
+    if isinstance(kind, StructType):
+        return StructType([StructField(f.name, _as_variants(f.dataType), True) for f in kind.fields])
+    if isinstance(kind, ArrayType):
+        return ArrayType(_as_variants(kind.elementType), True)
+    if isinstance(kind, MapType):
+        return MapType(StringType(), _as_variants(kind.valueType), True)
+    return VariantType()
 
-    ``schema_of_variant`` describes the whole document in one string (array
-    elements and cart entries merged), so one pass of a few regular
-    expressions covers text fields, the product list and cart prices.
-    """
-    kind = F.schema_of_variant(v)
-    names = "|".join(TEXT_FIELDS)
-    not_text = rf"(^|[<, ])({names}): (?!STRING[,>]|VOID[,>])"
-    products_not_text = r"(^|[<, ])viewed_products: (?!VOID[,>]|ARRAY<(STRING|VOID)>)"
-    money = r"DECIMAL\(\d+,[0-2]\)" if cents else r"DECIMAL\(\d+,\d+\)|DOUBLE"
-    price_not_money = rf"(^|[<, ])price: (?!(VOID|BIGINT|{money})[,>])"
-    return ~(kind.rlike(not_text) | kind.rlike(products_not_text) | kind.rlike(price_not_money))
+
+def _written_as(value: Column, kind: DataType, cents: bool) -> Column:
+    """Whether ``value``, parsed by :func:`_as_variants`, was written as ``kind`` wherever it is known."""
+    if isinstance(kind, StructType):
+        parts = [_written_as(value[f.name], f.dataType, cents) for f in kind.fields]
+        return reduce(lambda a, b: a & b, parts)
+    if isinstance(kind, ArrayType):
+        return F.coalesce(F.forall(value, lambda v: _written_as(v, kind.elementType, cents)), F.lit(True))
+    if isinstance(kind, MapType):
+        return F.coalesce(F.forall(F.map_values(value), lambda v: _written_as(v, kind.valueType, cents)), F.lit(True))
+    written = F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
+    if isinstance(kind, DecimalType):
+        exact = F.try_variant_get(value, "$", "decimal(38,18)")
+        number = written.rlike("^(BIGINT|DOUBLE|DECIMAL)")
+        whole_cents = F.coalesce(exact == F.round(exact, 2), F.lit(False)) if cents else F.lit(True)
+        return (written == "VOID") | (number & whole_cents)
+    if isinstance(kind, (StringType, TimestampNTZType)):
+        return written.isin("STRING", "VOID")
+    return F.lit(True)
 
 
 def parse_session_lines(lines: DataFrame, body: str = "body", cents: bool = False) -> DataFrame:
@@ -57,11 +78,12 @@ def parse_session_lines(lines: DataFrame, body: str = "body", cents: bool = Fals
     """
     parsed = F.from_json(F.col(body), _PARSE_SCHEMA, JSON_OPTIONS)
     variant = F.try_parse_json(F.col(body))
-    staged = lines.withColumn("_doc", parsed).withColumn("_v", variant)
+    written = F.from_json(F.col(body), _as_variants(SESSION_DOCUMENT))
+    staged = lines.withColumns({"_doc": parsed, "_v": variant, "_written": written})
     kind = F.schema_of_variant(F.col("_v"))
     # With string literals emptied, valid JSON never has a value right after a
     # closing bracket, and a single object ends with its closing brace.
-    emptied = F.regexp_replace(F.col(body), r'"(?:[^"\\]|\\.)*"', '""')
+    emptied = F.regexp_replace(F.col(body), r'"(?:[^"\\]|\\.)*+"', '""')
     skeleton = F.regexp_replace(emptied, r"^\s+|\s+$", "")
     trailing = skeleton.rlike(r'[}\]]\s*[\[{"\w-]') | ~skeleton.endswith("}")
     reason = (
@@ -70,7 +92,7 @@ def parse_session_lines(lines: DataFrame, body: str = "body", cents: bool = Fals
         .when(~kind.startswith("OBJECT"), "not_an_object")
         .when(trailing, "not_one_object")
         .when(F.col("_doc").isNull() | F.col(f"_doc.{_CORRUPT}").isNotNull(), "bad_field_type")
-        .when(~_types_ok(F.col("_v"), cents), "bad_field_type")
+        .when(~_written_as(F.col("_written"), SESSION_DOCUMENT, cents), "bad_field_type")
         .when(F.col("_doc.session_id").isNull(), "missing_session_id")
         .when(F.col("_doc.user_id").isNull(), "missing_user_id")
         .when(F.col("_doc.start_time").isNull(), "missing_start_time")
@@ -80,7 +102,7 @@ def parse_session_lines(lines: DataFrame, body: str = "body", cents: bool = Fals
         staged.withColumn("reason", reason)
         .withColumn("valid", F.col("reason").isNull())
         .withColumn("doc", F.when(F.col("valid"), F.struct(*doc_fields)))
-        .drop("_doc", "_v")
+        .drop("_doc", "_v", "_written")
     )
 
 

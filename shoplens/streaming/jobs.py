@@ -14,16 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from shoplens.functions import sqltext as sql
-from shoplens.functions.timetext import as_instant, as_local, hour_start
+from shoplens.functions.timetext import hour_start
 from shoplens.operators.journeys import VISITS_SQL
 from shoplens.schemas import MONEY, PAGE_HITS, PURCHASES
 from shoplens.session import ship_library
+from shoplens.sources.storage import filesystem
 from shoplens.streaming.tables import add_batch, read_result, upsert_batch
 
-# How late a hit may arrive (by event time) and still change a visit.
-HIT_LATENESS = "4 days"
-# How long after its first copy a redelivered hit may arrive.
-REDELIVERY_WINDOW = "1 day"
 VISIT_GAP_US = 30 * 60 * 1_000_000
 # Hash buckets of the visitor cart table; a batch rewrites only the buckets it touches.
 CART_BUCKETS = 32
@@ -62,30 +59,37 @@ def run_available(writer, checkpoint: str) -> None:
         raise query.exception()
 
 
-def dedup_hits(hits: DataFrame) -> DataFrame:
-    """Drop redelivered hits: one row per ``hit_id`` among deliveries within a day."""
-    return (
-        hits.withColumn("_received", as_instant("received_at"))
-        .withWatermark("_received", REDELIVERY_WINDOW)
-        .dropDuplicatesWithinWatermark(["hit_id"])
-        .drop("_received")
-    )
+def hit_dedup_stream(
+    spark: SparkSession, source: str, location: str, file_glob: str | None = None, files_per_batch: int = 1000
+) -> DataFrame:
+    """Keep every click hit exactly once in ``location``/hits, in whatever order files arrive.
 
+    A redelivered hit repeats the original in full, so both lie in the folder of
+    the day they were received. A batch adds the hits that its days do not hold
+    yet; a batch repeated after a failure therefore adds only what is missing.
+    """
+    target = f"{location}/hits"
+    fs, path = filesystem(spark, target)
+    fs.mkdirs(path)
+    names = [f.name for f in PAGE_HITS.fields]
 
-def hit_dedup_stream(spark: SparkSession, source: str, location: str, file_glob: str | None = None) -> DataFrame:
-    """Keep every click hit exactly once in ``location``/hits, across restarts.
+    @_once_per_batch
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        days = [r["received_day"] for r in batch.select("received_day").distinct().collect()]
+        stored = spark.read.schema("hit_id long, received_day date").parquet(target)
+        stored = stored.where(F.col("received_day").isin(days)).select("received_day", "hit_id")
+        new = batch.dropDuplicates(["received_day", "hit_id"]).join(stored, ["received_day", "hit_id"], "left_anti")
+        new.select(*names, "received_day").write.mode("append").partitionBy("received_day").parquet(target)
 
-    The file sink commits each micro-batch's files in its own log, so a
-    batch replayed after a failure is never written twice.
-    """
-    hits = read_stream(spark, source, PAGE_HITS, file_glob)
-    writer = dedup_hits(hits).writeStream.format("parquet").option("path", f"{location}/hits").outputMode("append")
-    run_available(writer, f"{location}/checkpoints/dedup")
-    return spark.read.schema(PAGE_HITS).parquet(f"{location}/hits")
+    day = F.coalesce(F.to_date("received_at"), F.lit("1970-01-01").cast("date"))
+    hits = read_stream(spark, source, PAGE_HITS, file_glob, files_per_batch).withColumn("received_day", day)
+    run_available(hits.writeStream.foreachBatch(apply), f"{location}/checkpoints/dedup")
+    return spark.read.schema(PAGE_HITS).parquet(target).select(*names)
 
 
 def _deduped_hits_stream(spark: SparkSession, location: str) -> DataFrame:
-    return read_stream(spark, f"{location}/hits", PAGE_HITS, files_per_batch=64)
+    hits = read_stream(spark, f"{location}/hits", PAGE_HITS, files_per_batch=1000)
+    return hits.select(*[f.name for f in PAGE_HITS.fields])
 
 
 _VISIT_STATE = "visits string"
@@ -95,9 +99,8 @@ _VISIT_OUT = "visitor_id string, visit_start timestamp_ntz, visit_end timestamp_
 def _merge_visits(key, frames, state):
     """Fold new hits of one visitor into its open visits (event-time order).
 
-    State holds the visitor's visits that can still change, as
-    ``start,end,hits,purchase,cart`` (microseconds). A visit closes for good
-    once the watermark has passed its end by more than the gap.
+    State holds the visitor's visits as ``start,end,hits,purchase,cart``
+    (microseconds); a late hit may still extend or join any of them.
     """
     (visitor,) = key
     visits = []
@@ -106,9 +109,6 @@ def _merge_visits(key, frames, state):
         for part in encoded.split(";") if encoded else []:
             s, e, n, p, c = part.split(",")
             visits.append([int(s), int(e), int(n), p == "1", c == "1"])
-    if state.hasTimedOut:
-        state.remove()
-        return
     before = {v[0]: tuple(v) for v in visits}
     points = list(visits)
     for frame in frames:
@@ -134,13 +134,7 @@ def _merge_visits(key, frames, state):
     for start, old in before.items():
         if start not in after:
             rows.append((visitor, start, old[1], 0, False, False, True))
-    watermark_us = state.getCurrentWatermarkMs() * 1000
-    alive = [v for v in merged if v[1] + VISIT_GAP_US >= watermark_us]
-    if alive:
-        state.update((";".join(f"{s},{e},{n},{int(p)},{int(c)}" for s, e, n, p, c in alive),))
-        state.setTimeoutTimestamp(max(v[1] for v in alive) // 1000 + VISIT_GAP_US // 1000 + 1)
-    else:
-        state.remove()
+    state.update((";".join(f"{s},{e},{n},{int(p)},{int(c)}" for s, e, n, p, c in merged),))
     if rows:
         out = pd.DataFrame(rows, columns=["visitor_id", "_s", "_e", "hits", "purchased", "carted", "removed"])
         out["visit_start"] = pd.to_datetime(out["_s"], unit="us")
@@ -151,23 +145,18 @@ def _merge_visits(key, frames, state):
 def live_sessionize(spark: SparkSession, location: str) -> DataFrame:
     """Visits from the de-duplicated hit stream, kept correct as late hits arrive.
 
-    Per visitor, the state store keeps the visits that late hits (up to four
-    days by event time) could still extend, split-proof because adding hits
-    only ever merges visits. Each batch upserts changed visits and removes
+    Per visitor, the state store keeps all visits, since a hit may arrive
+    however late; adding hits only ever extends and merges visits. Each batch upserts changed visits and removes
     visits absorbed by a merge in ``location``/visits.
     """
     ship_library(spark)
     hits = _deduped_hits_stream(spark, location).select(
-        "visitor_id", "event_type", F.col("event_time"), as_instant("event_time").alias("_instant")
-    )
-    keyed = hits.withWatermark("_instant", HIT_LATENESS).select(
         "visitor_id",
         "event_type",
-        "_instant",
         F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("event_time")).alias("_t"),
     )
-    visits = keyed.groupBy("visitor_id").applyInPandasWithState(
-        _merge_visits, _VISIT_OUT, _VISIT_STATE, "update", GroupStateTimeout.EventTimeTimeout
+    visits = hits.groupBy("visitor_id").applyInPandasWithState(
+        _merge_visits, _VISIT_OUT, _VISIT_STATE, "update", GroupStateTimeout.NoTimeout
     )
     target = f"{location}/visits"
 
@@ -189,28 +178,21 @@ def live_sessionize(spark: SparkSession, location: str) -> DataFrame:
 def live_funnel_hourly(spark: SparkSession, location: str) -> DataFrame:
     """Per event-time hour: page views, adds to cart, purchases and distinct visitors.
 
-    The stream keeps counts per (hour, visitor) in the state store, so a
-    late hit updates its own hour; the hourly report sums that table.
+    Each batch adds its counts per (hour, visitor) to a stored table, so a hit
+    counts in its own hour however late it comes; the report sums that table.
     """
-    hits = _deduped_hits_stream(spark, location).withColumn("_instant", as_instant("event_time"))
-    per_visitor = (
-        hits.withWatermark("_instant", HIT_LATENESS)
-        .groupBy(F.window("_instant", "1 hour").alias("w"), "visitor_id")
-        .agg(
-            F.count_if(F.col("event_type") == "page_view").alias("page_views"),
-            F.count_if(F.col("event_type") == "add_to_cart").alias("add_to_carts"),
-            F.count_if(F.col("event_type") == "purchase").alias("purchases"),
-        )
-        .select(as_local("w.start").alias("hour_start"), "visitor_id", "page_views", "add_to_carts", "purchases")
-    )
+    hits = _deduped_hits_stream(spark, location).withColumn("hour_start", hour_start("event_time"))
     target = f"{location}/hour_visitors"
+    kinds = {"page_views": "page_view", "add_to_carts": "add_to_cart", "purchases": "purchase"}
 
     @_once_per_batch
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("hit_date", F.to_date("hour_start"))
-        upsert_batch(rows, batch_id, target, ["hour_start", "visitor_id"], "hit_date")
+        counts = batch.groupBy("hour_start", "visitor_id").agg(
+            *[F.count_if(F.col("event_type") == kind).alias(name) for name, kind in kinds.items()])
+        rows = counts.withColumn("hit_date", F.to_date("hour_start"))
+        add_batch(rows, batch_id, target, ["hour_start", "visitor_id"], list(kinds), "hit_date")
 
-    run_available(per_visitor.writeStream.outputMode("update").foreachBatch(apply), f"{location}/checkpoints/funnel")
+    run_available(hits.writeStream.foreachBatch(apply), f"{location}/checkpoints/funnel")
     table = read_result(
         spark,
         target,

@@ -112,14 +112,15 @@ def test_recommendation_candidates_are_exact(spark, data_root):
         assert [p for _, p in sorted(got[user])] == want, user
 
 
-def test_streams_stay_exact_when_hits_arrive_in_several_runs(spark, data_root, out_dir):
-    """Hits land as four files in arrival order; each file is followed by a run."""
+@pytest.mark.parametrize("order", [(1, 2, 3, 4), (3, 1, 4, 2)])
+def test_streams_stay_exact_when_hits_arrive_in_several_runs(spark, data_root, out_dir, order):
+    """Hits land as four files, in arrival order or not; each file is followed by a run."""
     data_dir = str(data_root / "sf0.01")
     src, state = f"{out_dir}/src", f"{out_dir}/state"
     hits = read_table(spark, data_dir, "page_hits").withColumn("_n", F.monotonically_increasing_id())
     chunk = F.ntile(4).over(Window.orderBy("received_at", "_n"))
     staged = hits.withColumn("_chunk", chunk).cache()
-    for i in range(1, 5):
+    for i in order:
         staged.where(F.col("_chunk") == i).drop("_n", "_chunk").coalesce(1).write.mode("append").parquet(src)
         jobs.hit_dedup_stream(spark, src, state)
         visits = jobs.live_sessionize(spark, state)
@@ -129,7 +130,7 @@ def test_streams_stay_exact_when_hits_arrive_in_several_runs(spark, data_root, o
     assert_same(visits, con, jobs.LIVE_SESSIONIZE_SQL)
     assert_same(funnel, con, jobs.LIVE_FUNNEL_HOURLY_SQL)
     assert_same(carts, con, jobs.VISITOR_CART_STATE_SQL)
-    assert_same(spark.read.parquet(f"{state}/hits"), con, jobs.HIT_DEDUP_STREAM_SQL)
+    assert_same(spark.read.parquet(f"{state}/hits").drop("received_day"), con, jobs.HIT_DEDUP_STREAM_SQL)
 
 
 def test_hourly_revenue_stays_exact_over_several_order_files(spark, data_root, out_dir):
