@@ -10,6 +10,7 @@ real texts of that language take.
 from __future__ import annotations
 
 import re
+import uuid
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -19,13 +20,14 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoplens.llm.staging import read_corpus
+from shoplens.llm.staging import kept_by_worker, read_corpus
 from shoplens.session import ship_library
 
 LETTERS = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
 #: Words whose costs a worker remembers before it starts afresh.
 REMEMBERED = 400_000
+TEXTS_AT_ONCE = 500
 RESULT = "language string, confidence double, bits double, accepted boolean"
 
 
@@ -132,42 +134,47 @@ class WordCosts(dict):
         self.new.append(word)
         return number
 
-    def of(self, text: str) -> np.ndarray | None:
-        """Total bits of the text under each language, and its letters."""
-        numbers = list(map(self.__getitem__, LETTERS.findall(text.lower())))
-        if not numbers:
-            return None
+    def totals(self, texts: list[str | None]) -> list[np.ndarray | None]:
+        """For each text its bits under each language, and its letters; None if it has none."""
+        numbers = [list(map(self.__getitem__, LETTERS.findall(text.lower()))) if text else [] for text in texts]
         if self.new:
-            self.table = np.concatenate([self.table, self.models.costs(self.new)]) if len(self.table) else self.models.costs(self.new)
+            if len(self) > len(self.table):
+                table = np.zeros((2 * len(self), self.table.shape[1]))
+                table[: len(self.table)] = self.table
+                self.table = table
+            self.table[len(self) - len(self.new) : len(self)] = self.models.costs(self.new)
             self.new = []
-        return self.table[numbers].sum(axis=0)
+        return [self.table[own].sum(axis=0) if own else None for own in numbers]
 
 
-def identify(text: str | None, costs: WordCosts) -> tuple:
-    """(language, confidence, bits per letter, accepted) of one text."""
-    total = costs.of(text) if text else None
-    if total is None:
-        return UNKNOWN, 0.0, None, False
-    size, models = total[-1], costs.models
-    bits = total[:-1] / size
-    best = int(bits.argmin())
-    # The evidence of long texts is damped: their letters are far from independent.
-    odds = np.exp2(-(bits - bits[best]) * min(size, 200.0) / 4)
-    return models.languages[best], float(1 / odds.sum()), float(bits[best]), bool(bits[best] <= models.limits[best])
+def identify(texts: list[str | None], costs: WordCosts) -> list[tuple]:
+    """(language, confidence, bits per letter, accepted) of each text."""
+    models, rows = costs.models, []
+    for total in costs.totals(texts):
+        if total is None:
+            rows.append((UNKNOWN, 0.0, None, False))
+            continue
+        size = total[-1]
+        bits = total[:-1] / size
+        best = int(bits.argmin())
+        # The evidence of long texts is damped: their letters are far from independent.
+        odds = np.exp2(-(bits - bits[best]) * min(size, 200.0) / 4)
+        rows.append((models.languages[best], float(1 / odds.sum()), float(bits[best]), bool(bits[best] <= models.limits[best])))
+    return rows
 
 
 def _identifier(spark: SparkSession, models: LanguageModels):
     ship_library(spark)
-    shared = spark.sparkContext.broadcast(models)
+    shared, key = spark.sparkContext.broadcast(models), uuid.uuid4().hex
 
     def run(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        costs = WordCosts(shared.value)
+        costs = kept_by_worker("word costs", key, lambda: WordCosts(shared.value))
         for batch in texts:
-            rows = []
-            for text in batch:
+            rows, batch = [], list(batch)
+            for start in range(0, len(batch), TEXTS_AT_ONCE):
                 if len(costs) > REMEMBERED:
-                    costs = WordCosts(shared.value)
-                rows.append(identify(text, costs))
+                    costs.clear()
+                rows += identify(batch[start : start + TEXTS_AT_ONCE], costs)
             yield pd.DataFrame(rows, columns=["language", "confidence", "bits", "accepted"])
 
     return F.pandas_udf(run, RESULT)
@@ -197,7 +204,7 @@ def fit_languages(labelled: DataFrame, per_language: int = 400, order: int = 4,
     costs, most = WordCosts(models), {}
     for row in sample:
         if row["place"] % 4 == 0:
-            language, _, bits, _ = identify(row["text"], costs)
+            language, _, bits, _ = identify([row["text"]], costs)[0]
             if language == row["lang"]:
                 most[language] = max(most.get(language, 0.0), bits)
     models.limits = np.array([slack * most.get(language, np.inf) for language in models.languages])

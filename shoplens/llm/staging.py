@@ -25,6 +25,16 @@ def staged(df: DataFrame, step: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+_KEPT: dict[str, tuple[str, object]] = {}
+
+
+def kept_by_worker(kind: str, key: str, build):
+    """What ``build`` makes, kept in this Python worker for its later tasks; one value of each kind."""
+    if _KEPT.get(kind, ("", None))[0] != key:
+        _KEPT[kind] = (key, build())
+    return _KEPT[kind][1]
+
+
 def lower_ascii(text):
     """``text`` with A-Z in lower case and every other character as it is."""
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")

@@ -19,7 +19,9 @@ import heapq
 import math
 import os
 import re
+import uuid
 from bisect import bisect
+from collections import Counter
 from collections.abc import Iterator
 from itertools import accumulate, chain
 
@@ -30,13 +32,15 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.staging import read_corpus
+from shoplens.llm.staging import kept_by_worker, read_corpus
 from shoplens.session import ship_library
 
 SPACE = "▁"
 RUNS = re.compile(r" +[^ ]*")
 #: Distinct words, and words with all their segmentations, that a worker keeps before it starts afresh.
 REMEMBERED, LISTED = 400_000, 20_000
+#: Draws from a word's lattice before its segmentations are listed.
+LISTED_AFTER = 6
 #: A word with more segmentations than this is sampled from its lattice each time.
 MOST_LISTED = 150
 
@@ -156,14 +160,23 @@ class Sampler(dict):
         self.best: list[list[int]] = []
         self.shares: list[float] = []
         self.listed: dict[str, tuple] = {}
-
-    def __missing__(self, text: str) -> int:
-        word = Word(text, self.vocabulary)
-        self[text] = number = len(self)
-        self.exact.append(self.vocabulary.encode(text))
-        self.best.append(self.ids(text, word.best))
-        self.shares.append(min(word.share(word.best), 1.0))
-        return number
+        self.met: Counter = Counter()
+        self.fresh: dict[str, Word] = {}
+
+    def learn(self, texts: list[list[str]]) -> None:
+        """Take in the words of ``texts`` that are new."""
+        if len(self) > REMEMBERED:
+            self.__init__(self.vocabulary)
+            self.clear()
+        new = [text for text in set(chain.from_iterable(texts)) if text not in self]
+        self.fresh = {}
+        self.exact += [ids if text else self.vocabulary.encode(text)
+                       for text, ids in zip(new, self.vocabulary.model.encode(new, num_threads=1) if new else [])]
+        for text in new:
+            word = self.fresh[text] = Word(text, self.vocabulary)
+            self[text] = len(self)
+            self.best.append(self.ids(text, word.best))
+            self.shares.append(min(word.share(word.best), 1.0))
 
     def ids(self, text: str, path: tuple[int, ...]) -> list[int]:
         text = SPACE + text.replace(" ", SPACE)
@@ -175,6 +188,13 @@ class Sampler(dict):
         An empty ``taken`` stands for the best one.
         """
         if text not in self.listed:
+            self.met[text] += 1
+            if self.met[text] < LISTED_AFTER:  # most words come up seldom: their lattice is not worth listing
+                word = self.fresh.get(text) or Word(text, self.vocabulary)
+                taken = taken or {word.best}
+                path = word.draw(random, taken)
+                share = word.share(path)
+                return path, share, max(1 - sum(map(word.share, taken)) - share, 0.0)
             if len(self.listed) >= LISTED:
                 self.listed.clear()
             word = Word(text, self.vocabulary)
@@ -269,19 +289,21 @@ def encode_texts(
     with open(model_path or default_model(), "rb") as file:
         content = spark.sparkContext.broadcast(file.read())
 
+    worker_key = uuid.uuid4().hex
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(content.value, power)
-        sampler = Sampler(vocabulary)
+        sampler = kept_by_worker("subwords", worker_key, lambda: Sampler(Vocabulary(content.value, power)))
+        vocabulary = sampler.vocabulary
         piece_lists = pa.list_(pa.int32())
         kind = pa.struct([("ids", piece_lists), ("log_chance", pa.float64()), ("score", pa.float64()), ("inclusion", pa.float64())])
         for whole in batches:
             for start in range(0, whole.num_rows, 200):
                 batch = whole.slice(start, 200)
                 ids, drawn, decoded = [], [], []
-                if len(sampler) > REMEMBERED:
-                    sampler = Sampler(vocabulary)
-                for text, mark in zip(batch.column("text").to_pylist(), batch.column("mark").to_pylist()):
-                    words = words_of(text) if text else []
+                texts = batch.column("text").to_pylist()
+                split = [words_of(text) if text else [] for text in texts]
+                sampler.learn(split)
+                for text, words, mark in zip(texts, split, batch.column("mark").to_pylist()):
                     numbers = [sampler[word] for word in words]
                     ids.append(np.fromiter(chain.from_iterable([sampler.exact[n] for n in numbers]), np.int32))
                     drawn.append(sample(words, numbers, sampler, samples, np.random.default_rng(mark & 0xFFFFFFFFFFFFFFFF)) if words else [])

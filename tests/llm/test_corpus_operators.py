@@ -123,6 +123,7 @@ def test_subwords_round_trip_and_draw_without_replacement(spark):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         sampler = subwords.Sampler(subwords.Vocabulary(file.read(), 1.0))
     pair = ["the", "ab"]
+    sampler.learn([pair])
     numbers = [sampler[w] for w in pair]
     first, second = Counter(), Counter()
     for seed in range(4000):
