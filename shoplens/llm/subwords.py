@@ -9,8 +9,11 @@ Sampling is an A* search for the largest Gumbel-perturbed scores over the text's
 lattice. A search node stands for all segmentations that agree up to one word and
 avoid those already taken there; its bound is the largest perturbed score among
 them, drawn directly. Taking the best node, completing it and putting back
-what it leaves gives the samples in falling order. Pieces never cross from one
-word into the next, so a lattice is kept for each distinct word.
+what it leaves gives the samples in falling order.
+
+Pieces never cross from one word into the next, so each word has its own lattice.
+The searches of many texts run side by side and wait for each other's draws, so
+that the lattices of all words they need are worked out together in arrays.
 """
 
 from __future__ import annotations
@@ -20,10 +23,8 @@ import math
 import os
 import re
 import uuid
-from bisect import bisect
-from collections import Counter
-from collections.abc import Iterator
-from itertools import accumulate, chain
+from collections.abc import Generator, Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -37,16 +38,16 @@ from shoplens.session import ship_library
 
 SPACE = "▁"
 RUNS = re.compile(r" +[^ ]*")
-#: Distinct words, and words with all their segmentations, that a worker keeps before it starts afresh.
-REMEMBERED, LISTED = 400_000, 20_000
-#: Draws from a word's lattice before its segmentations are listed.
-LISTED_AFTER = 6
-#: A word with more segmentations than this is sampled from its lattice each time.
-MOST_LISTED = 150
+#: Texts are encoded together up to this many characters, and lattices built for this many words at once.
+TOGETHER, LATTICES = 2_000_000, 4_000
+#: Below this, chances in a lattice are scaled up to stay clear of the smallest double.
+TINY = 1e-250
+#: A word whose other segmentations have less chance than this is drawn from without arrays, which is more exact.
+RARE = 1e-6
 
 
 class Vocabulary:
-    """Pieces of a model with their chances, and the lattices of words over them."""
+    """Pieces of a model with their chances, and the tree of their beginnings."""
 
     def __init__(self, content: bytes, power: float):
         self.model = sentencepiece.SentencePieceProcessor(model_proto=content)
@@ -57,29 +58,65 @@ class Vocabulary:
         scale = math.log(sum(1 / r for r in range(1, len(usable) + 1)))
         self.chance = {model.id_to_piece(i): math.exp(-power * (math.log(r) + scale)) for r, i in enumerate(usable, 1)}
         self.ids = {model.id_to_piece(i): i for i in range(model.vocab_size())}
+        #: Characters of each piece; the last entry is for characters spelled in bytes.
+        self.lengths = np.array([len(model.id_to_piece(i)) for i in range(model.vocab_size())] + [1])
         self.least = math.exp(-power * (math.log(len(usable)) + scale))
         self.longest = max(map(len, self.chance))
-        self.heads = {piece[:n] for piece in self.chance for n in range(1, len(piece) + 1)}
-
-    def encode(self, word: str) -> list[int]:
-        return self.model.encode(word) if word else [self.ids[SPACE]]
-
-    def numbers(self, piece: str) -> list[int]:
-        own = self.ids.get(piece)
-        return [own] if own is not None and piece in self.chance else [self.ids[f"<0x{b:02X}>"] for b in piece.encode()]
+        self.heads = {"": 0}
+        for piece in self.chance:
+            for n in range(1, len(piece) + 1):
+                self.heads.setdefault(piece[:n], len(self.heads))
+        #: UTF-8 bytes up to which no chance in a word's lattice can fall below TINY.
+        self.short = int(math.log(TINY) / math.log(self.least)) - 1
+        self.node_chance = np.array([self.chance.get(head, 0.0) for head in self.heads])
+        self.node_id = np.array([self.ids.get(head, -1) for head in self.heads], np.int32)
+        steps = [(self.heads[head[:-1]] << 21 | ord(head[-1]), node) for head, node in self.heads.items() if head]
+        self.bits = max(len(steps) * 8, 2).bit_length()
+        self.step_keys = np.full((1 << self.bits) + len(steps), -1, np.int64)
+        self.step_nodes = np.zeros(len(self.step_keys), np.int32)
+        for (key, node), slot in zip(steps, self._slots(np.array([k for k, _ in steps], np.int64)).tolist()):
+            while self.step_keys[slot] >= 0:
+                slot += 1
+            self.step_keys[slot], self.step_nodes[slot] = key, node
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.bits)).astype(np.int64)
+
+    def step(self, nodes: np.ndarray, chars: np.ndarray) -> np.ndarray:
+        """The node that each character leads to from each node; 0 where no piece goes on so."""
+        keys = nodes.astype(np.int64) << 21 | chars
+        slots = self._slots(keys)
+        found = self.step_keys[slots]
+        reached = np.where(found == keys, self.step_nodes[slots], 0)
+        open_ = np.flatnonzero((found != keys) & (found >= 0))
+        while len(open_):
+            slots[open_] += 1
+            found = self.step_keys[slots[open_]]
+            same = found == keys[open_]
+            reached[open_[same]] = self.step_nodes[slots[open_[same]]]
+            open_ = open_[~same & (found >= 0)]
+        return reached
+
+    def numbers(self, word: str, path: tuple[int, ...]) -> list[int]:
+        """Piece ids of a word cut at the ends in ``path``; ``~c`` for a character c spelled in bytes."""
+        text = spelled(word)
+        return [self.ids[text[a:b]] if text[a:b] in self.chance else ~ord(text[a]) for a, b in zip((0, *path), path)]
+
+
+def spelled(word: str) -> str:
+    return SPACE + word.replace(" ", SPACE)
 
 
 class Word:
-    """A word's lattice: ``edges[i]`` are the (end, chance) of pieces at i, ``mass[i]`` all ways to go on from i."""
+    """One word's lattice: ``edges[i]`` are the (end, chance) of pieces at i, ``best`` the ends of its likeliest pieces."""
 
-    __slots__ = ("text", "edges", "mass", "best")
+    __slots__ = ("text", "edges", "best")
 
     def __init__(self, word: str, vocabulary: Vocabulary):
-        text = self.text = SPACE + word.replace(" ", SPACE)
+        text = self.text = spelled(word)
         size, chance, heads = len(text), vocabulary.chance, vocabulary.heads
         self.edges: list[list[tuple[int, float]]] = [[] for _ in range(size)]
-        self.mass, most, onward = [0.0] * size + [1.0], [0.0] * size + [1.0], [0] * size
-        mass = self.mass
+        mass, most, onward = [0.0] * size + [1.0], [0.0] * size + [1.0], [0] * size
         for i in range(size - 1, -1, -1):
             own, total, top = [], 0.0, 0.0
             for j in range(i + 1, min(size, i + vocabulary.longest) + 1):
@@ -99,14 +136,14 @@ class Word:
                 own.append((i + 1, total))
             self.edges[i] = [(j, weight / total) for j, weight in own]
             most[i], mass[i] = top, total
-            if total < 1e-150:  # only ratios matter
+            if total < TINY:  # only ratios matter
                 last = min(size, i + vocabulary.longest) + 1
                 mass[i:last], most[i:last] = [m / total for m in mass[i:last]], [m / total for m in most[i:last]]
-        at, self.best = 0, []
+        at, best = 0, []
         while at < size:
             at = onward[at]
-            self.best.append(at)
-        self.best = tuple(self.best)
+            best.append(at)
+        self.best = tuple(best)
 
     def share(self, path: tuple[int, ...]) -> float:
         """The chance of one segmentation among all of the word."""
@@ -136,83 +173,208 @@ class Word:
             at = end
         return tuple(path)
 
-    def others(self) -> tuple[list[tuple[int, ...]], list[float]] | None:
-        """All segmentations but the best with their summed chances; None if there are too many."""
-        found, waiting = [], [(0, 1.0, ())]
-        while waiting:
-            at, share, path = waiting.pop()
-            if at == len(self.text):
-                if path != self.best:
-                    found.append((path, share))
-                continue
-            waiting += [(j, share * p, path + (j,)) for j, p in self.edges[at]]
-            if len(found) + len(waiting) > MOST_LISTED:
-                return None
-        return [f[0] for f in found], list(accumulate(f[1] for f in found))
 
+class Lattices:
+    """Lattices of many short words in arrays.
 
-class Sampler(dict):
-    """Numbers words as they come up and keeps what texts need of them."""
+    ``weight[r, d - 1, w]`` is the summed chance of all ways to finish word w whose
+    next piece starts r characters before its end and is d long; ``piece`` holds the
+    piece's id, or ``~c`` for a character c spelled in bytes. Words are in order of
+    falling length, so those that reach r are the first ones.
+    """
+
+    def __init__(self, words: list[str], vocabulary: Vocabulary):
+        texts = [spelled(word) for word in words]
+        sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+        order = np.argsort(-sizes, kind="stable")
+        self.column = np.empty(len(order), np.int64)
+        self.column[order] = np.arange(len(order))
+        self.size = sizes[order]
+        chars = np.frombuffer("".join([texts[i] + "\0" for i in order.tolist()]).encode("utf-32-le"), np.uint32).astype(np.int64)
+        word = np.repeat(np.arange(len(order)), self.size)
+        at = np.arange(len(word)) + word  # one mark after each word
+        left = np.cumsum(self.size)[word] - np.arange(len(word))
+        longest, count = int(self.size[0]), len(order)
+        depth = min(vocabulary.longest, longest)
+        self.weight = np.zeros((longest + 1, depth, count))
+        self.piece = np.full((longest + 1, depth, count), -1, np.int32)
+        self.most_onward = np.zeros((longest + 1, count), np.int64)
+        bare = np.ones(len(word), bool)
+        live, nodes = np.arange(len(word)), np.zeros(len(word), np.int32)
+        for d in range(depth):
+            live_at = at[live] + d
+            nodes = vocabulary.step(nodes, chars[live_at])
+            kept = (nodes > 0) & (left[live] > d)
+            live, nodes = live[kept], nodes[kept]
+            chance = vocabulary.node_chance[nodes]
+            whole = np.flatnonzero(chance)
+            ends = live[whole]
+            bare[ends] = False
+            self.weight[left[ends], d, word[ends]] = chance[whole]
+            self.piece[left[ends], d, word[ends]] = vocabulary.node_id[nodes[whole]]
+        for i in np.flatnonzero(bare).tolist():  # spelled in bytes
+            self.weight[left[i], 0, word[i]] = vocabulary.least ** len(chr(chars[at[i]]).encode())
+            self.piece[left[i], 0, word[i]] = ~chars[at[i]]
+        mass, most = np.zeros((longest + 1, count)), np.zeros((longest + 1, count))
+        mass[0] = most[0] = 1.0
+        reach = np.searchsorted(-self.size, -np.arange(longest + 1), side="right")
+        for r in range(1, longest + 1):
+            n, d = reach[r], min(r, depth)
+            own = self.weight[r, :d, :n]
+            ways = own * most[r - d:r, :n][::-1]
+            self.most_onward[r, :n] = ways.argmax(0)
+            most[r, :n] = ways.max(0)
+            own *= mass[r - d:r, :n][::-1]
+            mass[r, :n] = own.sum(0)
+        every = np.arange(count)
+        self.share = np.minimum(most[self.size, every] / mass[self.size, every], 1.0)
+
+    def follow(self, columns: np.ndarray, marks: np.ndarray | None = None):
+        """Walk each word by its mark in [0, 1), or along its likeliest pieces.
+
+        Segmentations share out [0, 1) by their chance. Returns where each one's part
+        starts, its size, and per step the walks still going with their pieces.
+        """
+        left, start, share, steps = self.size[columns], np.zeros(len(columns)), np.ones(len(columns)), []
+        going = np.arange(len(columns))
+        while len(going):
+            word, r = columns[going], left[going]
+            upto = np.cumsum(self.weight[r, :, word], axis=1)
+            total = upto[:, -1]
+            if marks is None:
+                pick = self.most_onward[r, word]
+            else:
+                aim = np.minimum(marks[going], 1 - 1e-15) * total
+                pick = (upto > aim[:, None]).argmax(1)
+            chosen = self.weight[r, pick, word]
+            below = upto[np.arange(len(going)), pick] - chosen
+            if marks is not None:
+                marks[going] = np.clip((aim - below) / chosen, 0.0, 1.0)
+            start[going] += share[going] * below / total
+            share[going] *= chosen / total
+            left[going] -= pick + 1
+            steps.append((going, self.piece[r, pick, word]))
+            going = going[left[going] > 0]
+        return start, share, steps
+
+
+def by_walk(steps: list, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pieces of all walks, one walk after the other, and how many each has."""
+    walk = np.concatenate([np.zeros(0, np.int64), *(s[0] for s in steps)])
+    pieces = np.concatenate([np.zeros(0, np.int32), *(s[1] for s in steps)])
+    return pieces[np.argsort(walk, kind="stable")], np.bincount(walk, minlength=count)
+
+
+class Batch:
+    """The words of some texts, and every way of cutting them that the texts use, by number.
+
+    Way w is how the model cuts word w, way w + len(words) its likeliest pieces;
+    drawn ways follow. Each is a run of ``size`` pieces from ``start`` in ``pieces``.
+    """
 
-    def __init__(self, vocabulary: Vocabulary):
+    def __init__(self, texts: list[list[str]], vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.exact: list[list[int]] = []
-        self.best: list[list[int]] = []
-        self.shares: list[float] = []
-        self.listed: dict[str, tuple] = {}
-        self.met: Counter = Counter()
-        self.fresh: dict[str, Word] = {}
-
-    def learn(self, texts: list[list[str]]) -> None:
-        """Take in the words of ``texts`` that are new."""
-        if len(self) > REMEMBERED:
-            self.__init__(self.vocabulary)
-            self.clear()
-        new = [text for text in set(chain.from_iterable(texts)) if text not in self]
-        self.fresh = {}
-        self.exact += [ids if text else self.vocabulary.encode(text)
-                       for text, ids in zip(new, self.vocabulary.model.encode(new, num_threads=1) if new else [])]
-        for text in new:
-            word = self.fresh[text] = Word(text, self.vocabulary)
-            self[text] = len(self)
-            self.best.append(self.ids(text, word.best))
-            self.shares.append(min(word.share(word.best), 1.0))
-
-    def ids(self, text: str, path: tuple[int, ...]) -> list[int]:
-        text = SPACE + text.replace(" ", SPACE)
-        return [i for a, b in zip((0, *path), path) for i in self.vocabulary.numbers(text[a:b])]
-
-    def another(self, text: str, taken: set, random: np.random.Generator) -> tuple[tuple[int, ...], float, float]:
-        """A segmentation outside ``taken``, its chance, and the chance of all outside it and ``taken``.
-
-        An empty ``taken`` stands for the best one.
+        number = {word: i for i, word in enumerate(dict.fromkeys(chain.from_iterable(texts)))}
+        self.words = list(number)
+        self.texts = [np.fromiter(map(number.__getitem__, words), np.int64, len(words)) for words in texts]
+        self.pieces, self.start, self.size, self.ways = [], [], [], 0
+        own = vocabulary.model.encode(self.words, num_threads=1) if self.words else []
+        if "" in number:
+            own[number[""]] = [vocabulary.ids[SPACE]]
+        self._add(np.fromiter(chain.from_iterable(own), np.int32), np.fromiter(map(len, own), np.int64, len(own)))
+        del own
+        self.short = np.array([len(word.encode()) < vocabulary.short for word in self.words], bool)
+        self.shares = np.ones(len(self.words))
+        order, pieces, sizes = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+        for chunk, lattices in self._lattices(np.flatnonzero(self.short)):
+            self.shares[chunk] = lattices.share[lattices.column]
+            found = by_walk(lattices.follow(lattices.column)[2], len(chunk))
+            order, pieces, sizes = [*order, chunk], [*pieces, found[0]], [*sizes, found[1]]
+        for w in np.flatnonzero(~self.short).tolist():
+            word = Word(self.words[w], vocabulary)
+            self.shares[w] = min(word.share(word.best), 1.0)
+            ids = vocabulary.numbers(self.words[w], word.best)
+            order, pieces, sizes = [*order, [w]], [*pieces, np.array(ids, np.int32)], [*sizes, [len(ids)]]
+        self._add(np.concatenate(pieces), np.concatenate(sizes).astype(np.int64), np.concatenate(order).astype(np.int64))
+
+    def _add(self, pieces: np.ndarray, sizes: np.ndarray, order: np.ndarray | None = None) -> np.ndarray:
+        """Number new ways; the i-th of them comes in place ``order[i]``."""
+        starts = np.cumsum(sizes) - sizes + sum(map(len, self.pieces))
+        if order is not None:
+            back = np.argsort(order)
+            starts, sizes = starts[back], sizes[back]
+        self.pieces.append(pieces)
+        self.start.append(starts)
+        self.size.append(sizes)
+        self.ways += len(sizes)
+        return np.arange(self.ways - len(sizes), self.ways)
+
+    def _ends(self, way: int) -> tuple[int, ...]:
+        """Where the pieces of a way end."""
+        for starts, sizes, pieces in zip(self.start, self.size, self.pieces):
+            if way < len(sizes):
+                first = int(starts[way] - starts.min())
+                return tuple(np.cumsum(self.vocabulary.lengths[np.maximum(pieces[first:first + sizes[way]], -1)]).tolist())
+            way -= len(sizes)
+        raise IndexError(way)
+
+    def _lattices(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, Lattices]]:
+        words = words[np.argsort([len(self.words[w]) for w in words.tolist()], kind="stable")]
+        for start in range(0, len(words), LATTICES):
+            chunk = words[start:start + LATTICES]
+            yield chunk, Lattices([self.words[w] for w in chunk.tolist()], self.vocabulary)
+
+    def draw(self, word: np.ndarray, mark: np.ndarray, taken: dict[int, frozenset]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each word and mark in [0, 1): a way by its chance, other than the likeliest or those ``taken``.
+
+        Gives its number, its chance and the chance of all ways left then.
         """
-        if text not in self.listed:
-            self.met[text] += 1
-            if self.met[text] < LISTED_AFTER:  # most words come up seldom: their lattice is not worth listing
-                word = self.fresh.get(text) or Word(text, self.vocabulary)
-                taken = taken or {word.best}
-                path = word.draw(random, taken)
-                share = word.share(path)
-                return path, share, max(1 - sum(map(word.share, taken)) - share, 0.0)
-            if len(self.listed) >= LISTED:
-                self.listed.clear()
-            word = Word(text, self.vocabulary)
-            others = word.others()
-            self.listed[text] = (word if others is None else word.best, others)
-        word, others = self.listed[text]
-        if others is None:
-            taken = taken or {word.best}
-            path = word.draw(random, taken)
-            return path, word.share(path), 1 - sum(map(word.share, taken)) - word.share(path)
-        paths, sums = others
-        if taken:
-            shares = [b - a for a, b in zip([0.0, *sums], sums)]
-            left = [(p, x) for p, x in zip([word, *paths], [1 - sums[-1] if sums else 1.0, *shares]) if p not in taken]
-            paths, sums = [p for p, _ in left], list(accumulate(x for _, x in left))
-        at = min(bisect(sums, random.random() * sums[-1]), len(paths) - 1)
-        share = sums[at] - (sums[at - 1] if at else 0.0)
-        return paths[at], share, max(sums[-1] - share, 0.0) if len(paths) > 1 else 0.0
+        number, chance = np.full(len(word), -1), np.zeros(len(word))
+        plain = self.short[word] & (self.shares[word] < 1 - RARE)
+        plain[list(taken)] = False
+        which = np.flatnonzero(plain)
+        place = np.full(len(self.words), -1)
+        for chunk, lattices in self._lattices(np.unique(word[which])):
+            place[chunk] = np.arange(len(chunk))
+            mine = which[place[word[which]] >= 0]
+            at = place[word[mine]]
+            place[chunk] = -1
+            best_start, best_share, _ = lattices.follow(lattices.column)
+            aims = mark[mine] * (1 - best_share[at])
+            aims += np.where(aims >= best_start[at], best_share[at], 0.0)
+            start, share, steps = lattices.follow(lattices.column[at], aims)
+            number[mine], chance[mine] = self._add(*by_walk(steps, len(mine))), share
+            rounded = (abs(start - best_start[at]) < 1e-13) & (abs(share - best_share[at]) < 1e-9 * share)
+            number[mine[rounded]] = -1  # fell back on the likeliest
+        left = np.maximum(1 - self.shares[word] - chance, 0.0)
+        ways, sizes, alone = [], [], np.flatnonzero(number < 0)
+        for i in alone.tolist():
+            lattice = Word(self.words[word[i]], self.vocabulary)
+            used = {lattice.best if way < 0 else self._ends(way) for way in taken.get(i, (-1,))}
+            path = lattice.draw(np.random.default_rng(int(mark[i] * 2**53)), used)
+            chance[i] = lattice.share(path)
+            left[i] = max(1 - sum(map(lattice.share, used)) - chance[i], 0.0)
+            ways += self.vocabulary.numbers(self.words[word[i]], path)
+            sizes.append(len(path))
+        number[alone] = self._add(np.array(ways, np.int32), np.array(sizes, np.int64))
+        return number, chance, left
+
+    def joined(self, texts: list[np.ndarray]) -> pa.ListArray:
+        """The piece ids of texts given as numbers of ways."""
+        pieces, starts, sizes = map(np.concatenate, (self.pieces, self.start, self.size))
+        used = np.concatenate([np.zeros(0, np.int64), *texts])
+        own = sizes[used]
+        upto = np.concatenate(([0], np.cumsum(own)))
+        values = pieces[np.arange(upto[-1]) + np.repeat(starts[used] - upto[:-1], own)]
+        offsets = upto[np.cumsum([0, *map(len, texts)])]
+        spelled_out = np.flatnonzero(values < 0)
+        if len(spelled_out):
+            in_bytes = [[self.vocabulary.ids[f"<0x{b:02X}>"] for b in chr(~c).encode()] for c in values[spelled_out].tolist()]
+            times = np.ones(len(values), np.int64)
+            times[spelled_out] = [len(b) for b in in_bytes]
+            values, offsets = np.repeat(values, times), np.concatenate(([0], np.cumsum(times)))[offsets]
+            values[values < 0] = list(chain.from_iterable(in_bytes))
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values, pa.int32()))
 
 
 def words_of(text: str) -> list[str]:
@@ -221,51 +383,98 @@ def words_of(text: str) -> list[str]:
     return [run[1:] for run in RUNS.findall(" " + text)] if "" in words else words
 
 
-def sample(words: list[str], numbers: np.ndarray, sampler: Sampler, count: int, random: np.random.Generator) -> list[dict]:
-    """``count`` different segmentations by Gumbel top-k, best perturbed score first; fewer if there are no more."""
-    best = np.array([sampler.shares[n] for n in numbers])
-    queue = [(-float(random.gumbel()), 0, 0, {}, set())]  # bound, tie-break, word, changes before it, taken at it
+def sample(words: np.ndarray, shares: np.ndarray, count: int, random: np.random.Generator) -> Generator[tuple, tuple, list[dict]]:
+    """``count`` different segmentations by Gumbel top-k, best perturbed score first; fewer if there are no more.
+
+    ``shares`` are the chances of each word's likeliest pieces. Yields the draws it
+    needs: words, marks, and the ways already taken for the first of them.
+    """
+    queue = [(-float(random.gumbel()), 0, 0, {}, frozenset())]  # bound, tie-break, word, changes before it, taken at it
     made, found = 1, []
     while queue and len(found) < count:
         bound, _, at, changes, taken = heapq.heappop(queue)
         bound, changes = -bound, dict(changes)
-        share, rest = best.copy(), 1 - best
+        share, rest = shares.copy(), 1 - shares
         for i, (_, chance) in changes.items():
             share[i] = chance
-        first = at
+        first = at + 1 if taken else at
+        places = first + np.flatnonzero(random.random(len(shares) - first) > shares[first:])
         if taken:
-            path, share[at], rest[at] = sampler.another(words[at], taken, random)
-            changes[at], first = (path, share[at]), at + 1
-        for i in first + np.flatnonzero(random.random(len(best) - first) > best[first:]):
-            path, share[i], _ = sampler.another(words[i], set(), random)
-            changes[int(i)], rest[i] = (path, share[i]), 1 - share[i]
+            places = np.concatenate(([at], places))
+        if len(places):
+            only_likeliest = taken == {-1}
+            ways, chances, left = yield words[places], random.random(len(places)), None if only_likeliest else taken
+            share[places], rest[places] = chances, 1 - chances
+            if taken:
+                rest[at] = left[0]
+            changes.update(zip(places.tolist(), zip(ways.tolist(), chances.tolist())))
         logs = np.log(share)
         upto = np.concatenate(([0.0], np.cumsum(logs)))
+        found.append((bound, float(upto[-1]), {i: way for i, (way, _) in changes.items()}))
         with np.errstate(divide="ignore"):
             mass = upto[at:-1] + np.log(np.where(rest[at:] > 1e-12, rest[at:], 0.0))
         bounds = -np.logaddexp(-bound, np.log(random.exponential(size=len(mass))) - mass)
-        for i in np.argsort(-bounds)[: count - len(found)]:
+        for i in np.argsort(-bounds)[: count - len(found) + 1].tolist():
             if np.isfinite(bounds[i]):
-                word = int(at + i)
-                own = changes[word][0] if word in changes else None
+                word = at + i
+                own = changes[word][0] if word in changes else -1  # -1 stands for the likeliest pieces
                 before = {j: c for j, c in changes.items() if j < word}
-                heapq.heappush(queue, (-float(bounds[i]), made, word, before, (taken if word == at else set()) | {
-                    own if own else _best_path(words[word], sampler)}))
+                heapq.heappush(queue, (-float(bounds[i]), made, word, before, (taken if word == at else frozenset()) | {own}))
                 made += 1
-        found.append((bound, float(upto[-1]), changes))
     limit = -queue[0][0] if queue else -np.inf
-    rows = []
-    for score, chance, changes in found:
-        pieces = [sampler.best[n] for n in numbers]
-        for i, (path, _) in changes.items():
-            pieces[i] = sampler.ids(words[i], path)
-        rows.append({"ids": np.fromiter(chain.from_iterable(pieces), np.int32), "log_chance": chance, "score": score,
-                     "inclusion": float(-np.expm1(-np.exp(min(chance - limit, 50.0))))})
-    return rows
-
-
-def _best_path(text: str, sampler: Sampler) -> tuple[int, ...]:
-    return Word(text, sampler.vocabulary).best
+    return [{"changes": changes, "log_chance": chance, "score": score,
+             "inclusion": float(-np.expm1(-np.exp(min(chance - limit, 50.0))))} for score, chance, changes in found]
+
+
+def sample_together(batch: Batch, count: int, seeds: list[int]) -> list[list[dict]]:
+    """Samples of every text; all searches that wait for draws get them at once."""
+    found: list[list[dict]] = [[] for _ in seeds]
+    waiting = [(i, sample(words, batch.shares[words], count, np.random.default_rng(seed)), None)
+               for i, (words, seed) in enumerate(zip(batch.texts, seeds)) if len(words)]
+    while waiting:
+        words, marks, taken, spans, upto = [], [], {}, [], 0
+        for i, search, drawn in waiting:
+            try:
+                word, mark, used = search.send(drawn)
+            except StopIteration as done:
+                found[i] = done.value
+                continue
+            if used:
+                taken[upto] = used
+            words.append(word)
+            marks.append(mark)
+            spans.append((i, search, slice(upto, upto + len(word))))
+            upto += len(word)
+        drawn = batch.draw(np.concatenate(words), np.concatenate(marks), taken) if words else ()
+        waiting = [(i, search, tuple(part[span] for part in drawn)) for i, search, span in spans]
+    return found
+
+
+def encode_together(texts: list[str | None], seeds: list[int], samples: int, vocabulary: Vocabulary) -> list[pa.Array]:
+    """Arrays of ids, samples and whether all of them decode to their text."""
+    batch = Batch([words_of(text) if text else [] for text in texts], vocabulary)
+    drawn = sample_together(batch, samples, seeds)
+    cut = []
+    for words, found in zip(batch.texts, drawn):
+        for one in found:
+            ways = words + len(batch.words)
+            ways[list(one["changes"])] = list(one["changes"].values())
+            cut.append(ways)
+    ids, sampled = batch.joined(batch.texts), batch.joined(cut)
+    upto = np.cumsum([0, *map(len, drawn)])
+    flat = list(chain.from_iterable(drawn))
+    columns = [pa.array([one[name] for one in flat], pa.float64()) for name in ("log_chance", "score", "inclusion")]
+    rows = pa.StructArray.from_arrays([sampled, *columns], ["ids", "log_chance", "score", "inclusion"])
+    decode = vocabulary.model.decode
+    again = [decode(one.tolist()) for one in _lists(sampled)]
+    decoded = [decode(one.tolist()) == (text or "") and all(other == text for other in again[a:b])
+               for one, text, a, b in zip(_lists(ids), texts, upto, upto[1:])]
+    return [ids, pa.ListArray.from_arrays(pa.array(upto, pa.int32()), rows), pa.array(decoded, pa.bool_())]
+
+
+def _lists(array: pa.ListArray) -> Iterator[np.ndarray]:
+    values, offsets = array.values.to_numpy(), array.offsets.to_numpy()
+    return (values[a:b] for a, b in zip(offsets, offsets[1:]))
 
 
 def default_model() -> str:
@@ -292,24 +501,15 @@ def encode_texts(
     worker_key = uuid.uuid4().hex
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sampler = kept_by_worker("subwords", worker_key, lambda: Sampler(Vocabulary(content.value, power)))
-        vocabulary = sampler.vocabulary
-        piece_lists = pa.list_(pa.int32())
-        kind = pa.struct([("ids", piece_lists), ("log_chance", pa.float64()), ("score", pa.float64()), ("inclusion", pa.float64())])
-        for whole in batches:
-            for start in range(0, whole.num_rows, 200):
-                batch = whole.slice(start, 200)
-                ids, drawn, decoded = [], [], []
-                texts = batch.column("text").to_pylist()
-                split = [words_of(text) if text else [] for text in texts]
-                sampler.learn(split)
-                for text, words, mark in zip(texts, split, batch.column("mark").to_pylist()):
-                    numbers = [sampler[word] for word in words]
-                    ids.append(np.fromiter(chain.from_iterable([sampler.exact[n] for n in numbers]), np.int32))
-                    drawn.append(sample(words, numbers, sampler, samples, np.random.default_rng(mark & 0xFFFFFFFFFFFFFFFF)) if words else [])
-                    decoded.append(all(vocabulary.model.decode(x.tolist()) == (text or "") for x in [ids[-1], *(d["ids"] for d in drawn[-1])]))
+        vocabulary = kept_by_worker("subwords", worker_key, lambda: Vocabulary(content.value, power))
+        for batch in batches:
+            texts, marks = batch.column("text").to_pylist(), batch.column("mark").to_pylist()
+            upto = np.cumsum([len(text or "") for text in texts]) // TOGETHER
+            starts = [0, *(np.flatnonzero(np.diff(upto)) + 1).tolist(), len(texts)]
+            for a, b in zip(starts, starts[1:]):
+                seeds = [mark & 0xFFFFFFFFFFFFFFFF for mark in marks[a:b]]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("key"), pa.array(ids, piece_lists), pa.array(drawn, pa.list_(kind)), pa.array(decoded)],
+                    [batch.column("key").slice(a, b - a), *encode_together(texts[a:b], seeds, samples, vocabulary)],
                     [key, "ids", "samples", "decoded"])
 
     rows = documents.select(F.col(key).alias("key"), "text", F.xxhash64(F.lit(seed), F.col(key), "text").alias("mark"))

@@ -121,14 +121,12 @@ def test_subwords_round_trip_and_draw_without_replacement(spark):
     assert len({tuple(s["ids"]) for s in rows[len(texts) - 1]["samples"]}) == 3
     assert {r["doc_id"]: r["text"] for r in subwords.decode_ids(encoded).collect()} == {i: t or "" for i, t in enumerate(texts)}
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
-        sampler = subwords.Sampler(subwords.Vocabulary(file.read(), 1.0))
-    pair = ["the", "ab"]
-    sampler.learn([pair])
-    numbers = [sampler[w] for w in pair]
+        vocabulary = subwords.Vocabulary(file.read(), 1.0)
+    _, drawn, decoded = subwords.encode_together(["the ab"] * 4000, list(range(4000)), 2, vocabulary)
+    assert all(decoded.to_pylist())
     first, second = Counter(), Counter()
-    for seed in range(4000):
-        one, two = subwords.sample(pair, numbers, sampler, 2, np.random.default_rng(seed))
-        assert one["score"] >= two["score"]
+    for one, two in drawn.to_pylist():
+        assert one["score"] >= two["score"] and one["ids"] != two["ids"]
         first[tuple(one["ids"])] += 1
         second[tuple(two["ids"])] += 1
     (top, often), (_, less) = first.most_common(2)
