@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shoplens.operators.canonical import latest_sessions, order_lines
 from shoplens.operators.customers import customer_spend
+from shoplens.operators.joins import broadcast_if_small
 from shoplens.operators.ranking import with_global_position
 from shoplens.sources.storage import shared_dir
 
@@ -112,9 +113,8 @@ def split_latest_order(orders: DataFrame):
 def implicit_recommendations(orders: DataFrame, products: DataFrame, k: int = 10, affinity: float = 0.5) -> DataFrame:
     """Top-``k`` unbought products per buyer, learned from implicit feedback.
 
-    The model has two parts fitted on the training orders (each repeat
-    buyer's latest order held out): how many orders contain each product,
-    and each buyer's share of bought lines per category. A product's score
+    The model has two parts fitted on all ``orders``: how many orders contain
+    each product, and each buyer's share of bought lines per category. A product's score
     for a buyer is its normalized order count times ``1 + affinity * share``
     of its category.
 
@@ -125,9 +125,10 @@ def implicit_recommendations(orders: DataFrame, products: DataFrame, k: int = 10
     without share only the ``k + B`` most-ordered products overall (``B`` =
     all products bought). Ranks come from distributed sorts; the candidate
     ranks are generated per buyer and equi-joined, so the work grows with
-    each buyer's own history.
+    each buyer's own history. Most buyers ask for the same few ranks, so the
+    ranked products are broadcast where the catalog is small.
     """
-    train, _ = split_latest_order(orders)
+    train = orders.where(F.col("user_id").isNotNull())
     catalog = products.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(
         F.min("category_id").alias("category_id")
     )
@@ -163,10 +164,11 @@ def implicit_recommendations(orders: DataFrame, products: DataFrame, k: int = 10
     )
     from_overall = per_user.select(
         "user_id", F.explode(F.sequence(F.lit(1), F.col("_bought") + k)).alias("overall_rank")
-    ).join(overall.select("overall_rank", "product_id"), "overall_rank")
+    ).join(broadcast_if_small(overall.select("overall_rank", "product_id")), "overall_rank")
     from_categories = taste.where(F.col("category_id").isNotNull()).select(
         "user_id", "category_id", F.explode(F.sequence(F.lit(1), F.col("_bought") + k)).alias("category_rank")
-    ).join(in_category.select("category_id", "category_rank", "product_id"), ["category_id", "category_rank"])
+    ).join(
+        broadcast_if_small(in_category.select("category_id", "category_rank", "product_id")), ["category_id", "category_rank"])
     candidates = (
         from_overall.select("user_id", "product_id")
         .unionByName(from_categories.select("user_id", "product_id"))
@@ -186,27 +188,8 @@ def implicit_recommendations(orders: DataFrame, products: DataFrame, k: int = 10
     )
 
 
-def popularity_hit_rate(orders: DataFrame, k: int = 10) -> float:
-    """Share of held-out orders containing one of the ``k`` top-selling training products."""
-    train, held = split_latest_order(orders)
-    top = [
-        r["product_id"]
-        for r in order_lines(train)
-        .where(F.col("product_id").isNotNull())
-        .groupBy("product_id")
-        .agg(F.sum("quantity").alias("u"))
-        .orderBy(F.col("u").desc(), "product_id")
-        .limit(k)
-        .collect()
-    ]
-    hits = order_lines(held).where(F.col("product_id").isin(top)).select("transaction_id").distinct().count()
-    n = held.count()
-    return 0.0 if n == 0 else hits / n
-
-
-def recommendation_hit_rate(recs: DataFrame, orders: DataFrame) -> float:
-    """Share of held-out orders containing one of the buyer's recommended products."""
-    _, held = split_latest_order(orders)
+def recommendation_hit_rate(recs: DataFrame, held: DataFrame) -> float:
+    """Share of the orders ``held`` out that contain one of the buyer's recommended products."""
     lines = order_lines(held).select("transaction_id", "user_id", "product_id")
     hits = lines.join(recs.select("user_id", "product_id"), ["user_id", "product_id"]).select("transaction_id").distinct().count()
     n = held.count()

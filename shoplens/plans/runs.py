@@ -37,53 +37,20 @@ def _stage(spark: SparkSession, df: DataFrame, location: str) -> DataFrame:
 
 
 def nightly_spark_reports(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
-    """Load with fixed schemas, clean, then the five SQL reports, product affinity and cohorts.
-
-    The cleaned tables are registered as temporary views, and the five
-    reports are Spark SQL over them, as analysts would write them.
-    """
+    """Load with fixed schemas, clean and publish, then report on sales, devices, product affinity and cohorts."""
     shared_dir(spark)
     location = location or work_dir(spark, "nightly")
-    users = _stage(spark, cleaning.clean_users(read_table(spark, data_dir, "shoppers")), f"{location}/clean/users")
-    products = _stage(spark, cleaning.clean_products(read_table(spark, data_dir, "products")), f"{location}/clean/products")
+    publish(cleaning.clean_users(read_table(spark, data_dir, "shoppers")), f"{location}/clean/users")
+    publish(cleaning.clean_products(read_table(spark, data_dir, "products")), f"{location}/clean/products")
     orders = _stage(spark, cleaning.clean_transactions(read_table(spark, data_dir, "purchases")), f"{location}/clean/transactions")
     sessions = _stage(spark, cleaning.clean_sessions(read_table(spark, data_dir, "web_sessions")), f"{location}/clean/sessions")
-    for name, df in (("users", users), ("products", products), ("transactions", orders), ("sessions", sessions)):
-        df.createOrReplaceTempView(name)
+    by_device = sessions.withColumn("device_profile", F.struct(F.col("device_type").alias("type")))
     reports = {
-        "top_customers": spark.sql(
-            """SELECT user_id, count(*) AS total_orders, CAST(sum(total) AS DECIMAL(18,2)) AS total_spent,
-                      CAST(round(sum(total) / count(*), 2) AS DECIMAL(18,2)) AS avg_order_value
-               FROM transactions WHERE user_id IS NOT NULL
-               GROUP BY user_id ORDER BY total_spent DESC, user_id LIMIT 10"""
-        ),
-        "payment_revenue": spark.sql(
-            """SELECT coalesce(payment_method, 'unknown') AS payment_method, count(*) AS transaction_count,
-                      CAST(sum(total) AS DECIMAL(18,2)) AS total_revenue,
-                      CAST(round(sum(total) / count(*), 2) AS DECIMAL(18,2)) AS avg_transaction
-               FROM transactions GROUP BY 1 ORDER BY total_revenue DESC"""
-        ),
-        "monthly_revenue": spark.sql(
-            """SELECT transaction_year, transaction_month, count(*) AS transactions,
-                      CAST(sum(total) AS DECIMAL(18,2)) AS revenue,
-                      CAST(round(sum(total) / count(*), 2) AS DECIMAL(18,2)) AS avg_order
-               FROM transactions GROUP BY 1, 2 ORDER BY 1, 2"""
-        ),
-        "category_performance": spark.sql(
-            """SELECT p.category_id, count(DISTINCT l.transaction_id) AS order_count,
-                      CAST(sum(l.quantity) AS BIGINT) AS items_sold, CAST(sum(l.subtotal) AS DECIMAL(18,2)) AS revenue
-               FROM (SELECT transaction_id, inline(items) FROM transactions) l
-               JOIN products p ON l.product_id = p.product_id
-               WHERE p.category_id IS NOT NULL
-               GROUP BY p.category_id ORDER BY revenue DESC, p.category_id LIMIT 10"""
-        ),
-        "device_conversion": spark.sql(
-            """SELECT coalesce(device_type, 'unknown') AS device_type, count(*) AS total_sessions,
-                      count_if(conversion_status = 'converted') AS conversions,
-                      round(count_if(conversion_status = 'converted') * 100.0 / count(*), 2) AS conversion_rate,
-                      CAST(round(avg(duration_seconds), 0) AS BIGINT) AS avg_duration_seconds
-               FROM sessions GROUP BY 1 ORDER BY conversion_rate DESC"""
-        ),
+        "top_customers": sales.top_customers(orders),
+        "payment_revenue": sales.payment_revenue(orders),
+        "monthly_revenue": sales.monthly_revenue(orders),
+        "category_performance": sales.category_performance(orders, read_table(spark, data_dir, "products")),
+        "device_conversion": engagement.device_conversion(by_device),
     }
     pairs = _stage(spark, affinity.product_pairs(orders), f"{location}/stage/product_pairs")
     reports.update(

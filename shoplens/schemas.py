@@ -140,6 +140,14 @@ SESSION_EXPORTS = _fields(
     ("file_name", StringType()), ("line_no", IntegerType()), ("body", StringType())
 )
 
+ORDER_STATUS_CHANGES = _fields(
+    ("change_id", LongType()),
+    ("transaction_id", StringType()),
+    ("status", StringType()),
+    ("changed_at", TimestampNTZType()),
+    ("amount", MONEY),
+)
+
 TABLES = {
     "categories": CATEGORIES,
     "products": PRODUCTS,
@@ -148,6 +156,7 @@ TABLES = {
     "web_sessions": WEB_SESSIONS,
     "page_hits": PAGE_HITS,
     "session_exports": SESSION_EXPORTS,
+    "order_status_changes": ORDER_STATUS_CHANGES,
 }
 
 # Key column of each raw table, used by the load checks and quality report.

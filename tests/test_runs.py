@@ -2,7 +2,8 @@
 
 import pytest
 
-from shoplens.plans import runs
+from compare import spark_rows
+from shoplens.plans import runs, sales_reports, session_reports
 from shoplens.sources.storage import read_published
 
 RUNS = [
@@ -22,3 +23,11 @@ def test_run_publishes_each_report(spark, data_root, out_dir, run, reports):
     for row in summary:
         assert read_published(spark, row["location"]).count() == row["rows"]
     assert sum(r["rows"] for r in summary) > 0
+
+
+def test_nightly_reports_equal_the_single_reports(spark, data_root, out_dir):
+    data_dir = str(data_root / "odd")
+    published = {r["report"]: r["location"] for r in runs.nightly_spark_reports(spark, data_dir, location=out_dir).collect()}
+    for job in (sales_reports.top_customers, sales_reports.payment_revenue, sales_reports.monthly_revenue,
+                sales_reports.category_performance, session_reports.device_conversion):
+        assert sorted(map(str, spark_rows(read_published(spark, published[job.__name__])))) == sorted(map(str, spark_rows(job(spark, data_dir))))

@@ -45,12 +45,31 @@ def test_propensity_beats_auc_bar_on_held_out_fifth(spark, data_root):
     assert learning.held_out_auc(scores, sessions) >= 0.75
 
 
-def test_recommendations_reach_popularity_bar(spark, data_root):
-    data_dir = str(data_root / "sf0.01")
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_recommendations_are_new_to_the_buyer_and_as_good_as_popular_products(spark, data_root, folder):
+    from collections import Counter, defaultdict
+
+    data_dir = str(data_root / folder)
+    orders, products = unique_orders(read_table(spark, data_dir, "purchases")), read_table(spark, data_dir, "products")
     recs = model_jobs.implicit_recommendations(spark, data_dir)
-    orders = unique_orders(read_table(spark, data_dir, "purchases"))
     assert recs.groupBy("user_id").count().where("count > 10").count() == 0
-    assert learning.recommendation_hit_rate(recs, orders) >= 0.8 * learning.popularity_hit_rate(orders)
+    bought = orders.select("user_id", F.explode("items.product_id").alias("product_id"))
+    assert recs.join(bought, ["user_id", "product_id"], "left_semi").count() == 0
+
+    train, held = learning.split_latest_order(orders)
+    reached = learning.recommendation_hit_rate(learning.implicit_recommendations(train, products), held)
+    units, own, hits, count = Counter(), defaultdict(set), 0, 0
+    for user, items in train.select("user_id", "items").collect():
+        for line in items or []:
+            units[line["product_id"]] += line["quantity"] or 0
+            own[user].add(line["product_id"])
+    known = {r[0] for r in products.select("product_id").collect()}
+    popular = [p for p, _ in sorted(units.items(), key=lambda x: (-x[1], str(x[0]))) if p in known]
+    for user, items in held.select("user_id", "items").collect():
+        top = [p for p in popular[:10 + len(own[user])] if p not in own[user]][:10]
+        hits += any(line["product_id"] in top for line in items or [])
+        count += 1
+    assert reached >= 0.98 * hits / count, (reached, hits / count)
 
 
 def test_spend_clusters_are_a_kmeans_fixed_point(spark, data_root):
@@ -81,7 +100,7 @@ def test_recommendation_candidates_are_exact(spark, data_root):
     got = defaultdict(list)
     for r in learning.implicit_recommendations(orders, products).collect():
         got[r["user_id"]].append((r["rank"], r["product_id"]))
-    train, _ = learning.split_latest_order(orders)
+    train = orders.where("user_id is not null")
     cat = {}
     for r in products.where("product_id is not null").collect():
         if r["category_id"] is not None:
