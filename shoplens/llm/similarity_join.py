@@ -34,7 +34,6 @@ SPACE = np.array([c == 32 or 9 <= c <= 13 for c in range(256)])
 SPARE = 2
 #: Ratio between the smallest sizes of successive size classes.
 CLASS_RATIO = 1.4
-SKETCH = 8
 STAR_ROUNDS = 2
 U = np.uint64
 BASE, MIX = U(0x9E3779B97F4A7C15 | 1), U(0xBF58476D1CE4E5B9)
@@ -143,9 +142,14 @@ class Plan:
         return np.concatenate(keys).view(np.int64)
 
 
-def sketch(hashes: np.ndarray) -> np.ndarray:
-    """Parity of the number of elements in each of 64 * SKETCH cells; sets differ in at least as many elements as cells."""
-    cells = np.bincount((hashes >> U(7)).astype(np.int64) % (64 * SKETCH), minlength=64 * SKETCH) & 1
+def sketch_words(percent: int) -> int:
+    """Length of sketches in 64-bit words. Sets that may differ in more elements need more cells to be told apart."""
+    return 8 if percent >= 90 else 64
+
+
+def sketch(hashes: np.ndarray, length: int) -> np.ndarray:
+    """Parity of the number of elements in each of 64 * length cells; sets differ in at least as many elements as cells."""
+    cells = np.bincount((hashes >> U(7)).astype(np.int64) % (64 * length), minlength=64 * length) & 1
     return np.packbits(cells.astype(np.uint8)).view(np.int64)
 
 
@@ -160,7 +164,7 @@ def _signed(documents: DataFrame, words: int, percent: int) -> DataFrame:
                     own = shingles(text.as_py(), words)
                     mark = np.array([own.sum(dtype=U), _mixed(own ^ MIX).sum(dtype=U)], U).tobytes()
                     rows.append((mark, len(own), plan.block_keys(own),
-                                 [{"key": k, "low": low} for k, low in plan.subset_keys(own)], sketch(own)))
+                                 [{"key": k, "low": low} for k, low in plan.subset_keys(own)], sketch(own, sketch_words(percent))))
                 mark, size, keys, subsets, cells = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("row"), batch.column("id"), pa.array(mark, pa.binary()), pa.array(size, pa.int64()),
@@ -195,7 +199,7 @@ def _sets(documents: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
 
 def _differ_little(percent: int) -> Column:
     """A bound from sizes and sketches that every link keeps."""
-    cells = sum((F.bit_count(F.col(f"x.c{i}").bitwiseXOR(F.col(f"y.c{i}"))) for i in range(SKETCH)), F.lit(0))
+    cells = sum((F.bit_count(F.col(f"x.c{i}").bitwiseXOR(F.col(f"y.c{i}"))) for i in range(sketch_words(percent))), F.lit(0))
     return ((100 + percent) * cells <= (100 - percent) * (F.col("x.size") + F.col("y.size"))) & (
         100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size"))
 
@@ -228,7 +232,7 @@ def link_similar(documents: DataFrame, id_column: str = "doc_id", words: int = 5
              F.first("size").alias("size"), F.first("keys").alias("keys"), F.first("subsets").alias("subsets"),
              F.first("cells").alias("cells"))
         .withColumn("node", F.monotonically_increasing_id()), "distinct_sets")
-    known = nodes.select("node", "size", *[F.col("cells")[i].alias(f"c{i}") for i in range(SKETCH)])
+    known = nodes.select("node", "size", *[F.col("cells")[i].alias(f"c{i}") for i in range(sketch_words(percent))])
 
     subsets = nodes.where("size(subsets) > 0").select("node", F.explode("subsets").alias("s")).select("node", "s.*")
     heads = subsets.groupBy("key").agg(F.min(F.when(F.col("low"), F.col("node"))).alias("head"), F.count("*").alias("n"))
