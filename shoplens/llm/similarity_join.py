@@ -2,10 +2,14 @@
 
 The join treats sets by size. For a small set every subset is listed that a
 partner must share, so two sets with a subset in common are linked and need no
-check. A large set is cut by hash into blocks, a few more than the sets of a
-linked pair can differ in, so linked sets have an equal block; an inverted list
-per block names the candidates, whose intersection is then counted. The size at
-which lists become cheaper than subsets follows from the cost of both.
+check. A large set is listed under its rarest shingles, one more than it can lack
+in a linked set, so linked sets meet in an inverted list; it names the candidates,
+whose intersection is then counted. The size at which lists become cheaper than
+subsets follows from the cost of both.
+
+How rare a shingle is comes from a table of counts by hash over all texts. Its
+size is fixed: a passage that a certain share of all texts repeats stands out in
+it however many texts there are. Any order of shingles finds the same links.
 
 Only the connected groups are wanted, not every link inside them. Each list
 therefore first compares its members with one of them; only members that are
@@ -30,10 +34,8 @@ from shoplens.session import ship_library
 
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 SPACE = np.array([c == 32 or 9 <= c <= 13 for c in range(256)])
-#: Blocks beyond those that must be equal, so that empty ones rarely need a list.
-SPARE = 2
-#: Ratio between the smallest sizes of successive size classes.
-CLASS_RATIO = 1.4
+#: Shingles are counted by this many leading bits of their hash.
+COUNTED_BITS = 18
 STAR_ROUNDS = 2
 U = np.uint64
 BASE, MIX = U(0x9E3779B97F4A7C15 | 1), U(0xBF58476D1CE4E5B9)
@@ -76,9 +78,6 @@ class Plan:
 
     def __init__(self, percent: int):
         self.percent = percent
-        self.bounds = [1]
-        while self.bounds[-1] < 1 << 40:
-            self.bounds.append(max(self.bounds[-1] + 1, int(self.bounds[-1] * CLASS_RATIO)))
         self.small = 0
         while self.small < 200 and self._subset_cost(self.small + 1) <= self._list_cost(self.small + 1):
             self.small += 1
@@ -98,14 +97,11 @@ class Plan:
 
     def _list_cost(self, size: int) -> float:
         """Keys, and for a candidate the transfer and comparison of two sets, in keys."""
-        return self.blocks(self.size_class(size)) + 16 + size / 4
-
-    def size_class(self, size: int) -> int:
-        return int(np.searchsorted(self.bounds, size, "right")) - 1
+        return self.lists(size) + 16 + size / 4
 
-    def blocks(self, size_class: int) -> int:
-        """One more than the most elements that linked sets can differ in, and the spare ones."""
-        return (100 - self.percent) * (self.bounds[size_class + 1] - 1) // self.percent + 1 + SPARE
+    def lists(self, size: int) -> int:
+        """One more than the most elements of a set that a linked one can lack."""
+        return size - self.partners(size)[0] + 1
 
     def subset_keys(self, hashes: np.ndarray) -> list[tuple[int, bool]]:
         """(key, whether this set is of the smaller size) for all partners that are small as well."""
@@ -123,23 +119,15 @@ class Plan:
             keys += [(int(k), size <= partner) for k in _mixed(parts + _mixed(np.array([pair], U))).view(np.int64)]
         return keys
 
-    def block_keys(self, hashes: np.ndarray) -> np.ndarray:
-        """Keys of the blocks, in every size class where a large partner may be."""
-        size = len(hashes)
-        if not size or self.largest_partner(size) <= self.small:
+    def list_keys(self, hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The rarest elements by ``counts``, if a partner may be large."""
+        if not len(hashes) or self.largest_partner(len(hashes)) <= self.small:
             return np.zeros(0, np.int64)
-        keys, size_class = [], self.size_class(size)
-        sums = np.concatenate((np.zeros(1, U), np.cumsum(hashes)))
-        while size_class >= 0 and (not keys or self.largest_partner(self.bounds[size_class + 1] - 1) >= size):
-            blocks = self.blocks(size_class)
-            width = (1 << 64) // blocks
-            cuts = np.searchsorted(hashes, np.array([i * width for i in range(1, blocks)], U))
-            cuts = np.concatenate(([0], cuts, [size]))
-            filled = np.diff(cuts) > 0
-            own = _mixed(sums[cuts[1:]] - sums[cuts[:-1]] + _mixed(np.arange(blocks).astype(U) + U(size_class << 40)))
-            keys.append(own if (~filled).sum() > SPARE else own[filled])
-            size_class -= 1
-        return np.concatenate(keys).view(np.int64)
+        return hashes[np.lexsort((hashes, counts[_cell(hashes)]))[: self.lists(len(hashes))]].view(np.int64)
+
+
+def _cell(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> U(64 - COUNTED_BITS)).astype(np.int64)
 
 
 def sketch_words(percent: int) -> int:
@@ -153,55 +141,96 @@ def sketch(hashes: np.ndarray, length: int) -> np.ndarray:
     return np.packbits(cells.astype(np.uint8)).view(np.int64)
 
 
-def _signed(documents: DataFrame, words: int, percent: int) -> DataFrame:
+def _mark(hashes: np.ndarray) -> bytes:
+    return np.array([hashes.sum(dtype=U), _mixed(hashes ^ MIX).sum(dtype=U)], U).tobytes()
+
+
+def _signed(documents: DataFrame, words: int) -> DataFrame:
+    """A row for each document with ``mark``, which equal sets share, and ``size``; and rows with each task's ``n`` shingles in a ``cell``."""
+
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        plan = Plan(percent)
+        names, kind, counts = ["row", "id", "mark", "size", "cell", "n"], None, np.zeros(1 << COUNTED_BITS, np.int64)
         for whole in batches:
+            kind = whole.schema.field("id").type
             for start in range(0, whole.num_rows, 1000):
                 batch = whole.slice(start, 1000)
-                rows = []
-                for text in batch.column("text"):
-                    own = shingles(text.as_py(), words)
-                    mark = np.array([own.sum(dtype=U), _mixed(own ^ MIX).sum(dtype=U)], U).tobytes()
-                    rows.append((mark, len(own), plan.block_keys(own),
-                                 [{"key": k, "low": low} for k, low in plan.subset_keys(own)], sketch(own, sketch_words(percent))))
-                mark, size, keys, subsets, cells = zip(*rows)
+                sets = [shingles(text.as_py(), words) for text in batch.column("text")]
+                counts += np.bincount(_cell(np.concatenate(sets)), minlength=len(counts))
+                none = pa.nulls(len(sets), pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("row"), batch.column("id"), pa.array(mark, pa.binary()), pa.array(size, pa.int64()),
-                     pa.array(keys, pa.list_(pa.int64())),
-                     pa.array(subsets, pa.list_(pa.struct([("key", pa.int64()), ("low", pa.bool_())]))),
-                     pa.array(cells, pa.list_(pa.int64()))], ["row", "id", "mark", "size", "keys", "subsets", "cells"])
+                    [batch.column("row"), batch.column("id"), pa.array(map(_mark, sets), pa.binary()),
+                     pa.array(map(len, sets), pa.int64()), none, none], names)
+        cells = np.flatnonzero(counts)
+        if len(cells):
+            none = pa.nulls(len(cells), pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [none, pa.nulls(len(cells), kind), pa.nulls(len(cells), pa.binary()), none, pa.array(cells), pa.array(counts[cells])], names)
+
+    return documents.mapInArrow(sign, f"row long, id {dict(documents.dtypes)['id']}, mark binary, size long, cell long, n long")
+
+
+def _counted(signed: DataFrame) -> np.ndarray:
+    """How many shingles each cell has; a table of fixed size."""
+    found = signed.where("cell is not null").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(1 << COUNTED_BITS, np.int64)
+    counts[found["cell"].to_numpy()] = found["n"].to_numpy()
+    return counts
 
-    kind = dict(documents.dtypes)["id"]
-    return documents.mapInArrow(sign, f"row long, id {kind}, mark binary, size long, keys array<long>, "
-                                      "subsets array<struct<key:long,low:boolean>>, cells array<long>")
 
+def _of_nodes(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[list[int], list[np.ndarray]]]:
+    """Nodes and their sets, some hundred at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, 500):
+            part = batch.slice(start, 500)
+            sets = [shingles(text.as_py(), words) for text in part.column("text")]
+            own = [i for i, mark in enumerate(part.column("mark")) if mark.as_py() == _mark(sets[i])]
+            yield [part.column("node")[i].as_py() for i in own], [sets[i] for i in own]
 
-def _sets(documents: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """``node``, ``hashes`` of the wanted nodes (node, row, mark), from the texts that stand for them."""
+
+def _texts(documents: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The text that stands for each of ``nodes`` (node, row, mark)."""
+    return documents.join(nodes.select("node", "row", "mark"), "row").select("node", "mark", "text")
+
+
+def _listed(documents: DataFrame, nodes: DataFrame, counts: np.ndarray, words: int, percent: int) -> DataFrame:
+    """``node``, ``size``, the keys it is listed under and its sketch."""
+    shared = documents.sparkSession.sparkContext.broadcast(counts)
+
+    def list_(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        plan = Plan(percent)
+        for found, sets in _of_nodes(batches, words):
+            subsets = [[{"key": k, "low": low} for k, low in plan.subset_keys(own)] for own in sets]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found, pa.int64()), pa.array(map(len, sets), pa.int64()),
+                 pa.array([plan.list_keys(own, shared.value) for own in sets], pa.list_(pa.int64())),
+                 pa.array(subsets, pa.list_(pa.struct([("key", pa.int64()), ("low", pa.bool_())]))),
+                 pa.array([sketch(own, sketch_words(percent)) for own in sets], pa.list_(pa.int64()))],
+                ["node", "size", "keys", "subsets", "cells"])
+
+    return _texts(documents, nodes).mapInArrow(
+        list_, "node long, size long, keys array<long>, subsets array<struct<key:long,low:boolean>>, cells array<long>"
+    ).dropDuplicates(["node"])
+
+
+def _sets(documents: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
+    """``node``, ``hashes`` of the given nodes."""
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                nodes, found = [], []
-                for node, mark, text in zip(part.column("node"), part.column("mark"), part.column("text")):
-                    own = shingles(text.as_py(), words)
-                    if mark.as_py()[:8] == np.array([own.sum(dtype=U)], U).tobytes():
-                        nodes.append(node.as_py())
-                        found.append(own.view(np.int64))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(nodes, pa.int64()), pa.array(found, pa.list_(pa.int64()))], ["node", "hashes"])
+        for found, sets in _of_nodes(batches, words):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found, pa.int64()), pa.array([own.view(np.int64) for own in sets], pa.list_(pa.int64()))], ["node", "hashes"])
+
+    return _texts(documents, nodes).mapInArrow(extract, "node long, hashes array<long>").dropDuplicates(["node"])
+
 
-    texts = documents.join(wanted, "row").select("node", "mark", "text")
-    return texts.mapInArrow(extract, "node long, hashes array<long>").dropDuplicates(["node"])
+def _sizes_fit(percent: int) -> Column:
+    return 100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size")
 
 
 def _differ_little(percent: int) -> Column:
     """A bound from sizes and sketches that every link keeps."""
     cells = sum((F.bit_count(F.col(f"x.c{i}").bitwiseXOR(F.col(f"y.c{i}"))) for i in range(sketch_words(percent))), F.lit(0))
-    return ((100 + percent) * cells <= (100 - percent) * (F.col("x.size") + F.col("y.size"))) & (
-        100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size"))
+    return _sizes_fit(percent) & ((100 + percent) * cells <= (100 - percent) * (F.col("x.size") + F.col("y.size")))
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -224,26 +253,24 @@ def link_similar(documents: DataFrame, id_column: str = "doc_id", words: int = 5
     spark = documents.sparkSession
     ship_library(spark)
     documents = documents.select(
-        F.coalesce(F.xxhash64(id_column), F.lit(0)).alias("row"), F.col(id_column).alias("id"), "text")
-    rows = staged(_signed(documents, words, percent), "shingle_sets")
+        F.xxhash64(id_column, "text").alias("row"), F.col(id_column).alias("id"), "text")
+    signed = staged(_signed(documents, words), "shingle_sets")
+    rows = signed.where("mark is not null")
     nodes = staged(
         rows.where("size > 0").groupBy("mark")
-        .agg(F.min("id").alias("id"), F.min_by("row", F.struct(F.col("id").isNull(), "row")).alias("row"),
-             F.first("size").alias("size"), F.first("keys").alias("keys"), F.first("subsets").alias("subsets"),
-             F.first("cells").alias("cells"))
+        .agg(F.min("id").alias("id"), F.min("row").alias("row"))
         .withColumn("node", F.monotonically_increasing_id()), "distinct_sets")
-    known = nodes.select("node", "size", *[F.col("cells")[i].alias(f"c{i}") for i in range(sketch_words(percent))])
+    lists = staged(_listed(documents, nodes, _counted(signed), words, percent), "listed_sets")
+    known = lists.select("node", "size", *[F.col("cells")[i].alias(f"c{i}") for i in range(sketch_words(percent))])
 
-    subsets = nodes.where("size(subsets) > 0").select("node", F.explode("subsets").alias("s")).select("node", "s.*")
+    subsets = lists.where("size(subsets) > 0").select("node", F.explode("subsets").alias("s")).select("node", "s.*")
     heads = subsets.groupBy("key").agg(F.min(F.when(F.col("low"), F.col("node"))).alias("head"), F.count("*").alias("n"))
     sure = subsets.join(heads.where("n > 1 and head is not null"), "key").select(
         F.col("node").alias("a"), F.col("head").alias("b")).where("a != b").distinct()
 
-    listed = nodes.select("node", F.explode("keys").alias("key"))
-    shared = staged(listed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "shared_blocks")
-    members = staged(listed.join(shared, "key"), "block_members")
-    wanted = nodes.join(members.select("node").distinct(), "node", "left_semi").select("node", "row", "mark")
-    sets = staged(_sets(documents, wanted, words), "compared_sets")
+    listed = lists.select("node", "size", F.explode("keys").alias("key"))
+    shared = listed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    members = staged(listed.join(shared, "key"), "list_members")
 
     edges = staged(sure, "links")
     open_ = members.withColumn("component", F.col("node"))
@@ -254,14 +281,14 @@ def link_similar(documents: DataFrame, id_column: str = "doc_id", words: int = 5
             ).alias("head"))
             pairs = open_.join(heads, "key").where("component != head.component").select(
                 F.least("node", "head.node").alias("a"), F.greatest("node", "head.node").alias("b")).distinct()
-            pairs = pairs.join(known.alias("x"), F.col("a") == F.col("x.node")).join(
-                known.alias("y"), (F.col("b") == F.col("y.node")) & _differ_little(percent)).select("a", "b")
         else:  # what is left: members of one list in different groups
-            full = open_.join(known, "node")
-            pairs = full.alias("x").join(full.alias("y"), (F.col("x.key") == F.col("y.key")) & (
-                F.col("x.component") < F.col("y.component")) & _differ_little(percent)).select(
+            pairs = open_.alias("x").join(open_.alias("y"), (F.col("x.key") == F.col("y.key")) & (
+                F.col("x.component") < F.col("y.component")) & _sizes_fit(percent)).select(
                 F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
-        found = _linked(pairs, sets, percent)
+        pairs = staged(pairs.join(known.alias("x"), F.col("a") == F.col("x.node")).join(
+            known.alias("y"), (F.col("b") == F.col("y.node")) & _differ_little(percent)).select("a", "b"), "candidates")
+        compared = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        found = _linked(pairs, staged(_sets(documents, nodes.join(compared, "node", "left_semi"), words), "compared_sets"), percent)
         edges = staged(edges.unionByName(found), "links")
         groups = staged(connected_components(edges), "groups")
         if k < STAR_ROUNDS:
