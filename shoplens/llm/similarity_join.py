@@ -19,7 +19,7 @@ still in different groups afterwards are compared with each other.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 from itertools import combinations
 from math import comb
 
@@ -37,6 +37,8 @@ SPACE = np.array([c == 32 or 9 <= c <= 13 for c in range(256)])
 #: Shingles are counted by this many leading bits of their hash.
 COUNTED_BITS = 18
 STAR_ROUNDS = 2
+#: Words of the short sketches that whole lists carry.
+BRIEF = 8
 U = np.uint64
 BASE, MIX = U(0x9E3779B97F4A7C15 | 1), U(0xBF58476D1CE4E5B9)
 INVERSE = U(pow(int(BASE), -1, 1 << 64))
@@ -132,7 +134,7 @@ def _cell(hashes: np.ndarray) -> np.ndarray:
 
 def sketch_words(percent: int) -> int:
     """Length of sketches in 64-bit words. Sets that may differ in more elements need more cells to be told apart."""
-    return 8 if percent >= 90 else 64
+    return BRIEF if percent >= 90 else 64
 
 
 def sketch(hashes: np.ndarray, length: int) -> np.ndarray:
@@ -223,14 +225,17 @@ def _sets(documents: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
     return _texts(documents, nodes).mapInArrow(extract, "node long, hashes array<long>").dropDuplicates(["node"])
 
 
-def _sizes_fit(percent: int) -> Column:
-    return 100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size")
+def _differ_little(percent: int, length: int) -> Column:
+    """A bound from sizes and sketches of ``length`` words that every link keeps."""
+    cells = sum((F.bit_count(F.col(f"x.c{i}").bitwiseXOR(F.col(f"y.c{i}"))) for i in range(length)), F.lit(0))
+    return ((100 + percent) * cells <= (100 - percent) * (F.col("x.size") + F.col("y.size"))) & (
+        100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size"))
 
 
-def _differ_little(percent: int) -> Column:
-    """A bound from sizes and sketches that every link keeps."""
-    cells = sum((F.bit_count(F.col(f"x.c{i}").bitwiseXOR(F.col(f"y.c{i}"))) for i in range(sketch_words(percent))), F.lit(0))
-    return _sizes_fit(percent) & ((100 + percent) * cells <= (100 - percent) * (F.col("x.size") + F.col("y.size")))
+def _close(pairs: DataFrame, sketches: DataFrame, percent: int, length: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) that sizes and sketches do not rule out."""
+    return pairs.join(sketches.alias("x"), F.col("a") == F.col("x.node")).join(
+        sketches.alias("y"), (F.col("b") == F.col("y.node")) & _differ_little(percent, length)).select("a", "b")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -261,32 +266,37 @@ def link_similar(documents: DataFrame, id_column: str = "doc_id", words: int = 5
         .agg(F.min("id").alias("id"), F.min("row").alias("row"))
         .withColumn("node", F.monotonically_increasing_id()), "distinct_sets")
     lists = staged(_listed(documents, nodes, _counted(signed), words, percent), "listed_sets")
-    known = lists.select("node", "size", *[F.col("cells")[i].alias(f"c{i}") for i in range(sketch_words(percent))])
+    length = sketch_words(percent)
+    known = lists.select("node", "size", *[F.col("cells")[i].alias(f"c{i}") for i in range(length)])
+    brief = known.select("node", "size", *[
+        reduce(Column.bitwiseXOR, [F.col(f"c{j}") for j in range(i, length, BRIEF)]).alias(f"c{i}")
+        for i in range(BRIEF)])
 
     subsets = lists.where("size(subsets) > 0").select("node", F.explode("subsets").alias("s")).select("node", "s.*")
     heads = subsets.groupBy("key").agg(F.min(F.when(F.col("low"), F.col("node"))).alias("head"), F.count("*").alias("n"))
     sure = subsets.join(heads.where("n > 1 and head is not null"), "key").select(
         F.col("node").alias("a"), F.col("head").alias("b")).where("a != b").distinct()
 
-    listed = lists.select("node", "size", F.explode("keys").alias("key"))
+    listed = lists.select("node", F.explode("keys").alias("key"))
     shared = listed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     members = staged(listed.join(shared, "key"), "list_members")
 
     edges = staged(sure, "links")
     open_ = members.withColumn("component", F.col("node"))
     for k in range(STAR_ROUNDS + 1):
-        if k < STAR_ROUNDS:  # each list compares its members with one of them, another one each time
+        if k < STAR_ROUNDS:  # each list compares its members with one of them: at first lists agree on it, later they differ
+            turn = F.col("key") if k else F.lit(0)
             heads = open_.groupBy("key").agg(F.min_by(
-                F.struct("node", "component"), F.struct(F.xxhash64("component", F.lit(k)), F.xxhash64("node", F.lit(k)))
-            ).alias("head"))
+                F.struct("node", "component"), F.struct(F.xxhash64("component", turn), F.xxhash64("node", turn))).alias("head"))
             pairs = open_.join(heads, "key").where("component != head.component").select(
                 F.least("node", "head.node").alias("a"), F.greatest("node", "head.node").alias("b")).distinct()
+            pairs = _close(pairs, brief, percent, BRIEF)
         else:  # what is left: members of one list in different groups
-            pairs = open_.alias("x").join(open_.alias("y"), (F.col("x.key") == F.col("y.key")) & (
-                F.col("x.component") < F.col("y.component")) & _sizes_fit(percent)).select(
+            full = open_.join(brief, "node")
+            pairs = full.alias("x").join(full.alias("y"), (F.col("x.key") == F.col("y.key")) & (
+                F.col("x.component") < F.col("y.component")) & _differ_little(percent, BRIEF)).select(
                 F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
-        pairs = staged(pairs.join(known.alias("x"), F.col("a") == F.col("x.node")).join(
-            known.alias("y"), (F.col("b") == F.col("y.node")) & _differ_little(percent)).select("a", "b"), "candidates")
+        pairs = staged(_close(pairs, known, percent, length) if length > BRIEF else pairs, "candidates")
         compared = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         found = _linked(pairs, staged(_sets(documents, nodes.join(compared, "node", "left_semi"), words), "compared_sets"), percent)
         edges = staged(edges.unionByName(found), "links")
