@@ -3,7 +3,9 @@
 Paragraphs give points for their length and commas to the elements around
 them, halved and thirded on the way up; a container's points are discounted by
 the share of its text that is links. The best container is kept with its
-good siblings; menus, adverts, forms, comments and the like never count.
+good siblings; menus, adverts, forms, comments and the like never count. Forms
+and names such as "sidebar" also stand on wrappers of the whole page, so what
+they mean is decided when the tree is complete.
 """
 
 from __future__ import annotations
@@ -23,9 +25,9 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
              "strong sub sup time tt u var wbr".split())
 #: Elements whose text is never main text.
-NOISE = set("head title script style noscript template nav footer aside form button select textarea input iframe "
+NOISE = set("head title script style noscript template nav footer aside button select textarea input iframe "
             "object svg math canvas audio video menu dialog".split())
-#: Words in class, id and role that mark the same.
+#: Words in class, id and role that mark the same, as a form does, unless the element wraps the main text.
 NOISE_NAMES = set(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent "
     "gdpr notice alert popup modal newsletter subscribe signup sidebar sidebars rail nav navbar navigation menu menus "
@@ -39,11 +41,12 @@ PARAGRAPHS = {"p", "pre", "blockquote", "td", "li", "dd"}
 
 
 class Node:
-    __slots__ = ("tag", "parent", "start", "end", "links", "points", "noise", "direct")
+    __slots__ = ("tag", "parent", "start", "end", "links", "points", "noise", "doubtful", "tells", "wraps", "weight", "direct")
 
-    def __init__(self, tag: str, parent: Node | None, start: int, noise: bool):
+    def __init__(self, tag: str, parent: Node | None, start: int, noise: bool, doubtful: bool = False):
         self.tag, self.parent, self.start, self.end, self.noise = tag, parent, start, -1, noise
-        self.links, self.points, self.direct = 0, 0.0, 0
+        self.doubtful, self.tells, self.wraps = doubtful, False, False
+        self.links, self.points, self.weight, self.direct = 0, 0.0, 0.0, 0
 
 
 class Page(HTMLParser):
@@ -52,29 +55,99 @@ class Page(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.texts: list[str] = []
+        self.owners: list[Node] = []
+        self.closed: list[Node] = []
         self.root = self.top = Node("root", None, 0, False)
         self.nodes = [self.root]
         self.feed(html)
         self.close()
         while self.top:
             self._close_top()
+        self._measure()
+        if any(node.doubtful for node in self.nodes):
+            self._settle_doubts()
+            self._measure()
+        for node in self.closed:
+            if node.tag not in INLINE and not node.noise:
+                self._score(node)
+
+    def _add(self, text: str, owner: Node) -> None:
+        if not owner.noise:
+            self.texts.append(text)
+            self.owners.append(owner)
 
     def _close_top(self) -> None:
         node = self.top
         node.end = len(self.texts)
         self.top = node.parent
-        if node.tag not in INLINE and not node.noise:
-            self.texts.append(" ")
-            self._score(node)
-        if node.parent:
-            node.parent.links += node.links
+        self.closed.append(node)
+        if node.tag not in INLINE:
+            self._add(" ", node)
+
+    def _measure(self) -> None:
+        """Sizes of text and links from all text that is not noise."""
+        for node in self.nodes:
+            node.links = node.direct = 0
+        for text, node in zip(self.texts, self.owners):
+            size = len(text.strip())
+            while size and node.tag in INLINE:
+                if node.tag == "a":
+                    node.links += size
+                node = node.parent
+            node.direct += size
+        for node in self.closed:
+            if node.parent:
+                node.parent.links += node.links
+
+    def _settle_doubts(self) -> None:
+        """Decide which forms and elements with a noise name are noise, and blank their text.
+
+        Such an element is a wrapper if it holds a main element or an article that is
+        not much smaller than the page's largest; comments marked up as articles do
+        not count. Where no article or main element stands outside of them, the one
+        with most of the page's paragraph points is a wrapper too; points in a
+        smaller element that is noise do not count for it.
+        """
+        own = {node: self._points(node) * (1 - min(1.0, node.links / max(1, self._size(node))))
+               for node in self.closed if node.tag in PARAGRAPHS or node.direct}
+        inside: dict[Node, float] = {}
+        for node in self.closed:
+            inside[node] = inside.get(node, 0.0) + own.get(node, 0.0)
+            if node.parent:
+                inside[node.parent] = inside.get(node.parent, 0.0) + inside[node]
+        telling = [node for node in self.nodes if node.tells and not node.noise]
+        least, most = max((inside[node] for node in telling), default=0.0) / 5, inside[self.root] / 2
+        for node in telling:
+            above = node.parent
+            while above and not above.doubtful:
+                above = above.parent
+            if not above:
+                most = float("inf")
+            if node.tag == "main" or inside[node] >= least:
+                while node and not node.wraps:
+                    node.wraps, node = True, node.parent
+        for node in self.closed:
+            node.weight += own.get(node, 0.0)
+            if node.doubtful and not node.wraps and node.weight <= most:
+                node.noise = True
+            elif node.parent:
+                node.parent.weight += node.weight
+        for node in self.nodes:
+            node.noise = node.noise or node.parent is not None and node.parent.noise
+        self.texts = ["" if owner.noise else text for text, owner in zip(self.texts, self.owners)]
+
+    def _size(self, node: Node) -> int:
+        return sum(map(len, self.texts[node.start : node.end])) if node.tag in PARAGRAPHS else node.direct
+
+    def _points(self, node: Node) -> float:
+        text = "".join(self.texts[node.start : node.end]) if node.tag in PARAGRAPHS else ""
+        size = len(text) or node.direct
+        return (1 + text.count(",") + min(size / 100, 3)) * min(size / 25, 1)
 
     def _score(self, node: Node) -> None:
         if not (node.tag in PARAGRAPHS or node.direct):
             return
-        text = "".join(self.texts[node.start : node.end]) if node.tag in PARAGRAPHS else ""
-        size = len(text) or node.direct
-        points = (1 + text.count(",") + min(size / 100, 3)) * min(size / 25, 1)
+        points = self._points(node)
         if node.direct and node.tag not in PARAGRAPHS:
             node.points += points
         above, level = node.parent, 1
@@ -84,8 +157,7 @@ class Page(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag not in INLINE:
-            if not self.top.noise:
-                self.texts.append(" ")
+            self._add(" ", self.top)
             ends = CLOSES_ITSELF.get(tag, {"p"} if tag not in VOID else ())
             node = self.top
             while node and node.tag in INLINE:
@@ -96,14 +168,16 @@ class Page(HTMLParser):
         if tag in VOID:
             return
         noise = self.top.noise or tag in NOISE
-        if not noise and tag not in KEEPS_NAME:
-            noise = tag == "header" and not self._inside_main()
+        named = False
+        if not noise:
             for name, value in attrs:
                 if name in ("class", "id", "role"):
-                    noise = noise or not NOISE_NAMES.isdisjoint(re.split(r"[^a-z0-9]+", (value or "").lower()))
-                elif name == "hidden" or name == "style" and re.search(r"display\s*:\s*none", value or ""):
-                    noise = True
-        self.top = Node(tag, self.top, len(self.texts), noise)
+                    named = named or not NOISE_NAMES.isdisjoint(re.split(r"[^a-z0-9]+", (value or "").lower()))
+                elif tag not in KEEPS_NAME:
+                    noise = noise or name == "hidden" or name == "style" and bool(re.search(r"display\s*:\s*none", value or ""))
+            noise = noise or tag == "header" and not self._inside_main()
+        self.top = Node(tag, self.top, len(self.texts), noise, not noise and (tag == "form" or named and tag not in KEEPS_NAME))
+        self.top.tells = tag == "main" or tag == "article" and not named
         self.nodes.append(self.top)
 
     def _inside_main(self) -> bool:
@@ -123,16 +197,7 @@ class Page(HTMLParser):
                 self._close_top()
 
     def handle_data(self, data: str) -> None:
-        if self.top.noise:
-            return
-        self.texts.append(data)
-        size = len(data.strip())
-        node = self.top
-        while node.tag in INLINE:
-            if node.tag == "a":
-                node.links += size
-            node = node.parent
-        node.direct += size
+        self._add(data, self.top)
 
     def words(self, node: Node) -> list[str]:
         return "".join(self.texts[node.start : node.end]).split()

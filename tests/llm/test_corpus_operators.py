@@ -211,6 +211,20 @@ def test_main_text_leaves_out_the_frame_of_a_page(spark):
     assert found == [want, "", "", "", "deep text"]
 
 
+def test_wrappers_with_noise_names_keep_the_main_text():
+    body = "<p>First paragraph, with commas, and words enough to count.</p><p>Second one, also long enough to be counted here.</p>"
+    want = "First paragraph, with commas, and words enough to count. Second one, also long enough to be counted here."
+    side = '<div class="sidebar"><p>Other things, less, read.</p></div>'
+    comments = '<div class="comments"><article class="comment"><p>Nice.</p></article></div>'
+    for page in (f'<div class="content-sidebar-wrap"><main>{body}</main>{side}</div>{comments}',
+                 f'<div class="has-sidebar"><article>{body}</article>{side}</div>{comments}',
+                 f'<form id="aspnetForm"><div>{body}</div>{side}</form>',
+                 f'<form><div class="has-sidebar"><div>{body}</div>{side}</div></form>'):
+        assert main_text.main_text(f"<html><body>{page}<footer>(c), all, rights</footer></body></html>") == want
+    assert main_text.main_text(f'<div class="ad">{body}</div><article><p>Short, but the article itself.</p></article>') == (
+        "Short, but the article itself.")
+
+
 def test_suffix_tree_beats_word_frequency_where_context_helps(spark):
     rng = random.Random(1)
     phrases = ["new york city", "red hot chili", "once upon a time", "the end"]
