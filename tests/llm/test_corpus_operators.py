@@ -158,6 +158,20 @@ def test_personal_data_is_found_and_masked(spark):
     assert masked[:8] == ODD and masked[8] == "write [EMAIL] or x@y" and masked[10] == "call [PHONE] now"
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Specimen account numbers; the sentences around them are made up.
+    wanted = {"GB82WEST12345698765432 Thanks": "GB82WEST12345698765432",
+              "GB82 WEST 1234 5698 7654 32 Please pay": "GB82 WEST 1234 5698 7654 32",
+              "DE89370400440532013000 2024 invoice": "DE89370400440532013000", "NO93 8601 1117 947 NOW": "NO93 8601 1117 947",
+              "to MT84 MALT 0110 0001 2345 MTLC AST0 01S 7 days": "MT84 MALT 0110 0001 2345 MTLC AST0 01S",
+              "GB82WEST12345698765432DE89370400440532013000": None, "GB82WEST12345698765433 Thanks": None}
+    rows = personal_data.find_personal_data(frame(spark, list(wanted))).orderBy("doc_id").collect()
+    found = [[s["found"] for s in r["personal"] if s["kind"] == "iban"] for r in rows]
+    assert found == [[account] if account else [] for account in wanted.values()]
+    masked = personal_data.mask_personal_data(frame(spark, ["GB82WEST12345698765432 Thanks"])).first()["text"]
+    assert masked == "[IBAN] Thanks"
+
+
 def test_nearest_vectors_reach_the_wanted_recall(spark):
     rng = np.random.default_rng(3)
     points = (rng.normal(size=(30, 8))[rng.integers(0, 30, 1500)] + 0.3 * rng.normal(size=(1500, 8))).astype("float32")
