@@ -183,17 +183,22 @@ def _identifier(spark: SparkSession, models: LanguageModels):
 def fit_languages(labelled: DataFrame, per_language: int = 400, order: int = 4, slack: float = 2.0) -> LanguageModels:
     """Character models from labelled texts (``text``, ``lang``).
 
-    Learns from a fixed sample of at most ``per_language`` texts for each
+    Learns from a fixed sample of at most ``per_language`` different texts for each
     language, chosen by hash; a quarter of them is kept out of the models and sets
     the limit for acceptance: ``slack`` times the most bits per letter that a text
     of the language took. Rows without text or language are not used.
     """
     spark = labelled.sparkSession
-    pick = F.xxhash64("text")
-    sample = (
-        labelled.where("text is not null and lang is not null").select("text", "lang", pick.alias("pick"))
+    usable = labelled.where("text is not null and lang is not null").select("lang", "text", F.xxhash64("text").alias("pick"))
+    # Copies of a text share its hash and take one place; only hashes are shuffled to choose.
+    picked = (
+        usable.select("lang", "pick").distinct()
         .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("pick")))
-        .where(F.col("place") <= per_language).select("lang", "text", "place").collect()
+        .where(F.col("place") <= per_language)
+    )
+    sample = (
+        usable.join(F.broadcast(picked), ["lang", "pick"]).groupBy("lang", "place").agg(F.min("text").alias("text"))
+        .orderBy("lang", "place").collect()
     )
     counts: dict[str, Counter] = {}
     for row in sample:

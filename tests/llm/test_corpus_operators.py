@@ -145,6 +145,20 @@ def test_languages_are_told_apart_on_held_out_texts(spark, sf_dir):
     assert [r["identified"]["language"] for r in rows[-2:]] == ["en", "fr"]
 
 
+def test_copies_of_one_text_do_not_fill_the_language_sample(spark):
+    rng = random.Random(4)
+    letters = {"en": "abcdefgh", "xx": "qrstuvwx"}
+    made = {lang: [" ".join("".join(rng.choices(own, k=5)) for _ in range(30)) for _ in range(40)] for lang, own in letters.items()}
+    texts = [(text, lang) for lang, own in made.items() for text in own]
+    table = spark.createDataFrame(texts, "text string, lang string")
+    first = table.where("lang = 'xx'").orderBy(F.xxhash64("text")).first()["text"]
+    copies = spark.createDataFrame([(first, "xx")] * 100, table.schema)
+    alone, crowded = (language.fit_languages(t, per_language=40) for t in (table, table.union(copies)))
+    assert np.array_equal(alone.limits, crowded.limits)
+    found = language.identify_languages(table, crowded)
+    assert found.where("identified.accepted and identified.language = lang").count() == len(texts)
+
+
 def test_personal_data_is_found_and_masked(spark):
     texts = ODD + ["write a@b.example.com or x@y", "card 4111 1111 1111 1111, not 4111 1111 1111 1112", "call +1 (555) 555-0100 now",
                    "host 10.0.0.255 not 10.0.0.256", "GB82 WEST 1234 5698 7654 32", "ssn 123-45-6789 but 123-45-6789",
