@@ -1,20 +1,24 @@
 """Probability of texts under a probabilistic suffix tree over words.
 
 The root of the tree is the smoothed frequency of every word. A longer context is
-kept only if it is frequent and the words after it differ, by a likelihood-ratio
-test, from those after its own suffix. Each kept context holds discounted shares
-of its common next words and leaves the rest to its suffix, so a word is scored
-by the longest kept suffix of what stands before it.
-
-The words are counted over all training texts. Tasks hold only the commonest
-words and transitions, whose number is bounded; all other words are scored by a
-join with the full counts.
+kept if the words after it differ, by a likelihood-ratio test, from those after
+its own suffix. Each kept context holds discounted shares of the next words seen
+at least twice and leaves the rest to its suffix, so a word is scored by the
+longest kept suffix of what stands before it.
+
+The tree is a table that grows with the corpus. The logarithm of a text's
+probability is a sum over its n-grams: each kept context adds what it leaves to
+its suffix, and each transition known to it corrects that. So a text is scored by
+a join of its n-grams with the table. Tasks hold only the commonest n-grams,
+which would crowd single tasks of the join, and a filter of fixed size that spares
+the join most n-grams the table does not have.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +30,8 @@ from shoplens.session import ship_library
 
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 END, RARE = 0, -1
-#: Bits of a word's number inside a context and as a next word.
-SYMBOL_BITS = 14
+#: Bits of the filter; with more n-grams it lets more pass, which costs time only.
+FILTER_BITS = 26
 #: Distinct words counted in a task before they are passed on.
 HELD_WORDS = 500_000
 ROWS_AT_ONCE = 500
@@ -85,125 +89,136 @@ def number_words(documents: DataFrame, common: list[bytes]) -> DataFrame:
     return documents.mapInArrow(number, schema)
 
 
-def contexts_at(words: np.ndarray, depth: int, symbols: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions whose ``depth`` words before are all context symbols, and the codes of those contexts."""
-    usable = (words >= 1) & (words <= symbols)
-    at = np.arange(depth, len(words))
-    code = np.zeros(len(at), np.int64)
-    fits = np.ones(len(at), bool)
-    for back in range(depth, 0, -1):
-        fits &= usable[at - back]
-        code = (code << SYMBOL_BITS) | np.where(fits, words[at - back], 0)
-    return at[fits], code[fits]
+def _joined(prefix: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    """Keys of n-grams from the keys of all but their last and all but their first word."""
+    x = prefix.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + suffix.astype(np.uint64) + np.uint64(1)
+    x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(29))) * np.uint64(0x94D049BB133111EB)
+    return (x ^ (x >> np.uint64(32))).astype(np.int64)
 
 
-def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Places of ``wanted`` in the sorted ``keys``; -1 where absent."""
-    if not len(keys):
-        return np.full(len(wanted), -1)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, at, -1)
+def _word_key(word: bytes) -> int:
+    """Key of a word that has no number."""
+    return int.from_bytes(blake2b(word, digest_size=8).digest(), "little", signed=True)
 
 
 def _flat(batch: pa.RecordBatch) -> np.ndarray:
     return batch.column("words").flatten().to_numpy(zero_copy_only=False)
 
 
-def count_transitions(numbered: DataFrame, depth: int, symbols: int, contexts: np.ndarray | None) -> DataFrame:
-    """``context``, ``next``, ``count`` of all transitions between symbols after the given contexts (None: all)."""
-    shared = numbered.sparkSession.sparkContext.broadcast(contexts)
+def _keys(batch: pa.RecordBatch) -> np.ndarray:
+    """Keys of all words of a batch, an end after each text."""
+    keys = _flat(batch).astype(np.int64)
+    keys[keys == RARE] = [_word_key(word) for word in batch.column("rare").flatten().to_pylist()]
+    return keys
+
+
+def _longer(at: np.ndarray, keys: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Last places, prefixes and suffixes of the n-grams one word longer than those with ``keys``, which end ``at``."""
+    follows = np.flatnonzero((np.diff(at) == 1) & (words[at[:-1]] != END))
+    return at[follows + 1], keys[follows], keys[follows + 1]
+
+
+def _passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    slots = keys & ((1 << FILTER_BITS) - 1)
+    return (bits[slots >> 5] >> (slots & 31)) & 1 == 1
+
+
+def key_filter(keys: DataFrame) -> np.ndarray:
+    """A bit for the lowest bits of each ``key``; at most 2^21 numbers whatever the corpus."""
+    slot = F.col("key").bitwiseAND((1 << FILTER_BITS) - 1)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(31).cast("int"))
+    rows = keys.select(F.shiftright(slot, 5).alias("block"), bit.alias("bit")).groupBy("block").agg(F.bit_or("bit").alias("bits")).toArrow()
+    bits = np.zeros(1 << (FILTER_BITS - 5), np.uint32)
+    bits[rows["block"].to_numpy()] = rows["bits"].to_numpy()
+    return bits
+
+
+def count_ngrams(numbered: DataFrame, size: int, filters: list) -> DataFrame:
+    """``key``, ``prefix``, ``suffix``, ``count`` of all n-grams of ``size`` words seen at least twice in training.
+
+    ``filters`` are those of the shorter sizes from 2: an n-gram is seen twice only if its parts are.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = _flat(batch)
-            at, code = contexts_at(words, depth, symbols)
-            fits = (words[at] >= END) & (words[at] <= symbols)
-            if shared.value is not None:
-                fits &= _find(shared.value, code) >= 0
-            pairs, counts = np.unique((code[fits] << SYMBOL_BITS) | words[at[fits]], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], ["pair", "count"])
-
-    pairs = numbered.where("learn").select("words").mapInArrow(count, "pair long, count long")
-    return pairs.groupBy("pair").agg(F.sum("count").alias("count"))
-
-
-class Tree:
-    """Kept contexts by depth, with the shares of their next words and what they leave to their suffix."""
-
-    def __init__(self, chances: np.ndarray, symbols: int):
-        self.chances, self.symbols = chances, symbols
-        self.levels: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
-
-    def scores(self, words: np.ndarray, levels: int | None = None) -> np.ndarray:
-        """Chance of each word after those before it; for a rare word the factor on its frequency."""
-        chance = np.where(words == RARE, 1.0, self.chances[words])
-        for depth, (contexts, left, pairs, shares) in enumerate(self.levels[:levels], 1):
-            at, code = contexts_at(words, depth, self.symbols)
-            place = _find(contexts, code)
-            at, code, place = at[place >= 0], code[place >= 0], place[place >= 0]
-            known = (words[at] >= END) & (words[at] <= self.symbols)
-            pair = np.where(known, _find(pairs, (code << SYMBOL_BITS) | np.maximum(words[at], 0)), -1)
-            chance[at] = left[place] * chance[at] + np.where(pair >= 0, shares[pair] if len(shares) else 0.0, 0.0)
-        return chance
-
-    def grow(self, pairs: np.ndarray, counts: np.ndarray, contexts: np.ndarray, totals: np.ndarray) -> None:
-        """Add the contexts that pass the divergence test against their suffixes."""
-        depth, mask = len(self.levels) + 1, (1 << SYMBOL_BITS) - 1
-        order = np.argsort(pairs)
-        pairs, counts = pairs[order], counts[order]
-        place = _find(contexts, pairs >> SYMBOL_BITS)
-        pairs, counts, place = pairs[place >= 0], counts[place >= 0], place[place >= 0]
-        # What the suffix says of each next word: the pair's symbols, scored as a short text.
-        spelled = np.stack([(pairs >> (SYMBOL_BITS * i)) & mask for i in range(depth, -1, -1)], axis=1)
-        if len(pairs):
-            text = np.concatenate([np.full((len(pairs), 1), RARE), spelled[:, 1:]], axis=1).astype(np.int64)
-            expected = self.scores(text.ravel()).reshape(text.shape)[:, -1]
-        else:
-            expected = np.zeros(0)
-        seen, size = counts / totals[place], len(contexts)
-        rest = np.maximum(1 - np.bincount(place, seen, size), 1e-9)
-        rest_expected = np.maximum(1 - np.bincount(place, expected, size), 1e-9)
-        gain = 2 * totals * (np.bincount(place, seen * np.log(seen / expected), size) + rest * np.log(rest / rest_expected))
-        kinds = np.bincount(place, minlength=size)
-        keep = (kinds > 0) & (gain > kinds + 4 * np.sqrt(2 * kinds))  # four deviations above chance
-        shares = (counts - 0.5) / totals[place]
-        left = 1 - np.bincount(place, shares, size)
-        used = keep[place]
-        self.levels.append((contexts[keep], left[keep], pairs[used], shares[used]))
-
-
-def fit_tree(numbered: DataFrame, counts: np.ndarray, chances: np.ndarray, total: int, depth: int = 3,
-             least_context: float = 1e-4, least_pair: float = 2e-6) -> Tree:
-    """Learn the tree from numbered training texts.
-
-    ``counts`` and ``chances`` belong to the common words, commonest first after
-    the end. A context must make up ``least_context`` of all words and a
-    transition ``least_pair``, which bounds their number whatever the corpus.
-    """
-    symbols = int(min((counts[1:] >= max(2.0, least_pair * total)).sum(), (1 << SYMBOL_BITS) - 1))
-    tree = Tree(chances, symbols)
-    frequent = np.arange(1, symbols + 1)[counts[1 : symbols + 1] >= max(2.0, least_context * total)].astype(np.int64)
-    contexts, totals = frequent, counts[frequent].astype(float)
-    for level in range(1, depth + 1):
-        if not len(contexts):
-            break
-        found = count_transitions(numbered, level, symbols, contexts).where(F.col("count") >= max(2.0, least_pair * total))
-        rows = found.toArrow()
-        pairs, seen = rows["pair"].to_numpy(), rows["count"].to_numpy().astype(float)
-        tree.grow(pairs, seen, contexts, totals)
-        longer = (seen >= max(2.0, least_context * total)) & (pairs & ((1 << SYMBOL_BITS) - 1) != END)
-        order = np.argsort(pairs[longer])
-        contexts, totals = pairs[longer][order], seen[longer][order]
-    return tree
-
-
-def score_texts(documents: DataFrame, learn: Column, common_words: int = 200_000) -> DataFrame:
+            words = _keys(batch)
+            at, keys = np.arange(len(words)), words
+            for bits in filters:
+                at, prefix, suffix = _longer(at, keys, words)
+                keys = _joined(prefix, suffix)
+                fits = _passes(bits.value, keys)
+                at, keys = at[fits], keys[fits]
+            _, prefix, suffix = _longer(at, keys, words)
+            yield pa.RecordBatch.from_arrays([pa.array(prefix), pa.array(suffix)], ["prefix", "suffix"])
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            key = _joined(batch.column("prefix").to_numpy(), batch.column("suffix").to_numpy())
+            yield pa.RecordBatch.from_arrays([pa.array(key), *batch.columns], ["key", *batch.schema.names])
+
+    found = numbered.where("learn").select("words", "rare").mapInArrow(count, "prefix long, suffix long")
+    return found.groupBy("prefix", "suffix").agg(F.count("*").alias("count")).where("count >= 2").mapInArrow(
+        keyed, "key long, prefix long, suffix long, count long")
+
+
+def word_chances(counted: DataFrame, common: list[bytes], scale: float) -> DataFrame:
+    """``key``, ``count``, ``chance`` of every training word."""
+    shared = counted.sparkSession.sparkContext.broadcast(common)
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = {word: i for i, word in enumerate(shared.value, 1)} | {b"": END}
+        for batch in batches:
+            keys = [numbers[w] if w in numbers else _word_key(w) for w in batch.column("word").to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), batch.column("count")], ["key", "count"])
+
+    return counted.select("word", "count").mapInArrow(keyed, "key long, count long").withColumn(
+        "chance", (F.col("count") + 0.5) / F.lit(scale))
+
+
+def fit_tree(numbered: DataFrame, words: DataFrame, depth: int = 3) -> DataFrame:
+    """The tree as ``key``, ``count``, ``value``: what each n-gram adds to the base-10 logarithm of a text's probability."""
+    context = numbered.sparkSession.sparkContext
+    shorter, filters, parts = words, [], []
+    for size in range(2, depth + 2):
+        grams = staged(count_ngrams(numbered, size, filters), f"ngrams_{size}")
+        filters.append(context.broadcast(key_filter(grams)))
+        expected = grams.join(shorter.select(F.col("key").alias("suffix"), F.col("chance").alias("expected")), "suffix")
+        # The likelihood ratio of the next words against what the suffix says of them.
+        tested = (
+            expected.groupBy("prefix").agg(
+                F.sum(F.col("count") * F.log(F.col("count") / F.col("expected"))).alias("fit"), F.sum("count").alias("seen"),
+                F.sum("expected").alias("foreseen"), F.count("*").alias("kinds"))
+            .join(shorter.select(F.col("key").alias("prefix"), F.col("count").alias("total")), "prefix")
+            .withColumn("rest", F.greatest(1 - F.col("seen") / F.col("total"), F.lit(1e-9)))
+            .withColumn("gain", 2 * (F.col("fit") - F.col("seen") * F.log("total") + F.col("total") * F.col("rest") * F.log(
+                F.col("rest") / F.greatest(1 - F.col("foreseen"), F.lit(1e-9)))))
+            .where(F.col("gain") > F.col("kinds") + 4 * F.sqrt(2 * F.col("kinds")))  # four deviations above chance
+            .select("prefix", "total", (1 - (F.col("seen") - 0.5 * F.col("kinds")) / F.col("total")).alias("left"))
+        )
+        kept = staged(tested, f"contexts_{size}")
+        chance = F.col("left") * F.col("expected") + (F.col("count") - 0.5) / F.col("total")
+        shorter = staged(expected.join(kept, "prefix", "left").select(
+            "key", "count", F.coalesce(chance, "expected").alias("chance"),
+            F.log10(chance / F.col("expected") / F.col("left")).alias("value")), f"transitions_{size}")
+        parts += [kept.select(F.col("prefix").alias("key"), F.col("total").alias("count"), F.log10("left").alias("value")),
+                  shorter.where("value is not null").select("key", "count", "value")]
+    tree = parts[0]
+    for part in parts[1:]:
+        tree = tree.union(part)
+    return staged(tree.groupBy("key").agg(F.max("count").alias("count"), F.sum("value").alias("value")), "suffix_tree")
+
+
+def score_texts(documents: DataFrame, learn: Column, common_words: int = 200_000, common_ngrams: int = 500_000,
+                depth: int = 3) -> DataFrame:
     """Probabilities of the texts of ``documents`` (doc_id, text), learnt from the rows where ``learn`` holds.
 
     One row per document: ``doc_id``, ``learn``, ``n_tokens`` (words and one
     end), ``n_known`` (those seen in training), ``train_tokens``, and base-10
     logarithms of the text's probability by word frequency alone
     (``base_score``) and under the tree (``score``). Null texts are empty.
+    ``common_words`` and ``common_ngrams`` are held by every task; they affect
+    speed, not results.
     """
     spark = documents.sparkSession
     ship_library(spark)
@@ -217,38 +232,63 @@ def score_texts(documents: DataFrame, learn: Column, common_words: int = 200_000
     counts = np.concatenate(([ends["count"] if ends else 0], top["count"].to_numpy()))
     chances = (counts + 0.5) / scale
     numbered = staged(number_words(rows, top["word"].to_pylist()), "numbered_words")
-    shared = spark.sparkContext.broadcast((fit_tree(numbered, counts, chances, total), counts))
+    tree = fit_tree(numbered, staged(word_chances(counted, top["word"].to_pylist(), scale), "word_chances"), depth)
+    hot = tree.orderBy(F.desc("count"), "key").limit(common_ngrams).select("key", "value").toArrow().sort_by("key")
+    shared = spark.sparkContext.broadcast(
+        (np.log10(chances), counts, hot["key"].to_numpy(), hot["value"].to_numpy(), key_filter(tree)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, seen = shared.value
-        base = np.append(np.log10(tree.chances), 0.0)  # the last one is for rare words
+        chance, seen, hot_keys, hot_values, bits = shared.value
+        base = np.append(chance, 0.0)  # the last one is for rare words
         known = np.append(seen > 0, False)
         for whole in batches:
             for start in range(0, whole.num_rows, ROWS_AT_ONCE):
                 batch = whole.slice(start, ROWS_AT_ONCE)
-                words = _flat(batch)
-                ends = np.flatnonzero(words == END)
+                numbers, words = _flat(batch), _keys(batch)
+                ends = np.flatnonzero(numbers == END)
                 starts = np.concatenate(([0], ends[:-1] + 1))
+                gains, places, others = np.zeros(len(words)), [], []
+                at, keys = np.arange(len(words)), words
+                for size in range(1, depth + 2):
+                    if size > 1:
+                        at, prefix, suffix = _longer(at, keys, words)
+                        keys = _joined(prefix, suffix)
+                    found = np.zeros(len(keys), bool)
+                    if len(hot_keys):
+                        near = np.minimum(np.searchsorted(hot_keys, keys), len(hot_keys) - 1)
+                        found = hot_keys[near] == keys
+                        gains[at[found]] += hot_values[near[found]]
+                    rest = ~found & _passes(bits, keys)
+                    places.append(at[rest])
+                    others.append(keys[rest])
+                place, other = np.concatenate(places), np.concatenate(others)
+                order = np.argsort(place, kind="stable")
+                offsets = np.concatenate(([0], np.searchsorted(place[order], ends, "right"))).astype(np.int32)
                 add = lambda values: np.add.reduceat(values, starts)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("row"), batch.column("doc_id"), batch.column("learn"), pa.array(ends - starts + 1),
-                     pa.array(add(known[words].astype(np.int64))), pa.array(add(base[words])),
-                     pa.array(add(np.log10(tree.scores(words))))],
-                    ["row", "doc_id", "learn", "n_tokens", "n_known", "base_score", "score"])
+                     pa.array(add(known[numbers].astype(np.int64))), pa.array(add(base[numbers])), pa.array(add(gains)),
+                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(other[order]))],
+                    ["row", "doc_id", "learn", "n_tokens", "n_known", "base_score", "gain", "others"])
 
     kind = dict(documents.dtypes)["doc_id"]
-    scored = numbered.select("row", "doc_id", "learn", "words").mapInArrow(
-        score, f"row long, doc_id {kind}, learn boolean, n_tokens long, n_known long, base_score double, score double")
+    scored = staged(numbered.select("row", "doc_id", "learn", "words", "rare").mapInArrow(
+        score, f"row long, doc_id {kind}, learn boolean, n_tokens long, n_known long, base_score double, gain double, "
+               "others array<long>"), "scored_texts")
+    joined = (
+        scored.select("row", F.explode("others").alias("key")).join(tree.select("key", "value"), "key").groupBy("row")
+        .agg(F.sum("value").alias("more_gain"))
+    )
     seen = F.coalesce("count", F.lit(0))
     rare = (
         numbered.select("row", F.explode("rare").alias("word")).join(counted, "word", "left").groupBy("row")
         .agg(F.sum(F.log10((seen + 0.5) / F.lit(scale))).alias("rare_score"), F.count_if(seen > 0).alias("rare_known"))
     )
     more = F.coalesce("rare_score", F.lit(0.0))
-    return scored.join(rare, "row", "left").select(
+    return scored.drop("others").join(rare, "row", "left").join(joined, "row", "left").select(
         "doc_id", "learn", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"), (F.col("base_score") + more).alias("base_score"),
-        (F.col("score") + more).alias("score"))
+        (F.col("base_score") + more + F.col("gain") + F.coalesce("more_gain", F.lit(0.0))).alias("score"))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -267,3 +267,16 @@ def test_suffix_tree_beats_word_frequency_where_context_helps(spark):
         want = sum(np.log10((counts[w] + 0.5) / (total + 0.5 * (len(counts) + 1))) for w in own)
         assert (r["n_tokens"], r["train_tokens"]) == (len(own), total) and abs(r["base_score"] - want) < 1e-6 * len(own)
     assert suffix_tree.score_texts(frame(spark, texts).limit(0), F.lit(True)).count() == 0
+
+
+def test_suffix_tree_keeps_contexts_that_are_few_among_many_words(spark):
+    rng = random.Random(2)
+    texts = [" ".join(f"w{rng.randrange(3000)}" for _ in range(400)) for _ in range(300)]
+    texts = [t + " zig zag zog" if i % 30 == 0 else t for i, t in enumerate(texts)] + ["zig zag zog"]
+    table = frame(spark, texts)
+    rows = {n: {r["doc_id"]: r for r in suffix_tree.score_texts(table, F.col("doc_id") < 300, *n).collect()}
+            for n in ((200_000, 500_000), (50, 20))}
+    one, other = rows.values()
+    # Ten of 120,000 words: by frequency alone each costs four digits, after its context next to nothing.
+    assert one[300]["score"] > one[300]["base_score"] + 6
+    assert all(abs(one[i]["score"] - other[i]["score"]) < 1e-6 * one[i]["n_tokens"] for i in one)
