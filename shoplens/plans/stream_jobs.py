@@ -41,3 +41,9 @@ def hourly_revenue_stream(spark: SparkSession, data_dir: str, location: str | No
     location = location or work_dir(spark, "hourly_revenue")
     folder, glob = stream_location(spark, data_dir, "purchases")
     return jobs.hourly_revenue_stream(spark, folder, location, file_glob=glob)
+
+
+def order_status_tracker(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    location = location or work_dir(spark, "order_status")
+    folder, glob = stream_location(spark, data_dir, "order_status_changes")
+    return jobs.order_status_tracker(spark, folder, location, file_glob=glob)

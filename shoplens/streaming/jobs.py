@@ -1,37 +1,36 @@
-"""Streaming jobs: hit de-duplication, live visits, hourly funnel and revenue, carts.
+"""Streaming jobs: hit de-duplication, live visits, hourly funnel and revenue, carts, order status.
 
 Sources are Parquet folders read as file streams (a new file is new data).
 ``run_available`` drives a query over everything present and stops, which is
 how a scheduled incremental job runs; the same query can run continuously
 with a processing-time trigger.
+
+No job keeps state in the stream itself. Each micro-batch adds its partial
+results to a :class:`~shoplens.streaming.tables.MergedTable`, in which late and
+repeated data find their place, however late.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from shoplens.functions import sqltext as sql
 from shoplens.functions.timetext import hour_start
 from shoplens.operators.journeys import VISITS_SQL
-from shoplens.schemas import MONEY, PAGE_HITS, PURCHASES
-from shoplens.session import ship_library
+from shoplens.schemas import MONEY, ORDER_STATUS_CHANGES, PAGE_HITS, PURCHASES
 from shoplens.sources.storage import filesystem
-from shoplens.streaming.tables import add_batch, read_result, upsert_batch
+from shoplens.streaming.tables import MergedTable
 
-VISIT_GAP_US = 30 * 60 * 1_000_000
-# Hash buckets of the visitor cart table; a batch rewrites only the buckets it touches.
-CART_BUCKETS = 32
+VISIT_GAP_MINUTES = 30
+FILES_PER_BATCH = 1000
 
 
 def _once_per_batch(apply):
     """Cache a micro-batch while ``apply`` reads it several times.
 
-    Without it every read re-runs the batch's plan, including stateful
-    operators; the cache is dropped when ``apply`` returns and is rebuilt
-    from the replayable source if an executor is lost meanwhile.
+    The cache is dropped when ``apply`` returns and is rebuilt from the
+    replayable source if an executor is lost meanwhile.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
@@ -44,7 +43,9 @@ def _once_per_batch(apply):
     return run
 
 
-def read_stream(spark: SparkSession, folder: str, schema, file_glob: str | None = None, files_per_batch: int = 1) -> DataFrame:
+def read_stream(
+    spark: SparkSession, folder: str, schema, file_glob: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
@@ -59,196 +60,147 @@ def run_available(writer, checkpoint: str) -> None:
         raise query.exception()
 
 
-def hit_dedup_stream(
-    spark: SparkSession, source: str, location: str, file_glob: str | None = None, files_per_batch: int = 1000
-) -> DataFrame:
-    """Keep every click hit exactly once in ``location``/hits, in whatever order files arrive.
+def _keep_once(spark: SparkSession, rows: DataFrame, target: str, key: str, day: Column, checkpoint: str) -> DataFrame:
+    """Add each row of a stream to ``target`` once, in whatever order files arrive; return the table.
 
-    A redelivered hit repeats the original in full, so both lie in the folder of
-    the day they were received. A batch adds the hits that its days do not hold
-    yet; a batch repeated after a failure therefore adds only what is missing.
+    Copies of a row are identical and so fall on the same ``day``. A batch adds the
+    rows that its days do not hold yet; a batch repeated after a failure
+    therefore adds only what is missing. A day's rows go to few files, a large
+    day's to several.
     """
-    target = f"{location}/hits"
     fs, path = filesystem(spark, target)
     fs.mkdirs(path)
-    names = [f.name for f in PAGE_HITS.fields]
+    schema, kind = rows.schema, rows.schema[key].dataType.simpleString()
 
     @_once_per_batch
     def apply(batch: DataFrame, batch_id: int) -> None:
-        days = [r["received_day"] for r in batch.select("received_day").distinct().collect()]
-        stored = spark.read.schema("hit_id long, received_day date").parquet(target)
-        stored = stored.where(F.col("received_day").isin(days)).select("received_day", "hit_id")
-        new = batch.dropDuplicates(["received_day", "hit_id"]).join(stored, ["received_day", "hit_id"], "left_anti")
-        new.select(*names, "received_day").write.mode("append").partitionBy("received_day").parquet(target)
+        days = [r["stored_day"] for r in batch.select("stored_day").distinct().collect()]
+        stored = spark.read.schema(f"`{key}` {kind}, stored_day date").parquet(target)
+        stored = stored.where(F.col("stored_day").isin(days)).select("stored_day", key)
+        new = batch.dropDuplicates(["stored_day", key]).join(stored, ["stored_day", key], "left_anti")
+        new.hint("rebalance", "stored_day").write.mode("append").partitionBy("stored_day").parquet(target)
 
-    day = F.coalesce(F.to_date("received_at"), F.lit("1970-01-01").cast("date"))
-    hits = read_stream(spark, source, PAGE_HITS, file_glob, files_per_batch).withColumn("received_day", day)
-    run_available(hits.writeStream.foreachBatch(apply), f"{location}/checkpoints/dedup")
-    return spark.read.schema(PAGE_HITS).parquet(target).select(*names)
+    dated = rows.withColumn("stored_day", F.coalesce(day, F.lit("1970-01-01").cast("date")))
+    run_available(dated.writeStream.foreachBatch(apply), checkpoint)
+    return spark.read.schema(schema).parquet(target).select(*schema.names)
 
 
-def _deduped_hits_stream(spark: SparkSession, location: str) -> DataFrame:
-    hits = read_stream(spark, f"{location}/hits", PAGE_HITS, files_per_batch=1000)
-    return hits.select(*[f.name for f in PAGE_HITS.fields])
+def hit_dedup_stream(
+    spark: SparkSession, source: str, location: str, file_glob: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Keep every click hit exactly once in ``location``/hits, by the day it was received."""
+    hits = read_stream(spark, source, PAGE_HITS, file_glob, files_per_batch)
+    return _keep_once(spark, hits, f"{location}/hits", "hit_id", F.to_date("received_at"), f"{location}/checkpoints/dedup")
 
 
-_VISIT_STATE = "visits string"
-_VISIT_OUT = "visitor_id string, visit_start timestamp_ntz, visit_end timestamp_ntz, hits long, purchased boolean, carted boolean, removed boolean"
+def _deduped_hits_stream(spark: SparkSession, location: str) -> DataFrame:
+    return read_stream(spark, f"{location}/hits", PAGE_HITS).select(*PAGE_HITS.names)
 
 
-def _merge_visits(key, frames, state):
-    """Fold new hits of one visitor into its open visits (event-time order).
-
-    State holds the visitor's visits as ``start,end,hits,purchase,cart``
-    (microseconds); a late hit may still extend or join any of them.
-    """
-    (visitor,) = key
-    visits = []
-    if state.exists:
-        (encoded,) = state.get
-        for part in encoded.split(";") if encoded else []:
-            s, e, n, p, c = part.split(",")
-            visits.append([int(s), int(e), int(n), p == "1", c == "1"])
-    before = {v[0]: tuple(v) for v in visits}
-    points = list(visits)
-    for frame in frames:
-        for t, kind in zip(frame["_t"], frame["event_type"]):
-            t = int(t)
-            points.append([t, t, 1, kind == "purchase", kind == "add_to_cart"])
-    points.sort(key=lambda v: (v[0], v[1]))
-    merged = []
-    for v in points:
-        if merged and v[0] - merged[-1][1] <= VISIT_GAP_US:
-            last = merged[-1]
-            last[1] = max(last[1], v[1])
-            last[2] += v[2]
-            last[3] = last[3] or v[3]
-            last[4] = last[4] or v[4]
-        else:
-            merged.append(list(v))
-    rows = []
-    after = {v[0] for v in merged}
-    for v in merged:
-        if before.get(v[0]) != tuple(v):
-            rows.append((visitor, v[0], v[1], v[2], v[3], v[4], False))
-    for start, old in before.items():
-        if start not in after:
-            rows.append((visitor, start, old[1], 0, False, False, True))
-    state.update((";".join(f"{s},{e},{n},{int(p)},{int(c)}" for s, e, n, p, c in merged),))
-    if rows:
-        out = pd.DataFrame(rows, columns=["visitor_id", "_s", "_e", "hits", "purchased", "carted", "removed"])
-        out["visit_start"] = pd.to_datetime(out["_s"], unit="us")
-        out["visit_end"] = pd.to_datetime(out["_e"], unit="us")
-        yield out[["visitor_id", "visit_start", "visit_end", "hits", "purchased", "carted", "removed"]]
+def _run_into(table: MergedTable, rows: DataFrame, checkpoint: str) -> DataFrame:
+    """Add a stream's rows to ``table`` batch by batch; return the table."""
+    run_available(rows.writeStream.foreachBatch(table.add), checkpoint)
+    return table.read()
 
 
 def live_sessionize(spark: SparkSession, location: str) -> DataFrame:
     """Visits from the de-duplicated hit stream, kept correct as late hits arrive.
 
-    Per visitor, the state store keeps all visits, since a hit may arrive
-    however late; adding hits only ever extends and merges visits. Each batch upserts changed visits and removes
-    visits absorbed by a merge in ``location``/visits.
+    Hits of one visitor in the same half hour always belong to one visit. The
+    stored table therefore holds one piece per visitor and half hour, and late
+    hits change only their own piece. Pieces are joined into visits on reading,
+    so a batch costs what it brings, however long a visitor's history is.
     """
-    ship_library(spark)
-    hits = _deduped_hits_stream(spark, location).select(
-        "visitor_id",
-        "event_type",
-        F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("event_time")).alias("_t"),
-    )
-    visits = hits.groupBy("visitor_id").applyInPandasWithState(
-        _merge_visits, _VISIT_OUT, _VISIT_STATE, "update", GroupStateTimeout.NoTimeout
-    )
-    target = f"{location}/visits"
-
-    @_once_per_batch
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        status = F.when(F.col("purchased"), "converted").when(F.col("carted"), "abandoned").otherwise("browsed")
-        day = F.to_date("visit_start").alias("visit_date")
-        rows = batch.where(~F.col("removed")).select(
-            "visitor_id", "visit_start", "visit_end", "hits", status.alias("status"), day
-        )
-        removed = batch.where(F.col("removed")).select("visitor_id", "visit_start", day)
-        upsert_batch(rows, batch_id, target, ["visitor_id", "visit_start"], "visit_date", deletes=removed)
-
-    run_available(visits.writeStream.outputMode("update").foreachBatch(apply), f"{location}/checkpoints/visits")
-    schema = "visitor_id string, visit_start timestamp_ntz, visit_end timestamp_ntz, hits long, status string, visit_date date"
-    return read_result(spark, target, schema, "visit_date").drop("visit_date")
+    happened = F.col("event_type")
+    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("event_time"))
+    pieces = _deduped_hits_stream(spark, location).select(
+        "visitor_id", F.floor(micros / (VISIT_GAP_MINUTES * 60_000_000)).alias("slot"), F.col("event_time").alias("first_hit"),
+        F.col("event_time").alias("last_hit"), F.lit(1).cast("long").alias("hits"),
+        F.coalesce(happened == "purchase", F.lit(False)).alias("purchased"), F.coalesce(happened == "add_to_cart", F.lit(False)).alias("carted"))
+    table = MergedTable(
+        spark, f"{location}/visit_pieces",
+        "visitor_id string, slot long, first_hit timestamp_ntz, last_hit timestamp_ntz, hits long, purchased boolean, carted boolean",
+        {"first_hit": "min", "last_hit": "max", "hits": "sum", "purchased": "max", "carted": "max"})
+    stored = _run_into(table, pieces, f"{location}/checkpoints/visits")
+    in_order = Window.partitionBy("visitor_id").orderBy("slot")
+    gap = F.timestamp_diff("MICROSECOND", F.lag("last_hit").over(in_order), F.col("first_hit"))
+    opens = F.coalesce(gap > VISIT_GAP_MINUTES * 60_000_000, F.lit(True))
+    return (
+        stored.withColumn("opened", F.when(opens, F.col("first_hit")))
+        .withColumn("visit_start", F.max("opened").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .groupBy("visitor_id", "visit_start")
+        .agg(
+            F.max("last_hit").alias("visit_end"), F.sum("hits").alias("hits"),
+            F.when(F.bool_or("purchased"), "converted").when(F.bool_or("carted"), "abandoned").otherwise("browsed").alias("status")))
 
 
 def live_funnel_hourly(spark: SparkSession, location: str) -> DataFrame:
     """Per event-time hour: page views, adds to cart, purchases and distinct visitors.
 
-    Each batch adds its counts per (hour, visitor) to a stored table, so a hit
-    counts in its own hour however late it comes; the report sums that table.
+    The stored table counts per hour and visitor, so a hit counts in its own
+    hour however late it comes; the report sums that table.
     """
-    hits = _deduped_hits_stream(spark, location).withColumn("hour_start", hour_start("event_time"))
-    target = f"{location}/hour_visitors"
     kinds = {"page_views": "page_view", "add_to_carts": "add_to_cart", "purchases": "purchase"}
-
-    @_once_per_batch
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy("hour_start", "visitor_id").agg(
-            *[F.count_if(F.col("event_type") == kind).alias(name) for name, kind in kinds.items()])
-        rows = counts.withColumn("hit_date", F.to_date("hour_start"))
-        add_batch(rows, batch_id, target, ["hour_start", "visitor_id"], list(kinds), "hit_date")
-
-    run_available(hits.writeStream.foreachBatch(apply), f"{location}/checkpoints/funnel")
-    table = read_result(
-        spark,
-        target,
-        "hour_start timestamp_ntz, visitor_id string, page_views long, add_to_carts long, purchases long, hit_date date",
-        "hit_date",
-    )
-    return table.groupBy("hour_start").agg(
-        F.sum("page_views").cast("long").alias("page_views"),
-        F.sum("add_to_carts").cast("long").alias("add_to_carts"),
-        F.sum("purchases").cast("long").alias("purchases"),
-        F.count("*").alias("visitors"),
-    )
+    counts = _deduped_hits_stream(spark, location).select(
+        hour_start("event_time").alias("hour_start"), "visitor_id",
+        *[F.coalesce((F.col("event_type") == kind).cast("long"), F.lit(0)).alias(name) for name, kind in kinds.items()])
+    table = MergedTable(
+        spark, f"{location}/hour_visitors", "hour_start timestamp_ntz, visitor_id string, page_views long, add_to_carts long, purchases long",
+        dict.fromkeys(kinds, "sum"))
+    return _run_into(table, counts, f"{location}/checkpoints/funnel").groupBy("hour_start").agg(
+        *[F.sum(name).alias(name) for name in kinds], F.count("*").alias("visitors"))
 
 
 def visitor_cart_state(spark: SparkSession, location: str) -> DataFrame:
-    """Each visitor's current cart from add and remove hits, kept in the state store."""
+    """Each visitor's current cart: units added less units removed, per product."""
     hits = _deduped_hits_stream(spark, location).where(
         F.col("event_type").isin("add_to_cart", "remove_from_cart") & F.col("product_id").isNotNull()
     )
-    qty = F.coalesce(F.col("quantity"), F.lit(0)).cast("long")
-    carts = hits.groupBy("visitor_id", "product_id").agg(
-        F.sum(F.when(F.col("event_type") == "add_to_cart", qty).otherwise(-qty)).alias("quantity")
-    )
-    target = f"{location}/carts"
-
-    @_once_per_batch
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("bucket", F.pmod(F.xxhash64("visitor_id"), F.lit(CART_BUCKETS)))
-        upsert_batch(rows, batch_id, target, ["visitor_id", "product_id"], "bucket")
-
-    run_available(carts.writeStream.outputMode("update").foreachBatch(apply), f"{location}/checkpoints/carts")
-    table = read_result(spark, target, "visitor_id string, product_id string, quantity long, bucket long", "bucket")
-    return table.where(F.col("quantity") > 0).drop("bucket")
+    units = F.coalesce(F.col("quantity"), F.lit(0)).cast("long")
+    changes = hits.select("visitor_id", "product_id", F.when(F.col("event_type") == "add_to_cart", units).otherwise(-units).alias("quantity"))
+    table = MergedTable(spark, f"{location}/carts", "visitor_id string, product_id string, quantity long", {"quantity": "sum"})
+    return _run_into(table, changes, f"{location}/checkpoints/carts").where(F.col("quantity") > 0)
 
 
 def hourly_revenue_stream(spark: SparkSession, source: str, location: str, file_glob: str | None = None) -> DataFrame:
     """Orders and revenue per hour of the order timestamp from the order feed.
 
-    Redelivered orders are dropped by ``transaction_id`` in the state store
-    (orders can arrive weeks late, so the key set is kept without expiry).
-    Each batch adds its hourly partial sums once, keyed by batch id.
+    Redelivered orders are found among the stored ones of the same day, so
+    they count once however much later they come.
     """
-    orders = read_stream(spark, source, PURCHASES, file_glob).dropDuplicates(["transaction_id"])
-    target = f"{location}/hourly"
-
-    @_once_per_batch
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        totals = batch.groupBy(hour_start("timestamp").alias("hour_start")).agg(
-            F.count("*").alias("orders"), F.sum("total").cast(MONEY).alias("revenue")
-        )
-        totals = totals.withColumn("month", F.date_format(F.to_date("hour_start"), "yyyy-MM"))
-        add_batch(totals, batch_id, target, ["hour_start", "month"], ["orders", "revenue"], "month")
-
-    run_available(orders.writeStream.outputMode("append").foreachBatch(apply), f"{location}/checkpoints/revenue")
-    schema = "hour_start timestamp_ntz, month string, orders long, revenue decimal(18,2)"
-    return read_result(spark, target, schema, "month").drop("month")
+    orders = read_stream(spark, source, PURCHASES, file_glob).select("transaction_id", "timestamp", "total")
+    _keep_once(spark, orders, f"{location}/orders", "transaction_id", F.to_date("timestamp"), f"{location}/checkpoints/orders")
+    totals = read_stream(spark, f"{location}/orders", orders.schema).select(
+        hour_start("timestamp").alias("hour_start"), F.lit(1).cast("long").alias("orders"), F.col("total").alias("revenue"))
+    table = MergedTable(
+        spark, f"{location}/hourly", "hour_start timestamp_ntz, orders long, revenue decimal(18,2)", {"orders": "sum", "revenue": "sum"})
+    return _run_into(table, totals, f"{location}/checkpoints/revenue")
+
+
+def order_status_tracker(spark: SparkSession, source: str, location: str, file_glob: str | None = None) -> DataFrame:
+    """Every order's current status and what was paid back, from the stream of status changes.
+
+    The change with the latest ``changed_at`` decides (of equals the greater
+    ``change_id``), not the one that arrives last. Refunds are stored under their
+    ``change_id`` and other changes under none, so a change that is sent again, in
+    whatever later batch, alters nothing. Changes without an order or a time are
+    ignored. ``status`` is in lower case without outer spaces.
+    """
+    changes = read_stream(spark, source, ORDER_STATUS_CHANGES, file_glob).where(
+        F.col("transaction_id").isNotNull() & F.col("changed_at").isNotNull())
+    status = F.lower(F.trim("status"))
+    refund = status == "refunded"
+    known = changes.select(
+        "transaction_id", F.when(refund, F.col("change_id")).alias("refund_id"),
+        F.struct("changed_at", "change_id", status.alias("status")).alias("latest"),
+        F.when(refund, F.col("amount")).alias("refunded"))
+    table = MergedTable(
+        spark, f"{location}/order_status",
+        "transaction_id string, refund_id long, latest struct<changed_at:timestamp_ntz,change_id:long,status:string>, refunded decimal(18,2)",
+        {"latest": "max", "refunded": "max"})
+    return _run_into(table, known, f"{location}/checkpoints/order_status").groupBy("transaction_id").agg(
+        F.max("latest").alias("latest"), F.coalesce(F.sum("refunded"), F.lit(0)).cast(MONEY).alias("refunded")).select(
+        "transaction_id", "latest.status", F.col("latest.changed_at").alias("status_since"), "refunded")
 
 
 # Reference SQL (DuckDB, raw tables as views) stating each stream's final result.
@@ -286,3 +238,11 @@ WITH {sql.ORDERS}
 SELECT date_trunc('hour', "timestamp") AS hour_start, count(*) AS orders, CAST(sum(total) AS DECIMAL(18,2)) AS revenue
 FROM orders GROUP BY 1
 """
+
+ORDER_STATUS_TRACKER_SQL = """
+WITH c AS (SELECT DISTINCT ON (change_id) *, lower(trim(status)) AS state FROM order_status_changes
+           WHERE transaction_id IS NOT NULL AND changed_at IS NOT NULL)
+SELECT transaction_id, arg_max(state, (changed_at, change_id)) AS status, max(changed_at) AS status_since,
+       CAST(coalesce(sum(amount) FILTER (WHERE state = 'refunded'), 0) AS DECIMAL(18,2)) AS refunded
+FROM c GROUP BY transaction_id
+"""

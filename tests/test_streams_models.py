@@ -10,6 +10,7 @@ from shoplens.operators.canonical import unique_orders
 from shoplens.plans import model_jobs, stream_jobs
 from shoplens.sources.tables import read_table
 from shoplens.streaming import jobs
+from shoplens.streaming.tables import MergedTable
 
 CASES = [
     (stream_jobs.hit_dedup_stream, jobs.HIT_DEDUP_STREAM_SQL),
@@ -17,6 +18,7 @@ CASES = [
     (stream_jobs.live_funnel_hourly, jobs.LIVE_FUNNEL_HOURLY_SQL),
     (stream_jobs.visitor_cart_state, jobs.VISITOR_CART_STATE_SQL),
     (stream_jobs.hourly_revenue_stream, jobs.HOURLY_REVENUE_STREAM_SQL),
+    (stream_jobs.order_status_tracker, jobs.ORDER_STATUS_TRACKER_SQL),
 ]
 
 
@@ -149,7 +151,7 @@ def test_streams_stay_exact_when_hits_arrive_in_several_runs(spark, data_root, o
     assert_same(visits, con, jobs.LIVE_SESSIONIZE_SQL)
     assert_same(funnel, con, jobs.LIVE_FUNNEL_HOURLY_SQL)
     assert_same(carts, con, jobs.VISITOR_CART_STATE_SQL)
-    assert_same(spark.read.parquet(f"{state}/hits").drop("received_day"), con, jobs.HIT_DEDUP_STREAM_SQL)
+    assert_same(spark.read.parquet(f"{state}/hits").drop("stored_day"), con, jobs.HIT_DEDUP_STREAM_SQL)
 
 
 def test_hourly_revenue_stays_exact_over_several_order_files(spark, data_root, out_dir):
@@ -164,6 +166,30 @@ def test_hourly_revenue_stays_exact_over_several_order_files(spark, data_root, o
     assert_same(result, duck(data_dir), jobs.HOURLY_REVENUE_STREAM_SQL)
 
 
+def test_order_status_by_hand(spark, out_dir):
+    """Changes of made-up orders arrive in two files, the later ones first and some of them twice."""
+    schema = "change_id long, transaction_id string, status string, changed_at timestamp_ntz, amount decimal(18,2)"
+    late = [(5, "a", " Refunded", "2026-01-05 00:00:00", "2.50"), (6, "a", "refunded", "2026-01-06 00:00:00", None),
+            (7, "b", "shipped", "2026-01-02 00:00:00", None), (8, "b", "Delivered ", "2026-01-02 00:00:00", None), (9, None, "shipped", "2026-01-02 00:00:00", None)]
+    early = [(1, "a", "processing", "2026-01-01 00:00:00", None), (2, "a", "refunded", "2026-01-04 00:00:00", "1.25"),
+             (5, "a", " Refunded", "2026-01-05 00:00:00", "2.50"), (3, "b", "processing", None, None), (4, "c", "shipped", "2026-01-01 00:00:00", "9.00")]
+    for rows in (late, early, late):
+        raw = spark.createDataFrame(rows, "change_id long, transaction_id string, status string, changed_at string, amount string")
+        raw.select(*[F.col(f.split()[0]).cast(f.split(None, 1)[1]) for f in schema.split(", ")]).coalesce(1).write.mode("append").parquet(f"{out_dir}/in")
+        got = jobs.order_status_tracker(spark, f"{out_dir}/in", f"{out_dir}/state").collect()
+    assert sorted((r[0], r[1], str(r[2]), str(r[3])) for r in got) == [
+        ("a", "refunded", "2026-01-06 00:00:00", "3.75"), ("b", "delivered", "2026-01-02 00:00:00", "0.00"), ("c", "shipped", "2026-01-01 00:00:00", "0.00")]
+
+
+def test_merged_table_counts_every_batch_once(spark, out_dir):
+    table = MergedTable(spark, f"{out_dir}/t", "k long, n long, low long", {"n": "sum", "low": "min"})
+    assert table.read().count() == 0
+    for batch in [*range(70), 3, 63, 69]:
+        table.add(spark.range(3).selectExpr("id % 2 AS k", f"{batch} AS n", f"id - {batch} AS low"), batch)
+    assert sorted(map(tuple, table.read().collect())) == [(0, 2 * sum(range(70)), -69), (1, sum(range(70)), -68)]
+    assert [(first, last) for first, last, _ in table._folders()] == [(0, 63), *[(i, i) for i in range(64, 70)]]
+
+
 def test_propensity_reruns_at_the_same_location(spark, data_root, out_dir):
     data_dir = str(data_root / "sf0.001")
     first = model_jobs.conversion_propensity(spark, data_dir, location=out_dir).count()
