@@ -148,6 +148,18 @@ ORDER_STATUS_CHANGES = _fields(
     ("amount", MONEY),
 )
 
+# Page views of a newer collector that tags hits with the stored session.
+SESSION_HITS = _fields(
+    ("hit_id", LongType()),
+    ("session_id", StringType()),
+    ("visitor_id", StringType()),
+    ("user_id", StringType()),
+    ("event_time", TimestampNTZType()),
+    ("received_at", TimestampNTZType()),
+    ("page_type", StringType()),
+    ("product_id", StringType()),
+)
+
 TABLES = {
     "categories": CATEGORIES,
     "products": PRODUCTS,
@@ -157,6 +169,7 @@ TABLES = {
     "page_hits": PAGE_HITS,
     "session_exports": SESSION_EXPORTS,
     "order_status_changes": ORDER_STATUS_CHANGES,
+    "session_hits": SESSION_HITS,
 }
 
 # Key column of each raw table, used by the load checks and quality report.

@@ -7,7 +7,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ["categories", "products", "shoppers", "purchases", "web_sessions", "page_hits", "session_exports", "order_status_changes"]
+TABLES = ["categories", "products", "shoppers", "purchases", "web_sessions", "page_hits", "session_exports", "order_status_changes", "session_hits"]
 
 
 def duck(data_dir: str):
