@@ -19,11 +19,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import connected_components
-from shoplens.llm.similarity_join import shingles
+from shoplens.llm.similarity_join import shingles, sketch
 from shoplens.llm.staging import read_corpus, staged
 from shoplens.session import ship_library
 
@@ -35,6 +35,8 @@ SPACING, RATE, HIGHEST = 1.001, 20.0, 65_535
 MARGIN = 12.0
 FILTER_BITS = 27
 ROUNDS = 2
+#: 64-bit words of the parity sketch, which bounds in how many elements two sets differ.
+PARITY = 8
 U = np.uint64
 FACTORS = np.random.default_rng(11).integers(0, 1 << 63, REGISTERS, U) * U(2) + U(1)
 
@@ -72,9 +74,9 @@ def plausible(first: np.ndarray, second: np.ndarray, sizes: np.ndarray, other_si
 
 
 def _sketched(documents: DataFrame, words: int) -> DataFrame:
-    """``row``, ``id``, ``size`` of each document's set, its ``mark``, which equal sets share, and its registers."""
+    """``row``, ``id``, ``size`` of each document's set, its ``mark``, which equal sets share, its registers and parities."""
 
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for start in range(0, whole.num_rows, 1000):
                 batch = whole.slice(start, 1000)
@@ -82,10 +84,19 @@ def _sketched(documents: DataFrame, words: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("row"), batch.column("id"), pa.array(map(len, sets), pa.int64()),
                      pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
-                     pa.array([registers(s).tobytes() if len(s) else None for s in sets], pa.binary())],
-                    ["row", "id", "size", "mark", "registers"])
+                     pa.array([registers(s).tobytes() if len(s) else None for s in sets], pa.binary()),
+                     pa.array([sketch(s, PARITY) for s in sets], pa.list_(pa.int64()))],
+                    ["row", "id", "size", "mark", "registers", "parity"])
 
-    return documents.mapInArrow(sketch, f"row long, id {dict(documents.dtypes)['id']}, size long, mark binary, registers binary")
+    kind = dict(documents.dtypes)["id"]
+    return documents.mapInArrow(summarise, f"row long, id {kind}, size long, mark binary, registers binary, parity array<long>")
+
+
+def _differ_little(percent: int) -> Column:
+    """A bound from the sizes and parities of ``x`` and ``y`` that every link keeps."""
+    cells = sum((F.bit_count(F.col(f"x.p{i}").bitwiseXOR(F.col(f"y.p{i}"))) for i in range(PARITY)), F.lit(0))
+    return ((100 + percent) * cells <= (100 - percent) * (F.col("x.size") + F.col("y.size"))) & (
+        100 * F.least("x.size", "y.size") >= percent * F.greatest("x.size", "y.size"))
 
 
 def _plausible_pairs(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
@@ -150,15 +161,17 @@ def group_near_duplicates(documents: DataFrame, id_column: str = "doc_id", words
     nothing. Rows may repeat; a null id never names a group.
 
     Only groups are wanted, not all links in them: the sets of a band are first
-    compared with the one that shares most bands, then once more across groups, and
-    whatever is still apart is compared pair by pair.
+    compared with the one that shares most bands, then once more across groups.
+    Whatever is still apart is compared pair by pair, but for pairs whose parity
+    sketches show too many differences; those never reach the join's result.
     """
     ship_library(documents.sparkSession)
     documents = documents.select(F.xxhash64(id_column, "text").alias("row"), F.col(id_column).alias("id"), "text")
     rows = staged(_sketched(documents, words), "set_sketches")
     nodes = staged(
         rows.where("size > 0").groupBy("mark").agg(
-            F.min("id").alias("id"), F.min("row").alias("row"), F.first("size").alias("size"), F.first("registers").alias("registers"))
+            F.min("id").alias("id"), F.min("row").alias("row"), F.first("size").alias("size"),
+            F.first("registers").alias("registers"), F.first("parity").alias("parity"))
         .withColumn("node", F.monotonically_increasing_id()), "distinct_sets")
 
     band = F.transform(
@@ -177,8 +190,9 @@ def group_near_duplicates(documents: DataFrame, id_column: str = "doc_id", words
             pairs = open_.join(heads, "key").where("component != head.component").select(
                 F.least("node", "head.node").alias("a"), F.greatest("node", "head.node").alias("b")).distinct()
         else:
-            x, y = open_.alias("x"), open_.alias("y")
-            pairs = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component"))).select(
+            full = open_.join(nodes.select("node", "size", *[F.col("parity")[i].alias(f"p{i}") for i in range(PARITY)]), "node")
+            pairs = full.alias("x").join(full.alias("y"), (F.col("x.key") == F.col("y.key")) & (
+                F.col("x.component") < F.col("y.component")) & _differ_little(percent)).select(
                 F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
