@@ -5,10 +5,11 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import sqltext as sql
+from shoplens.functions.timetext import hour_start
 from shoplens.operators.canonical import category_names, order_lines, stock_catalog
 from shoplens.operators.joins import broadcast_if_small
 from shoplens.schemas import MONEY
@@ -91,14 +92,41 @@ def _replay(batches):
         yield pd.DataFrame(out, columns=["product_id", "opening_stock", "units_sold", "rejected_lines", "remaining_stock"])
 
 
+def _lines_that_may_sell(lines: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines to replay, and per product the number of others, which are certain to be rejected.
+
+    Stock only falls, so once a line is rejected every later line of that quantity is
+    rejected too: of a quantity q at most stock / q lines can be accepted, and they are
+    the earliest. Counts per product, quantity and hour show by when so many have come;
+    nothing later needs a replay. What is left for one product depends on its stock, not
+    on how many lines ask for it. Products with negative quantities (returns) are replayed
+    in full.
+    """
+    lines = lines.withColumn("_hour", hour_start("timestamp"))
+    counts = lines.groupBy("product_id", "quantity", "_hour").agg(F.count("*").alias("_n")).join(
+        catalog.select("product_id", "_stock"), "product_id")
+    of_quantity = Window.partitionBy("product_id", "quantity")
+    earlier = F.coalesce(F.sum("_n").over(of_quantity.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    returns = F.coalesce(F.min("quantity").over(Window.partitionBy("product_id")) < 0, F.lit(False))
+    most = F.when(F.col("quantity") > 0, F.call_function("div", F.col("_stock"), F.col("quantity"))).when(F.col("quantity").isNull(), 0)
+    judged = counts.select(
+        "product_id", "quantity", "_hour", "_n", (returns | most.isNull() | (earlier < most)).alias("_open"))
+    ends = judged.groupBy("product_id", "quantity").agg(
+        F.max(F.when(F.col("_open"), F.col("_hour"))).alias("_last"), F.sum(F.when(~F.col("_open"), F.col("_n"))).alias("_late"))
+    closed = ends.where("_late is not null").select("product_id", F.col("quantity").alias("_quantity"), "_last", "_late")
+    same = (lines["product_id"] == closed["product_id"]) & lines["quantity"].eqNullSafe(closed["_quantity"])
+    kept = lines.join(closed, same & (closed["_last"].isNull() | (lines["_hour"] > closed["_last"])), "left_anti")
+    return kept, closed.groupBy("product_id").agg(F.sum("_late").alias("_late"))
+
+
 def stock_ledger(products: DataFrame, orders: DataFrame) -> DataFrame:
     """Replay order lines against stock in time order, accepting only covered lines.
 
-    Each product's events (its catalog row, then its lines by timestamp,
-    transaction and position) are hash-partitioned by product and sorted
-    within the partition; a streaming fold over the sorted rows keeps one
-    product's counters at a time. Lines of unknown products never meet a
-    catalog row and are dropped.
+    Only lines that stock may still cover are replayed, so a product with a large
+    share of all lines takes no longer than another. Their events (the product's
+    catalog row, then its lines by timestamp, transaction and position) are
+    hash-partitioned by product and sorted within the partition; a streaming fold
+    keeps one product's counters at a time. Lines of unknown products are dropped.
     """
     catalog = stock_catalog(products).select(
         "product_id",
@@ -109,22 +137,16 @@ def stock_ledger(products: DataFrame, orders: DataFrame) -> DataFrame:
         F.lit(None).cast("int").alias("quantity"),
         F.coalesce("current_stock", F.lit(0)).cast("long").alias("_stock"),
     )
-    lines = order_lines(orders).where(F.col("product_id").isNotNull()).select(
-        "product_id",
-        F.lit(1).alias("_kind"),
-        "timestamp",
-        "transaction_id",
-        "position",
-        "quantity",
-        F.lit(None).cast("long").alias("_stock"),
-    )
+    lines, rejected = _lines_that_may_sell(
+        order_lines(orders).where(F.col("product_id").isNotNull()).select("product_id", "timestamp", "transaction_id", "position", "quantity"), catalog)
     events = (
-        catalog.unionByName(lines)
+        catalog.unionByName(lines.drop("_hour").withColumns({"_kind": F.lit(1), "_stock": F.lit(None).cast("long")}))
         .repartition("product_id")
         .sortWithinPartitions("product_id", "_kind", "timestamp", "transaction_id", "position")
     )
     ship_library(orders.sparkSession)
-    return events.mapInPandas(_replay, _LEDGER_SCHEMA)
+    return events.mapInPandas(_replay, _LEDGER_SCHEMA).join(rejected, "product_id", "left").select(
+        "product_id", "opening_stock", "units_sold", (F.col("rejected_lines") + F.coalesce("_late", F.lit(0))).alias("rejected_lines"), "remaining_stock")
 
 
 def sellable_products(products: DataFrame, categories: DataFrame) -> DataFrame:

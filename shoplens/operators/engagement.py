@@ -9,7 +9,7 @@ scan can feed several counters.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import sqltext as sql
@@ -17,6 +17,7 @@ from shoplens.functions.money import money_sum, percent, ratio_half_up
 from shoplens.operators.canonical import order_lines, product_attributes
 from shoplens.operators.joins import side_by_side
 from shoplens.schemas import MONEY
+from shoplens.sources.storage import shared_dir
 
 # Labels of the four funnel stages, in funnel order.
 FUNNEL_STAGES = ("Sessions Started", "Products Viewed", "Added to Cart", "Completed Purchase")
@@ -359,42 +360,34 @@ def page_transitions(sessions: DataFrame) -> DataFrame:
     ).orderBy(F.col("from_page").asc_nulls_first(), "to_page")
 
 
-def page_flow_stationary(spark: SparkSession, transitions: DataFrame, max_pages: int = 1000) -> DataFrame:
-    """Long-run share of page views per page type from the transition matrix.
+def page_flow_stationary(transitions: DataFrame, accuracy: float = 1e-10) -> DataFrame:
+    """Long-run share of page views per page type from the transition table.
 
-    The matrix has one row per observed page pair, bounded by the number of
-    page types squared (checked against ``max_pages``), so it is solved on
-    the driver with numpy: pages without outgoing moves restart by the entry
-    probabilities, and the lazy chain (P + I) / 2 is raised to a high power
-    by repeated squaring, starting from the entry distribution.
+    A page that nobody leaves is followed by a new session, so it leads to the
+    entry, which is a state of its own. The table of steps is joined with itself,
+    which doubles the number of steps each time, until the shares reached from
+    the entry settle. Staying put half of the time keeps shares from alternating.
     """
-    import numpy as np
-
-    rows = transitions.select("from_page", "to_page", "transitions").limit(max_pages * max_pages + 1).collect()
-    if len(rows) > max_pages * max_pages:
-        raise ValueError("too many page types for a dense transition matrix")
-    pages = sorted({r["to_page"] for r in rows} | {r["from_page"] for r in rows if r["from_page"] is not None}, key=lambda p: (p is None, p))
-    index = {p: i for i, p in enumerate(pages)}
-    k = len(pages)
-    if k == 0:
-        return spark.createDataFrame([], "page_type string, share double")
-    counts = np.zeros((k, k))
-    entry = np.zeros(k)
-    for r in rows:
-        if r["from_page"] is None:
-            entry[index[r["to_page"]]] += r["transitions"]
-        else:
-            counts[index[r["from_page"]], index[r["to_page"]]] += r["transitions"]
-    entry = entry / entry.sum() if entry.sum() > 0 else np.full(k, 1.0 / k)
-    out = counts.sum(axis=1)
-    matrix = np.where(out[:, None] > 0, counts / np.where(out[:, None] > 0, out[:, None], 1), entry[None, :])
-    lazy = 0.5 * (matrix + np.eye(k))
-    for _ in range(64):
-        lazy = lazy @ lazy
-        lazy = lazy / lazy.sum(axis=1, keepdims=True)
-    share = entry @ lazy
-    share = share / share.sum()
-    return spark.createDataFrame([(p, float(s)) for p, s in zip(pages, share)], "page_type string, share double")
+    shared_dir(transitions.sparkSession)
+    name = lambda c, other: F.coalesce(F.concat(F.lit("page "), F.col(c)), F.lit(other))
+    moves = transitions.select(name("from_page", "entry").alias("a"), name("to_page", "unnamed").alias("b"), F.col("transitions").alias("n"))
+    last = moves.select(F.col("b").alias("a")).distinct().join(moves.select("a").distinct(), "a", "left_anti")
+    moves = moves.unionByName(last.select("a", F.lit("entry").alias("b"), F.lit(1).cast("long").alias("n")))
+    share = lambda column: F.col(column) / F.sum(column).over(Window.partitionBy("a"))
+    stay = moves.select("a").distinct().select("a", F.col("a").alias("b"), F.lit(0.5).alias("p"))
+    steps = moves.select("a", "b", (share("n") / 2).alias("p")).unionByName(stay).groupBy("a", "b").agg(F.sum("p").alias("p")).checkpoint()
+    while True:
+        onward = steps.select(F.col("a").alias("b"), F.col("b").alias("c"), F.col("p").alias("q"))
+        doubled = steps.join(onward, "b").groupBy("a", F.col("c").alias("b")).agg(F.sum(F.col("p") * F.col("q")).alias("p"))
+        doubled = doubled.select("a", "b", share("p").alias("p")).checkpoint()
+        change = steps.select("a", "b", (-F.col("p")).alias("p")).unionByName(doubled).where("a = 'entry'").groupBy("b").agg(F.abs(F.sum("p")).alias("d"))
+        steps, change = doubled, change.agg(F.max("d")).first()[0] or 0.0
+        if change < accuracy:
+            break
+    pages = steps.where("a = 'entry' and b <> 'entry'")
+    return pages.select(
+        F.when(F.col("b") != "unnamed", F.expr("substring(b, 6)")).alias("page_type"),
+        (F.col("p") / F.sum("p").over(Window.partitionBy("a"))).alias("share"))
 
 
 # Reference SQL (DuckDB, raw tables as views) stating what each report returns.

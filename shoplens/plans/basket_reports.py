@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoplens.operators import affinity, catalog
 from shoplens.operators.canonical import unique_orders
@@ -27,7 +28,9 @@ def top_product_pairs(spark: SparkSession, data_dir: str, limit: int = 15) -> Da
 
 
 def also_bought(spark: SparkSession, data_dir: str, product_id: str = "prod_000001", limit: int = 5) -> DataFrame:
-    return affinity.also_bought(affinity.product_pairs(_orders(spark, data_dir)), product_id, limit)
+    """Copies of an order are identical, so orders without the product go before copies are looked for."""
+    holding = read_table(spark, data_dir, "purchases").where(F.exists("items", lambda line: line["product_id"] == product_id))
+    return affinity.also_bought(affinity.product_pairs(unique_orders(holding)), product_id, limit)
 
 
 def bundle_rules(spark: SparkSession, data_dir: str, min_support: float = 0.001, min_confidence: float = 0.2) -> DataFrame:

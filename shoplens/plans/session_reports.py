@@ -95,7 +95,7 @@ def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_flow_stationary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return engagement.page_flow_stationary(spark, engagement.page_transitions(_sessions(spark, data_dir)))
+    return engagement.page_flow_stationary(engagement.page_transitions(_sessions(spark, data_dir)))
 
 
 # Keyed session store.
@@ -149,11 +149,18 @@ def _keyed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_head(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
-    return ks.session_head(_keyed(spark, data_dir), n)
+    """The ``n`` keys are found from two columns; only their rows are read in full."""
+    raw = _raw_sessions(spark, data_dir)
+    keys = raw.where(F.col("user_id").isNotNull()).select(ks.row_key().alias("row_key")).distinct().orderBy("row_key").limit(n)
+    rows = raw.withColumn("row_key", ks.row_key()).join(F.broadcast(keys), "row_key", "left_semi").drop("row_key")
+    return ks.session_head(ks.keyed_sessions(rows), n)
 
 
 def user_sessions(spark: SparkSession, data_dir: str, user_id: str = "user_000000007", limit: int = 10) -> DataFrame:
-    return ks.user_sessions(_keyed(spark, data_dir), user_id, limit)
+    """Only rows whose user the key prefix allows are read."""
+    user = F.col("user_id")
+    own = _raw_sessions(spark, data_dir).where((user == user_id) | user.startswith(user_id + "_"))
+    return ks.user_sessions(ks.keyed_sessions(own), user_id, limit)
 
 
 def converted_sessions(spark: SparkSession, data_dir: str, limit: int = 10, scan_limit: int | None = None) -> DataFrame:
@@ -161,9 +168,12 @@ def converted_sessions(spark: SparkSession, data_dir: str, limit: int = 10, scan
 
 
 def session_details(spark: SparkSession, data_dir: str, row_key: str | None = None) -> DataFrame:
-    """Cells of one keyed session; by default the first converted session in key order."""
-    keyed = _keyed(spark, data_dir)
+    """Cells of one keyed session; by default the first converted session in key order.
+
+    A key is a user and a time, and times hold no underscore, so only that user's rows are read.
+    """
     if row_key is None:
-        first = ks.converted_sessions(keyed, 1).select("row_key").first()
+        first = ks.converted_sessions(_keyed(spark, data_dir), 1).select("row_key").first()
         row_key = first["row_key"] if first else ""
-    return ks.session_details(keyed, row_key)
+    own = _raw_sessions(spark, data_dir).where((F.col("user_id") == row_key.rpartition("_")[0]) & (ks.row_key() == row_key))
+    return ks.session_details(ks.keyed_sessions(own), row_key)
