@@ -113,16 +113,16 @@ def split_latest_order(orders: DataFrame):
 def implicit_recommendations(orders: DataFrame, products: DataFrame, k: int = 10, affinity: float = 0.5) -> DataFrame:
     """Top-``k`` unbought products per buyer, learned from implicit feedback.
 
-    The model has two parts fitted on all ``orders``: how many orders contain
-    each product, and each buyer's share of bought lines per category. A product's score
-    for a buyer is its normalized order count times ``1 + affinity * share``
+    The model has two parts fitted on all ``orders``: how many units of each
+    product were bought, and each buyer's share of units per category. A product's score
+    for a buyer is its normalized number of units times ``1 + affinity * share``
     of its category.
 
     Candidates are exact without scoring every product for every buyer:
     inside one category all products share the buyer's multiplier, so only
-    the ``k + b`` most-ordered products of a category the buyer bought in
+    the ``k + b`` best-selling products of a category the buyer bought in
     (``b`` = products bought there) can make the list, and from categories
-    without share only the ``k + B`` most-ordered products overall (``B`` =
+    without share only the ``k + B`` best-selling products overall (``B`` =
     all products bought). Ranks come from distributed sorts; the candidate
     ranks are generated per buyer and equi-joined, so the work grows with
     each buyer's own history. Most buyers ask for the same few ranks, so the
@@ -133,17 +133,18 @@ def implicit_recommendations(orders: DataFrame, products: DataFrame, k: int = 10
         F.min("category_id").alias("category_id")
     )
     lines = order_lines(train).where(F.col("product_id").isNotNull()).join(catalog, "product_id")
-    counts = lines.groupBy("product_id", "category_id").agg(F.count_distinct("transaction_id").alias("orders"))
-    top_orders = counts.agg(F.max("orders")).first()[0]
-    if not top_orders:
+    lines = lines.withColumn("units", F.greatest(F.coalesce("quantity", F.lit(0)), F.lit(0)).cast("long"))
+    counts = lines.groupBy("product_id", "category_id").agg(F.sum("units").alias("units"))
+    most = counts.agg(F.max("units")).first()[0]
+    if not most:
         return orders.sparkSession.createDataFrame([], "user_id string, rank int, product_id string, score double")
-    popularity = counts.withColumn("popularity", F.col("orders") / F.lit(float(top_orders)))
+    popularity = counts.withColumn("popularity", F.col("units") / F.lit(float(most)))
     overall = with_global_position(
-        popularity, F.col("orders").desc(), F.col("product_id"), name="overall_rank"
+        popularity, F.col("units").desc(), F.col("product_id"), name="overall_rank"
     )
     in_category = with_global_position(
         popularity.where(F.col("category_id").isNotNull()),
-        F.col("category_id"), F.col("orders").desc(), F.col("product_id"), name="_pos",
+        F.col("category_id"), F.col("units").desc(), F.col("product_id"), name="_pos",
     )
     first_pos = in_category.groupBy("category_id").agg(F.min("_pos").alias("_first"))
     in_category = in_category.join(first_pos, "category_id").withColumn(
@@ -151,10 +152,10 @@ def implicit_recommendations(orders: DataFrame, products: DataFrame, k: int = 10
     )
     bought = lines.select("user_id", "product_id", "category_id").distinct()
     per_category = lines.groupBy("user_id", "category_id").agg(
-        F.count("*").alias("_lines"), F.count_distinct("product_id").alias("_bought")
+        F.sum("units").alias("_units"), F.count_distinct("product_id").alias("_bought")
     )
     taste = per_category.withColumn(
-        "share", F.col("_lines") / F.sum("_lines").over(Window.partitionBy("user_id"))
+        "share", F.try_divide("_units", F.sum("_units").over(Window.partitionBy("user_id")))
     )
     per_user = (
         train.select("user_id")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import learning
+from shoplens.operators import demand, learning
 from shoplens.operators.canonical import unique_orders
 from shoplens.sources.storage import new_version, publish, read_published, shared_dir, work_dir
 from shoplens.sources.tables import read_table
@@ -32,3 +32,11 @@ def implicit_recommendations(spark: SparkSession, data_dir: str, location: str |
 def spend_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
     shared_dir(spark)
     return learning.spend_clusters(unique_orders(read_table(spark, data_dir, "purchases")), k)
+
+
+def demand_forecast(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Publish the forecast of units per product for the next two weeks."""
+    location = location or work_dir(spark, "demand_forecast")
+    orders = unique_orders(read_table(spark, data_dir, "purchases").select("transaction_id", "user_id", "timestamp", "items"))
+    publish(demand.demand_forecast(read_table(spark, data_dir, "products"), orders), location)
+    return read_published(spark, location)

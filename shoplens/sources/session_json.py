@@ -32,9 +32,11 @@ _PARSE_SCHEMA = StructType(SESSION_DOCUMENT.fields + [StructField(_CORRUPT, Stri
 JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": _CORRUPT,
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
 }
-
+#: A local date-time; seconds and their fraction may be left out.
+ISO_TIME = r"^\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d{1,9})?)?$"
 
 
 def _as_variants(kind: DataType) -> DataType:
@@ -63,7 +65,9 @@ def _written_as(value: Column, kind: DataType, cents: bool) -> Column:
         number = written.rlike("^(BIGINT|DOUBLE|DECIMAL)")
         whole_cents = F.coalesce(exact == F.round(exact, 2), F.lit(False)) if cents else F.lit(True)
         return (written == "VOID") | (number & whole_cents)
-    if isinstance(kind, (StringType, TimestampNTZType)):
+    if isinstance(kind, TimestampNTZType):
+        return (written == "VOID") | ((written == "STRING") & F.coalesce(F.try_variant_get(value, "$", "string").rlike(ISO_TIME), F.lit(False)))
+    if isinstance(kind, StringType):
         return written.isin("STRING", "VOID")
     return F.lit(True)
 
@@ -74,13 +78,12 @@ def parse_session_lines(lines: DataFrame, body: str = "body", cents: bool = Fals
     A line is valid when it is one JSON object with non-null ``session_id``,
     ``user_id`` and ``start_time`` and every known field of its type:
     integers as JSON integers, times as ISO local date-times with an optional
-    fraction, money as numbers (exact to cents when ``cents``).
+    fraction, money as numbers (exact to cents when ``cents``). Unknown fields are
+    ignored, even where a name occurs twice.
     """
     parsed = F.from_json(F.col(body), _PARSE_SCHEMA, JSON_OPTIONS)
-    variant = F.try_parse_json(F.col(body))
     written = F.from_json(F.col(body), _as_variants(SESSION_DOCUMENT))
-    staged = lines.withColumns({"_doc": parsed, "_v": variant, "_written": written})
-    kind = F.schema_of_variant(F.col("_v"))
+    staged = lines.withColumns({"_doc": parsed, "_written": written})
     # With string literals emptied, valid JSON never has a value right after a
     # closing bracket, and a single object ends with its closing brace.
     emptied = F.regexp_replace(F.col(body), r'"(?:[^"\\]|\\.)*+"', '""')
@@ -88,10 +91,10 @@ def parse_session_lines(lines: DataFrame, body: str = "body", cents: bool = Fals
     trailing = skeleton.rlike(r'[}\]]\s*[\[{"\w-]') | ~skeleton.endswith("}")
     reason = (
         F.when(F.regexp_replace(F.col(body), r"\s", "") == "", "blank")
-        .when(F.col("_v").isNull(), "not_json")
-        .when(~kind.startswith("OBJECT"), "not_an_object")
-        .when(trailing, "not_one_object")
-        .when(F.col("_doc").isNull() | F.col(f"_doc.{_CORRUPT}").isNotNull(), "bad_field_type")
+        .when(~skeleton.startswith("{"), F.when(F.try_parse_json(F.col(body)).isNull(), "not_json").otherwise("not_an_object"))
+        .when(trailing, F.when(F.try_parse_json(F.col(body)).isNull(), "not_json").otherwise("not_one_object"))
+        .when(F.col("_doc").isNull() | F.col(f"_doc.{_CORRUPT}").isNotNull(),
+              F.when(F.try_parse_json(F.col(body)).isNull(), "not_json").otherwise("bad_field_type"))
         .when(~_written_as(F.col("_written"), SESSION_DOCUMENT, cents), "bad_field_type")
         .when(F.col("_doc.session_id").isNull(), "missing_session_id")
         .when(F.col("_doc.user_id").isNull(), "missing_user_id")
@@ -102,7 +105,7 @@ def parse_session_lines(lines: DataFrame, body: str = "body", cents: bool = Fals
         staged.withColumn("reason", reason)
         .withColumn("valid", F.col("reason").isNull())
         .withColumn("doc", F.when(F.col("valid"), F.struct(*doc_fields)))
-        .drop("_doc", "_v", "_written")
+        .drop("_doc", "_written")
     )
 
 

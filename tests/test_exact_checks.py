@@ -22,17 +22,15 @@ ISO = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$")
 
 
 def _time_ok(v):
-    import datetime as dt
-
     if v is None:
         return True
-    if not isinstance(v, str) or not ISO.match(v):
+    if not isinstance(v, str) or not re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d{1,9})?)?", v):
         return False
     try:
-        dt.datetime.fromisoformat(v)
-        return True
+        dt.datetime.fromisoformat(v[:26])
     except ValueError:
         return False
+    return True
 
 
 def _is_int(v):
@@ -54,7 +52,7 @@ def _is_money(v, cents):
 def brute_valid(body, cents=False):
     """Independent validity rule in plain Python."""
     try:
-        doc = json.loads(body, parse_float=Decimal)
+        doc = json.loads(body, parse_float=Decimal, parse_constant=lambda _: body.index("\0"))
     except (ValueError, TypeError):
         return None
     if not isinstance(doc, dict):
@@ -370,6 +368,15 @@ def test_scan_limit_and_rescaled_funnel(spark, data_root):
         ("", False),
         ('[{"session_id":"s","user_id":"u","start_time":"2026-07-01T10:00:00"}]', False),
         ('{"session_id":"s","user_id":"u","start_time":"2026-07-01T10:00:00"} {"x":1}', False),
+        ('{"session_id":"s","user_id":"u","start_time":"2026-07-01T10:00"}', True),
+        ('{"session_id":"s","user_id":"u","start_time":"2026-07-01T10:00:00.123456789"}', True),
+        ('{"session_id":"s","user_id":"u","start_time":"2026-07-01"}', False),
+        ('{"session_id":"s","user_id":"u","start_time":"2026-07-01T10:00:00Z"}', False),
+        ('{"session_id":"s","user_id":"u","start_time":"2026-07-01T24:00:00"}', False),
+        ('{"session_id":"s","x":1,"user_id":"u","x":{"y":2,"y":3},"start_time":"2026-07-01T10:00:00"}', True),
+        ('{"session_id":"s","x":[1,],"user_id":"u","start_time":"2026-07-01T10:00:00"}', False),
+        ('{"session_id":"s","x":NaN,"user_id":"u","start_time":"2026-07-01T10:00:00"}', False),
+        ("{'session_id':'s','user_id':'u','start_time':'2026-07-01T10:00:00'}", False),
         ('{"session_id":"s } {","user_id":"u\\"}","start_time":"2026-07-01T10:00:00"}', True),
     ],
 )

@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from compare import assert_same, duck
-from shoplens.operators import learning
+from shoplens.operators import demand, learning
 from shoplens.operators.canonical import unique_orders
 from shoplens.plans import model_jobs, stream_jobs
 from shoplens.sources.tables import read_table
@@ -111,21 +111,18 @@ def test_recommendation_candidates_are_exact(spark, data_root):
             cat.setdefault(r["product_id"], None)
     lines = [r for r in order_lines(train).collect() if r["product_id"] in cat]
     pop = Counter()
-    seen = set()
     for r in lines:
-        if (r["transaction_id"], r["product_id"]) not in seen:
-            seen.add((r["transaction_id"], r["product_id"]))
-            pop[r["product_id"]] += 1
+        pop[r["product_id"]] += r["quantity"] or 0
     top = max(pop.values())
     per_user = defaultdict(Counter)
     bought = defaultdict(set)
     for r in lines:
-        per_user[r["user_id"]][cat[r["product_id"]]] += 1
+        per_user[r["user_id"]][cat[r["product_id"]]] += r["quantity"] or 0
         bought[r["user_id"]].add(r["product_id"])
     for user, cats in per_user.items():
         total = sum(cats.values())
         scored = [
-            (-(pop[p] / top) * (1 + 0.5 * cats.get(cat[p], 0) / total), p)
+            (-(pop[p] / top) * (1 + 0.5 * cats.get(cat[p], 0) / max(total, 1)), p)
             for p in pop
             if p not in bought[user]
         ]
@@ -133,6 +130,29 @@ def test_recommendation_candidates_are_exact(spark, data_root):
         assert [p for _, p in sorted(got[user])] == want, user
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_demand_forecast_beats_the_last_fortnight(spark, data_root, folder):
+    data_dir = str(data_root / folder)
+    sold = {p: (now or 0, before or 0) for p, now, before in duck(data_dir).execute("""
+        WITH o AS (SELECT DISTINCT ON (transaction_id) * FROM purchases),
+        l AS (SELECT CAST("timestamp" AS DATE) AS d, unnest(items) AS i FROM o),
+        a AS (SELECT i.product_id AS p, i.quantity AS q, date_diff('day', d, (SELECT max(CAST("timestamp" AS DATE)) FROM o)) // 14 AS age FROM l)
+        SELECT p, sum(q) FILTER (WHERE age = 0), sum(q) FILTER (WHERE age = 1) FROM a GROUP BY p""").fetchall()}
+    rows = model_jobs.demand_forecast(spark, data_dir).collect()
+    assert len(rows) == read_table(spark, data_dir, "products").select("product_id").distinct().count()
+    assert all(r["forecast_units"] >= 0 and 0 <= r["backtest_units"] < float("inf") for r in rows)
+    error = sum((r["backtest_units"] - sold.get(r["product_id"], (0, 0))[0]) ** 2 for r in rows)
+    naive = sum((b - a) ** 2 for p, (a, b) in sold.items() if p in {r["product_id"] for r in rows})
+    print("demand error", error / naive)
+    assert error <= 0.8 * naive
+
+
+def test_demand_forecast_without_sales(spark):
+    products = spark.createDataFrame([("a",), ("a",), ("b",)], "product_id string")
+    orders = spark.createDataFrame([], "transaction_id string, user_id string, timestamp timestamp_ntz, items array<struct<product_id:string,quantity:int,unit_price:decimal(18,2),subtotal:decimal(18,2)>>")
+    assert sorted(map(tuple, demand.demand_forecast(products, orders).collect())) == [("a", 0.0, 0.0), ("b", 0.0, 0.0)]
+
+
 @pytest.mark.parametrize("order", [(1, 2, 3, 4), (3, 1, 4, 2)])
 def test_streams_stay_exact_when_hits_arrive_in_several_runs(spark, data_root, out_dir, order):
     """Hits land as four files, in arrival order or not; each file is followed by a run."""
