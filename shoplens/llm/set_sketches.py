@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from shoplens.llm.components import connected_components
 from shoplens.llm.similarity_join import shingles, sketch
 from shoplens.llm.staging import read_corpus, staged
+from shoplens.llm.text_lookup import from_texts
 from shoplens.session import ship_library
 
 BANDS, ROWS = 32, 6
@@ -33,7 +34,6 @@ REGISTERS = BANDS * ROWS
 SPACING, RATE, HIGHEST = 1.001, 20.0, 65_535
 #: Pairs are dropped when their registers are e^12 times likelier under too small a similarity.
 MARGIN = 12.0
-FILTER_BITS = 27
 ROUNDS = 2
 #: 64-bit words of the parity sketch, which bounds in how many elements two sets differ.
 PARITY = 8
@@ -83,7 +83,7 @@ def _sketched(documents: DataFrame, words: int) -> DataFrame:
                 sets = [shingles(text.as_py(), words) for text in batch.column("text")]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("row"), batch.column("id"), pa.array(map(len, sets), pa.int64()),
-                     pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
+                     pa.array(map(_mark, sets), pa.binary()),
                      pa.array([registers(s).tobytes() if len(s) else None for s in sets], pa.binary()),
                      pa.array([sketch(s, PARITY) for s in sets], pa.list_(pa.int64()))],
                     ["row", "id", "size", "mark", "registers", "parity"])
@@ -115,36 +115,24 @@ def _plausible_pairs(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFr
         100 * F.least("m", "n") >= percent * F.greatest("m", "n")).mapInArrow(judge, "a long, b long")
 
 
+def _mark(hashes: np.ndarray) -> bytes:
+    return hashlib.blake2b(hashes.tobytes(), digest_size=16).digest()
+
+
 def _sets(documents: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
-    """``node``, ``hashes`` of ``nodes`` (node, row).
+    """``node``, ``hashes`` of ``nodes`` (node, row, mark)."""
 
-    A table of bits, as large for any input, tells the scan which texts are wanted,
-    so that others are not split into shingles.
-    """
-    cell = F.shiftrightunsigned("row", 64 - FILTER_BITS)
-    bits = nodes.groupBy(F.expr(f"shiftrightunsigned(row, {64 - FILTER_BITS + 6})").alias("word")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, int(shiftrightunsigned(row, {64 - FILTER_BITS}) & 63))")).alias("bits")).toArrow()
-    table = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    table[bits["word"].to_numpy()] = bits["bits"].to_numpy()
-    wanted = documents.sparkSession.sparkContext.broadcast(table)
-
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cells = batch.column("cell").to_numpy()
-            batch = batch.filter(pa.array(wanted.value[cells >> 6] >> (cells & 63) & 1 == 1))
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                sets = [shingles(text.as_py(), words).view(np.int64) for text in part.column("text")]
-                yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(sets, pa.list_(pa.int64()))], ["row", "hashes"])
+    def extract(texts: pa.Array) -> list[pa.Array]:
+        sets = [shingles(text.as_py(), words) for text in texts]
+        return [pa.array(map(_mark, sets), pa.binary()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))]
 
-    found = documents.select("row", cell.alias("cell"), "text").mapInArrow(extract, "row long, hashes array<long>")
-    return found.join(nodes, "row").groupBy("node").agg(F.first("hashes").alias("hashes"))
+    return from_texts(documents, nodes, extract, "hashes array<long>")
 
 
 def _confirmed(documents: DataFrame, pairs: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of ``pairs`` whose full sets are similar enough."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sets = staged(_sets(documents, nodes.join(wanted, "node", "left_semi").select("node", "row"), words), "candidate_sets")
+    sets = staged(_sets(documents, nodes.join(wanted, "node", "left_semi"), words), "candidate_sets")
     both = pairs.join(sets.toDF("a", "first"), "a").join(sets.toDF("b", "second"), "b")
     shared = F.size(F.array_intersect("first", "second"))
     return both.where(100 * shared >= percent * (F.size("first") + F.size("second") - shared)).select("a", "b")

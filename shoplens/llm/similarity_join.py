@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from shoplens.llm.components import connected_components
 from shoplens.llm.staging import read_corpus, staged
+from shoplens.llm.text_lookup import from_texts
 from shoplens.session import ship_library
 
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
@@ -179,50 +180,31 @@ def _counted(signed: DataFrame) -> np.ndarray:
     return counts
 
 
-def _of_nodes(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[list[int], list[np.ndarray]]]:
-    """Nodes and their sets, some hundred at a time."""
-    for batch in batches:
-        for start in range(0, batch.num_rows, 500):
-            part = batch.slice(start, 500)
-            sets = [shingles(text.as_py(), words) for text in part.column("text")]
-            own = [i for i, mark in enumerate(part.column("mark")) if mark.as_py() == _mark(sets[i])]
-            yield [part.column("node")[i].as_py() for i in own], [sets[i] for i in own]
-
-
-def _texts(documents: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The text that stands for each of ``nodes`` (node, row, mark)."""
-    return documents.join(nodes.select("node", "row", "mark"), "row").select("node", "mark", "text")
-
-
 def _listed(documents: DataFrame, nodes: DataFrame, counts: np.ndarray, words: int, percent: int) -> DataFrame:
     """``node``, ``size``, the keys it is listed under and its sketch."""
     shared = documents.sparkSession.sparkContext.broadcast(counts)
 
-    def list_(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        plan = Plan(percent)
-        for found, sets in _of_nodes(batches, words):
-            subsets = [[{"key": k, "low": low} for k, low in plan.subset_keys(own)] for own in sets]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(found, pa.int64()), pa.array(map(len, sets), pa.int64()),
-                 pa.array([plan.list_keys(own, shared.value) for own in sets], pa.list_(pa.int64())),
-                 pa.array(subsets, pa.list_(pa.struct([("key", pa.int64()), ("low", pa.bool_())]))),
-                 pa.array([sketch(own, sketch_words(percent)) for own in sets], pa.list_(pa.int64()))],
-                ["node", "size", "keys", "subsets", "cells"])
+    def list_(texts: pa.Array) -> list[pa.Array]:
+        plan, sets = Plan(percent), [shingles(text.as_py(), words) for text in texts]
+        subsets = [[{"key": k, "low": low} for k, low in plan.subset_keys(own)] for own in sets]
+        return [
+            pa.array(map(_mark, sets), pa.binary()), pa.array(map(len, sets), pa.int64()),
+            pa.array([plan.list_keys(own, shared.value) for own in sets], pa.list_(pa.int64())),
+            pa.array(subsets, pa.list_(pa.struct([("key", pa.int64()), ("low", pa.bool_())]))),
+            pa.array([sketch(own, sketch_words(percent)) for own in sets], pa.list_(pa.int64()))]
 
-    return _texts(documents, nodes).mapInArrow(
-        list_, "node long, size long, keys array<long>, subsets array<struct<key:long,low:boolean>>, cells array<long>"
-    ).dropDuplicates(["node"])
+    return from_texts(
+        documents, nodes, list_, "size long, keys array<long>, subsets array<struct<key:long,low:boolean>>, cells array<long>")
 
 
 def _sets(documents: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
     """``node``, ``hashes`` of the given nodes."""
 
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for found, sets in _of_nodes(batches, words):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(found, pa.int64()), pa.array([own.view(np.int64) for own in sets], pa.list_(pa.int64()))], ["node", "hashes"])
+    def extract(texts: pa.Array) -> list[pa.Array]:
+        sets = [shingles(text.as_py(), words) for text in texts]
+        return [pa.array(map(_mark, sets), pa.binary()), pa.array([own.view(np.int64) for own in sets], pa.list_(pa.int64()))]
 
-    return _texts(documents, nodes).mapInArrow(extract, "node long, hashes array<long>").dropDuplicates(["node"])
+    return from_texts(documents, nodes, extract, "hashes array<long>")
 
 
 def _differ_little(percent: int, length: int) -> Column:
