@@ -38,8 +38,8 @@ SPACE = np.array([c == 32 or 9 <= c <= 13 for c in range(256)])
 #: Shingles are counted by this many leading bits of their hash.
 COUNTED_BITS = 18
 STAR_ROUNDS = 2
-#: Words of the short sketches that whole lists carry.
-BRIEF = 8
+#: 64-bit words of a sketch. Long texts need that many cells to be told apart; whole lists carry a shorter fold of it.
+SKETCH, BRIEF = 64, 8
 U = np.uint64
 BASE, MIX = U(0x9E3779B97F4A7C15 | 1), U(0xBF58476D1CE4E5B9)
 INVERSE = U(pow(int(BASE), -1, 1 << 64))
@@ -133,11 +133,6 @@ def _cell(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> U(64 - COUNTED_BITS)).astype(np.int64)
 
 
-def sketch_words(percent: int) -> int:
-    """Length of sketches in 64-bit words. Sets that may differ in more elements need more cells to be told apart."""
-    return BRIEF if percent >= 90 else 64
-
-
 def sketch(hashes: np.ndarray, length: int) -> np.ndarray:
     """Parity of the number of elements in each of 64 * length cells; sets differ in at least as many elements as cells."""
     cells = np.bincount((hashes >> U(7)).astype(np.int64) % (64 * length), minlength=64 * length) & 1
@@ -191,7 +186,7 @@ def _listed(documents: DataFrame, nodes: DataFrame, counts: np.ndarray, words: i
             pa.array(map(_mark, sets), pa.binary()), pa.array(map(len, sets), pa.int64()),
             pa.array([plan.list_keys(own, shared.value) for own in sets], pa.list_(pa.int64())),
             pa.array(subsets, pa.list_(pa.struct([("key", pa.int64()), ("low", pa.bool_())]))),
-            pa.array([sketch(own, sketch_words(percent)) for own in sets], pa.list_(pa.int64()))]
+            pa.array([sketch(own, SKETCH) for own in sets], pa.list_(pa.int64()))]
 
     return from_texts(
         documents, nodes, list_, "size long, keys array<long>, subsets array<struct<key:long,low:boolean>>, cells array<long>")
@@ -248,10 +243,9 @@ def link_similar(documents: DataFrame, id_column: str = "doc_id", words: int = 5
         .agg(F.min("id").alias("id"), F.min("row").alias("row"))
         .withColumn("node", F.monotonically_increasing_id()), "distinct_sets")
     lists = staged(_listed(documents, nodes, _counted(signed), words, percent), "listed_sets")
-    length = sketch_words(percent)
-    known = lists.select("node", "size", *[F.col("cells")[i].alias(f"c{i}") for i in range(length)])
+    known = lists.select("node", "size", *[F.col("cells")[i].alias(f"c{i}") for i in range(SKETCH)])
     brief = known.select("node", "size", *[
-        reduce(Column.bitwiseXOR, [F.col(f"c{j}") for j in range(i, length, BRIEF)]).alias(f"c{i}")
+        reduce(Column.bitwiseXOR, [F.col(f"c{j}") for j in range(i, SKETCH, BRIEF)]).alias(f"c{i}")
         for i in range(BRIEF)])
 
     subsets = lists.where("size(subsets) > 0").select("node", F.explode("subsets").alias("s")).select("node", "s.*")
@@ -278,7 +272,7 @@ def link_similar(documents: DataFrame, id_column: str = "doc_id", words: int = 5
             pairs = full.alias("x").join(full.alias("y"), (F.col("x.key") == F.col("y.key")) & (
                 F.col("x.component") < F.col("y.component")) & _differ_little(percent, BRIEF)).select(
                 F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
-        pairs = staged(_close(pairs, known, percent, length) if length > BRIEF else pairs, "candidates")
+        pairs = staged(_close(pairs, known, percent, SKETCH), "candidates")
         compared = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         found = _linked(pairs, staged(_sets(documents, nodes.join(compared, "node", "left_semi"), words), "compared_sets"), percent)
         edges = staged(edges.unionByName(found), "links")
