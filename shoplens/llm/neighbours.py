@@ -87,18 +87,20 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
-def _best(queries: np.ndarray, rows: np.ndarray, first_ids: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each query its ``k`` best rows and their products; ties go to the smaller id."""
+def _best(queries: np.ndarray, rows: np.ndarray, first_ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each query's ``k`` best rows: query, row and product; ties go to the smaller id."""
     products = queries @ rows.T
-    for i, own in enumerate(products):
-        if len(own) > k:
-            least = np.partition(own, len(own) - k)[-k]
-            found = np.flatnonzero(own >= least - 1e-12)
-        else:
-            found = np.arange(len(own))
-        exact = (rows[found] * queries[i]).sum(axis=1)
-        order = np.lexsort((first_ids[found], -exact))[:k]
-        yield i, found[order], exact[order]
+    if len(rows) > k:
+        least = np.partition(products, len(rows) - k, axis=1)[:, len(rows) - k, None]
+        query, row = np.nonzero(products >= least - 1e-12)
+    else:
+        query, row = (x.ravel() for x in np.indices(products.shape))
+    exact = np.einsum("ij,ij->i", rows[row], queries[query])
+    order = np.lexsort((first_ids[row], -exact, query))
+    query = query[order]
+    first = np.searchsorted(query, np.arange(len(queries)))
+    kept = np.arange(len(query)) - first[query] < k
+    return query[kept], row[order][kept], exact[order][kept]
 
 
 def _packed(rows: DataFrame, size: int) -> DataFrame:
@@ -133,10 +135,9 @@ def _calibrated(index: DataFrame, queries: np.ndarray, tree: KMeansTree, k: int,
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             leaf, ids = batch.column("leaf").to_numpy(), pa.compute.list_element(batch.column("ids"), 0).to_numpy()
-            found = [(i, int(leaf[j]), int(ids[j]), float(p)) for i, at, products in
-                     _best(shared.value, _matrix(batch.column("vector")), ids, k) for j, p in zip(at, products)]
-            yield pa.RecordBatch.from_pylist([dict(zip(("query", "leaf", "id", "score"), x)) for x in found], pa.schema(
-                [("query", pa.int64()), ("leaf", pa.int64()), ("id", pa.int64()), ("score", pa.float64())]))
+            query, row, score = _best(shared.value, _matrix(batch.column("vector")), ids, k)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(query), pa.array(leaf[row]), pa.array(ids[row]), pa.array(score)], ["query", "leaf", "id", "score"])
 
     order = Window.partitionBy("query").orderBy(F.desc("score"), "id")
     truth = index.mapInArrow(search, "query long, leaf long, id long, score double").withColumn(
@@ -155,7 +156,7 @@ def nearest_vectors(
     Nearness is the inner product in double precision, ties go to the smaller
     id. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``. The
     tree is fitted on ``sample_rows`` vectors chosen by hash and indexes all.
-    Equal vectors are searched as one. Vectors that are null, zero or hold null
+    Equal vectors are searched as one and repeated rows count once. Vectors that are null, zero or hold null
     or non-finite components take no part, nor do rows without id or of another
     length than most.
     """
@@ -170,8 +171,8 @@ def nearest_vectors(
     key = ["mark", "check"]
     places = Window.partitionBy(*key).orderBy("vec_id")
     distinct = staged(  # a query is never its own answer, so k + 1 of equal vectors are enough
-        rows.withColumn("place", F.row_number().over(places)).where(F.col("place") <= k + 1).groupBy(*key)
-        .agg(F.sort_array(F.collect_list("vec_id")).alias("ids"), F.first("vector").alias("vector")), "distinct_vectors")
+        rows.withColumn("place", F.dense_rank().over(places)).where(F.col("place") <= k + 1).groupBy(*key)
+        .agg(F.sort_array(F.collect_set("vec_id")).alias("ids"), F.first("vector").alias("vector")), "distinct_vectors")
     total = distinct.count()
     if not total:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
@@ -193,10 +194,22 @@ def nearest_vectors(
     if asked.isEmpty():
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     visits = _calibrated(index, take(asked, calibration_queries, 2), tree, k, recall)
+    held = np.zeros(len(tree.centres), np.int64)  # by leaf; the tree's size is bounded by the sample
+    for row in index.groupBy("leaf").agg(F.sum(F.size("ids")).alias("n")).collect():
+        held[row["leaf"]] = row["n"]
+
+    def leaves_for(query: np.ndarray) -> Iterator[int]:
+        """The calibrated number of leaves, and more until they hold ``k`` vectors besides the query."""
+        seen = 0
+        for n, leaf in enumerate(shared.value.leaves(query)):
+            if n >= visits and seen > k:
+                return
+            seen += held[leaf]
+            yield leaf
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [[leaf for leaf, _ in zip(shared.value.leaves(q), range(visits))] for q in _matrix(batch.column("vector"))]
+            found = [list(leaves_for(q)) for q in _matrix(batch.column("vector"))]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([[q] for q in batch.column("query").to_pylist()], pa.list_(pa.int64())), batch.column("vector"),
                  pa.array(found, pa.list_(pa.int64()))], ["ids", "vector", "leaves"])
@@ -212,13 +225,10 @@ def nearest_vectors(
                 ids, queries = batch.column("ids")[row].as_py(), batch.column("queries")[row].as_py()
                 block = np.frombuffer(batch.column("vectors")[row].as_py()).reshape(len(ids), -1)
                 asked_ = np.frombuffer(batch.column("asked")[row].as_py()).reshape(len(queries), -1)
-                first = np.array([x[0] for x in ids])
-                found = [(queries[i][0], ids[j], p) for i, at, products in _best(asked_, block, first, k + 1)
-                         for j, p in zip(at, products)]
-                query, same, score = zip(*found)
+                query, at, score = _best(asked_, block, np.array([x[0] for x in ids]), k + 1)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(query, pa.int64()), pa.array(same, pa.list_(pa.int64())), pa.array(score, pa.float64())],
-                    ["query", "ids", "score"])
+                    [pa.array(np.array([q[0] for q in queries])[query]), pa.array(ids, pa.list_(pa.int64())).take(pa.array(at)),
+                     pa.array(score)], ["query", "ids", "score"])
 
     found = pairs.mapInArrow(compare, "query long, ids array<long>, score double")
     closest = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
