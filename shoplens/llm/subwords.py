@@ -23,8 +23,9 @@ import math
 import os
 import re
 import uuid
-from collections.abc import Generator, Iterator
-from itertools import chain
+from collections import defaultdict
+from collections.abc import Generator, Iterable, Iterator
+from itertools import chain, count
 
 import numpy as np
 import pandas as pd
@@ -39,7 +40,7 @@ from shoplens.session import ship_library
 SPACE = "▁"
 RUNS = re.compile(r" +[^ ]*")
 #: Texts are encoded together up to this many characters, and lattices built for this many words at once.
-TOGETHER, LATTICES = 2_000_000, 4_000
+TOGETHER, LATTICES = 4_000_000, 4_000
 #: Below this, chances in a lattice are scaled up to stay clear of the smallest double.
 TINY = 1e-250
 #: A word whose other segmentations have less chance than this is drawn from without arrays, which is more exact.
@@ -272,11 +273,11 @@ class Batch:
     drawn ways follow. Each is a run of ``size`` pieces from ``start`` in ``pieces``.
     """
 
-    def __init__(self, texts: list[list[str]], vocabulary: Vocabulary):
+    def __init__(self, texts: Iterable[list[str]], vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        number = {word: i for i, word in enumerate(dict.fromkeys(chain.from_iterable(texts)))}
-        self.words = list(number)
+        number: dict[str, int] = defaultdict(count().__next__)  # in the order in which words come up
         self.texts = [np.fromiter(map(number.__getitem__, words), np.int64, len(words)) for words in texts]
+        self.words = list(number)
         self.pieces, self.start, self.size, self.ways = [], [], [], 0
         own = vocabulary.model.encode(self.words, num_threads=1) if self.words else []
         if "" in number:
@@ -452,7 +453,7 @@ def sample_together(batch: Batch, count: int, seeds: list[int]) -> list[list[dic
 
 def encode_together(texts: list[str | None], seeds: list[int], samples: int, vocabulary: Vocabulary) -> list[pa.Array]:
     """Arrays of ids, samples and whether all of them decode to their text."""
-    batch = Batch([words_of(text) if text else [] for text in texts], vocabulary)
+    batch = Batch((words_of(text) if text else [] for text in texts), vocabulary)
     drawn = sample_together(batch, samples, seeds)
     cut = []
     for words, found in zip(batch.texts, drawn):
@@ -501,7 +502,7 @@ def encode_texts(
     worker_key = uuid.uuid4().hex
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = kept_by_worker("subwords", worker_key, lambda: Vocabulary(content.value, power))
+        vocabulary = kept_by_worker(worker_key, lambda: Vocabulary(content.value, power))
         for batch in batches:
             texts, marks = batch.column("text").to_pylist(), batch.column("mark").to_pylist()
             upto = np.cumsum([len(text or "") for text in texts]) // TOGETHER
