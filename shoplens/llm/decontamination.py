@@ -129,7 +129,8 @@ def find_benchmark_text(
     counts towards the hits but is not named.
 
     At most ``windows_at_once`` windows are held in memory. A larger benchmark
-    is searched in several passes, each over all documents.
+    is searched in several passes, each over all documents. An input column
+    ``overlap`` is replaced.
     """
     spark = documents.sparkSession
     ship_library(spark)

@@ -26,11 +26,19 @@ from shoplens.session import ship_library
 LETTERS = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
 #: Words whose costs a worker remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 TEXTS_AT_ONCE = 500
 RESULT = "language string, confidence double, bits double, accepted boolean"
 
 
+def letters_of(text: str) -> list[str]:
+    """The runs of letters in ``text``, in lower case. Signs such as ½ and ² are no letters."""
+    found = LETTERS.findall(text.lower())
+    if found and not "".join(found).isalpha():
+        found = "".join([c if c.isalpha() else " " for c in " ".join(found)]).split()
+    return found
+
+
 def ngrams(words: list[str], order: int) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
     """Hashes of all n-grams and of their contexts, for n = 1..order, and where each word starts.
 
@@ -100,7 +108,7 @@ class LanguageModels:
         self.order, self.languages = order, sorted(words)
         fitted = [_kneser_ney(*words[language], order) for language in self.languages]
         self.levels = [Level(*self._merged([f[n][:2] for f in fitted], 0.0), *self._merged([f[n][2:] for f in fitted], 1.0))
-                       for n in range(order)]
+                       for n in range(order if fitted else 0)]
         self.alphabet = len({c for known, _ in words.values() for word in known for c in word}) + 1
         self.limits = np.full(len(self.languages), np.inf)
 
@@ -136,7 +144,7 @@ class WordCosts(dict):
 
     def totals(self, texts: list[str | None]) -> list[np.ndarray | None]:
         """For each text its bits under each language, and its letters; None if it has none."""
-        numbers = [list(map(self.__getitem__, LETTERS.findall(text.lower()))) if text else [] for text in texts]
+        numbers = [list(map(self.__getitem__, letters_of(text))) if text else [] for text in texts]
         if self.new:
             if len(self) > len(self.table):
                 table = np.zeros((2 * len(self), self.table.shape[1]))
@@ -151,7 +159,7 @@ def identify(texts: list[str | None], costs: WordCosts) -> list[tuple]:
     """(language, confidence, bits per letter, accepted) of each text."""
     models, rows = costs.models, []
     for total in costs.totals(texts):
-        if total is None:
+        if total is None or not models.languages:
             rows.append((UNKNOWN, 0.0, None, False))
             continue
         size = total[-1]
@@ -168,7 +176,7 @@ def _identifier(spark: SparkSession, models: LanguageModels):
     shared, key = spark.sparkContext.broadcast(models), uuid.uuid4().hex
 
     def run(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        costs = kept_by_worker("word costs", key, lambda: WordCosts(shared.value))
+        costs = kept_by_worker(key, lambda: WordCosts(shared.value))
         for batch in texts:
             rows, batch = [], list(batch)
             for start in range(0, len(batch), TEXTS_AT_ONCE):
@@ -186,7 +194,8 @@ def fit_languages(labelled: DataFrame, per_language: int = 400, order: int = 4,
     Learns from a fixed sample of at most ``per_language`` different texts for each
     language, chosen by hash; a quarter of them is kept out of the models and sets
     the limit for acceptance: ``slack`` times the most bits per letter that a text
-    of the language took. Rows without text or language are not used.
+    of the language took. Rows without text or language are not used; without any
+    others no text is ever given a language.
     """
     spark = labelled.sparkSession
     usable = labelled.where("text is not null and lang is not null").select("lang", "text", F.xxhash64("text").alias("pick"))
@@ -203,7 +212,7 @@ def fit_languages(labelled: DataFrame, per_language: int = 400, order: int = 4,
     counts: dict[str, Counter] = {}
     for row in sample:
         if row["place"] % 4 or row["place"] < 4:
-            counts.setdefault(row["lang"], Counter()).update(LETTERS.findall(row["text"].lower()))
+            counts.setdefault(row["lang"], Counter()).update(letters_of(row["text"]))
     models = LanguageModels({
         lang: (list(words), np.fromiter(words.values(), float, len(words))) for lang, words in counts.items() if words}, order)
     costs, most = WordCosts(models), {}
@@ -219,7 +228,7 @@ def fit_languages(labelled: DataFrame, per_language: int = 400, order: int = 4,
 def identify_languages(documents: DataFrame, models: LanguageModels) -> DataFrame:
     """``documents`` with a struct column ``identified``: ``language``, ``confidence`` (0 to 1), ``bits`` per letter, ``accepted``.
 
-    A text that is null or has no letter is ``und`` with confidence 0 and is not accepted.
+    An input column of that name is replaced. A text that is null or has no letter is ``und`` with confidence 0 and is not accepted.
     """
     return documents.withColumn("identified", _identifier(documents.sparkSession, models)("text"))
 

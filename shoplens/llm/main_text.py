@@ -236,7 +236,10 @@ def _main_texts(pages: Iterator[pd.Series]) -> Iterator[pd.Series]:
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
-    """``pages`` with ``main_text`` of the column ``html``; null and empty pages, and pages of menus only, give ''."""
+    """``pages`` with ``main_text`` of the column ``html``; null and empty pages, and pages of menus only, give ''.
+
+    An input column of that name is replaced.
+    """
     ship_library(pages.sparkSession)
     return pages.withColumn("main_text", F.pandas_udf(_main_texts, "string")("html"))
 

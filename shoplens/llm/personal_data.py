@@ -130,7 +130,8 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     Offsets count code points, the end is exclusive. Spans come by kind in the
     order of ``PATTERNS``, then by start; spans of different kinds may overlap.
     E-mail and IP addresses, card and phone numbers are kept whatever their
-    score; the other kinds need ``LEAST_SCORE``. Null and empty texts have none.
+    score; the other kinds need ``LEAST_SCORE``. Null and empty texts have none. An
+    input column ``personal`` is replaced.
     """
     text = F.coalesce("text", F.lit(""))
     none = F.array().cast("array<string>")

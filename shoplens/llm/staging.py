@@ -25,14 +25,18 @@ def staged(df: DataFrame, step: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-_KEPT: dict[str, tuple[str, object]] = {}
+_KEPT: list[tuple[str, object]] = []
 
 
-def kept_by_worker(kind: str, key: str, build):
-    """What ``build`` makes, kept in this Python worker for its later tasks; one value of each kind."""
-    if _KEPT.get(kind, ("", None))[0] != key:
-        _KEPT[kind] = (key, build())
-    return _KEPT[kind][1]
+def kept_by_worker(key: str, build):
+    """What ``build`` makes, kept in this Python worker for its later tasks.
+
+    A worker serves one operator after another, so it keeps only the latest value.
+    """
+    if not _KEPT or _KEPT[0][0] != key:
+        _KEPT.clear()
+        _KEPT.append((key, build()))
+    return _KEPT[0][1]
 
 
 def lower_ascii(text):

@@ -145,6 +145,15 @@ def test_languages_are_told_apart_on_held_out_texts(spark, sf_dir):
     assert [r["identified"]["language"] for r in rows[-2:]] == ["en", "fr"]
 
 
+def test_texts_without_letters_or_labels_have_no_language(spark):
+    labelled = spark.createDataFrame([("the cat and the dog " * 5, "en"), ("½ ²", "en")], "text string, lang string")
+    signs = language.identify_languages(frame(spark, ["½ ²", "12 ⅷ", "dog½"]), language.fit_languages(labelled)).orderBy("doc_id")
+    assert [r["identified"]["language"] for r in signs.collect()] == ["und", "und", "en"]
+    for nothing in (labelled.limit(0), spark.createDataFrame([("text", None), (None, "en"), ("²", "en")], labelled.schema)):
+        rows = language.identify_languages(frame(spark, ODD), language.fit_languages(nothing)).collect()
+        assert len(rows) == len(ODD) and {r["identified"]["language"] for r in rows} == {"und"}
+
+
 def test_copies_of_one_text_do_not_fill_the_language_sample(spark):
     rng = random.Random(4)
     letters = {"en": "abcdefgh", "xx": "qrstuvwx"}
@@ -210,6 +219,14 @@ def test_nearest_vectors_reach_the_wanted_recall(spark):
     assert neighbours.nearest_vectors(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_repeated_vectors_count_once_and_few_candidates_are_all_found(spark):
+    rows = [(0, [1.0, 0.0])] * 26 + [(1, [1.0, 0.1])] * 3 + [(i, [0.5, i / 100]) for i in range(2, 9)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest_vectors(table, F.col("vec_id") < 2, k=20, leaf_rows=1).orderBy("query_id", "rank").collect()
+    assert [(r["query_id"], r["vec_id"]) for r in found] == [(q, v) for q in (0, 1) for v in (
+        [1 - q, *range(2, 9)] if q == 0 else [0, *range(8, 1, -1)])]
+
+
 def test_shards_are_even_and_slots_have_no_gaps(spark):
     texts = ["x" * (i % 97) for i in range(3000)] + ODD[:4]
     documents = frame(spark, texts).withColumns({
