@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators.canonical import latest_sessions, unique_hits, unique_orders
+from shoplens.operators.sales_cube import sales_cube as cube_of
 from shoplens.operators.sales_facts import priced_orders, sales_lines, unbalanced_orders
 from shoplens.operators.session_matching import session_visits
 from shoplens.sources.storage import publish, read_published, work_dir
@@ -23,6 +24,14 @@ def sales_fact_load(spark: SparkSession, data_dir: str, location: str | None = N
     return read_published(spark, f"{location}/sales")
 
 
+def sales_cube(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Publish the cube over a freshly loaded sales table."""
+    location = location or work_dir(spark, "sales_cube")
+    lines = sales_fact_load(spark, data_dir, location)
+    publish(cube_of(lines, read_table(spark, data_dir, "shoppers")), f"{location}/cube")
+    return read_published(spark, f"{location}/cube")
+
+
 def session_to_visit_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored sessions and the visits that either collector recorded for the same user at the same time."""
     columns = ["hit_id", "visitor_id", "event_time", "user_id"]

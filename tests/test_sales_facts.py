@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from compare import assert_same, duck
 from shoplens.operators import sales_facts as facts
 from shoplens.operators import session_matching as matching
+from shoplens.operators.sales_cube import SALES_CUBE_SQL
 from shoplens.plans import sales_facts as jobs
 from shoplens.schemas import MONEY
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize(("job", "sql"), [
-    (jobs.sales_fact_load, facts.SALES_FACT_LOAD_SQL), (jobs.session_to_visit_match, matching.SESSION_TO_VISIT_MATCH_SQL)])
+    (jobs.sales_fact_load, facts.SALES_FACT_LOAD_SQL), (jobs.sales_cube, SALES_CUBE_SQL), (jobs.session_to_visit_match, matching.SESSION_TO_VISIT_MATCH_SQL)])
 def test_jobs_equal_their_rule(spark, data_root, folder, job, sql):
     data_dir = str(data_root / folder)
     assert_same(job(spark, data_dir), duck(data_dir), sql)
