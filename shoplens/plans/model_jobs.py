@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import demand, learning
+from shoplens.operators import demand, learning, spend_forecast
 from shoplens.operators.canonical import unique_orders
 from shoplens.sources.storage import new_version, publish, read_published, shared_dir, work_dir
 from shoplens.sources.tables import read_table
@@ -40,3 +40,11 @@ def demand_forecast(spark: SparkSession, data_dir: str, location: str | None = N
     orders = unique_orders(read_table(spark, data_dir, "purchases").select("transaction_id", "user_id", "timestamp", "items"))
     publish(demand.demand_forecast(read_table(spark, data_dir, "products"), orders), location)
     return read_published(spark, location)
+
+
+def customer_value_forecast(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Publish the forecast of each buyer's spend in the next thirty days."""
+    location = location or work_dir(spark, "spend_forecast")
+    orders = unique_orders(read_table(spark, data_dir, "purchases").select("transaction_id", "user_id", "timestamp", "total"))
+    publish(spend_forecast.customer_value_forecast(orders), location)
+    return read_published(spark, location)

@@ -147,6 +147,20 @@ def test_demand_forecast_beats_the_last_fortnight(spark, data_root, folder):
     assert error <= 0.8 * naive
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_spend_forecast_beats_the_last_month(spark, data_root, folder):
+    data_dir = str(data_root / folder)
+    spent = {u: tuple(float(x or 0) for x in sums) for u, *sums in duck(data_dir).execute("""
+        WITH o AS (SELECT DISTINCT ON (transaction_id) * FROM purchases WHERE user_id IS NOT NULL),
+        a AS (SELECT user_id, total, date_diff('microsecond', "timestamp", (SELECT max("timestamp") FROM o)) // (720 * 3600000000) AS age FROM o)
+        SELECT user_id, sum(total) FILTER (WHERE age = 0), sum(total) FILTER (WHERE age = 1), count(*) FILTER (WHERE age > 0) FROM a GROUP BY 1""").fetchall()}
+    rows = {r["user_id"]: r for r in model_jobs.customer_value_forecast(spark, data_dir).collect()}
+    assert set(rows) == set(spent) and all(0 <= r["forecast_spend"] < float("inf") for r in rows.values())
+    assert all((rows[u]["backtest_spend"] is None) == (not earlier) for u, (*_, earlier) in spent.items())
+    known = [(rows[u]["backtest_spend"], now, before) for u, (now, before, earlier) in spent.items() if earlier]
+    assert sum((f - now) ** 2 for f, now, _ in known) <= 0.65 * sum((before - now) ** 2 for _, now, before in known)
+
+
 def test_demand_forecast_without_sales(spark):
     products = spark.createDataFrame([("a",), ("a",), ("b",)], "product_id string")
     orders = spark.createDataFrame([], "transaction_id string, user_id string, timestamp timestamp_ntz, items array<struct<product_id:string,quantity:int,unit_price:decimal(18,2),subtotal:decimal(18,2)>>")
