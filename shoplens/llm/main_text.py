@@ -11,6 +11,7 @@ they mean is decided when the tree is complete.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -41,12 +42,13 @@ PARAGRAPHS = {"p", "pre", "blockquote", "td", "li", "dd"}
 
 
 class Node:
-    __slots__ = ("tag", "parent", "start", "end", "links", "points", "noise", "doubtful", "tells", "wraps", "weight", "direct")
+    __slots__ = ("tag", "parent", "start", "end", "links", "points", "noise", "doubtful", "tells", "wraps", "weight", "direct", "block")
 
     def __init__(self, tag: str, parent: Node | None, start: int, noise: bool, doubtful: bool = False):
         self.tag, self.parent, self.start, self.end, self.noise = tag, parent, start, -1, noise
         self.doubtful, self.tells, self.wraps = doubtful, False, False
         self.links, self.points, self.weight, self.direct = 0, 0.0, 0.0, 0
+        self.block: Node = parent.block if parent and tag in INLINE else self  # the element of its line or paragraph
 
 
 class Page(HTMLParser):
@@ -58,6 +60,7 @@ class Page(HTMLParser):
         self.owners: list[Node] = []
         self.closed: list[Node] = []
         self.root = self.top = Node("root", None, 0, False)
+        self.open = Counter()  # how many elements of each tag are open
         self.nodes = [self.root]
         self.feed(html)
         self.close()
@@ -80,6 +83,7 @@ class Page(HTMLParser):
         node = self.top
         node.end = len(self.texts)
         self.top = node.parent
+        self.open[node.tag] -= 1
         self.closed.append(node)
         if node.tag not in INLINE:
             self._add(" ", node)
@@ -89,15 +93,17 @@ class Page(HTMLParser):
         for node in self.nodes:
             node.links = node.direct = 0
         for text, node in zip(self.texts, self.owners):
-            size = len(text.strip())
-            while size and node.tag in INLINE:
-                if node.tag == "a":
-                    node.links += size
-                node = node.parent
-            node.direct += size
-        for node in self.closed:
+            node.direct += len(text.strip())
+        for node in self.closed:  # an element comes after those inside it
+            if node.tag == "a":
+                node.links += node.direct
             if node.parent:
                 node.parent.links += node.links
+                if node.tag in INLINE:
+                    node.parent.direct += node.direct
+        for node in self.nodes:
+            if node.tag in INLINE:
+                node.direct = 0
 
     def _settle_doubts(self) -> None:
         """Decide which forms and elements with a noise name are noise, and blank their text.
@@ -159,10 +165,8 @@ class Page(HTMLParser):
         if tag not in INLINE:
             self._add(" ", self.top)
             ends = CLOSES_ITSELF.get(tag, {"p"} if tag not in VOID else ())
-            node = self.top
-            while node and node.tag in INLINE:
-                node = node.parent
-            if node and node.tag in ends:
+            node = self.top.block
+            if node.tag in ends:
                 while self.top is not node.parent:
                     self._close_top()
         if tag in VOID:
@@ -175,19 +179,14 @@ class Page(HTMLParser):
                     named = named or not NOISE_NAMES.isdisjoint(re.split(r"[^a-z0-9]+", (value or "").lower()))
                 elif tag not in KEEPS_NAME:
                     noise = noise or name == "hidden" or name == "style" and bool(re.search(r"display\s*:\s*none", value or ""))
-            noise = noise or tag == "header" and not self._inside_main()
+            noise = noise or tag == "header" and not any(self.open[t] for t in MAIN)
         self.top = Node(tag, self.top, len(self.texts), noise, not noise and (tag == "form" or named and tag not in KEEPS_NAME))
         self.top.tells = tag == "main" or tag == "article" and not named
         self.nodes.append(self.top)
-
-    def _inside_main(self) -> bool:
-        node = self.top
-        while node and node.tag not in MAIN:
-            node = node.parent
-        return node is not None
+        self.open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        node = self.top
+        node = self.top if self.open[tag] > 0 else None
         while node and node.tag != tag:
             if tag in INLINE and node.tag not in INLINE:
                 return
