@@ -99,7 +99,8 @@ def shard_documents(documents: DataFrame, shards: int = 16) -> DataFrame:
 
     Dimensions are ``source``, ``lang``, ``doc_id`` and ``n_chars`` (null: 0).
     ``size`` is the text's length in UTF-8 bytes plus one; a null text has no
-    bytes and the checksum 0. Repeated rows are placed one by one.
+    bytes and the checksum 0. Repeated rows are placed one by one: a running number
+    tells them apart, so they may be spread over shards like any others.
     """
     narrow = staged(documents.select(
         "doc_id",
@@ -109,11 +110,14 @@ def shard_documents(documents: DataFrame, shards: int = 16) -> DataFrame:
         label_position(F.col("lang")).alias("by_lang"),
         F.coalesce(F.col("doc_id").cast("double"), F.lit(0.0)).alias("by_id"),
         F.log1p(F.coalesce(F.greatest("n_chars", F.lit(0)), F.lit(0)).cast("double")).alias("by_length"),
-    ), "shard_points")
+        F.monotonically_increasing_id().alias("running"),
+    ).withColumn("same", F.xxhash64("doc_id", "text_crc32", "weight")), "shard_points")
+    repeated = narrow.groupBy("same").agg(F.count("*").alias("rows")).where("rows > 1").select("same", F.lit(True).alias("again"))
     top = narrow.agg(*[F.max(F.abs(c)).alias(c) for c in ("by_id", "by_length")]).first()
-    scaled = narrow.withColumns({
+    scaled = narrow.join(repeated, "same", "left").withColumns({
         c: F.col(c) / F.lit(top[c] or 1.0) for c in ("by_id", "by_length")
-    } | {"tie": F.pmod(F.xxhash64("doc_id", "text_crc32", "weight"), F.lit(TIES)).cast("int")})
+    } | {"tie": F.pmod(F.when(F.col("again"), F.xxhash64("same", "running")).otherwise(F.col("same")), F.lit(TIES)).cast("int")}
+    ).drop("same", "running", "again")
     placed = split_evenly(scaled, ["by_source", "by_lang", "by_id", "by_length"], shards)
     return with_slots(placed, ["doc_id", "text_crc32"]).select(
         "doc_id", F.col("weight").alias("size"), "text_crc32", F.lit("bytes").alias("law"),

@@ -134,6 +134,18 @@ def test_subwords_round_trip_and_draw_without_replacement(spark):
     assert abs(second[top] / 4000 - other * chance / (1 - other)) < 0.04
 
 
+def test_repeated_rows_are_spread_over_shards(spark):
+    row = spark.createDataFrame([(5, "same text", "en", "s", 9)], "doc_id long, text string, lang string, source string, n_chars int")
+    copies = row.join(spark.range(2000).withColumn("doc_id", F.lit(5).cast("long")).drop("id"), "doc_id")
+    sizes = [r["count"] for r in sharding.shard_documents(copies, 4).groupBy("shard").count().collect()]
+    assert len(sizes) == 4 and sum(sizes) == 2000 and max(sizes) < 600
+
+
+def test_pages_of_unclosed_tags(spark):
+    for part in ("<div>x</span>", "<b>x</i>", "<li>x</p>", "<b>y <p>x</p>"):
+        assert main_text.main_text("<article><p>" + "Long enough, and with commas, too. " * 9 + part * 20_000).startswith("Long enough")
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark, sf_dir):
     found = language.document_languages(spark, sf_dir).join(
         spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "lang"), "doc_id").where("held_out")
