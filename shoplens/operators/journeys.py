@@ -190,6 +190,11 @@ def approx_daily_visitors(hits: DataFrame, lg_config_k: int = 14) -> DataFrame:
     )
 
 
+def product_views(hits: DataFrame) -> DataFrame:
+    """The hits that show a product page."""
+    return hits.where((F.col("event_type") == "page_view") & (F.col("page_type") == "product_detail") & F.col("product_id").isNotNull())
+
+
 def top_viewed_products(hits: DataFrame, k: int = 20) -> DataFrame:
     """Most-viewed products from product-page views.
 
@@ -197,13 +202,8 @@ def top_viewed_products(hits: DataFrame, k: int = 20) -> DataFrame:
     so memory stays bounded per task; the top-k is a single bounded sort.
     The counts are exact, which is within any allowed error.
     """
-    views = hits.where(
-        (F.col("event_type") == "page_view")
-        & (F.col("page_type") == "product_detail")
-        & F.col("product_id").isNotNull()
-    )
     return (
-        views.groupBy("product_id")
+        product_views(hits).groupBy("product_id")
         .agg(F.count("*").cast("double").alias("views_estimate"))
         .orderBy(F.col("views_estimate").desc(), "product_id")
         .limit(k)

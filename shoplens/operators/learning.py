@@ -247,7 +247,7 @@ def spend_clusters(orders: DataFrame, k: int = 4, runs: int = 10) -> DataFrame:
         VectorAssembler(inputCols=["recency", "frequency", "monetary"], outputCol="features")
         .transform(feats)
         .select("features")
-        .checkpoint()
+        .persist()  # else every run keeps a copy of its own
     )
 
     def fit(seed: int):
@@ -258,6 +258,7 @@ def spend_clusters(orders: DataFrame, k: int = 4, runs: int = 10) -> DataFrame:
     # lets the scheduler interleave their many small stages.
     with ThreadPoolExecutor(max_workers=runs) as pool:
         fitted = list(pool.map(fit, range(runs)))
+    vectors.unpersist()
     centers = min(fitted)[2]
     assigned = feats.withColumn("cluster", _nearest(centers)).checkpoint()
     while True:

@@ -34,4 +34,6 @@ def approx_daily_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_viewed_products(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    return journeys.top_viewed_products(_hits(spark, data_dir), k)
+    """Copies of a hit are identical, so other hits go before copies are looked for."""
+    views = journeys.product_views(read_table(spark, data_dir, "page_hits"))
+    return journeys.top_viewed_products(unique_hits(views), k)

@@ -84,7 +84,7 @@ def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # Layout of each published catalog table: the columns lookups filter on.
 CATALOG_LAYOUT = {
     "categories": None,
-    "products": ["category_id"],
+    "products": ["category_id", "product_id"],
     "shoppers": ["registration_date"],
     "purchases": ["user_id", "timestamp"],
     "purchase_lines": ["product_id", "transaction_id"],
@@ -213,9 +213,11 @@ def session_export_ingest(spark: SparkSession, data_dir: str, location: str | No
     return read_published(spark, store_at).select(*ks.KEYED_COLUMNS)
 
 
-def comparable_rows(df: DataFrame) -> DataFrame:
-    """Rows in a form where equality is exact and maps ignore entry order."""
-    return df.select(*[cleaning.comparable(df, c).alias(c) for c in df.columns])
+def row_digests(df: DataFrame) -> DataFrame:
+    """A digest of every row, equal for equal rows only; maps ignore entry order."""
+    options = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    row = F.struct(*[cleaning.comparable(df, c).alias(c) for c in df.columns])
+    return df.select(F.sha2(F.to_json(row, options), 256).alias("digest"))
 
 
 def data_quality_report(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -228,7 +230,7 @@ def data_quality_report(spark: SparkSession, data_dir: str, location: str | None
     for name, key in TABLE_KEYS.items():
         df = read_table(spark, data_dir, name)
         stats = files.key_stats(df, key)
-        distinct_rows = comparable_rows(df).distinct().agg(F.count("*").alias("_distinct"))
+        distinct_rows = row_digests(df).distinct().agg(F.count("*").alias("_distinct"))
         frames.append(
             stats.unionByName(distinct_rows, allowMissingColumns=True)
             .agg(*[F.max(c).alias(c) for c in ("rows", "null_keys", "duplicate_keys", "_distinct")])
