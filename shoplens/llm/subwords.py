@@ -39,8 +39,8 @@ from shoplens.session import ship_library
 
 SPACE = "▁"
 RUNS = re.compile(r" +[^ ]*")
-#: Texts are encoded together up to this many characters, and lattices built for this many words at once.
-TOGETHER, LATTICES = 4_000_000, 4_000
+#: Lattices are built for this many words at once.
+LATTICES = 2_000
 #: Below this, chances in a lattice are scaled up to stay clear of the smallest double.
 TINY = 1e-250
 #: A word whose other segmentations have less chance than this is drawn from without arrays, which is more exact.
@@ -483,7 +483,8 @@ def default_model() -> str:
 
 
 def encode_texts(
-    documents: DataFrame, key: str = "doc_id", model_path: str | None = None, samples: int = 2, power: float = 2.0, seed: int = 1
+    documents: DataFrame, key: str = "doc_id", model_path: str | None = None, samples: int = 2, power: float = 2.0, seed: int = 1,
+    together: int = 500_000,
 ) -> DataFrame:
     """``key``, ``ids``, ``samples`` and ``decoded`` for every text of ``documents``.
 
@@ -493,6 +494,9 @@ def encode_texts(
     all of them. Draws depend on ``seed``, the key and the text alone. ``decoded``
     tells whether every encoding gives the text back; only the model's space mark
     in a text prevents it. Null and empty texts have no pieces and no samples.
+
+    Texts of up to ``together`` characters share their words' lattices. More of them
+    take a tenth less time and some 250 MB more memory in each worker; results are the same.
     """
     spark = documents.sparkSession
     ship_library(spark)
@@ -505,7 +509,7 @@ def encode_texts(
         vocabulary = kept_by_worker(worker_key, lambda: Vocabulary(content.value, power))
         for batch in batches:
             texts, marks = batch.column("text").to_pylist(), batch.column("mark").to_pylist()
-            upto = np.cumsum([len(text or "") for text in texts]) // TOGETHER
+            upto = np.cumsum([len(text or "") for text in texts]) // together
             starts = [0, *(np.flatnonzero(np.diff(upto)) + 1).tolist(), len(texts)]
             for a, b in zip(starts, starts[1:]):
                 seeds = [mark & 0xFFFFFFFFFFFFFFFF for mark in marks[a:b]]
@@ -533,4 +537,4 @@ def decode_ids(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subword ids of every document, and two sampled segmentations."""
-    return encode_texts(read_corpus(spark, data_dir, "documents").select("doc_id", "text"))
+    return encode_texts(read_corpus(spark, data_dir, "documents").select("doc_id", "text"), together=4_000_000)
