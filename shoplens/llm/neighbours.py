@@ -221,14 +221,22 @@ def nearest_vectors(
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            parts = []
             for row in range(batch.num_rows):
                 ids, queries = batch.column("ids")[row].as_py(), batch.column("queries")[row].as_py()
                 block = np.frombuffer(batch.column("vectors")[row].as_py()).reshape(len(ids), -1)
                 asked_ = np.frombuffer(batch.column("asked")[row].as_py()).reshape(len(queries), -1)
-                query, at, score = _best(asked_, block, np.array([x[0] for x in ids]), k + 1)
+                first = np.array([x[0] for x in ids])
+                query, at, score = _best(asked_, block, first, k + 1)
+                parts.append((np.array([q[0] for q in queries])[query], first[at], score, pa.array(ids, pa.list_(pa.int64())).take(pa.array(at))))
+            if parts:  # of all blocks compared here, a query needs its best rows only
+                query, first, score = (np.concatenate([part[i] for part in parts]) for i in range(3))
+                order = np.lexsort((first, -score, query))
+                query = query[order]
+                best = np.arange(len(query)) - np.searchsorted(query, query) < k + 1
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.array([q[0] for q in queries])[query]), pa.array(ids, pa.list_(pa.int64())).take(pa.array(at)),
-                     pa.array(score)], ["query", "ids", "score"])
+                    [pa.array(query[best]), pa.concat_arrays([part[3] for part in parts]).take(pa.array(order[best])), pa.array(score[order][best])],
+                    ["query", "ids", "score"])
 
     found = pairs.mapInArrow(compare, "query long, ids array<long>, score double")
     closest = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
