@@ -6,11 +6,14 @@ the branch whose centre promises the largest product, and leaves are visited
 in that order. How many leaves a search visits is calibrated: a fixed set of
 queries is also answered exactly, and visits widen until those answers are
 found at the wanted rate.
+
+Neighbouring leaves are dealt to groups. A query is sent once to each group in which
+it visits a leaf, however many leaves that are, and each group answers with its
+best rows.
 """
 
 from __future__ import annotations
 
-import heapq
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,17 +26,22 @@ from shoplens.llm.staging import read_corpus, staged
 from shoplens.session import ship_library
 
 BRANCHES = 12
-ROWS_PER_BLOCK, QUERIES_PER_BLOCK = 1024, 256
+#: Distinct vectors that a task compares with queries at once, and products that it holds.
+ROWS_PER_GROUP, PRODUCTS_AT_ONCE = 65_536, 4_000_000
 
 
 class KMeansTree:
-    """Centres of all nodes; ``children[i]`` are the nodes below node i, none for a leaf."""
+    """Centres of all nodes; ``children[i]`` are the nodes below node i, none for a leaf, and ``parents[i]`` is the one above."""
 
     def __init__(self, sample: np.ndarray, leaves: int, seed: int = 7):
         self.random = np.random.default_rng(seed)
         self.centres, self.children = [sample.mean(axis=0)], [np.zeros(0, np.int64)]
         self._split(0, sample, max(2.0, len(sample) / max(1, leaves)))
         self.centres = np.array(self.centres)
+        self.parents = np.zeros(len(self.centres), np.int64)
+        for node, below in enumerate(self.children):
+            self.parents[below] = node
+        self.leaves = np.flatnonzero([not len(below) for below in self.children])
         del self.random
 
     def _split(self, node: int, rows: np.ndarray, leaf_size: float) -> None:
@@ -67,16 +75,20 @@ class KMeansTree:
                 waiting += list(below)
         return at
 
-    def leaves(self, query: np.ndarray) -> Iterator[int]:
-        """Leaves in best-bin-first order."""
-        queue = [(0.0, 0)]
-        while queue:
-            _, node = heapq.heappop(queue)
-            below = self.children[node]
-            if not len(below):
-                yield node
-            for product, child in zip(self.centres[below] @ query, below):
-                heapq.heappush(queue, (-float(product), int(child)))
+    def promises(self, queries: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+        """The least product of each query with a centre on the way to each leaf.
+
+        A priority queue of branches hands out the leaves in falling order of it.
+        """
+        least = np.full((len(queries), len(leaves)), np.inf)
+        nodes = leaves
+        while nodes.any():
+            of, place = np.unique(nodes, return_inverse=True)
+            products = queries @ self.centres[of].T
+            products[:, of == 0] = np.inf
+            np.minimum(least, products[:, place], out=least)
+            nodes = self.parents[nodes]
+        return least
 
 
 def nearest(centres: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -91,8 +103,11 @@ def _best(queries: np.ndarray, rows: np.ndarray, first_ids: np.ndarray, k: int)
     """Each query's ``k`` best rows: query, row and product; ties go to the smaller id."""
     products = queries @ rows.T
     if len(rows) > k:
-        least = np.partition(products, len(rows) - k, axis=1)[:, len(rows) - k, None]
-        query, row = np.nonzero(products >= least - 1e-12)
+        # The k-th best of the maxima of short runs is no better than the k-th best row.
+        run = max(1, min(64, len(rows) // (4 * k)))
+        tops = np.maximum.reduceat(products, np.arange(0, len(rows), run), axis=1) if run > 1 else products
+        least = np.partition(tops, tops.shape[1] - k, axis=1)[:, tops.shape[1] - k, None]
+        query, row = np.divmod(np.flatnonzero(products >= least - 1e-12), len(rows))
     else:
         query, row = (x.ravel() for x in np.indices(products.shape))
     exact = np.einsum("ij,ij->i", rows[row], queries[query])
@@ -103,24 +118,27 @@ def _best(queries: np.ndarray, rows: np.ndarray, first_ids: np.ndarray, k: int)
     return query[kept], row[order][kept], exact[order][kept]
 
 
-def _packed(rows: DataFrame, size: int) -> DataFrame:
-    """Rows (leaf, ids, vector) in blocks of one leaf each: ``leaf``, ``ids``, ``vectors``.
+class Groups:
+    """Leaves dealt to groups of about ``size`` rows each, in order; a leaf with more rows fills several groups."""
 
-    Leaves are spread by range, so a crowded leaf fills several partitions.
-    """
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            leaf = batch.column("leaf").to_numpy()
-            cuts = np.flatnonzero(np.diff(leaf)) + 1
-            for start, stop in zip(np.append(0, cuts), np.append(cuts, len(leaf))):
-                for at in range(start, stop, size):
-                    part = batch.slice(at, min(size, stop - at))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([leaf[at]], pa.int64()), pa.array([part.column("ids").to_pylist()], pa.list_(pa.list_(pa.int64()))),
-                         pa.array([_matrix(part.column("vector")).tobytes()], pa.binary())], ["leaf", "ids", "vectors"])
+    def __init__(self, leaves: np.ndarray, rows: np.ndarray, size: int):
+        self.leaves, self.parts = leaves, np.maximum(1, -(-rows // size))
+        before = np.cumsum(rows) - rows
+        alone = self.parts > 1
+        # A new group begins with each full one before, and around leaves that fill groups of their own.
+        new = np.diff(before // size, prepend=-1) > 0
+        new |= alone | np.append(False, alone[:-1])
+        self.first = np.cumsum(np.where(new, np.append(1, self.parts[:-1]), 0)) - 1
+
+    def of_rows(self, leaf: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(self.leaves, leaf)
+        mixed = (ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(33)
+        return self.first[at] + (mixed % self.parts[at].astype(np.uint64)).astype(np.int64)
 
-    spread = rows.repartitionByRange("leaf", F.col("ids")[0]).sortWithinPartitions("leaf")
-    return spread.select("leaf", "ids", "vector").mapInArrow(pack, "leaf long, ids array<array<long>>, vectors binary")
+    def with_any(self, visited: np.ndarray) -> list[int]:
+        """Groups that hold rows of the leaves marked in ``visited``."""
+        first, parts = self.first[visited], self.parts[visited]
+        return np.unique(np.repeat(first, parts) + np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)).tolist()
 
 
 def _usable(vector: Column) -> Column:
@@ -142,8 +160,9 @@ def _calibrated(index: DataFrame, queries: np.ndarray, tree: KMeansTree, k: int,
     order = Window.partitionBy("query").orderBy(F.desc("score"), "id")
     truth = index.mapInArrow(search, "query long, leaf long, id long, score double").withColumn(
         "place", F.row_number().over(order)).where(F.col("place") <= k).select("query", "leaf").collect()
-    visits = [{leaf: n for n, leaf in enumerate(tree.leaves(query), 1)} for query in queries]
-    needed = np.sort([visits[row["query"]][row["leaf"]] for row in truth])
+    promises = tree.promises(queries, tree.leaves)
+    place = {leaf: i for i, leaf in enumerate(tree.leaves.tolist())}
+    needed = np.sort([(promises[row["query"]] >= promises[row["query"], place[row["leaf"]]]).sum() for row in truth])
     return int(needed[min(len(needed) - 1, int(np.ceil(recall * len(needed))) - 1)]) if len(needed) else 1
 
 
@@ -194,51 +213,84 @@ def nearest_vectors(
     if asked.isEmpty():
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     visits = _calibrated(index, take(asked, calibration_queries, 2), tree, k, recall)
-    held = np.zeros(len(tree.centres), np.int64)  # by leaf; the tree's size is bounded by the sample
-    for row in index.groupBy("leaf").agg(F.sum(F.size("ids")).alias("n")).collect():
-        held[row["leaf"]] = row["n"]
-
-    def leaves_for(query: np.ndarray) -> Iterator[int]:
-        """The calibrated number of leaves, and more until they hold ``k`` vectors besides the query."""
-        seen = 0
-        for n, leaf in enumerate(shared.value.leaves(query)):
-            if n >= visits and seen > k:
-                return
-            seen += held[leaf]
-            yield leaf
+    held, rows_in = np.zeros(len(tree.leaves), np.int64), np.zeros(len(tree.leaves), np.int64)  # the tree's size is bounded by the sample
+    for row in index.groupBy("leaf").agg(F.sum(F.size("ids")).alias("held"), F.count("*").alias("rows")).collect():
+        at = np.searchsorted(tree.leaves, row["leaf"])
+        held[at], rows_in[at] = row["held"], row["rows"]
+    size = min(ROWS_PER_GROUP, -(-total // (2 * spark.sparkContext.defaultParallelism)))
+    groups = Groups(tree.leaves, rows_in, size)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            leaf = batch.column("leaf").to_numpy()
+            group = groups.of_rows(leaf, pa.compute.list_element(batch.column("ids"), 0).to_numpy())
+            yield pa.RecordBatch.from_arrays([pa.array(group), *batch.columns], ["group", *batch.schema.names])
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [list(leaves_for(q)) for q in _matrix(batch.column("vector"))]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([[q] for q in batch.column("query").to_pylist()], pa.list_(pa.int64())), batch.column("vector"),
-                 pa.array(found, pa.list_(pa.int64()))], ["ids", "vector", "leaves"])
+        """Each query's groups, and what a leaf must promise to be visited.
+
+        Visited are the calibrated number of leaves, and more until they hold ``k`` vectors besides the query.
+        """
+        tree = shared.value
+        for whole in batches:
+            for start in range(0, whole.num_rows, 500):
+                batch = whole.slice(start, 500)
+                vectors = _matrix(batch.column("vector"))
+                promises = tree.promises(vectors, tree.leaves)
+                order = np.argsort(-promises, axis=1)
+                seen = np.cumsum(held[order], axis=1)
+                last = np.minimum(np.maximum(visits, (seen <= k).sum(axis=1) + 1), len(held)) - 1
+                least = np.take_along_axis(promises, np.take_along_axis(order, last[:, None], 1), 1) - 1e-9
+                found = [groups.with_any(marks) for marks in (promises >= least) & (rows_in > 0)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found, pa.list_(pa.int64())), pa.array(tree.leaf_of(vectors)), batch.column("query"), batch.column("vector"),
+                     pa.array(least[:, 0])], ["groups", "leaf", "query", "vector", "least"])
 
-    searches = asked.select("query", "vector").mapInArrow(visit, f"ids array<long>, vector {kind}, leaves array<long>")
-    searches = searches.select("ids", "vector", F.explode("leaves").alias("leaf"))
-    pairs = _packed(index, ROWS_PER_BLOCK).join(
-        _packed(searches, QUERIES_PER_BLOCK).select("leaf", F.col("ids").alias("queries"), F.col("vectors").alias("asked")), "leaf")
+    searches = asked.select("query", "vector").mapInArrow(visit, f"groups array<long>, leaf long, query long, vector {kind}, least double")
+    together = index.mapInArrow(deal, f"group long, leaf long, ids array<long>, vector {kind}").unionByName(
+        searches.select(F.explode("groups").alias("group"), "leaf", "query", "vector", "least"), allowMissingColumns=True)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Of each group the rows come first, then the queries, both by leaf."""
+        tree = shared.value
+        current, parts, block = None, [], None
         for batch in batches:
-            parts = []
-            for row in range(batch.num_rows):
-                ids, queries = batch.column("ids")[row].as_py(), batch.column("queries")[row].as_py()
-                block = np.frombuffer(batch.column("vectors")[row].as_py()).reshape(len(ids), -1)
-                asked_ = np.frombuffer(batch.column("asked")[row].as_py()).reshape(len(queries), -1)
-                first = np.array([x[0] for x in ids])
-                query, at, score = _best(asked_, block, first, k + 1)
-                parts.append((np.array([q[0] for q in queries])[query], first[at], score, pa.array(ids, pa.list_(pa.int64())).take(pa.array(at))))
-            if parts:  # of all blocks compared here, a query needs its best rows only
-                query, first, score = (np.concatenate([part[i] for part in parts]) for i in range(3))
-                order = np.lexsort((first, -score, query))
-                query = query[order]
-                best = np.arange(len(query)) - np.searchsorted(query, query) < k + 1
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(query[best]), pa.concat_arrays([part[3] for part in parts]).take(pa.array(order[best])), pa.array(score[order][best])],
-                    ["query", "ids", "score"])
-
-    found = pairs.mapInArrow(compare, "query long, ids array<long>, score double")
+            group, asks = batch.column("group").to_numpy(), batch.column("query").is_valid().to_numpy(zero_copy_only=False)
+            cuts = np.flatnonzero(np.diff(group * 2 + asks)) + 1
+            for start, stop in zip(np.append(0, cuts), np.append(cuts, len(group))):
+                part = batch.slice(start, stop - start)
+                if not asks[start]:
+                    if group[start] != current:
+                        current, parts = group[start], []
+                    parts.append(part.select(["leaf", "ids", "vector"]))
+                    block = None
+                    continue
+                if group[start] != current:  # a part of a crowded leaf may have stayed empty
+                    continue
+                if block is None:
+                    table = pa.Table.from_batches(parts).combine_chunks()
+                    ids = table["ids"].combine_chunks()
+                    leaves, at_leaf = np.unique(table["leaf"].to_numpy(), return_inverse=True)
+                    block, parts = (_matrix(table["vector"].combine_chunks()), pa.compute.list_element(ids, 0).to_numpy()), []
+                rows, first = block
+                vectors, least = _matrix(part.column("vector")), part.column("least").to_numpy()
+                step = max(16, PRODUCTS_AT_ONCE // len(rows))
+                for at in range(0, len(vectors), step):
+                    some = vectors[at:at + step]
+                    visited = (tree.promises(some, leaves) >= least[at:at + step, None]).any(axis=0)
+                    if not visited.any():
+                        continue
+                    own = slice(None) if visited.all() else np.flatnonzero(visited[at_leaf])
+                    query, row, score = _best(some, rows[own], first[own], k + 1)
+                    row = row if visited.all() else own[row]
+                    ends = np.searchsorted(query, np.arange(len(some) + 1)).astype(np.int32)
+                    lists = [pa.ListArray.from_arrays(pa.array(ends), x) for x in (ids.take(pa.array(row)), pa.array(score))]
+                    yield pa.RecordBatch.from_arrays([part.column("query").slice(at, step), *lists], ["query", "ids", "scores"])
+
+    found = together.repartition("group").sortWithinPartitions("group", F.col("query").isNotNull(), "leaf").select(
+        "group", "leaf", "ids", "query", "vector", "least").mapInArrow(compare, "query long, ids array<array<long>>, scores array<double>")
+    found = found.select("query", F.explode(F.arrays_zip("ids", "scores")).alias("near")).select(
+        "query", F.col("near.scores").alias("score"), F.col("near.ids").alias("ids"))
     closest = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
     answers = found.select("query", "score", F.explode("ids").alias("vec_id")).withColumn(
         "place", F.row_number().over(closest)).where(F.col("place") <= k + 1).drop("place")

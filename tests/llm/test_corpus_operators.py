@@ -239,6 +239,22 @@ def test_repeated_vectors_count_once_and_few_candidates_are_all_found(spark):
         [1 - q, *range(2, 9)] if q == 0 else [0, *range(8, 1, -1)])]
 
 
+def test_a_query_is_sent_once_to_each_group_of_leaves(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    points = rng.normal(size=(3000, 16))
+    points[:500] = points[0] + 1e-6 * rng.normal(size=(500, 16))  # crowds one leaf
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    monkeypatch.setattr(neighbours, "ROWS_PER_GROUP", 400)
+    found = neighbours.nearest_vectors(table, F.col("vec_id") % 20 == 0, k=5, recall=1.0, leaf_rows=16)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "explode(groups" in plan and "explode(leaves" not in plan
+    got = defaultdict(list)
+    for r in found.orderBy("query_id", "rank").collect():
+        got[r["query_id"]].append(r["vec_id"])
+    want = {q: [i for i in np.lexsort((np.arange(3000), -(points @ points[q]))) if i != q][:5] for q in range(0, 3000, 20)}
+    assert sum(len(set(want[q]) & set(got[q])) for q in want) >= 0.99 * 5 * len(want) and all(len(set(g)) == 5 for g in got.values())
+
+
 def test_shards_are_even_and_slots_have_no_gaps(spark):
     texts = ["x" * (i % 97) for i in range(3000)] + ODD[:4]
     documents = frame(spark, texts).withColumns({
