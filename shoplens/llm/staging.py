@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.sources.storage import work_dir
+from shoplens.sources.storage import filesystem, work_dir
 from shoplens.sources.tables import table_path
 
 
@@ -25,6 +28,39 @@ def staged(df: DataFrame, step: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Inside, Spark deletes shuffle files when the query that wrote them ends, not when its driver next collects garbage."""
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
+class WorkingTables:
+    """Staged tables of one run of a job, each of which can go once no later step reads it."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.paths = spark, {}
+
+    def stage(self, df: DataFrame, step: str) -> DataFrame:
+        path = self.paths[step] = work_dir(self.spark, step)
+        with shuffles_freed(self.spark):
+            df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, *steps: str) -> None:
+        for step in steps:
+            fs, path = filesystem(self.spark, self.paths.pop(step))
+            fs.delete(path, True)
+
+
 _KEPT: list[tuple[str, object]] = []
 
 

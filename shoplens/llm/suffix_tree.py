@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.staging import read_corpus, staged
+from shoplens.llm.staging import WorkingTables, read_corpus
 from shoplens.session import ship_library
 
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
@@ -176,14 +176,18 @@ def word_chances(counted: DataFrame, common: list[bytes], scale: float) -> DataF
         "chance", (F.col("count") + 0.5) / F.lit(scale))
 
 
-def fit_tree(numbered: DataFrame, words: DataFrame, depth: int = 3) -> DataFrame:
+def fit_tree(numbered: DataFrame, words: DataFrame, tables: WorkingTables, depth: int = 3) -> DataFrame:
     """The tree as ``key``, ``count``, ``value``: what each n-gram adds to the base-10 logarithm of a text's probability."""
     context = numbered.sparkSession.sparkContext
     shorter, filters, parts = words, [], []
     for size in range(2, depth + 2):
-        grams = staged(count_ngrams(numbered, size, filters), f"ngrams_{size}")
-        filters.append(context.broadcast(key_filter(grams)))
-        expected = grams.join(shorter.select(F.col("key").alias("suffix"), F.col("chance").alias("expected")), "suffix")
+        grams = tables.stage(count_ngrams(numbered, size, filters), f"ngrams_{size}")
+        if size <= depth:
+            filters.append(context.broadcast(key_filter(grams)))
+        expected = tables.stage(
+            grams.join(shorter.select(F.col("key").alias("suffix"), F.col("chance").alias("expected")), "suffix").drop("suffix"),
+            f"expected_{size}")
+        tables.drop(f"ngrams_{size}")
         # The likelihood ratio of the next words against what the suffix says of them.
         tested = (
             expected.groupBy("prefix").agg(
@@ -196,17 +200,23 @@ def fit_tree(numbered: DataFrame, words: DataFrame, depth: int = 3) -> DataFrame
             .where(F.col("gain") > F.col("kinds") + 4 * F.sqrt(2 * F.col("kinds")))  # four deviations above chance
             .select("prefix", "total", (1 - (F.col("seen") - 0.5 * F.col("kinds")) / F.col("total")).alias("left"))
         )
-        kept = staged(tested, f"contexts_{size}")
+        kept = tables.stage(tested, f"contexts_{size}")
         chance = F.col("left") * F.col("expected") + (F.col("count") - 0.5) / F.col("total")
-        shorter = staged(expected.join(kept, "prefix", "left").select(
+        found = expected.join(kept, "prefix", "left" if size <= depth else "inner").select(
             "key", "count", F.coalesce(chance, "expected").alias("chance"),
-            F.log10(chance / F.col("expected") / F.col("left")).alias("value")), f"transitions_{size}")
-        parts += [kept.select(F.col("prefix").alias("key"), F.col("total").alias("count"), F.log10("left").alias("value")),
-                  shorter.where("value is not null").select("key", "count", "value")]
-    tree = parts[0]
-    for part in parts[1:]:
+            F.log10(chance / F.col("expected") / F.col("left")).alias("value"))
+        if size > 2:  # of the level before, only what the tree holds is still needed
+            parts.append(tables.stage(shorter.where("value is not null").select("key", "count", "value"), f"known_{size - 1}"))
+        longer = tables.stage(found, f"transitions_{size}")
+        tables.drop(f"expected_{size}", *([f"transitions_{size - 1}"] if size > 2 else []))
+        shorter = longer
+        parts.append(kept.select(F.col("prefix").alias("key"), F.col("total").alias("count"), F.log10("left").alias("value")))
+    tree = shorter.where("value is not null").select("key", "count", "value")
+    for part in parts:
         tree = tree.union(part)
-    return staged(tree.groupBy("key").agg(F.max("count").alias("count"), F.sum("value").alias("value")), "suffix_tree")
+    fitted = tables.stage(tree.groupBy("key").agg(F.max("count").alias("count"), F.sum("value").alias("value")), "suffix_tree")
+    tables.drop(f"transitions_{depth + 1}", *(f"known_{size}" for size in range(2, depth + 1)), *(f"contexts_{size}" for size in range(2, depth + 2)))
+    return fitted
 
 
 def score_texts(documents: DataFrame, learn: Column, common_words: int = 200_000, common_ngrams: int = 500_000,
@@ -222,17 +232,19 @@ def score_texts(documents: DataFrame, learn: Column, common_words: int = 200_000
     """
     spark = documents.sparkSession
     ship_library(spark)
+    tables = WorkingTables(spark)
     rows = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text",
                             F.coalesce(learn, F.lit(False)).alias("learn"))
-    counted = staged(count_words(rows.where("learn")), "word_counts")
+    counted = tables.stage(count_words(rows.where("learn")), "word_counts")
     total, kinds = counted.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     scale = total + 0.5 * (kinds + 1)
     top = counted.where("length(word) between 1 and 64").orderBy(F.desc("count"), "word").limit(common_words).toArrow()
     ends = counted.where("length(word) = 0").first()
     counts = np.concatenate(([ends["count"] if ends else 0], top["count"].to_numpy()))
     chances = (counts + 0.5) / scale
-    numbered = staged(number_words(rows, top["word"].to_pylist()), "numbered_words")
-    tree = fit_tree(numbered, staged(word_chances(counted, top["word"].to_pylist(), scale), "word_chances"), depth)
+    numbered = tables.stage(number_words(rows, top["word"].to_pylist()), "numbered_words")
+    tree = fit_tree(numbered, tables.stage(word_chances(counted, top["word"].to_pylist(), scale), "word_chances"), tables, depth)
+    tables.drop("word_chances")
     hot = tree.orderBy(F.desc("count"), "key").limit(common_ngrams).select("key", "value").toArrow().sort_by("key")
     shared = spark.sparkContext.broadcast(
         (np.log10(chances), counts, hot["key"].to_numpy(), hot["value"].to_numpy(), key_filter(tree)))
@@ -272,13 +284,13 @@ def score_texts(documents: DataFrame, learn: Column, common_words: int = 200_000
                     ["row", "doc_id", "learn", "n_tokens", "n_known", "base_score", "gain", "others"])
 
     kind = dict(documents.dtypes)["doc_id"]
-    scored = staged(numbered.select("row", "doc_id", "learn", "words", "rare").mapInArrow(
+    scored = tables.stage(numbered.select("row", "doc_id", "learn", "words", "rare").mapInArrow(
         score, f"row long, doc_id {kind}, learn boolean, n_tokens long, n_known long, base_score double, gain double, "
                "others array<long>"), "scored_texts")
-    joined = (
+    joined = tables.stage(
         scored.select("row", F.explode("others").alias("key")).join(tree.select("key", "value"), "key").groupBy("row")
-        .agg(F.sum("value").alias("more_gain"))
-    )
+        .agg(F.sum("value").alias("more_gain")), "more_gains")
+    tables.drop("suffix_tree")
     seen = F.coalesce("count", F.lit(0))
     rare = (
         numbered.select("row", F.explode("rare").alias("word")).join(counted, "word", "left").groupBy("row")

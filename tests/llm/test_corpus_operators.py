@@ -325,3 +325,17 @@ def test_suffix_tree_keeps_contexts_that_are_few_among_many_words(spark):
     # Ten of 120,000 words: by frequency alone each costs four digits, after its context next to nothing.
     assert one[300]["score"] > one[300]["base_score"] + 6
     assert all(abs(one[i]["score"] - other[i]["score"]) < 1e-6 * one[i]["n_tokens"] for i in one)
+
+
+def test_suffix_tree_leaves_no_working_tables_that_its_result_does_not_read(spark):
+    from shoplens.llm import staging
+
+    texts = ["once upon a time there was"] * 30 + ["there was a time"] * 10
+    key, made = "spark.sql.classic.shuffleDependency.fileCleanup.enabled", []
+    before, stage = spark.conf.get(key, None), staging.WorkingTables.stage
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(staging.WorkingTables, "stage", lambda self, df, step: (out := stage(self, df, step), made.append(self.paths[step]))[0])
+        rows = suffix_tree.score_texts(frame(spark, texts), F.col("doc_id") % 5 != 1)
+    assert rows.count() == 40 and spark.conf.get(key, None) == before
+    left = {path.split("/")[-2] for path in made if os.path.exists(path.removeprefix("file:"))}
+    assert left == {"word_counts", "numbered_words", "scored_texts", "more_gains"} and len(made) > 12
