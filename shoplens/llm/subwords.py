@@ -61,6 +61,10 @@ class Vocabulary:
         self.ids = {model.id_to_piece(i): i for i in range(model.vocab_size())}
         #: Characters of each piece; the last entry is for characters spelled in bytes.
         self.lengths = np.array([len(model.id_to_piece(i)) for i in range(model.vocab_size())] + [1])
+        #: UTF-8 bytes of each piece as the model decodes it within a text.
+        own = model.decode([[self.ids[SPACE], i] for i in range(model.vocab_size())])
+        self.spelling = pa.array([bytes([int(model.id_to_piece(i)[1:-1], 16)]) if model.is_byte(i) else text.encode()
+                                  for i, text in enumerate(own)], pa.large_binary())
         self.least = math.exp(-power * (math.log(len(usable)) + scale))
         self.longest = max(map(len, self.chance))
         self.heads = {"": 0}
@@ -98,6 +102,18 @@ class Vocabulary:
             open_ = open_[~same & (found >= 0)]
         return reached
 
+    def gives_back(self, encoded: pa.ListArray, texts: Iterable[str]) -> list[bool]:
+        """Whether each list of piece ids decodes to its text.
+
+        Spellings in a row are compared with the text, less the space before it. Where they differ
+        or the text starts with a space, the model decides.
+        """
+        spelling = self.spelling.take(encoded.values)
+        content = spelling.buffers()[2].to_pybytes() if len(spelling) else b""
+        upto = np.frombuffer(spelling.buffers()[1], np.int64)[encoded.offsets.to_numpy()].tolist()
+        return [(text[:1] != " " and content[a + 1:b] == text.encode()) or self.model.decode(ids.tolist()) == text
+                for text, ids, a, b in zip(texts, _lists(encoded), upto, upto[1:])]
+
     def numbers(self, word: str, path: tuple[int, ...]) -> list[int]:
         """Piece ids of a word cut at the ends in ``path``; ``~c`` for a character c spelled in bytes."""
         text = spelled(word)
@@ -466,10 +482,8 @@ def encode_together(texts: list[str | None], seeds: list[int], samples: int, voc
     flat = list(chain.from_iterable(drawn))
     columns = [pa.array([one[name] for one in flat], pa.float64()) for name in ("log_chance", "score", "inclusion")]
     rows = pa.StructArray.from_arrays([sampled, *columns], ["ids", "log_chance", "score", "inclusion"])
-    decode = vocabulary.model.decode
-    again = [decode(one.tolist()) for one in _lists(sampled)]
-    decoded = [decode(one.tolist()) == (text or "") and all(other == text for other in again[a:b])
-               for one, text, a, b in zip(_lists(ids), texts, upto, upto[1:])]
+    again = vocabulary.gives_back(sampled, chain.from_iterable([text] * len(found) for text, found in zip(texts, drawn)))
+    decoded = [own and all(again[a:b]) for own, a, b in zip(vocabulary.gives_back(ids, (text or "" for text in texts)), upto, upto[1:])]
     return [ids, pa.ListArray.from_arrays(pa.array(upto, pa.int32()), rows), pa.array(decoded, pa.bool_())]
 
 

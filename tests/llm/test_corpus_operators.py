@@ -10,6 +10,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -134,6 +135,23 @@ def test_subwords_round_trip_and_draw_without_replacement(spark):
     assert abs(second[top] / 4000 - other * chance / (1 - other)) < 0.04
 
 
+def test_decoding_is_checked_as_the_model_decodes(monkeypatch):
+    with open(subwords.default_model(), "rb") as file:
+        vocabulary = subwords.Vocabulary(file.read(), 1.0)
+    model, asked = vocabulary.model, []
+    plain = ["", "a", "The cat sat.", "two  spaces ", "é ü ß", "漢字 🙂\u0301 \U00013000", "tab\tand\nline", "x" * 300]
+    odd = [" a", "  ", "a▁b", "\ufffd", "▁"]
+    encoded = [model.encode(text) for text in plain + odd]
+    want = [model.decode(ids) == text for ids, text in zip(encoded, plain + odd)]
+    monkeypatch.setattr(vocabulary, "model", type("Asked", (), {"decode": lambda self, ids: asked.append(ids) or model.decode(ids)})())
+    assert vocabulary.gives_back(pa.array(encoded, pa.list_(pa.int32())), plain + odd) == want
+    assert all(want[: len(plain)]) and not want[len(plain) + 2]
+    asked.clear()
+    assert all(vocabulary.gives_back(pa.array(encoded[: len(plain)], pa.list_(pa.int32())), plain)) and not asked
+    wrong = pa.array([encoded[2][:-1], encoded[2]], pa.list_(pa.int32()))
+    assert vocabulary.gives_back(wrong, [plain[2], "The cat sat?"]) == [False, False]
+
+
 def test_repeated_rows_are_spread_over_shards(spark):
     row = spark.createDataFrame([(5, "same text", "en", "s", 9)], "doc_id long, text string, lang string, source string, n_chars int")
     copies = row.join(spark.range(2000).withColumn("doc_id", F.lit(5).cast("long")).drop("id"), "doc_id")
