@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm.components import connected_components
-from shoplens.llm.staging import read_corpus, staged
+from shoplens.llm.staging import free_worker, read_corpus, staged, staged_from_texts
 from shoplens.llm.text_lookup import from_texts
 from shoplens.session import ship_library
 
@@ -147,6 +147,7 @@ def _signed(documents: DataFrame, words: int) -> DataFrame:
     """A row for each document with ``mark``, which equal sets share, and ``size``; and rows with each task's ``n`` shingles in a ``cell``."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_worker()
         names, kind, counts = ["row", "id", "mark", "size", "cell", "n"], None, np.zeros(1 << COUNTED_BITS, np.int64)
         for whole in batches:
             kind = whole.schema.field("id").type
@@ -236,13 +237,13 @@ def link_similar(documents: DataFrame, id_column: str = "doc_id", words: int = 5
     ship_library(spark)
     documents = documents.select(
         F.xxhash64(id_column, "text").alias("row"), F.col(id_column).alias("id"), "text")
-    signed = staged(_signed(documents, words), "shingle_sets")
+    signed = staged_from_texts(_signed(documents, words), "shingle_sets")
     rows = signed.where("mark is not null")
     nodes = staged(
         rows.where("size > 0").groupBy("mark")
         .agg(F.min("id").alias("id"), F.min("row").alias("row"))
         .withColumn("node", F.monotonically_increasing_id()), "distinct_sets")
-    lists = staged(_listed(documents, nodes, _counted(signed), words, percent), "listed_sets")
+    lists = staged_from_texts(_listed(documents, nodes, _counted(signed), words, percent), "listed_sets")
     known = lists.select("node", "size", *[F.col("cells")[i].alias(f"c{i}") for i in range(SKETCH)])
     brief = known.select("node", "size", *[
         reduce(Column.bitwiseXOR, [F.col(f"c{j}") for j in range(i, SKETCH, BRIEF)]).alias(f"c{i}")
@@ -274,7 +275,8 @@ def link_similar(documents: DataFrame, id_column: str = "doc_id", words: int = 5
                 F.col("x.node").alias("a"), F.col("y.node").alias("b")).distinct()
         pairs = staged(_close(pairs, known, percent, SKETCH), "candidates")
         compared = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        found = _linked(pairs, staged(_sets(documents, nodes.join(compared, "node", "left_semi"), words), "compared_sets"), percent)
+        sets = staged_from_texts(_sets(documents, nodes.join(compared, "node", "left_semi"), words), "compared_sets")
+        found = _linked(pairs, sets, percent)
         edges = staged(edges.unionByName(found), "links")
         groups = staged(connected_components(edges), "groups")
         if k < STAR_ROUNDS:

@@ -17,6 +17,10 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+#: Rows handed to Python at once where each carries a whole text.
+TEXT_ROWS = "1000"
+
+
 def staged(df: DataFrame, step: str) -> DataFrame:
     """Write ``df`` to the cluster's shared folder and read it back.
 
@@ -28,12 +32,22 @@ def staged(df: DataFrame, step: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-@contextmanager
-def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+def staged_from_texts(df: DataFrame, step: str) -> DataFrame:
+    """As :func:`staged`, for what Python makes of whole texts: fewer of them are in memory at once."""
+    with _setting(df.sparkSession, "spark.sql.execution.arrow.maxRecordsPerBatch", TEXT_ROWS):
+        return staged(df, step)
+
+
+def shuffles_freed(spark: SparkSession):
     """Inside, Spark deletes shuffle files when the query that wrote them ends, not when its driver next collects garbage."""
-    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    return _setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
+@contextmanager
+def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Inside, the session's ``key`` is ``value``."""
     before = spark.conf.get(key, None)
-    spark.conf.set(key, "true")
+    spark.conf.set(key, value)
     try:
         yield
     finally:
@@ -75,6 +89,11 @@ def kept_by_worker(key: str, build):
     return _KEPT[0][1]
 
 
+def free_worker() -> None:
+    """Let go of what an earlier operator kept in this Python worker; for operators that keep nothing themselves."""
+    _KEPT.clear()
+
+
 def lower_ascii(text):
     """``text`` with A-Z in lower case and every other character as it is."""
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")

@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.llm.staging import free_worker
+
 #: Size of the table of bits that tells a scan which rows are wanted; the same for any input.
 FILTER_BITS = 27
 TEXTS_AT_ONCE = 500
@@ -30,6 +32,7 @@ def from_texts(documents: DataFrame, nodes: DataFrame, build: Callable[[pa.Array
     names = [column.split()[0] for column in columns.split(", ")]
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_worker()
         for batch in batches:
             cells = (batch.column("row").to_numpy().view(np.uint64) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
             batch = batch.filter(pa.array((wanted.value[cells >> 6] >> (cells & 63)) & 1 == 1))

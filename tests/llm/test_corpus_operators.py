@@ -24,6 +24,7 @@ from shoplens.llm import (
     personal_data,
     sharding,
     similarity_join,
+    staging,
     subwords,
     suffix_tree,
 )
@@ -106,6 +107,28 @@ def test_similar_texts_are_linked_as_by_all_pairs(spark, size, percent):
     assert sorted(map(tuple, found)) == [(i, len(s), g) for i, (s, g) in enumerate(zip(sets, group))]
 
 
+def test_few_whole_texts_are_in_memory_at_once(spark):
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.num_rows])], ["n"])
+
+    rows = staging.staged_from_texts(spark.range(5000).coalesce(1).mapInArrow(sizes, "n long"), "sizes").collect()
+    assert [r["n"] for r in rows] == [1000] * 5 and spark.conf.get(key) == before
+
+
+def test_a_worker_lets_go_of_an_earlier_operators_tables():
+    built = []
+    for _ in range(2):
+        staging.kept_by_worker("tables", lambda: built.append(1))
+    assert len(built) == 1
+    staging.free_worker()
+    staging.kept_by_worker("tables", lambda: built.append(1))
+    assert len(built) == 2
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(30)] + [(100, i) for i in range(101, 120)] + [(200, 200), (7, 3)]
     found = components.connected_components(spark.createDataFrame(edges, "a long, b long"))
