@@ -32,6 +32,15 @@ def _added_up(amount: Column) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(38,2)")
 
 
+def _like(spark: SparkSession) -> SparkSession:
+    """A new session with the settings of ``spark``. One that has observed a query can no longer run Spark ML models."""
+    own = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if own.conf.isModifiable(key):
+            own.conf.set(key, value)
+    return own
+
+
 def load_shop_json(spark: SparkSession, source: str, location: str, multi_line: bool = False) -> DataFrame:
     """Publish ``source``/<entity> for all five entities at ``location``/<entity>; return what was read.
 
@@ -39,9 +48,9 @@ def load_shop_json(spark: SparkSession, source: str, location: str, multi_line:
     ``location``/sessions_without_user and counted. A rerun replaces every table.
     Rows are counted while they are written, so each file is read once (sessions twice).
     """
-    report = []
+    report, own = [], _like(spark)
     for entity in ENTITIES:
-        rows = read_entity(spark, f"{source}/{entity}", entity, multi_line)
+        rows = read_entity(own, f"{source}/{entity}", entity, multi_line)
         without = F.col("user_id").isNull() if entity == "sessions" else F.lit(False)
         seen = Observation()
         counted = rows.observe(
