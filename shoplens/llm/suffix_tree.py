@@ -137,16 +137,17 @@ def key_filter(keys: DataFrame) -> np.ndarray:
 def count_ngrams(numbered: DataFrame, size: int, filters: list) -> DataFrame:
     """``key``, ``prefix``, ``suffix``, ``count`` of all n-grams of ``size`` words seen at least twice in training.
 
-    ``filters`` are those of the shorter sizes from 2: an n-gram is seen twice only if its parts are.
+    ``filters`` are those of the shorter sizes from single words: an n-gram is seen twice only if its parts are.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = _keys(batch)
             at, keys = np.arange(len(words)), words
-            for bits in filters:
-                at, prefix, suffix = _longer(at, keys, words)
-                keys = _joined(prefix, suffix)
+            for length, bits in enumerate(filters, 1):
+                if length > 1:
+                    at, prefix, suffix = _longer(at, keys, words)
+                    keys = _joined(prefix, suffix)
                 fits = _passes(bits.value, keys)
                 at, keys = at[fits], keys[fits]
             _, prefix, suffix = _longer(at, keys, words)
@@ -179,7 +180,7 @@ def word_chances(counted: DataFrame, common: list[bytes], scale: float) -> DataF
 def fit_tree(numbered: DataFrame, words: DataFrame, tables: WorkingTables, depth: int = 3) -> DataFrame:
     """The tree as ``key``, ``count``, ``value``: what each n-gram adds to the base-10 logarithm of a text's probability."""
     context = numbered.sparkSession.sparkContext
-    shorter, filters, parts = words, [], []
+    shorter, filters, parts = words, [context.broadcast(key_filter(words.where("count >= 2")))], []
     for size in range(2, depth + 2):
         grams = tables.stage(count_ngrams(numbered, size, filters), f"ngrams_{size}")
         if size <= depth:

@@ -368,6 +368,27 @@ def test_suffix_tree_keeps_contexts_that_are_few_among_many_words(spark):
     assert all(abs(one[i]["score"] - other[i]["score"]) < 1e-6 * one[i]["n_tokens"] for i in one)
 
 
+def test_words_seen_once_are_left_out_before_ngrams_are_counted(spark):
+    texts = [f"once upon a{i} time there was b{i}" for i in range(200)]
+    rows = frame(spark, texts).select(F.col("doc_id").alias("row"), "doc_id", F.lit(True).alias("learn"), "text")
+    common, sent, count = [b"once", b"upon", b"time", b"there", b"was"], [], suffix_tree.count_ngrams
+    numbered = suffix_tree.number_words(rows, common)
+    words = suffix_tree.word_chances(suffix_tree.count_words(rows), common, 1.0)
+
+    def counted(numbered, size, filters):
+        at = filters[0].value if filters else np.full(1 << (suffix_tree.FILTER_BITS - 5), 0xFFFFFFFF, np.uint32)
+        if size == 2:
+            sent.append(sum(int(word).bit_count() for word in at[at > 0]))
+        return count(numbered, size, filters)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(suffix_tree, "count_ngrams", counted)
+        suffix_tree.fit_tree(numbered, words, staging.WorkingTables(spark))
+    assert sent == [6]  # five words and the end of a text
+    found = {tuple(r)[1:] for r in count(numbered, 2, [spark.sparkContext.broadcast(suffix_tree.key_filter(words.where("count >= 2")))]).collect()}
+    assert found == {(1, 2, 200), (3, 4, 200), (4, 5, 200)}
+
+
 def test_suffix_tree_leaves_no_working_tables_that_its_result_does_not_read(spark):
     from shoplens.llm import staging
 
