@@ -34,10 +34,15 @@ def staged(df: DataFrame, step: str) -> DataFrame:
 
 def staged_from_texts(df: DataFrame, step: str) -> DataFrame:
     """As :func:`staged`, for what Python makes of whole texts: fewer of them are in memory at once."""
-    with _setting(df.sparkSession, "spark.sql.execution.arrow.maxRecordsPerBatch", TEXT_ROWS):
+    with few_texts_at_once(df.sparkSession):
         return staged(df, step)
 
 
+def few_texts_at_once(spark: SparkSession):
+    """Inside, Python gets rows in batches small enough for whole texts."""
+    return _setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", TEXT_ROWS)
+
+
 def shuffles_freed(spark: SparkSession):
     """Inside, Spark deletes shuffle files when the query that wrote them ends, not when its driver next collects garbage."""
     return _setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")

@@ -9,83 +9,102 @@ longest kept suffix of what stands before it.
 The tree is a table that grows with the corpus. The logarithm of a text's
 probability is a sum over its n-grams: each kept context adds what it leaves to
 its suffix, and each transition known to it corrects that. So a text is scored by
-a join of its n-grams with the table. Tasks hold only the commonest n-grams,
-which would crowd single tasks of the join, and a filter of fixed size that spares
-the join most n-grams the table does not have.
+looking its n-grams up in the table. For counting and for looking up, n-grams are
+dealt by their keys into buckets of bounded size and travel there as packed arrays.
+Tasks hold only the commonest n-grams, which would crowd single buckets, and a
+filter of fixed size that spares the others most n-grams the table does not have.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from hashlib import blake2b
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm.staging import WorkingTables, read_corpus
+from shoplens.llm.staging import WorkingTables, few_texts_at_once, read_corpus, shuffles_freed
 from shoplens.session import ship_library
 
-LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 END, RARE = 0, -1
 #: Bits of the filter; with more n-grams it lets more pass, which costs time only.
 FILTER_BITS = 26
-#: Distinct words counted in a task before they are passed on.
-HELD_WORDS = 500_000
+#: Words of texts whose n-grams share a bucket, on average.
+BUCKET_WORDS = 1_000_000
+#: Parts of the buckets in which texts meet the tree one after another; only one part's shuffle is on disk.
+LOOKUP_PARTS = 2
 ROWS_AT_ONCE = 500
+#: Rows of the tree packed at once.
+HELD_ROWS = 300_000
 
 
-def tokens(text: str | None) -> list[bytes]:
-    """Words between white space, with A-Z in lower case."""
-    return text.encode("utf-8", "surrogatepass").translate(LOWER).split() if text else []
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches``, few enough at once for arrays of all their words."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
+
+
+def tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words between white space, with A-Z in lower case, and how many each text has."""
+    trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    split = pc.ascii_split_whitespace(trimmed)
+    words = split.flatten()
+    filled = pc.greater(pc.binary_length(trimmed), 0).to_numpy(zero_copy_only=False)
+    return words.filter(pc.greater(pc.binary_length(words), 0)).cast(pa.binary()), np.where(filled, pc.list_value_length(split), 0)
 
 
 def count_words(texts: DataFrame) -> DataFrame:
     """``word``, ``count`` over the column ``text``; the end of a text counts as the empty word."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: Counter = Counter()
+        ends = 0
+        for batch in _slices(batches):
+            ends += batch.num_rows
+            found = tokens(batch.column("text"))[0].value_counts()
+            yield pa.RecordBatch.from_arrays([found.field("values"), found.field("counts")], ["word", "count"])
+        yield pa.RecordBatch.from_arrays([pa.array([b""][:ends], pa.binary()), pa.array([ends][:ends], pa.int64())], ["word", "count"])
 
-        def rows() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays(
-                [pa.array(list(held), pa.binary()), pa.array(list(held.values()), pa.int64())], ["word", "count"])
+    return texts.select("text").mapInArrow(count, "word binary, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
-        for batch in batches:
-            held[b""] += batch.num_rows
-            for text in batch.column("text"):
-                held.update(tokens(text.as_py()))
-                if len(held) > HELD_WORDS:
-                    yield rows()
-                    held.clear()
-        yield rows()
 
-    return texts.select("text").mapInArrow(count, "word binary, count long").groupBy("word").agg(F.sum("count").alias("count"))
+def _numbers(words: pa.Array, common: pa.Array) -> np.ndarray:
+    """Numbers of common words from 1, and RARE for the others."""
+    return pc.fill_null(pc.add(pc.index_in(words, value_set=common), 1), RARE).to_numpy(zero_copy_only=False)
+
+
+def _packed(values: np.ndarray, stops: np.ndarray) -> pa.Array:
+    """The bytes of ``values`` between each two of ``stops``."""
+    offsets = pa.py_buffer((stops * values.itemsize).astype(np.int32))
+    return pa.Array.from_buffers(pa.binary(), len(stops) - 1, [None, offsets, pa.py_buffer(values)])
+
+
+def _unpacked(column: pa.Array | pa.ChunkedArray, kind: type = np.int64) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), kind)
 
 
 def number_words(documents: DataFrame, common: list[bytes]) -> DataFrame:
-    """``documents`` (row, doc_id, learn, text) with common words as numbers from 1, the others by themselves."""
+    """``documents`` (row, doc_id, learn, text) with common words as packed numbers from 1, the others by themselves."""
     shared = documents.sparkSession.sparkContext.broadcast(common)
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = {word: i for i, word in enumerate(shared.value, 1)}
-        for whole in batches:
-            for start in range(0, whole.num_rows, ROWS_AT_ONCE):
-                batch = whole.slice(start, ROWS_AT_ONCE)
-                ids, rare = [], []
-                for text in batch.column("text"):
-                    words = tokens(text.as_py())
-                    own = np.fromiter((numbers.get(w, RARE) for w in words), np.int32, len(words))
-                    ids.append(np.append(own, np.int32(END)))
-                    rare.append([words[i] for i in np.flatnonzero(own == RARE)])
-                offsets = np.concatenate(([0], np.cumsum([len(x) for x in ids]))).astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("row"), batch.column("doc_id"), batch.column("learn"),
-                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids))),
-                     pa.array(rare, pa.list_(pa.binary()))], ["row", "doc_id", "learn", "words", "rare"])
-
-    schema = f"row long, doc_id {dict(documents.dtypes)['doc_id']}, learn boolean, words array<int>, rare array<binary>"
+        known = pa.array(shared.value, pa.binary())
+        for batch in _slices(batches):
+            words, sizes = tokens(batch.column("text"))
+            numbers = _numbers(words, known)
+            stops = np.concatenate(([0], np.cumsum(sizes)))
+            rare = np.concatenate(([0], np.cumsum(numbers == RARE)))[stops]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("row"), batch.column("doc_id"), batch.column("learn"), pa.array(sizes + 1, pa.int64()),
+                 _packed(np.insert(numbers, stops[1:], END).astype(np.int32), stops + np.arange(len(stops))),
+                 pa.ListArray.from_arrays(pa.array(rare, pa.int32()), words.filter(pa.array(numbers == RARE)))],
+                ["row", "doc_id", "learn", "n_tokens", "words", "rare"])
+
+    schema = (f"row long, doc_id {dict(documents.dtypes)['doc_id']}, learn boolean, n_tokens long, words binary, "
+              "rare array<binary>")
     return documents.mapInArrow(number, schema)
 
 
@@ -97,19 +116,19 @@ def _joined(prefix: np.ndarray, suffix: np.ndarray) -> np.ndarray:
     return (x ^ (x >> np.uint64(32))).astype(np.int64)
 
 
-def _word_key(word: bytes) -> int:
-    """Key of a word that has no number."""
-    return int.from_bytes(blake2b(word, digest_size=8).digest(), "little", signed=True)
+def _word_keys(words: pa.Array) -> np.ndarray:
+    """Keys of words that have no number."""
+    return pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False).astype(np.int64)
 
 
 def _flat(batch: pa.RecordBatch) -> np.ndarray:
-    return batch.column("words").flatten().to_numpy(zero_copy_only=False)
+    return _unpacked(batch.column("words"), np.int32)
 
 
 def _keys(batch: pa.RecordBatch) -> np.ndarray:
     """Keys of all words of a batch, an end after each text."""
     keys = _flat(batch).astype(np.int64)
-    keys[keys == RARE] = [_word_key(word) for word in batch.column("rare").flatten().to_pylist()]
+    keys[keys == RARE] = _word_keys(batch.column("rare").flatten())
     return keys
 
 
@@ -124,14 +143,66 @@ def _passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[slots >> 5] >> (slots & 31)) & 1 == 1
 
 
+def _seen(words: np.ndarray, filters: list) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Last places and keys of the n-grams of each size that pass its filter, as do all their parts."""
+    at, keys = np.arange(len(words)), words
+    for size, bits in enumerate(filters, 1):
+        if size > 1:
+            at, prefix, suffix = _longer(at, keys, words)
+            keys = _joined(prefix, suffix)
+        fits = _passes(bits.value, keys)
+        at, keys = at[fits], keys[fits]
+        yield at, keys
+
+
 def key_filter(keys: DataFrame) -> np.ndarray:
     """A bit for the lowest bits of each ``key``; at most 2^21 numbers whatever the corpus."""
-    slot = F.col("key").bitwiseAND((1 << FILTER_BITS) - 1)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(31).cast("int"))
-    rows = keys.select(F.shiftright(slot, 5).alias("block"), bit.alias("bit")).groupBy("block").agg(F.bit_or("bit").alias("bits")).toArrow()
-    bits = np.zeros(1 << (FILTER_BITS - 5), np.uint32)
-    bits[rows["block"].to_numpy()] = rows["bits"].to_numpy()
-    return bits
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.zeros(1 << (FILTER_BITS - 5), np.uint32)
+        for batch in batches:
+            slots = np.sort(batch.column("key").to_numpy() & ((1 << FILTER_BITS) - 1))
+            blocks, starts = np.unique(slots >> 5, return_index=True)
+            if len(blocks):
+                bits[blocks] |= np.bitwise_or.reduceat(np.uint32(1) << (slots & 31).astype(np.uint32), starts)
+        pieces = bits.reshape(-1, 2048)
+        filled = np.flatnonzero(pieces.any(axis=1))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(filled, pa.int32()), pa.array([pieces[i].tobytes() for i in filled], pa.binary())], ["piece", "bits"])
+
+    def merge(piece: pa.Table) -> pa.Table:
+        bits = np.bitwise_or.reduce(_unpacked(piece["bits"], np.uint32).reshape(piece.num_rows, -1))
+        return pa.table({"piece": piece["piece"][:1], "bits": pa.array([bits.tobytes()], pa.binary())})
+
+    schema = "piece int, bits binary"
+    with shuffles_freed(keys.sparkSession):
+        rows = keys.select("key").mapInArrow(mark, schema).groupBy("piece").applyInArrow(merge, schema).toArrow()
+    bits = np.zeros((1 << (FILTER_BITS - 5 - 11), 2048), np.uint32)
+    bits[rows["piece"].to_numpy()] = _unpacked(rows["bits"], np.uint32).reshape(rows.num_rows, 2048)
+    return bits.ravel()
+
+
+def _bucket_count(numbered: DataFrame) -> int:
+    return 1 + (numbered.agg(F.sum("n_tokens")).first()[0] or 0) // BUCKET_WORDS
+
+
+def _dealt(by: np.ndarray, buckets: int, **columns: np.ndarray | None) -> pa.RecordBatch:
+    """A row for each bucket that the keys ``by`` fall into, with its share of every column as packed bytes."""
+    mixed = by.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
+    bucket = (mixed * np.uint64(buckets) >> np.uint64(32)).astype(np.uint16 if buckets <= 1 << 16 else np.uint32)
+    order = np.argsort(bucket, kind="stable")
+    present, starts = np.unique(bucket[order], return_index=True)
+    stops = np.append(starts, len(order))
+
+    shares = [pa.nulls(len(present), pa.binary()) if values is None else _packed(values[order], stops) for values in columns.values()]
+    return pa.RecordBatch.from_arrays([pa.array(present, pa.int32()), *shares], ["bucket", *columns])
+
+
+def _groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that sorts ``keys``, and where in it each distinct key begins."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    return order, np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])[: len(keys)])
 
 
 def count_ngrams(numbered: DataFrame, size: int, filters: list) -> DataFrame:
@@ -139,28 +210,29 @@ def count_ngrams(numbered: DataFrame, size: int, filters: list) -> DataFrame:
 
     ``filters`` are those of the shorter sizes from single words: an n-gram is seen twice only if its parts are.
     """
+    buckets = _bucket_count(numbered)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             words = _keys(batch)
-            at, keys = np.arange(len(words)), words
-            for length, bits in enumerate(filters, 1):
-                if length > 1:
-                    at, prefix, suffix = _longer(at, keys, words)
-                    keys = _joined(prefix, suffix)
-                fits = _passes(bits.value, keys)
-                at, keys = at[fits], keys[fits]
+            *_, (at, keys) = _seen(words, filters)
             _, prefix, suffix = _longer(at, keys, words)
-            yield pa.RecordBatch.from_arrays([pa.array(prefix), pa.array(suffix)], ["prefix", "suffix"])
+            keys = _joined(prefix, suffix)
+            order, starts = _groups(keys)
+            first = order[starts]
+            yield _dealt(keys[first], buckets, prefix=prefix[first], suffix=suffix[first],
+                         count=np.diff(np.append(starts, len(keys))).astype(np.int32))
 
-    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            key = _joined(batch.column("prefix").to_numpy(), batch.column("suffix").to_numpy())
-            yield pa.RecordBatch.from_arrays([pa.array(key), *batch.columns], ["key", *batch.schema.names])
+    def total(bucket: pa.Table) -> pa.Table:
+        prefix, suffix = _unpacked(bucket["prefix"]), _unpacked(bucket["suffix"])
+        keys = _joined(prefix, suffix)
+        order, starts = _groups(keys)
+        counts = np.add.reduceat(_unpacked(bucket["count"], np.int32)[order].astype(np.int64), starts)
+        first = order[starts][counts >= 2]
+        return pa.table({"key": keys[first], "prefix": prefix[first], "suffix": suffix[first], "count": counts[counts >= 2]})
 
-    found = numbered.where("learn").select("words", "rare").mapInArrow(count, "prefix long, suffix long")
-    return found.groupBy("prefix", "suffix").agg(F.count("*").alias("count")).where("count >= 2").mapInArrow(
-        keyed, "key long, prefix long, suffix long, count long")
+    found = numbered.where("learn").select("words", "rare").mapInArrow(count, "bucket int, prefix binary, suffix binary, count binary")
+    return found.groupBy("bucket").applyInArrow(total, "key long, prefix long, suffix long, count long")
 
 
 def word_chances(counted: DataFrame, common: list[bytes], scale: float) -> DataFrame:
@@ -168,21 +240,29 @@ def word_chances(counted: DataFrame, common: list[bytes], scale: float) -> DataF
     shared = counted.sparkSession.sparkContext.broadcast(common)
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = {word: i for i, word in enumerate(shared.value, 1)} | {b"": END}
+        known = pa.array(shared.value, pa.binary())
         for batch in batches:
-            keys = [numbers[w] if w in numbers else _word_key(w) for w in batch.column("word").to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), batch.column("count")], ["key", "count"])
+            words = batch.column("word")
+            keys = _numbers(words, known).astype(np.int64)
+            keys[keys == RARE] = _word_keys(words.filter(pa.array(keys == RARE)))
+            keys[pc.equal(pc.binary_length(words), 0).to_numpy(zero_copy_only=False)] = END
+            yield pa.RecordBatch.from_arrays([pa.array(keys), batch.column("count")], ["key", "count"])
 
     return counted.select("word", "count").mapInArrow(keyed, "key long, count long").withColumn(
         "chance", (F.col("count") + 0.5) / F.lit(scale))
 
 
-def fit_tree(numbered: DataFrame, words: DataFrame, tables: WorkingTables, depth: int = 3) -> DataFrame:
-    """The tree as ``key``, ``count``, ``value``: what each n-gram adds to the base-10 logarithm of a text's probability."""
+def fit_tree(numbered: DataFrame, words: DataFrame, tables: WorkingTables, depth: int = 3) -> tuple[DataFrame, list]:
+    """The tree as ``key``, ``count``, ``value``: what each n-gram adds to the base-10 logarithm of a text's probability.
+
+    An n-gram that is both a context and a transition has two rows, with the same count.
+    With it come filters for its n-grams of each size, from single words.
+    """
     context = numbered.sparkSession.sparkContext
     shorter, filters, parts = words, [context.broadcast(key_filter(words.where("count >= 2")))], []
     for size in range(2, depth + 2):
-        grams = tables.stage(count_ngrams(numbered, size, filters), f"ngrams_{size}")
+        with few_texts_at_once(numbered.sparkSession):
+            grams = tables.stage(count_ngrams(numbered, size, filters), f"ngrams_{size}")
         if size <= depth:
             filters.append(context.broadcast(key_filter(grams)))
         expected = tables.stage(
@@ -215,9 +295,94 @@ def fit_tree(numbered: DataFrame, words: DataFrame, tables: WorkingTables, depth
     tree = shorter.where("value is not null").select("key", "count", "value")
     for part in parts:
         tree = tree.union(part)
-    fitted = tables.stage(tree.groupBy("key").agg(F.max("count").alias("count"), F.sum("value").alias("value")), "suffix_tree")
-    tables.drop(f"transitions_{depth + 1}", *(f"known_{size}" for size in range(2, depth + 1)), *(f"contexts_{size}" for size in range(2, depth + 2)))
-    return fitted
+    return tree, [*filters, context.broadcast(key_filter(shorter.where("value is not null")))]
+
+
+def _common_slots(tree: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and values of the commonest n-grams, each at the place that the lowest bits of its key name.
+
+    Of those that share a place, the commonest has it.
+    """
+    with shuffles_freed(tree.sparkSession):
+        sizes = tree.groupBy("count").agg(F.count("*").alias("rows")).toArrow().sort_by([("count", "descending")])
+    fitting = sizes["count"].to_numpy()[np.cumsum(sizes["rows"].to_numpy()) <= most]
+    rows = tree.where(F.col("count") >= int(fitting[-1])).toArrow() if len(fitting) else tree.limit(0).toArrow()
+    order, starts = _groups(rows["key"].to_numpy())
+    found, counts = rows["key"].to_numpy()[order[starts]], rows["count"].to_numpy()[order[starts]]
+    sums = np.add.reduceat(rows["value"].to_numpy()[order], starts) if len(starts) else np.zeros(0)
+    first = np.argsort(-counts, kind="stable")
+    found, sums = found[first], sums[first]
+    slots = 1 << (2 * most).bit_length()
+    held, gains = np.arange(1, slots + 1), np.zeros(slots)  # no key belongs where its successor's place is
+    place, first = np.unique(found & (slots - 1), return_index=True)
+    held[place], gains[place] = found[first], sums[first]
+    return held, gains
+
+
+def tree_gains(numbered: DataFrame, tree: DataFrame, filters: list, common_ngrams: int, tables: WorkingTables) -> DataFrame:
+    """``row``, ``gain``: what the tree adds to the base-10 logarithm of each text's probability."""
+    buckets = _bucket_count(numbered)
+    shared = numbered.sparkSession.sparkContext.broadcast(_common_slots(tree, common_ngrams))
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, values = shared.value
+        for batch in _slices(batches):
+            words, rows = _keys(batch), batch.column("row").to_numpy()
+            text = np.repeat(np.arange(len(rows)), batch.column("n_tokens").to_numpy())
+            gains, places, others = np.zeros(len(rows)), [], []
+            for at, keys in _seen(words, filters):
+                slots = keys & (len(held) - 1)
+                common = held[slots] == keys
+                gains += np.bincount(text[at[common]], values[slots[common]], len(rows))
+                places.append(at[~common])
+                others.append(keys[~common])
+            place, other = np.concatenate(places), np.concatenate(others)
+            order = np.argsort(place, kind="stable")
+            yield _dealt(other[order], buckets, rows=rows[text[place[order]]], keys=other[order], gains=None)
+            yield _dealt(np.full(len(rows), rows[0]), buckets, rows=rows, keys=None, gains=gains)
+
+    def tell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, rows = [], 0
+        for batch in batches:
+            held.append(batch)
+            rows += batch.num_rows
+            if rows >= HELD_ROWS:
+                yield dealt(held)
+                held, rows = [], 0
+        if held:
+            yield dealt(held)
+
+    def dealt(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        part = pa.Table.from_batches(held)
+        keys = part["key"].to_numpy()
+        return _dealt(keys, buckets, rows=None, keys=keys, gains=part["value"].to_numpy())
+
+    def answer(bucket: pa.Table) -> pa.Table:
+        asked, told = bucket.filter(pc.is_null(bucket["gains"])), bucket.filter(pc.is_null(bucket["rows"]))
+        done = bucket.filter(pc.is_null(bucket["keys"]))
+        rows, gains = [_unpacked(done["rows"])], [_unpacked(done["gains"], np.float64)]
+        if told.num_rows and asked.num_rows:
+            keys = _unpacked(told["keys"])
+            order, starts = _groups(keys)
+            values, keys = np.add.reduceat(_unpacked(told["gains"], np.float64)[order], starts), keys[order[starts]]
+            wanted = _unpacked(asked["keys"])
+            near = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+            found = keys[near] == wanted
+            rows.append(_unpacked(asked["rows"])[found])
+            gains.append(values[near[found]])
+        row, place = np.unique(np.concatenate(rows), return_inverse=True)
+        return pa.table({"row": row, "gain": np.bincount(place, np.concatenate(gains), len(row))})
+
+    schema = "bucket int, rows binary, keys binary, gains binary"
+    packed = numbered.select("row", "n_tokens", "words", "rare").mapInArrow(ask, schema).union(tree.select("key", "value").mapInArrow(tell, schema))
+    steps = [f"gains_{part}" for part in range(LOOKUP_PARTS)]
+    with few_texts_at_once(numbered.sparkSession):
+        parts = [tables.stage(packed.where(F.col("bucket") % LOOKUP_PARTS == part).groupBy("bucket").applyInArrow(
+            answer, "row long, gain double").groupBy("row").agg(F.sum("gain").alias("gain")), step) for part, step in enumerate(steps)]
+    gains = parts[0]
+    for part in parts[1:]:
+        gains = gains.union(part)
+    return tables.stage(gains.groupBy("row").agg(F.sum("gain").alias("gain")), "more_gains")
 
 
 def score_texts(documents: DataFrame, learn: Column, common_words: int = 200_000, common_ngrams: int = 500_000,
@@ -243,65 +408,40 @@ def score_texts(documents: DataFrame, learn: Column, common_words: int = 200_000
     ends = counted.where("length(word) = 0").first()
     counts = np.concatenate(([ends["count"] if ends else 0], top["count"].to_numpy()))
     chances = (counts + 0.5) / scale
-    numbered = tables.stage(number_words(rows, top["word"].to_pylist()), "numbered_words")
-    tree = fit_tree(numbered, tables.stage(word_chances(counted, top["word"].to_pylist(), scale), "word_chances"), tables, depth)
+    with few_texts_at_once(spark):
+        numbered = tables.stage(number_words(rows, top["word"].to_pylist()), "numbered_words")
+    tree, filters = fit_tree(numbered, tables.stage(word_chances(counted, top["word"].to_pylist(), scale), "word_chances"), tables, depth)
     tables.drop("word_chances")
-    hot = tree.orderBy(F.desc("count"), "key").limit(common_ngrams).select("key", "value").toArrow().sort_by("key")
-    shared = spark.sparkContext.broadcast(
-        (np.log10(chances), counts, hot["key"].to_numpy(), hot["value"].to_numpy(), key_filter(tree)))
+    shared = spark.sparkContext.broadcast((np.log10(chances), counts))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chance, seen, hot_keys, hot_values, bits = shared.value
+        chance, seen = shared.value
         base = np.append(chance, 0.0)  # the last one is for rare words
-        known = np.append(seen > 0, False)
-        for whole in batches:
-            for start in range(0, whole.num_rows, ROWS_AT_ONCE):
-                batch = whole.slice(start, ROWS_AT_ONCE)
-                numbers, words = _flat(batch), _keys(batch)
-                ends = np.flatnonzero(numbers == END)
-                starts = np.concatenate(([0], ends[:-1] + 1))
-                gains, places, others = np.zeros(len(words)), [], []
-                at, keys = np.arange(len(words)), words
-                for size in range(1, depth + 2):
-                    if size > 1:
-                        at, prefix, suffix = _longer(at, keys, words)
-                        keys = _joined(prefix, suffix)
-                    found = np.zeros(len(keys), bool)
-                    if len(hot_keys):
-                        near = np.minimum(np.searchsorted(hot_keys, keys), len(hot_keys) - 1)
-                        found = hot_keys[near] == keys
-                        gains[at[found]] += hot_values[near[found]]
-                    rest = ~found & _passes(bits, keys)
-                    places.append(at[rest])
-                    others.append(keys[rest])
-                place, other = np.concatenate(places), np.concatenate(others)
-                order = np.argsort(place, kind="stable")
-                offsets = np.concatenate(([0], np.searchsorted(place[order], ends, "right"))).astype(np.int32)
-                add = lambda values: np.add.reduceat(values, starts)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("row"), batch.column("doc_id"), batch.column("learn"), pa.array(ends - starts + 1),
-                     pa.array(add(known[numbers].astype(np.int64))), pa.array(add(base[numbers])), pa.array(add(gains)),
-                     pa.ListArray.from_arrays(pa.array(offsets), pa.array(other[order]))],
-                    ["row", "doc_id", "learn", "n_tokens", "n_known", "base_score", "gain", "others"])
+        known = np.append(seen > 0, False).astype(np.int64)
+        for batch in _slices(batches):
+            numbers = _flat(batch)
+            starts = np.append(0, np.flatnonzero(numbers == END)[:-1] + 1)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:4], pa.array(np.add.reduceat(known[numbers], starts)), pa.array(np.add.reduceat(base[numbers], starts))],
+                ["row", "doc_id", "learn", "n_tokens", "n_known", "base_score"])
 
     kind = dict(documents.dtypes)["doc_id"]
-    scored = tables.stage(numbered.select("row", "doc_id", "learn", "words", "rare").mapInArrow(
-        score, f"row long, doc_id {kind}, learn boolean, n_tokens long, n_known long, base_score double, gain double, "
-               "others array<long>"), "scored_texts")
-    joined = tables.stage(
-        scored.select("row", F.explode("others").alias("key")).join(tree.select("key", "value"), "key").groupBy("row")
-        .agg(F.sum("value").alias("more_gain")), "more_gains")
-    tables.drop("suffix_tree")
+    scored = tables.stage(numbered.select("row", "doc_id", "learn", "n_tokens", "words").mapInArrow(
+        score, f"row long, doc_id {kind}, learn boolean, n_tokens long, n_known long, base_score double"), "scored_texts")
+    gained = tree_gains(numbered, tree, filters, common_ngrams, tables)
+    for bits in filters:
+        bits.destroy()
+    tables.drop(*(tables.paths.keys() - {"word_counts", "numbered_words", "scored_texts", "more_gains"}))
     seen = F.coalesce("count", F.lit(0))
     rare = (
         numbered.select("row", F.explode("rare").alias("word")).join(counted, "word", "left").groupBy("row")
         .agg(F.sum(F.log10((seen + 0.5) / F.lit(scale))).alias("rare_score"), F.count_if(seen > 0).alias("rare_known"))
     )
     more = F.coalesce("rare_score", F.lit(0.0))
-    return scored.drop("others").join(rare, "row", "left").join(joined, "row", "left").select(
+    return scored.join(rare, "row", "left").join(gained, "row", "left").select(
         "doc_id", "learn", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"), (F.col("base_score") + more).alias("base_score"),
-        (F.col("base_score") + more + F.col("gain") + F.coalesce("more_gain", F.lit(0.0))).alias("score"))
+        (F.col("base_score") + more + F.coalesce("gain", F.lit(0.0))).alias("score"))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -389,6 +389,25 @@ def test_words_seen_once_are_left_out_before_ngrams_are_counted(spark):
     assert found == {(1, 2, 200), (3, 4, 200), (4, 5, 200)}
 
 
+def test_texts_meet_the_tree_in_buckets_without_a_stored_list_of_their_ngrams(spark):
+    rng, lists, stage = random.Random(3), set(), staging.WorkingTables.stage
+    texts = [" ".join(f"w{min(rng.randrange(60), rng.randrange(60))}" for _ in range(50)) + " zig zag zog" for _ in range(60)] + ODD[:4]
+
+    def staged(self, df, step):
+        lists.update({step} if any(kind.startswith("array") for _, kind in df.dtypes) else ())
+        return stage(self, df, step)
+
+    def scores(bucket_words):
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(staging.WorkingTables, "stage", staged)
+            patch.setattr(suffix_tree, "BUCKET_WORDS", bucket_words, raising=False)
+            rows = suffix_tree.score_texts(frame(spark, texts), F.col("doc_id") % 5 != 1, 20, 10).collect()
+        return [r["score"] for r in sorted(rows, key=lambda r: r["doc_id"])]
+
+    assert np.allclose(scores(10**6), scores(300), rtol=1e-9)
+    assert lists == {"numbered_words"}
+
+
 def test_suffix_tree_leaves_no_working_tables_that_its_result_does_not_read(spark):
     from shoplens.llm import staging
 
